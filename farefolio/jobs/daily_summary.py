@@ -1,0 +1,75 @@
+"""Daily figures per pickup location, kept current by merging in each monthly file."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farefolio.functions.trips import pickup_date
+from farefolio.jobs.deliveries import delivered_months
+from farefolio.plans.cleaning import clean_trips
+from farefolio.sources.keyed_table import KeyedTable
+from farefolio.workspace import checkpoint
+
+_KEYS = ("pickup_date", "pulocationid")
+_SUMS = ("trips", "fare_total", "distance_total")
+_SCHEMA = (
+    "pickup_date date, pulocationid bigint, trips bigint, fare_total double, "
+    "distance_total double, file_months array<date>"
+)
+
+
+class DailyZoneSummary:
+    """A stored summary to which a delivery is added without rereading earlier ones.
+
+    It holds sums rather than means, so late trips update their days exactly. Each row lists the
+    deliveries in it. Figures and the record of having merged them are thus written together, and
+    no stop or rerun can count a delivery twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, f"{folder}/summary", _SCHEMA, _KEYS)
+
+    def merge(self, deliveries: DataFrame) -> list[date]:
+        """Merge, oldest first, the deliveries that are not in the summary yet, and list them."""
+        pending = deliveries.filter(~F.col("file_month").isin(self.merged_months()))
+        totals = checkpoint(
+            clean_trips(pending)
+            .groupBy("file_month", pickup_date(), F.col("pulocationid").cast("bigint"))
+            .agg(
+                F.count("*").alias("trips"),
+                F.sum("fare_amount").alias("fare_total"),
+                F.sum("trip_distance").alias("distance_total"),
+            )
+        )
+        months = delivered_months(totals)
+        for month in months:
+            self._merge_one(totals.filter(F.col("file_month") == month))
+        return months
+
+    def merged_months(self) -> list[date]:
+        """The deliveries whose trips the summary counts."""
+        return delivered_months(self.table.read().select(F.explode("file_months").alias("file_month")))
+
+    def read(self) -> DataFrame:
+        """Trips, mean fare and mean distance per day and location, and the last file among them."""
+        return self.table.read().select(
+            *_KEYS,
+            "trips",
+            (F.col("fare_total") / F.col("trips")).alias("avg_fare"),
+            (F.col("distance_total") / F.col("trips")).alias("avg_distance"),
+            F.array_max("file_months").alias("last_file_month"),
+        )
+
+    def _merge_one(self, delivery: DataFrame) -> None:
+        version = self.table.latest_version()
+        merged = (
+            delivery.select(*_KEYS, *_SUMS, F.array("file_month").alias("file_months"))
+            .unionByName(self.table.lookup(delivery.select(*_KEYS), version))
+            .groupBy(*_KEYS)
+            .agg(
+                *(F.sum(name).alias(name) for name in _SUMS),
+                F.flatten(F.collect_list("file_months")).alias("file_months"),
+            )
+        )
+        self.table.upsert(merged, version + 1)

@@ -1,0 +1,13 @@
+"""A delivery is the rows of one monthly file, named by their ``file_month``."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+
+def delivered_months(trips: DataFrame) -> list[date]:
+    """The deliveries that ``trips`` hold, oldest first."""
+    months = [row.file_month for row in trips.select("file_month").distinct().collect()]
+    if None in months:
+        raise ValueError("Every delivered row needs a file_month")
+    return sorted(months)
