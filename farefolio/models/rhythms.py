@@ -24,8 +24,11 @@ def zone_demand_clusters(
     A cluster is named after its lowest location, and ``distance`` is to its members' mean profile.
     The best of a few seeded starts is kept, each run until no location changes sides.
     """
-    profiles, found = checkpoint_with_metrics(_profiles(clean, min_trips), size=F.count("*"))
-    if found["size"] < 2:
+    profiles, found = checkpoint_with_metrics(
+        _profiles(clean, min_trips), size=F.count("*"), different=F.count_distinct("profile")
+    )
+    clusters = min(clusters, found["different"])
+    if clusters < 2:
         return _describe(profiles.withColumn("prediction", F.lit(0)))
     # K-means draws its starting centres per partition, so the layout must depend on the data alone.
     points = checkpoint(
@@ -33,11 +36,11 @@ def zone_demand_clusters(
         .sortWithinPartitions("pulocationid")
         .withColumn("features", array_to_vector(F.col("profile")))
     )
-    starts = (
-        KMeans(k=clusters, seed=seed + start, maxIter=MAX_PASSES, tol=1e-12, initSteps=clusters)
-        for start in range(RESTARTS)
+    k_means = partial(
+        KMeans, k=clusters, initSteps=clusters, maxIter=MAX_PASSES, tol=1e-12, solver="row"
     )
-    models = run_together(clean.sparkSession, (partial(start.fit, points) for start in starts))
+    fits = [partial(k_means(seed=seed + start).fit, points) for start in range(RESTARTS)]
+    models = run_together(clean.sparkSession, fits)
     return _describe(min(models, key=_shortcoming).transform(points))
 
 
