@@ -21,19 +21,19 @@ STOP_WORDS = tuple(
 
 # The markers with which a publisher separates its header and licence footer from the work.
 START_MARKER = r"(?s)\*\*\* ?START OF.*?\*\*\*"
-END_MARKER = r"\*\*\* ?END OF"
+END_MARKERS = ("*** END OF", "***END OF")
 
-# Every Unicode line break, and the file, group and record separators.
-LINE_BREAK = r"\r\n|[\n\x0B\f\r\x1C-\x1E\x85\u2028\u2029]"
+# LF, CR, vertical tab, form feed, U+0085, U+2028 and U+2029, then the separators U+001C to U+001E.
+LINE_BREAK = r"[\v\x1C-\x1E]"
 
 PASSAGE_CHARS = 32_768
 
 
 def normalize_text(text: Column | str) -> Column:
     """Drop one leading byte-order mark and turn CRLF and lone CR into LF."""
-    text = F.col(text) if isinstance(text, str) else text
-    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-    return F.regexp_replace(unmarked, r"\r\n?", "\n")
+    marked = F.startswith(text, F.lit("\ufeff"))
+    unmarked = F.substr(text, F.when(marked, 2).otherwise(1))
+    return F.replace(_without_crlf(unmarked), F.lit("\r"), F.lit("\n"))
 
 
 def body(text: Column | str) -> Column:
@@ -43,17 +43,22 @@ def body(text: Column | str) -> Column:
     is made by splitting, not by position: Spark's regex positions count UTF-16 units while its
     substrings count code points, so an emoji in the header would shift it.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    before_end = F.get(F.split(text, END_MARKER, 2), 0)
+    before_end, has_end = text, F.lit(False)
+    for marker in END_MARKERS:
+        before_end = F.substring_index(before_end, marker, 1)
+        has_end |= F.contains(text, F.lit(marker))
     between = F.coalesce(F.get(F.split(before_end, START_MARKER, 2), 1), F.lit(""))
-    return F.when(text.rlike(START_MARKER) & text.rlike(END_MARKER), between).otherwise(text)
+    return F.coalesce(F.when(has_end & F.rlike(text, F.lit(START_MARKER)), between), text)
 
 
 def lines(text: Column | str) -> Column:
     """The text's lines without their breaks. A final break starts no further line."""
-    pieces = F.split(text, LINE_BREAK)
-    unstarted = (F.element_at(pieces, -1) == "").cast("int")
-    return F.slice(pieces, 1, F.size(pieces) - unstarted)
+
+    def started(pieces: Column) -> Column:
+        return F.slice(pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
+
+    # As the argument of a lambda the text is split once, not once for each use of the pieces.
+    return F.transform(F.array(F.split(_without_crlf(text), LINE_BREAK)), started)[0]
 
 
 def words(lower_text: Column | str, letters: str = ASCII_LETTERS) -> Column:
@@ -71,3 +76,7 @@ def passages(
 def is_content_word(word: str = "word", stop_words: Collection[str] = STOP_WORDS) -> Column:
     """Whether a word is longer than one character and no stop word."""
     return (F.length(word) > 1) & ~F.col(word).isin(list(stop_words))
+
+
+def _without_crlf(text: Column | str) -> Column:
+    return F.replace(text, F.lit("\r\n"), F.lit("\n"))

@@ -39,6 +39,11 @@ def pickup_day() -> Column:
     return weekday_name(F.weekday(PICKUP)).alias("pickup_day")
 
 
+def is_weekend() -> Column:
+    """Whether the pickup is on a Saturday or Sunday."""
+    return (F.weekday(PICKUP) >= 5).alias("is_weekend")
+
+
 def pickup_date() -> Column:
     """The pickup's calendar date."""
     return F.to_date(PICKUP).alias("pickup_date")

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from farefolio.functions.trips import MAX_PLAUSIBLE_MINUTES, trip_minutes
 from farefolio.models.backtest import Backtest, in_newest_file
-from farefolio.models.features import Features, distance_curve, place_and_time
+from farefolio.models.features import (
+    Features,
+    distance_curve,
+    doubling_band,
+    log_miles,
+    place_and_time,
+)
 from farefolio.models.log_linear import LogLinearModel
 from farefolio.plans.cleaning import clean_trips
 from farefolio.plans.weather import sky, with_weather
@@ -22,7 +28,11 @@ class DurationModel(LogLinearModel):
     @staticmethod
     def features() -> Features:
         weather = [sky() == "rain", sky() == "snow", F.log1p(F.greatest("precip_mm", F.lit(0.0)))]
-        return Features([*distance_curve(), *weather], place_and_time())
+        return Features(
+            numbers=[*distance_curve(), *weather],
+            codes=place_and_time(),
+            bands=[doubling_band(log_miles()), sky()],
+        )
 
 
 def backtest_durations(trips: DataFrame, weather: DataFrame) -> Backtest:

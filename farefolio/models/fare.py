@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from farefolio.functions.trips import MAX_PLAUSIBLE_MILES, MAX_PLAUSIBLE_MINUTES, trip_minutes
 from farefolio.models.backtest import Backtest, in_newest_file
-from farefolio.models.features import Features, distance_curve, log_miles, place_and_time, tariff
+from farefolio.models.features import (
+    Features,
+    distance_curve,
+    doubling_band,
+    log_miles,
+    place_and_time,
+    tariff,
+)
 from farefolio.models.log_linear import LogLinearModel
 from farefolio.plans.cleaning import clean_trips
 from farefolio.schema import PICKUP, ROUTE
@@ -28,7 +35,11 @@ class FareModel(LogLinearModel):
     def features() -> Features:
         distance = log_miles()
         slopes = [F.when(F.col("ratecodeid") == code, distance) for code in SPECIAL_TARIFFS]
-        return Features([*distance_curve(), *slopes], [tariff(), *place_and_time()])
+        return Features(
+            numbers=[*distance_curve(), *slopes],
+            codes=[tariff(), *place_and_time()],
+            bands=[doubling_band(distance)],
+        )
 
 
 def backtest_fares(trips: DataFrame) -> Backtest:

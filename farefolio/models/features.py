@@ -1,15 +1,16 @@
 """Feature vectors of a fixed layout, which take no pass over the data to set up."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farefolio.functions.trips import MAX_PLAUSIBLE_MILES
+from farefolio.functions.trips import MAX_PLAUSIBLE_MILES, is_weekend
 from farefolio.schema import PICKUP
+from farefolio.workspace import checkpoint_with_metrics
 
 LOCATION_SLOTS = 307
 TYPICAL_MILES = 2.0
@@ -28,29 +29,60 @@ class Code(NamedTuple):
 
 
 class Features(NamedTuple):
-    """The inputs of a linear model. A null number counts as 0."""
+    """The inputs of a linear model. A null number counts as 0.
+
+    ``bands`` sort rows into groups within which the numbers differ little.
+    """
 
     numbers: Sequence[Column]
     codes: Sequence[Code]
+    bands: Sequence[Column]
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector ``features`` to a batch or a stream."""
-        numbers = {
+        numbers, slots = self._numbers(), self._slots()
+        return _vectorized(rows.withColumns(numbers).select("*", *slots.values()), numbers, slots)
+
+    def pool(self, examples: DataFrame) -> tuple[DataFrame, float]:
+        """Condense rows with a ``label`` and a ``weight`` for training; also give the total weight.
+
+        Rows with the same codes and bands become one, of their mean numbers and label and their
+        summed weight. A linear relation holds for the means as it does for the rows. So every row
+        counts, in one cheap aggregate, and the fit works on a table that stops growing with them.
+        """
+        numbers, slots, weight = self._numbers(), self._slots(), F.col("weight")
+        means = [
+            (F.sum(value * weight) / F.sum(weight)).alias(name)
+            for name, value in {**numbers, "label": F.col("label")}.items()
+        ]
+        cells, totals = checkpoint_with_metrics(
+            examples.groupBy(*slots.values(), *self.bands).agg(F.sum(weight).alias("weight"), *means),
+            weight=F.sum(weight),
+        )
+        cells = cells.select("label", "weight", *numbers, *slots)
+        return _vectorized(cells, numbers, slots), totals["weight"] or 0.0
+
+    def _numbers(self) -> dict[str, Column]:
+        return {
             f"_number_{index}": F.coalesce(number.cast("double"), F.lit(0.0))
             for index, number in enumerate(self.numbers)
         }
-        slots = [f"_slot_{index}" for index in range(len(self.codes))]
-        indicators = [f"{name}_indicator" for name in slots]
-        inputs = rows.withColumns(numbers).select("*", *map(_slot, self.codes, slots))
-        encoder = OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=False).fit(inputs)
-        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
-        return assembler.transform(encoder.transform(inputs)).drop(*numbers, *slots, *indicators)
+
+    def _slots(self) -> dict[str, Column]:
+        columns = {}
+        for index, (value, slots) in enumerate(self.codes):
+            name, slot = f"_slot_{index}", F.coalesce(F.pmod(value, F.lit(slots)), F.lit(slots))
+            # With the number of categories declared, the encoder has nothing to learn.
+            declared = {"ml_attr": {"type": "nominal", "num_vals": slots + 1}}
+            columns[name] = slot.alias(name, metadata=declared)
+        return columns
 
 
-def _slot(code: Code, name: str) -> Column:
-    slot = F.coalesce(F.pmod(code.value, F.lit(code.slots)), F.lit(code.slots)).cast("double")
-    # With the number of categories declared, the encoder has nothing to learn.
-    return slot.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": code.slots + 1}})
+def _vectorized(rows: DataFrame, numbers: Collection[str], slots: Collection[str]) -> DataFrame:
+    indicators = [f"{name}_indicator" for name in slots]
+    encoder = OneHotEncoder(inputCols=list(slots), outputCols=indicators, dropLast=False).fit(rows)
+    assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
+    return assembler.transform(encoder.transform(rows)).drop(*numbers, *slots, *indicators)
 
 
 def log_miles() -> Column:
@@ -59,6 +91,11 @@ def log_miles() -> Column:
     return F.when(miles <= MAX_PLAUSIBLE_MILES, F.log(miles / TYPICAL_MILES))
 
 
+def doubling_band(logarithm: Column) -> Column:
+    """A band for each doubling of a quantity. The distance curve is straight within one."""
+    return F.floor(logarithm / math.log(2))
+
+
 def distance_curve() -> list[Column]:
     """The pieces of a broken line in log distance, and a flag for a distance not to be trusted.
 
@@ -71,11 +108,10 @@ def distance_curve() -> list[Column]:
 
 def place_and_time() -> list[Code]:
     """Both locations, and the pickup's hour on a working day or at the weekend."""
-    weekend = (F.weekday(PICKUP) >= 5).cast("int")
     return [
         Code("pulocationid", LOCATION_SLOTS),
         Code("dolocationid", LOCATION_SLOTS),
-        Code(F.hour(PICKUP) + 24 * weekend, 48),
+        Code(F.hour(PICKUP) + 24 * is_weekend().cast("int"), 48),
     ]
 
 

@@ -40,16 +40,16 @@ class LogLinearModel(ABC):
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
         """Learn from all of ``training``."""
-        rows = training.count()
-        if not rows:
-            return cls(None)
         target = F.col(cls.target)
         weight = F.when(target.between(*cls.plausible), 1.0).otherwise(_IMPLAUSIBLE_WEIGHT)
         examples = training.withColumns({"label": F.log(cls._clamp(target)), "weight": weight})
+        pooled, rows = cls.features().pool(examples)
+        if not rows:
+            return cls(None)
         regression = LinearRegression(
             solver="normal", regParam=PRIOR_ROWS / rows, standardization=False, weightCol="weight"
         )
-        return cls(regression.fit(cls.features().assemble(examples)))
+        return cls(regression.fit(pooled))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the prediction to a batch or a stream."""

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from farefolio.functions.trips import has_recorded_tip
 from farefolio.models.backtest import Backtest, area_under_roc, in_newest_file
-from farefolio.models.features import LOCATION_SLOTS, Code, Features, log_miles, tariff
+from farefolio.models.features import (
+    LOCATION_SLOTS,
+    Code,
+    Features,
+    doubling_band,
+    log_miles,
+    tariff,
+)
 from farefolio.models.log_linear import PRIOR_ROWS
 from farefolio.plans.cleaning import clean_trips
 from farefolio.schema import PICKUP
@@ -20,15 +27,17 @@ MAX_PASSES = 30
 
 def tip_features() -> Features:
     """Pickup place and time, vendor, tariff, distance and fare; neither the tip nor the total."""
-    log_fare = F.log(F.nanvl("fare_amount", F.lit(None)) / TYPICAL_FARE)
+    log_fare = F.log(F.col("fare_amount") / TYPICAL_FARE)
     return Features(
-        [log_miles(), log_fare, F.greatest(log_fare, F.lit(0.0))],
-        [
+        numbers=[log_miles(), log_fare, F.greatest(log_fare, F.lit(0.0))],
+        codes=[
             Code("pulocationid", LOCATION_SLOTS),
             Code(F.floor(F.hour(PICKUP) / 3), 8),
             Code("vendorid", 17),
             tariff(),
         ],
+        # A classifier needs whole labels, so the two outcomes are pooled apart.
+        bands=[doubling_band(log_miles()), doubling_band(log_fare), F.col("tipped")],
     )
 
 
@@ -37,16 +46,23 @@ def predict_tipping(training: DataFrame, trips: DataFrame) -> DataFrame:
 
     With only one outcome to learn from, that outcome is certain; with no rows it is null.
     """
-    examples = training.withColumn("label", F.col("tipped").cast("double"))
-    rows, share = examples.agg(F.count("*"), F.avg("label")).first()
-    if share in (None, 0.0, 1.0):
-        return trips.withColumn("tip_probability", F.lit(share).cast("double"))
     features = tip_features()
+    pooled, rows = features.pool(
+        training.withColumns({"label": F.col("tipped").cast("double"), "weight": F.lit(1.0)})
+    )
+    (mean_label,) = pooled.agg(F.avg("label")).first()
+    if mean_label in (None, 0.0, 1.0):
+        return trips.withColumn("tip_probability", F.lit(mean_label).cast("double"))
     regression = LogisticRegression(
-        regParam=PRIOR_ROWS / rows, standardization=False, maxIter=MAX_PASSES, tol=1e-4
+        regParam=PRIOR_ROWS / rows,
+        standardization=False,
+        weightCol="weight",
+        maxIter=MAX_PASSES,
+        tol=1e-4,
     )
-    scored = regression.fit(features.assemble(examples)).transform(features.assemble(trips))
-    return scored.select(*trips.columns, vector_to_array(F.col("probability"))[1].alias("tip_probability"))
+    scored = regression.fit(pooled).transform(features.assemble(trips))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*trips.columns, probability.alias("tip_probability"))
 
 
 def backtest_tipping(trips: DataFrame) -> Backtest:

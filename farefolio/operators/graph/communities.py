@@ -1,12 +1,17 @@
 """Communities by local moves that raise modularity."""
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from farefolio.operators.graph.nodes import self_loops
+from farefolio.operators.joins import fits_broadcast, lookup_join
 from farefolio.workspace import checkpoint, checkpoint_with_metrics
 
+_BYTES_PER_NODE = 32
+
 
 class _Grouping(NamedTuple):
     """Each node's community and best move, the modularity, and the best move of all."""
@@ -27,67 +32,74 @@ def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-
     kept only if modularity rose; otherwise it is retried with moves in one direction only, which
     rules out swaps, and at last with the single best move, which cannot fail.
     """
-    both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("node", "neighbour")
-    ties, graph = checkpoint_with_metrics(
-        edges.select(both_ways, "weight")
-        .groupBy("node", "neighbour")
-        .agg(F.sum("weight").alias("weight")),
-        weight=F.sum("weight"),
+    both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")
+    ties = edges.select(both_ways, "weight")
+    degrees = ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    nodes, graph = checkpoint_with_metrics(
+        degrees.join(start, "node"), size=F.count("*"), degree=F.sum("degree")
     )
-    degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
-    nodes = checkpoint(degrees.join(start, "node"))
-    if not graph["weight"]:
+    if not graph["size"]:
         return nodes
 
-    grouping = _assess(ties, nodes, graph["weight"])
+    assess = _assessor(ties, nodes, graph["size"], graph["degree"])
+    grouping = assess(nodes)
     while grouping.best.gain > min_gain:
-        for moves in _ever_fewer_moves(grouping.best, min_gain):
+        for moves in _ever_fewer_moves(grouping.best):
             community = F.when(moves, F.col("target")).otherwise(F.col("community"))
-            moved = grouping.nodes.select("node", "degree", community.alias("community"))
-            attempt = _assess(ties, moved, graph["weight"])
+            attempt = assess(grouping.nodes.withColumn("community", community))
             if attempt.modularity > grouping.modularity + min_gain:
                 break
         grouping = attempt
 
     names = grouping.nodes.groupBy("community").agg(F.min("node").alias("name"))
-    return grouping.nodes.join(names, "community").select(
+    return lookup_join(grouping.nodes, names, ["community"]).select(
         "node", "degree", F.col("name").alias("community")
     )
 
 
-def _ever_fewer_moves(best: Row, min_gain: float) -> list[Column]:
-    worthwhile = F.col("gain") > min_gain
-    same_direction = (F.col("target") < F.col("community")) == (best.target < best.community)
-    return [worthwhile, worthwhile & same_direction, F.col("node") == best.node]
-
-
-def _assess(ties: DataFrame, nodes: DataFrame, total_degree: int) -> _Grouping:
-    """Measure a grouping, and find the community that suits each node best."""
-    neighbours = nodes.select(F.col("node").alias("neighbour"), F.col("community").alias("option"))
-    own_option = nodes.withColumns({"option": F.col("community"), "weight": F.lit(0)})
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    options = (
-        ties.join(neighbours, "neighbour")
-        .select("node", "option", "weight")
-        .unionByName(own_option.select("node", "option", "weight"))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
-        .join(volumes, "option")
-        .join(nodes, "node")
+def _ever_fewer_moves(best: Row) -> Iterator[Column]:
+    worthwhile = F.col("gain") > 0
+    yield worthwhile
+    yield worthwhile & ((F.col("target") < F.col("community")) == (best.target < best.community))
+    yield F.col("node") == best.node
+
+
+def _assessor(
+    ties: DataFrame, nodes: DataFrame, size: int, total_degree: int
+) -> Callable[[DataFrame], _Grouping]:
+    """A function that measures a grouping, and finds the community that suits each node best."""
+    per_node = F.broadcast if fits_broadcast(size * _BYTES_PER_NODE) else lambda rows: rows
+    ties = checkpoint(
+        ties.unionByName(self_loops(nodes, "weight"))
+        .join(per_node(nodes), F.col("src") == F.col("node"))
+        .select("node", "degree", "dst", "weight")
     )
 
     # A node's pull towards a community: its ties to the other members, beyond what chance gives.
-    is_own = F.col("option") == F.col("community")
+    is_own, community = F.col("is_own"), F.col("community")
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     pull = (F.col("weight") - F.col("degree") * (others / total_degree)) / total_degree
     own_pull = F.max(F.when(is_own, pull))
-    assessed, metrics = checkpoint_with_metrics(
-        options.groupBy("node", "degree", "community").agg(
-            own_pull.alias("own_pull"),
-            F.max_by("option", F.struct(pull, -F.col("option"))).alias("target"),
-            (2 * (F.max(pull) - own_pull)).alias("gain"),
-        ),
-        modularity=F.sum("own_pull"),
-        best=F.max(F.struct("gain", "node", "community", "target")),
-    )
-    return _Grouping(assessed, metrics["modularity"], metrics["best"])
+    verdict = [
+        F.max(F.when(is_own, community)).alias("community"),
+        own_pull.alias("own_pull"),
+        F.max_by(community, F.struct(pull, community)).alias("target"),
+        (2 * (F.max(pull) - own_pull)).alias("gain"),
+    ]
+
+    def assess(members: DataFrame) -> _Grouping:
+        volumes = members.groupBy(community).agg(F.expr("sum(degree) AS volume"))
+        neighbours = members.selectExpr("node AS dst", "community").join(per_node(volumes), "community")
+        options = (
+            ties.join(per_node(neighbours), "dst")
+            .groupBy("node", "degree", "community", "volume")
+            .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(node = dst) AS is_own"))
+        )
+        assessed, metrics = checkpoint_with_metrics(
+            options.groupBy("node", "degree").agg(*verdict),
+            modularity=F.sum("own_pull"),
+            best=F.max(F.struct("gain", "node", "community", "target")),
+        )
+        return _Grouping(assessed, **metrics)
+
+    return assess

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farefolio.operators.joins import lookup_join
-from farefolio.workspace import checkpoint, checkpoint_with_metrics
+from farefolio.workspace import scratch_table
 
 
 def pointer_components(pointers: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
     as its target. To see that without another join, a node also follows its target's walk.
     """
     first_step = F.coalesce("target", "node")
-    walks = checkpoint(
+    walks = scratch_table(
         pointers.withColumns(
             {"ahead": first_step, "lowest": F.col("node"), "target_lowest": first_step}
         )
@@ -27,7 +27,7 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
         onward = walks.select("node", "ahead", "lowest", "target_lowest").toDF(
             "ahead", "further", "label", "target_label"
         )
-        doubled = (
+        walks = scratch_table(
             walks.drop("label", "target_label")
             .join(onward, "ahead")
             .withColumns(
@@ -39,10 +39,7 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
             )
             .drop("further")
         )
-        walks, links = checkpoint_with_metrics(
-            doubled, split=F.count_if(F.col("label") != F.col("target_label"))
-        )
-        if not links["split"]:
+        if walks.filter("label != target_label").isEmpty():
             break
     components = walks.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")

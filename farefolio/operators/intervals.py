@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOT_MINUTES = 10
+from farefolio.operators.joins import lookup_join
+from farefolio.operators.top_k import first_per_group
+from farefolio.workspace import checkpoint
+
+SLOT_MINUTES = 2
 
 
 def daily_peaks(intervals: DataFrame, start: str, end: str, days: DataFrame) -> DataFrame:
@@ -13,54 +17,67 @@ def daily_peaks(intervals: DataFrame, start: str, end: str, days: DataFrame) ->
     instant. An interval includes its start and excludes its end.
 
     The number open is a running sum of +1 at every start and -1 at every end, so long intervals
-    cost no more than short ones. The sum is taken on three levels, each over a bounded number of
-    rows: the distinct instants of a slot of a few minutes, the slots of a day, and the days.
+    cost no more than short ones. Rather than sort all those steps, a first pass only counts them
+    per slot of a few minutes. That rules out most slots, and a second pass sorts the steps of the
+    others, slot by slot.
     """
-    steps = intervals.select(
-        F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "change")
-    ).select(F.col("at").cast("timestamp_ntz"), "change", F.lit(False).alias("wanted"))
-    midnights = days.select(
-        F.col("day").cast("timestamp_ntz").alias("at"),
-        F.lit(0).alias("change"),
-        F.lit(True).alias("wanted"),
+    steps = (
+        intervals.select(F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "change"))
+        .withColumn("at", F.col("at").cast("timestamp_ntz"))
+        .withColumn("day", F.to_date("at"))
+        .withColumn("slot", F.floor((F.hour("at") * 60 + F.minute("at")) / SLOT_MINUTES))
     )
-    instants = (
-        steps.unionByName(midnights)
-        .groupBy("at")
-        .agg(F.sum("change").alias("change"), F.max("wanted").alias("wanted"))
-        .withColumns(
-            {
-                "rise": F.col("change"),
-                "day": F.to_date("at"),
-                "slot": F.floor((F.hour("at") * 60 + F.minute("at")) / SLOT_MINUTES),
-            }
+    slots = checkpoint(
+        steps.groupBy("day", "slot").agg(
+            F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts")
         )
     )
-    whole_days = _chain(_chain(instants, "day", "slot"), "day")
-    open_at_midnight = F.sum("change").over(Window.orderBy("day")) - F.col("change")
+
+    # Levels are relative to the end of the day before, until the last step adds that in.
+    in_slot = Window.partitionBy("day", "slot").orderBy("at")
+    midnights = days.selectExpr(
+        "day", "0 AS slot", "0 AS opening", "CAST(day AS timestamp_ntz) AS at", "0 AS change"
+    )
+    levels = (
+        lookup_join(steps, _promising(slots), ["day", "slot"], "inner")
+        .unionByName(midnights)
+        .groupBy("day", "slot", "opening", "at")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("level", F.col("opening") + F.sum("change").over(in_slot))
+    )
     return (
-        whole_days.withColumn("peak", open_at_midnight + F.col("rise"))
-        .filter("wanted")
-        .select("day", "peak", F.col("at").alias("peak_at"))
+        first_per_group(levels, ["day"], [F.desc("level"), F.asc("at")])
+        .join(_carried_over(slots, days), "day")
+        .select("day", (F.col("carried") + F.col("level")).alias("peak"), F.col("at").alias("peak_at"))
     )
 
 
-def _chain(stretches: DataFrame, *keys: str) -> DataFrame:
-    """Join the consecutive stretches of time in each group into one.
+def _promising(slots: DataFrame) -> DataFrame:
+    """The slots that may hold their day's peak, with the level that they open at.
 
-    A stretch has a net ``change``, and a highest ``rise`` over its opening level, first reached
-    ``at`` some instant.
+    A slot can rise by its starts at most, and the peak is at least the highest closing level. The
+    first slot always counts, since its steps decide the level at midnight.
     """
-    group = Window.partitionBy(*keys)
-    opening = F.sum("change").over(group.orderBy("at")) - F.col("change")
+    day = Window.partitionBy("day")
     return (
-        stretches.withColumn("rise", opening + F.col("rise"))
-        .withColumn("is_peak", F.col("rise") == F.max("rise").over(group))
-        .groupBy(*keys)
-        .agg(
-            F.sum("change").alias("change"),
-            F.max("rise").alias("rise"),
-            F.min(F.when(F.col("is_peak"), F.col("at"))).alias("at"),
-            F.max("wanted").alias("wanted"),
-        )
+        slots.withColumn("closing", F.sum("change").over(day.orderBy("slot")))
+        .withColumn("opening", F.col("closing") - F.col("change"))
+        .withColumn("reached", F.max("closing").over(day))
+        .filter("opening + starts >= reached OR slot = 0")
+        .select("day", "slot", "opening")
+    )
+
+
+def _carried_over(slots: DataFrame, days: DataFrame) -> DataFrame:
+    """For each of ``days``, the intervals still open at the end of the day before."""
+    # The window spans one row per calendar day, however many intervals there are.
+    carried = F.sum("change").over(Window.orderBy("day")) - F.col("change")
+    return (
+        slots.selectExpr("day", "change", "false AS wanted")
+        .unionByName(days.selectExpr("day", "0 AS change", "true AS wanted"))
+        .groupBy("day")
+        .agg(F.sum("change").alias("change"), F.max("wanted").alias("wanted"))
+        .withColumn("carried", carried)
+        .filter("wanted")
+        .select("day", "carried")
     )

@@ -25,7 +25,12 @@ def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
         if sql_type in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(quoted(name)), F.lit(0))
     stored, metrics = checkpoint_with_metrics(rows, size=F.sum(row_bytes))
-    return stored, (metrics["size"] or 0) <= BROADCAST_LIMIT_BYTES
+    return stored, fits_broadcast(metrics["size"] or 0)
+
+
+def fits_broadcast(size_in_bytes: int) -> bool:
+    """Whether a table known to be of this size may be broadcast."""
+    return size_in_bytes <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

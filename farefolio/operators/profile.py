@@ -38,6 +38,14 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return aggregates_as_rows(rows, null_count_aggregates(rows.columns), "column", "nulls")
 
 
+def null_patterns(rows: DataFrame) -> DataFrame:
+    """``(null_columns, rows)``: how often each set of columns is null together; empty for none."""
+    names = [F.when(F.col(f"_{index}"), name) for index, name in enumerate(rows.columns)]
+    flags = [F.isnull(quoted(name)).alias(f"_{index}") for index, name in enumerate(rows.columns)]
+    counts = rows.groupBy(*flags).agg(F.count("*").alias("rows"))
+    return counts.select(F.concat_ws(",", *names).alias("null_columns"), "rows")
+
+
 def measure_statistics(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Counts, range and mean of each numeric column in ``measures``, per group."""
 

@@ -5,7 +5,9 @@ values are counted first, and the counts are summed into narrow blocks of neighb
 The block totals show which few blocks hold the wanted ranks, and only those are sorted.
 """
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,51 +25,43 @@ def sorted_runs(
     keys: Sequence[str],
     value: str,
     ranks: Iterable[Column],
-    sums: Sequence[str] = (),
     frequency: str | None = None,
+    whole_groups: bool = False,
 ) -> DataFrame:
-    """Describe each group's non-null values as consecutive runs of their ascending order.
+    """The runs of equal non-null values around the given ranks of each group's ascending order.
 
-    ``ranks`` count from 1 and may use ``group_size()``. A run that holds one of them consists of
-    equal values. Columns named in ``sums`` are added up per run, and a ``frequency`` column says
-    how many values a row stands for. Group the result by ``keys`` and aggregate it with
-    ``value_count``, ``value_at``, ``quantile`` or ``mean_between``.
+    ``ranks`` count from 1 and may use ``group_size()``. A ``frequency`` column says how many
+    values a row stands for. Group the result by ``keys`` and aggregate it with ``value_count``,
+    ``value_at`` or ``quantile``. For ``mean_between``, ask for ``whole_groups``, which adds every
+    other block as one unsorted run.
     """
-    totals = [F.sum(name).alias(name) for name in sums]
+    size = F.col("_size")
     distinct = (
         rows.filter(F.isnotnull(value))
         .groupBy(*keys, F.col(value).alias("_value"))
-        .agg((F.sum(frequency) if frequency else F.count("*")).alias("_size"), *totals)
-        .withColumn("_block", _block("_value"))
-        .withColumn("_sum", F.col("_value").cast("double") * F.col("_size"))
+        .agg((F.sum(frequency) if frequency else F.count("*")).alias("_size"))
+        .withColumns({"_block": _block("_value"), "_sum": F.col("_value").cast("double") * size})
     )
 
-    group = Window.partitionBy(*keys)
+    group, block_size = Window.partitionBy(*keys), F.col("_block_size")
+    wanted = [_within(rank, F.col("_block_before"), block_size) for rank in ranks]
     blocks = (
         distinct.groupBy(*keys, "_block")
-        .agg(
-            F.min("_value").alias("_value"),
-            F.sum("_size").alias("_size"),
-            F.sum("_sum").alias("_sum"),
-            (F.count("*") > 1).alias("_mixed"),
-            *totals,
-        )
-        .withColumns(
-            {
-                "_before": F.sum("_size").over(group.orderBy("_block")) - F.col("_size"),
-                "_group_size": F.sum("_size").over(group),
-            }
-        )
+        .agg(F.sum(size).alias("_block_size"), F.sum("_sum").alias("_block_sum"))
+        .withColumn("_block_before", F.sum(block_size).over(group.orderBy("_block")) - block_size)
+        .withColumn("_group_size", F.sum(block_size).over(group))
+        .withColumn("_wanted", reduce(operator.or_, wanted))
     )
-    wanted = F.array_contains(F.array(*map(_holds, ranks)), True)
-    needs_sorting = F.col("_mixed") & wanted
+    if not whole_groups:
+        blocks = blocks.filter("_wanted")
 
-    to_sort = blocks.filter(needs_sorting).select(*keys, "_block", "_before", "_group_size")
     in_block = Window.partitionBy(*keys, "_block").orderBy("_value")
-    sorted_blocks = join_groups(distinct, to_sort, [*keys, "_block"]).withColumn(
-        "_before", F.col("_before") + F.sum("_size").over(in_block) - F.col("_size")
+    values = distinct.withColumn("_wanted", F.lit(True))
+    return (
+        join_groups(blocks, values, [*keys, "_block", "_wanted"], "left" if whole_groups else "inner")
+        .withColumns({"_size": F.coalesce(size, block_size), "_sum": F.coalesce("_sum", "_block_sum")})
+        .withColumn("_before", F.col("_block_before") + F.sum(size).over(in_block) - size)
     )
-    return blocks.filter(~needs_sorting).drop("_mixed").unionByName(sorted_blocks)
 
 
 def order_statistics(
@@ -78,7 +72,7 @@ def order_statistics(
     frequency: str | None = None,
 ) -> DataFrame:
     """One row per group: the number of its ``values``, and the value at each named rank."""
-    runs = sorted_runs(rows, keys, value, ranks.values(), frequency=frequency)
+    runs = sorted_runs(rows, keys, value, ranks.values(), frequency)
     return runs.groupBy(*keys).agg(
         value_count().alias("values"), *(value_at(rank).alias(name) for name, rank in ranks.items())
     )
@@ -118,12 +112,12 @@ def quantile_ranks(share: float) -> tuple[Column, Column]:
 
 def value_count() -> Column:
     """Aggregate: the number of values in the group."""
-    return F.sum("_size")
+    return F.max(group_size())
 
 
 def value_at(rank: Column) -> Column:
     """Aggregate: the value at one of the ranks that the runs were made for."""
-    return F.max(F.when(_holds(rank), F.col("_value")))
+    return F.max(F.when(_within(rank, F.col("_before"), F.col("_size")), F.col("_value")))
 
 
 def quantile(share: float) -> Column:
@@ -144,8 +138,8 @@ def mean_between(first: Column, last: Column) -> Column:
     return F.try_divide(F.sum(F.col("_sum") * (included / size)), F.sum(included))
 
 
-def _holds(rank: Column) -> Column:
-    return (rank - F.col("_before")).between(1, F.col("_size"))
+def _within(rank: Column, before: Column, size: Column) -> Column:
+    return (rank - before).between(1, size)
 
 
 def _block(value: str) -> Column:

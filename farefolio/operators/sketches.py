@@ -39,20 +39,23 @@ def column_cardinalities(rows: DataFrame) -> DataFrame:
     depends on the set of values alone, not on their order, repeats or partitioning.
     """
 
-    def summary(name: str) -> Column:
-        fingerprint = F.when(F.isnotnull(name), F.xxhash64(name))
+    def summary(name: str, sql_type: str) -> Column:
+        # The sketch takes numbers as they are, but skips empty text and knows no other types.
+        is_number = sql_type in ("bigint", "double")
+        item = F.col(name) if is_number else F.when(F.isnotnull(name), F.xxhash64(name))
         return F.struct(
             F.count(name).alias("filled"),
-            F.theta_sketch_agg(fingerprint, DISTINCT_LOG_SLOTS).alias("sketch"),
+            F.theta_sketch_agg(item, DISTINCT_LOG_SLOTS).alias("sketch"),
         )
 
+    summaries = {name: summary(quoted(name), sql_type) for name, sql_type in rows.dtypes}
     # An all-null row adds to no count, but gives an empty table its zeros.
     nothing = rows.sparkSession.range(1, numPartitions=1).select()
     merged = F.theta_union_agg("summary.sketch", DISTINCT_LOG_SLOTS)
     return (
         rows.unionByName(nothing, allowMissingColumns=True)
         .groupBy(merge_shard())
-        .agg(labelled({name: summary(quoted(name)) for name in rows.columns}).alias("summaries"))
+        .agg(labelled(summaries).alias("summaries"))
         .select(F.explode("summaries").alias("column_name", "summary"))
         .groupBy("column_name")
         .agg(

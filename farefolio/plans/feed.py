@@ -1,16 +1,16 @@
 """The live feed, looked at as a table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farefolio.functions.clock import seconds_between
 from farefolio.functions.money import cents
 from farefolio.operators.compare import table_diff
-from farefolio.operators.joins import join_groups, within_range_of
+from farefolio.operators.joins import within_range_of
 from farefolio.operators.top_k import first_per_group
 from farefolio.schema import DROPOFF, PICKUP, ROUTE
 from farefolio.sources.feed import parse_messages
-from farefolio.workspace import checkpoint
+from farefolio.workspace import checkpoint, checkpoint_with_metrics
 
 LATE_AFTER_HOURS = 2
 
@@ -44,15 +44,17 @@ def feed_file_reconciliation(feed: DataFrame, trips: DataFrame) -> DataFrame:
 
 def feed_delay_profile(feed: DataFrame) -> DataFrame:
     """Per day of receipt, how many messages came twice, late, or after a higher revision."""
-    delay = seconds_between("sent_at", "received_at")
-    arrivals = (
-        feed.groupBy("message_id", "trip_id", "revision", "sent_at", "received_at")
-        .agg(F.count("*").alias("deliveries"))
-        .withColumns({"delay": delay, "received_date": F.to_date("received_at")})
+    messages, revisions = checkpoint_with_metrics(
+        feed.groupBy("message_id", "trip_id", "revision", "sent_at", "received_at").agg(
+            F.count("*").alias("deliveries")
+        ),
+        lowest=F.min("revision"),
     )
+    overtakings = _overtakings(messages, F.lit(revisions["lowest"]))
     return (
-        _with_overtaken_at(checkpoint(arrivals))
-        .groupBy("received_date")
+        messages.join(overtakings, ["trip_id", "revision"], "left")
+        .withColumn("delay", seconds_between("sent_at", "received_at"))
+        .groupBy(F.to_date("received_at").alias("received_date"))
         .agg(
             F.sum("deliveries").alias("deliveries"),
             F.count("*").alias("messages"),
@@ -63,16 +65,19 @@ def feed_delay_profile(feed: DataFrame) -> DataFrame:
     )
 
 
-def _with_overtaken_at(messages: DataFrame) -> DataFrame:
-    """Add when a higher revision of the same trip first arrived, if before the last of this one.
+def _overtakings(messages: DataFrame, lowest_revision: Column) -> DataFrame:
+    """``(trip_id, revision, overtaken_at)``: when a higher revision of the trip first arrived.
 
-    That is a running minimum down a trip's revisions. It is taken within blocks of 65,536 revision
-    numbers and then across the blocks, so no trip, however busy, fills a window beyond that.
+    Most messages have the lowest revision and overtake nothing, so only the others are looked at.
+    The time is a running minimum down a trip's revisions. It is taken within blocks of 65,536
+    revision numbers and then across the blocks, so no trip, however busy, fills a larger window.
     """
+    with_lowest = F.stack(F.lit(2), "revision", "received_at", lowest_revision, F.lit(None))
     revisions = (
-        messages.filter(F.isnotnull("trip_id"))
+        messages.filter(F.isnotnull("trip_id") & (F.col("revision") > lowest_revision))
+        .select("trip_id", with_lowest.alias("revision", "received_at"))
         .groupBy("trip_id", "revision")
-        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+        .agg(F.min("received_at").alias("first_at"))
         .withColumn("block", F.shiftright("revision", 16))
     )
     earlier_rows = (Window.unboundedPreceding, -1)
@@ -85,10 +90,6 @@ def _with_overtaken_at(messages: DataFrame) -> DataFrame:
         .filter(F.isnotnull("carried"))
     )
     in_block = F.min("first_at").over(higher_in_block.rowsBetween(*earlier_rows))
-    overtaken = (
-        revisions.join(carried, ["trip_id", "block"], "left")
-        .withColumn("overtaken_at", F.least(in_block, "carried"))
-        .filter(F.col("overtaken_at") < F.col("last_at"))
-        .select("trip_id", "revision", "overtaken_at")
+    return revisions.join(carried, ["trip_id", "block"], "left").select(
+        "trip_id", "revision", F.least(in_block, "carried").alias("overtaken_at")
     )
-    return messages.join(overtaken, ["trip_id", "revision"], "left")

@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farefolio.functions.trips import has_route, trip_minutes
+from farefolio.functions.trips import (
+    MAX_PLAUSIBLE_MILES,
+    MAX_PLAUSIBLE_MINUTES,
+    has_route,
+    is_weekend,
+    pickup_hour,
+    trip_minutes,
+)
 from farefolio.operators.joins import lookup_join
 from farefolio.operators.ranks import quantile, quantile_ranks, sorted_runs, value_count
-from farefolio.plans.zones import with_zone
+from farefolio.plans.zones import with_pickup_borough, with_zone
 from farefolio.schema import DROPOFF, PICKUP, ROUTE
 
 AIRPORT = "Airport"
@@ -89,3 +96,23 @@ def route_travel_times(clean: DataFrame, band_hours: int = 6) -> DataFrame:
             quantile(0.9).alias("p90_minutes"),
         )
     )
+
+
+def traffic_speed(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Miles per hour by pickup borough, kind of day and hour, without trips that no cab could make.
+
+    The speed is all miles over all hours, so a trip weighs by the time it spent in traffic.
+    """
+    minutes, miles = F.col("minutes"), F.col("trip_distance")
+    plausible = (minutes > 0) & (minutes <= MAX_PLAUSIBLE_MINUTES) & (miles <= MAX_PLAUSIBLE_MILES)
+    by_location = (
+        clean.withColumn("minutes", trip_minutes())
+        .filter(plausible)
+        .groupBy("pulocationid", is_weekend(), pickup_hour())
+        .agg(F.count("*").alias("trips"), F.sum(miles).alias("miles"), F.sum(minutes).alias("minutes"))
+    )
+    return (
+        with_pickup_borough(by_location, zones)
+        .groupBy("borough", "is_weekend", "pickup_hour")
+        .agg(F.sum("trips").alias("trips"), (F.sum("miles") / F.sum(minutes) * 60).alias("mph"))
+    )

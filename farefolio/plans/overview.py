@@ -116,7 +116,7 @@ def enriched_trips(clean: DataFrame, zones: DataFrame) -> DataFrame:
         payment_name(),
         tip_pct(),
     )
-    return with_zone(described, zones)
+    return with_zone(described, zones, skewed=True)
 
 
 def _single_trip_totals(clean: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farefolio.functions.money import cents, cents_or_zero
+from farefolio.functions.money import cents, cents_or_zero, percent
 from farefolio.functions.trips import has_route, pickup_month
 from farefolio.operators.joins import lookup_join
 from farefolio.operators.profile import measure_statistics
@@ -132,3 +132,33 @@ def monthly_mix_drift(trips: DataFrame) -> DataFrame:
         .groupBy(*comparison)
         .agg(F.least(F.sum("moved") / 2, F.lit(1.0)).alias("drift"))
     )
+
+
+def late_publication(trips: DataFrame) -> DataFrame:
+    """How each pickup month's rows are spread over the files, and how complete it is after each."""
+    month, rows = Window.partitionBy("pickup_month"), F.col("trips")
+    months_late = F.months_between(F.trunc("file_month", "month"), "pickup_month").cast("int")
+    complete = percent(F.sum(rows).over(month.orderBy("file_month")), F.sum(rows).over(month))
+    return (
+        trips.filter(F.isnotnull(PICKUP))
+        .groupBy(pickup_month(), "file_month")
+        .agg(F.count("*").alias("trips"))
+        .withColumns({"months_late": months_late, "complete_pct": complete})
+    )
+
+
+def unlisted_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The location ids that trips use and the lookup lacks, with how often and in which files."""
+    ends = F.stack(F.lit(2), "pulocationid", F.lit(True), "dolocationid", F.lit(False))
+    return (
+        trips.select(ends.alias("locationid", "departs"), "file_month")
+        .filter(F.isnotnull("locationid"))
+        .groupBy("locationid")
+        .agg(
+            F.count_if("departs").alias("pickups"),
+            F.count_if(~F.col("departs")).alias("dropoffs"),
+            F.min("file_month").alias("first_file_month"),
+            F.max("file_month").alias("last_file_month"),
+        )
+        .join(zones, "locationid", "left_anti")
+    )

@@ -14,7 +14,10 @@ from farefolio.functions.trips import (
 )
 from farefolio.operators import ranks
 from farefolio.operators.clipping import sigma_clip
+from farefolio.plans.cleaning import is_clean
 from farefolio.plans.zones import with_pickup_borough
+from farefolio.schema import DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
+from farefolio.workspace import checkpoint
 
 TIP_BAND_WIDTH = 5
 TOP_TIP_BAND = 50
@@ -40,29 +43,65 @@ def revenue_cube(clean: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def net_fare_income(trips: DataFrame) -> DataFrame:
+    """Per pickup month, the clean trips' fares in cents, less repeated records and reversals.
+
+    Cleaning keeps a record that was published twice, and keeps a charge while it drops the
+    reversal, so reports overstate income. Here copies count once, and each distinct reversal
+    then cancels one distinct clean charge of the same vendor, times, route and amount.
+    """
+    fare, is_charge = cents("fare_amount"), is_clean()
+    amount = F.col("amount")
+    return (
+        trips.filter(is_charge | (fare < 0))
+        .groupBy(*TRIP_COLUMNS)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("vendorid", PICKUP, DROPOFF, *ROUTE, F.abs(fare).alias("amount"))
+        .agg(
+            F.sum(F.when(is_charge, F.col("copies"))).alias("published"),
+            F.count_if(is_charge).alias("charges"),
+            F.count_if(fare < 0).alias("reversals"),
+        )
+        .filter(F.col("charges") > 0)
+        .groupBy(pickup_month())
+        .agg(
+            F.sum(amount * F.col("published")).alias("gross_cents"),
+            F.sum(amount * (F.col("published") - F.col("charges"))).alias("repeated_cents"),
+            F.sum(amount * F.least("charges", "reversals")).alias("reversed_cents"),
+        )
+        .withColumn("net_cents", F.expr("gross_cents - repeated_cents - reversed_cents"))
+    )
+
+
 def robust_tip_by_hour(clean: DataFrame) -> DataFrame:
     """Hourly card tipping as a mean, an exact median, a 1% trimmed mean and a ratio of sums.
 
     A large tip on a one-cent fare can move the plain mean of a whole hour; the others resist it.
     """
-    tips = clean.filter(has_recorded_tip()).select(
-        pickup_hour(), tip_pct(), "tip_amount", "fare_amount"
+    tips = checkpoint(
+        clean.filter(has_recorded_tip())
+        .groupBy(pickup_hour(), tip_pct())
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("tip_amount").alias("tips"),
+            F.sum("fare_amount").alias("fares"),
+        )
+    )
+    plain = tips.groupBy("pickup_hour").agg(
+        F.sum("trips").alias("trips"),
+        (F.sum(F.col("tip_pct") * F.col("trips")) / F.sum("trips")).alias("mean_pct"),
+        percent(F.sum("tips"), F.sum("fares")).alias("pooled_pct"),
     )
+
     trimmed = whole_quotient(ranks.group_size(), 100)
-    first_kept, last_kept = trimmed + 1, ranks.group_size() - trimmed
-    runs = ranks.sorted_runs(
-        tips,
-        ["pickup_hour"],
-        "tip_pct",
-        [first_kept, last_kept, *ranks.quantile_ranks(0.5)],
-        sums=["tip_amount", "fare_amount"],
+    kept = (trimmed + 1, ranks.group_size() - trimmed)
+    wanted = [*kept, *ranks.quantile_ranks(0.5)]
+    runs = ranks.sorted_runs(tips, ["pickup_hour"], "tip_pct", wanted, "trips", whole_groups=True)
+    robust = runs.groupBy("pickup_hour").agg(
+        ranks.quantile(0.5).alias("median_pct"), ranks.mean_between(*kept).alias("trimmed_pct")
     )
-    return runs.groupBy("pickup_hour").agg(
-        ranks.value_count().alias("trips"),
-        ranks.mean_between(F.lit(1), ranks.group_size()).alias("mean_pct"),
-        ranks.quantile(0.5).alias("median_pct"),
-        ranks.mean_between(first_kept, last_kept).alias("trimmed_pct"),
-        percent(F.sum("tip_amount"), F.sum("fare_amount")).alias("pooled_pct"),
+    return plain.join(robust, "pickup_hour").select(
+        "pickup_hour", "trips", "mean_pct", "median_pct", "trimmed_pct", "pooled_pct"
     )
 
 

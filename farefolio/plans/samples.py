@@ -27,4 +27,5 @@ def stratified_sample(
     trips: DataFrame, zones: DataFrame, size: int = 100, seed: int = 42
 ) -> DataFrame:
     """``size`` trips from every file and pickup borough, weighted to stand for all trips."""
-    return exact_sample(with_pickup_borough(trips, zones), size, seed, ["file_month", "borough"])
+    placed = with_pickup_borough(trips, zones, skewed=True)
+    return exact_sample(placed, size, seed, ["file_month", "borough"])

@@ -1,25 +1,32 @@
 """The zone lookup: naming locations, and reading and tidying its CSV releases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farefolio.functions.csv_text import blank_missing, csv_fields
 from farefolio.operators.joins import lookup_join
+from farefolio.operators.top_k import first_per_group
 from farefolio.schema import ZONE_TEXT_COLUMNS
 
 UNKNOWN = "Unknown"
 
 
-def with_zone(rows: DataFrame, zones: DataFrame, location: str = "pulocationid") -> DataFrame:
-    """Add the ``zone`` and ``borough`` of a location. A missing zone reads ``Unknown``."""
+def with_zone(
+    rows: DataFrame, zones: DataFrame, location: str = "pulocationid", skewed: bool = False
+) -> DataFrame:
+    """Add the ``zone`` and ``borough`` of a location. A missing zone reads ``Unknown``.
+
+    Set ``skewed`` for rows that are single trips, of which one location may hold a large part.
+    For aggregated rows Spark's own choice of join, by the lookup's size, is all that is needed.
+    """
     names = zones.select(F.col("locationid").alias(location), "zone", "borough")
-    return lookup_join(rows, names, [location]).fillna(UNKNOWN, ["zone"])
+    named = lookup_join(rows, names, [location]) if skewed else rows.join(names, location, "left")
+    return named.select(*rows.columns, F.coalesce("zone", F.lit(UNKNOWN)).alias("zone"), "borough")
 
 
-def with_pickup_borough(rows: DataFrame, zones: DataFrame) -> DataFrame:
+def with_pickup_borough(rows: DataFrame, zones: DataFrame, skewed: bool = False) -> DataFrame:
     """Add the pickup's ``borough`` as a grouping key. A missing borough reads ``Unknown``."""
-    boroughs = zones.select(F.col("locationid").alias("pulocationid"), "borough")
-    return lookup_join(rows, boroughs, ["pulocationid"]).fillna(UNKNOWN, ["borough"])
+    return with_zone(rows, zones, skewed=skewed).drop("zone").fillna(UNKNOWN, ["borough"])
 
 
 def tidy_zones(zones: DataFrame) -> DataFrame:
@@ -58,3 +65,25 @@ def release_records(lines: DataFrame) -> DataFrame:
 def broken_lines(lines: DataFrame) -> DataFrame:
     """The ``release_lines`` that are no records, with where to find them."""
     return lines.filter(F.isnull("locationid")).select("released_on", "line_no", "line")
+
+
+def lookup_history(zones: DataFrame, zone_files: DataFrame) -> DataFrame:
+    """Every version of every location's texts, valid from one release up to another.
+
+    ``valid_from`` is null for the version in ``zones``, and ``valid_until`` for the current one.
+    """
+    records = release_records(release_lines(zone_files))
+    listed = first_per_group(records, ["locationid", "released_on"], [F.desc("line_no")])
+    in_turn = Window.partitionBy("locationid").orderBy(F.asc_nulls_first("released_on"))
+    texts = F.struct(*ZONE_TEXT_COLUMNS)
+    return (
+        zones.unionByName(listed, allowMissingColumns=True)
+        .withColumn("unchanged", texts.eqNullSafe(F.lag(texts).over(in_turn)))
+        .filter("NOT unchanged")
+        .select(
+            "locationid",
+            *ZONE_TEXT_COLUMNS,
+            F.col("released_on").alias("valid_from"),
+            F.lead("released_on").over(in_turn).alias("valid_until"),
+        )
+    )

@@ -34,6 +34,18 @@ NULL_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
+def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of the raw trips go missing together, which points to a common cause."""
+    return profile.null_patterns(read_table(spark, data_dir, "trips").drop("file_month"))
+
+
+_NULL_NAMES = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in TRIP_COLUMNS)
+
+NULL_PATTERNS_SQL = f"""
+SELECT concat_ws(',', {_NULL_NAMES}) AS null_columns, count(*) AS rows FROM trips GROUP BY ALL
+"""
+
+
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips with a fare, a distance and passengers that do not end before they begin."""
     return cleaning.clean_trips(read_table(spark, data_dir, "trips"))
@@ -42,6 +54,14 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_TRIPS_SQL = f"SELECT * FROM trips WHERE {IS_CLEAN}"
 
 
+def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that cleaning removes, each with the first rule that it does not meet."""
+    return cleaning.rejected_trips(read_table(spark, data_dir, "trips"))
+
+
+REJECTED_TRIPS_SQL = f"SELECT *, {OUTCOME} AS outcome FROM trips WHERE outcome <> 'clean'"
+
+
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows before and after cleaning, and those that each rule finds false, nulls aside."""
     return cleaning.cleaning_report(read_table(spark, data_dir, "trips"))

@@ -137,6 +137,40 @@ SELECT file_month, feature, previous_month, sum(abs(move)) / 2 AS drift FROM mov
 """
 
 
+def late_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each pickup month is after each file, to tell when its figures are final."""
+    return quality.late_publication(read_table(spark, data_dir, "trips"))
+
+
+LATE_PUBLICATION_SQL = f"""
+WITH dated AS (
+    SELECT CAST(date_trunc('month', {PICKUP}) AS DATE) AS pickup_month, file_month
+    FROM trips WHERE {PICKUP} IS NOT NULL
+)
+SELECT pickup_month, file_month, count(*) AS trips,
+       date_diff('month', pickup_month, file_month) AS months_late,
+       (SELECT 100 * avg(CAST(other.file_month <= this.file_month AS INTEGER))
+        FROM dated AS other WHERE other.pickup_month = this.pickup_month) AS complete_pct
+FROM dated AS this GROUP BY pickup_month, file_month
+"""
+
+
+def unlisted_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations that trips use and the lookup lacks, which reports can only call unknown."""
+    trips, zones = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones")
+    return quality.unlisted_locations(trips, zones)
+
+
+UNLISTED_LOCATIONS_SQL = """
+SELECT locationid, count(*) FILTER (side = 'pulocationid') AS pickups,
+       count(*) FILTER (side = 'dolocationid') AS dropoffs,
+       min(file_month) AS first_file_month, max(file_month) AS last_file_month
+FROM (UNPIVOT trips ON pulocationid, dolocationid INTO NAME side VALUE locationid)
+WHERE locationid NOT IN (SELECT locationid FROM zones)
+GROUP BY locationid
+"""
+
+
 def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, repeated and out of order live messages are, to choose how long streams wait."""
     return feed.feed_delay_profile(read_table(spark, data_dir, "trip_feed"))

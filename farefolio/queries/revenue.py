@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farefolio.jobs.publish import publish_revenue_cube
 from farefolio.plans import revenue
 from farefolio.queries.inputs import read_clean
-from farefolio.queries.sql_terms import CLEAN, cents_of
+from farefolio.queries.sql_terms import CLEAN, IS_CLEAN, cents_of
+from farefolio.schema import DROPOFF, PICKUP
 from farefolio.sources.parquet import read_table
 from farefolio.workspace import new_folder
 
@@ -29,6 +30,34 @@ FROM named GROUP BY CUBE (pickup_month, borough, payment) HAVING count(*) > 0
 """
 
 
+def net_fare_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's fare income after taking out repeated records and reversed charges."""
+    return revenue.net_fare_income(read_table(spark, data_dir, "trips"))
+
+
+_CHARGE = f"vendorid, {PICKUP}, {DROPOFF}, pulocationid, dolocationid, abs(fare) AS amount"
+
+NET_FARE_INCOME_SQL = f"""
+WITH records AS (SELECT * EXCLUDE (file_month), {cents_of("fare_amount")} AS fare FROM trips),
+single AS (SELECT DISTINCT * FROM records),
+stages AS (
+    SELECT 'gross' AS stage, {_CHARGE} FROM records WHERE {IS_CLEAN}
+    UNION ALL SELECT 'single', {_CHARGE} FROM single WHERE {IS_CLEAN}
+    UNION ALL (SELECT 'net', {_CHARGE} FROM single WHERE {IS_CLEAN}
+               EXCEPT ALL SELECT 'net', {_CHARGE} FROM single WHERE fare < 0)
+)
+SELECT pickup_month, gross AS gross_cents, gross - single AS repeated_cents,
+       single - net AS reversed_cents, net AS net_cents
+FROM (
+    SELECT CAST(date_trunc('month', {PICKUP}) AS DATE) AS pickup_month,
+           CAST(sum(if(stage = 'gross', amount, 0)) AS BIGINT) AS gross,
+           CAST(sum(if(stage = 'single', amount, 0)) AS BIGINT) AS single,
+           CAST(sum(if(stage = 'net', amount, 0)) AS BIGINT) AS net
+    FROM stages GROUP BY ALL
+)
+"""
+
+
 def robust_tip_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly card tipping by measures that extreme tips cannot distort, beside the plain mean."""
     return revenue.robust_tip_by_hour(read_clean(spark, data_dir))

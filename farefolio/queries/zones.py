@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farefolio.functions.csv_text import MISSING_VALUE_TOKENS
 from farefolio.jobs.zone_lookup import ZoneLookupTable, load_releases, write_tidy_lookup
+from farefolio.plans.zones import lookup_history
 from farefolio.sources.csv import csv_line
 from farefolio.sources.parquet import read_table
 from farefolio.workspace import new_folder
@@ -54,26 +55,39 @@ FROM tidy
 """
 
 
-def zone_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored lookup after upserting each later release, with when each row last changed."""
-    lookup = ZoneLookupTable(spark, new_folder(spark, "zone-lookup"))
-    lookup.update(read_table(spark, data_dir, "zones"), read_table(spark, data_dir, "zone_files"))
-    return lookup.read()
+def zone_lookup_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each location's names with its dates, to name old trips as they were."""
+    zones = read_table(spark, data_dir, "zones")
+    return lookup_history(zones, read_table(spark, data_dir, "zone_files"))
 
 
-ZONE_LOOKUP_UPSERT_SQL = f"""
+ZONE_LOOKUP_HISTORY_SQL = f"""
 WITH {_RECORDS},
 versions AS (
     FROM zones
     UNION ALL BY NAME
     (FROM records QUALIFY line_no = max(line_no) OVER (PARTITION BY released_on, locationid))
 ),
-compared AS (
-    SELECT *, [borough, zone, service_zone] IS DISTINCT FROM lag([borough, zone, service_zone])
-                  OVER (PARTITION BY locationid ORDER BY released_on NULLS FIRST) AS changed
+changes AS (
     FROM versions
+    QUALIFY [borough, zone, service_zone] IS DISTINCT FROM lag([borough, zone, service_zone])
+        OVER (PARTITION BY locationid ORDER BY released_on NULLS FIRST)
 )
-SELECT locationid, borough, zone, service_zone, released_on AS changed_on
-FROM compared WHERE changed
-QUALIFY row_number() OVER (PARTITION BY locationid ORDER BY released_on DESC NULLS LAST) = 1
+SELECT locationid, borough, zone, service_zone, released_on AS valid_from,
+       lead(released_on) OVER (PARTITION BY locationid ORDER BY released_on NULLS FIRST)
+           AS valid_until
+FROM changes
+"""
+
+
+def zone_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lookup after upserting each later release, with when each row last changed."""
+    lookup = ZoneLookupTable(spark, new_folder(spark, "zone-lookup"))
+    lookup.update(read_table(spark, data_dir, "zones"), read_table(spark, data_dir, "zone_files"))
+    return lookup.read()
+
+
+ZONE_LOOKUP_UPSERT_SQL = f"""
+SELECT locationid, borough, zone, service_zone, valid_from AS changed_on
+FROM ({ZONE_LOOKUP_HISTORY_SQL}) WHERE valid_until IS NULL
 """

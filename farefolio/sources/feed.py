@@ -1,23 +1,36 @@
 """Trip messages from the meters, whose JSON payloads cannot be trusted."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farefolio.schema import TRIP_TYPES, ddl
 
+
+class _Reader(NamedTuple):
+    """How to read a field strictly. ``{field}`` in the SQL stands for the parsed, non-null value."""
+
+    parse_as: str
+    convert: str = "{field}"
+    check: str = "true"
+
+
 _TIME_FORMAT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
-# For each column type: the type to parse it as, the SQL that converts the parsed value, and the
-# SQL that a parsed value must meet. from_json itself is strict about numbers, but it would take
-# any JSON value for a string and almost any text for a time.
-_FIELD_READERS = {
-    "bigint": ("bigint", "{0}", "true"),
-    "double": ("double", "{0}", "abs({0}) < double('infinity')"),
-    "string": ("variant", "try_cast({0} AS string)", "schema_of_variant({0}) IN ('STRING', 'VOID')"),
-    "timestamp_ntz": (
+# from_json is strict about numbers, but would take any value as a string and most texts as a time.
+_READERS = {
+    "bigint": _Reader("bigint"),
+    "double": _Reader("double", check="abs({field}) < double('infinity')"),
+    "string": _Reader(
+        "variant",
+        convert="try_cast({field} AS string)",
+        check="schema_of_variant({field}) IN ('STRING', 'VOID')",
+    ),
+    "timestamp_ntz": _Reader(
         "string",
-        "try_cast({0} AS timestamp_ntz)",
-        "{0} RLIKE r'{time_format}' AND try_cast({0} AS timestamp_ntz) IS NOT NULL",
+        convert="try_cast({field} AS timestamp_ntz)",
+        check="{field} RLIKE r'{time_format}' AND try_cast({field} AS timestamp_ntz) IS NOT NULL",
     ),
 }
 
@@ -36,12 +49,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     readable and the message is no void.
     """
     parsed_types, values = {}, []
-    checks = ["_json.complete", "_json.corrupt IS NULL", "size(_json.trips) = 1", "_trip IS NOT NULL"]
+    checks = ["_json.complete", "_json.corrupt IS NULL", "size(_json.trips) = 1"]
     for name, sql_type in TRIP_TYPES.items():
-        parsed_types[name], convert, check = _FIELD_READERS[sql_type]
-        field = f"_trip.{name}"
-        checks.append(f"({field} IS NULL OR {check.format(field, time_format=_TIME_FORMAT)})")
-        values.append(f"if(readable AND NOT voided, {convert.format(field)}, NULL) AS {name}")
+        reader, field = _READERS[sql_type], f"_trip.{name}"
+        check = reader.check.format(field=field, time_format=_TIME_FORMAT)
+        parsed_types[name] = reader.parse_as
+        checks.append(f"({field} IS NULL OR {check})")
+        values.append(f"if(voided, NULL, {reader.convert.format(field=field)}) AS {name}")
 
     # from_json stops at the end of the first value. Inside an envelope, trailing text is an error.
     envelope = F.from_json(
@@ -49,10 +63,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         f"trips array<struct<{ddl(parsed_types)}>>, complete boolean, corrupt string",
         _STRICT_JSON,
     )
-    # Filters cannot be pushed through a generator, so each payload is parsed once, not per use.
     return (
-        messages.withColumn("_json", F.explode(F.array(envelope)))
+        messages.withColumn("_json", _evaluated_once(envelope))
         .withColumn("_trip", F.get("_json.trips", 0))
-        .withColumn("readable", F.expr(" AND ".join(checks)).eqNullSafe(True))
-        .selectExpr(*messages.columns, "readable", *values)
+        .withColumn("_trip", _evaluated_once(F.when(F.expr(" AND ".join(checks)), F.col("_trip"))))
+        .selectExpr(*messages.columns, "_trip IS NOT NULL AS readable", *values)
     )
+
+
+def _evaluated_once(value: Column) -> Column:
+    """A one-row generator of ``value``, which the optimizer cannot copy into each later filter."""
+    return F.explode(F.array(value))

@@ -10,6 +10,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from farefolio.sources.parquet import write_parquet
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
@@ -45,6 +47,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that the optimizer knows the result's real size.
+
+    A checkpoint inherits its plan's size estimate. In a loop that joins a table with itself that
+    estimate is squared by every pass, until planning does little but multiply it out.
+    """
+    return write_parquet(rows, new_folder(rows.sparkSession, "scratch"))
+
+
 def checkpoint_with_metrics(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate whole-table aggregates over the checkpoint.
 

@@ -27,7 +27,7 @@ ZONE_FILES = [
     ),
     (
         date(2024, 2, 1),
-        '﻿"LocationID","Borough","Zone","service_zone"\r\n"1","North","Docks","Core"\r\n\r\n'
+        '\ufeff"LocationID","Borough","Zone","service_zone"\r\n"1","North","Docks","Core"\r\n\r\n'
         '3,,,airport\r\n5,N/A," Old ""Quay"", Gate\\2 ",None\r\ntbd,South,New,Outer\r\n'
         "9,South\r\n,South,New,Outer\r\n9,South,New, Upper,Outer\r\n4,Unknown,,Airport\r\n",
     ),
@@ -37,15 +37,15 @@ ZONE_FILES = [
 
 TEXTS = [
     "h *** START OF X *** body *** END OF X *** f",
-    "﻿h ***START OF\r\nX***one\r\ntwo\rthree\n\n***END OF",
+    "\ufeffh ***START OF\r\nX***one\r\ntwo\rthree\n\n***END OF",
     "h *** START OF X *** body without an end",
     "*** END OF X *** m *** START OF X *** t",
     "*** START OF X body *** END OF X ***",
     "*** START OF X **** END OF X ***",
     "*** start of x *** b *** end of",
     "😀😀 h *** START OF X ***b😀dy*** END OF X *** *** START OF Y ***z*** END OF Y ***",
-    "﻿﻿Don't STOP don’t 'tis '' café naïve a1b well-known Kelvin",
-    "a\x0bb\x0cc\x1cd\x1de\x1ef\x85g h \r\r\n",
+    "\ufeff\ufeffDon't STOP don’t 'tis '' café naïve a1b well-known \u212aelvin",
+    "a\x0bb\x0cc\x1cd\x1de\x1ef\x85g\u2028h\u2029\r\r\n",
     "\n",
     "",
     None,

@@ -54,7 +54,7 @@ def stop_at_call(patch, owner, name, number):
 def lookup_csv(tmp_path):
     path = tmp_path / "lookup.csv"
     path.write_text(
-        '﻿"LocationID","Borough","Zone","service_zone"\r\n'
+        '\ufeff"LocationID","Borough","Zone","service_zone"\r\n'
         '1,"North","Quay, ""Old""","N/A"\r\n2,"South","Docks"," N/A"\r\n'
     )
     return str(path)
@@ -102,7 +102,7 @@ def test_trip_report_writes_nine_ordered_reports_over_earlier_ones(spark, tmp_pa
 def test_word_frequency_reads_text_files(spark, tmp_path, caplog):
     shelf = tmp_path / "shelf"
     shelf.mkdir()
-    (shelf / "a.txt").write_text("﻿head *** START OF A ***\r\nThe yak, the ox\r\n*** END OF A ***")
+    (shelf / "a.txt").write_text("\ufeffhead *** START OF A ***\r\nThe yak, the ox\r\n*** END OF A ***")
     (shelf / "b.txt").write_text("Yak x emu")
     with caplog.at_level(logging.INFO, "farefolio"):
         run_word_frequency(spark, str(shelf / "b.txt"), str(tmp_path / "out"))

@@ -39,6 +39,7 @@ def test_order_statistics_match_a_full_sort(spark):
         ["key"],
         "value",
         [quartile, first, last, *ranks.quantile_ranks(0.9)],
+        whole_groups=True,
     )
     found = runs.groupBy("key").agg(
         ranks.value_count(),

@@ -65,10 +65,10 @@ def test_a_payload_gives_back_its_trip_unless_voided(spark):
     assert set(void) == {None}
 
 
-def test_filters_do_not_make_a_payload_be_parsed_again(spark, awkward_dir):
+def test_filters_do_not_make_a_payload_be_parsed_or_checked_again(spark, awkward_dir):
     messages = parse_messages(spark.read.parquet(f"{awkward_dir}/trip_feed.parquet"))
     plan = physical_plan(messages.filter(f"readable AND fare_amount > 0 AND {PICKUP} IS NOT NULL"))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json") == plan.count("schemaOfVariant") == 1
 
 
 def test_csv_fields_undo_any_quoting(spark):

@@ -11,7 +11,7 @@ from farefolio.functions import text
 from farefolio.sources.text import read_text_files
 from tests.support import frame
 
-PIECES = ["a", "B", "'", "’", "é", "İ", "K", "😀", " ", "7", "\n", "\r", "\r\n", "\x1c", " "]
+PIECES = ["a", "B", "'", "’", "é", "İ", "\u212a", "😀", " ", "7", "\n", "\r", "\r\n", "\x1c", "\u2028"]
 
 
 def evaluate(spark, expression, texts):
