@@ -7,10 +7,10 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from farefolio.jobs.daily_summary import DailyZoneSummary
 from farefolio.jobs.monthly_load import TripWarehouse
-from farefolio.jobs.publish import RouteSketchTable, publish_revenue_cube
+from farefolio.jobs.publish import publish_revenue_cube
 from farefolio.jobs.sample import run_month_extract, run_sample
+from farefolio.jobs.summaries import DailyRouteSketches, DailyZoneSummary
 from farefolio.jobs.trip_report import run_trip_report
 from farefolio.jobs.word_frequency import run_word_frequency
 from farefolio.jobs.zone_lookup import ZoneLookupTable
@@ -19,7 +19,8 @@ from farefolio.plans.cleaning import clean_trips
 from farefolio.queries.catalog import all_queries
 from farefolio.session import build_session
 from farefolio.sources.csv import read_zone_lookup, write_csv
-from farefolio.sources.parquet import stream_parquet, write_parquet
+from farefolio.sources.filesystem import exists
+from farefolio.sources.parquet import write_parquet
 from farefolio.streaming.fare_scoring import FareScoring
 from farefolio.streaming.feed_ingest import FeedIngest
 from farefolio.streaming.trip_files import HourlyReport, TopZonesBoard, TripCleaning
@@ -61,6 +62,8 @@ def month(text: str) -> date:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and show or store its result."""
+    if args.output and exists(spark, args.output):
+        raise FileExistsError(f"{args.output} exists already")
     result = all_queries()[args.name].run(spark, args.data)
     if args.output:
         WRITERS[args.format](result, args.output)
@@ -111,8 +114,8 @@ def _publish_cube(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sketch_routes(spark: SparkSession, args: Arguments) -> None:
-    """Store a sketch of the routes served on each day that the trips cover."""
-    RouteSketchTable(spark, args.output).refresh(spark.read.parquet(args.trips))
+    """Merge new monthly files into the daily sketches of the routes served."""
+    DailyRouteSketches(spark, args.output).merge(spark.read.parquet(args.trips))
 
 
 def _train_fare_model(spark: SparkSession, args: Arguments) -> None:
@@ -128,7 +131,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     if "model" in args:
         extras["model_path"] = args.model
     job = STREAMS[args.job](spark, args.output, **extras)
-    job.start(stream_parquet(spark, args.input, job.input_schema), args.every).awaitTermination()
+    job.start(job.read_files(args.input), args.every).awaitTermination()
 
 
 def _add_paths(parser: argparse.ArgumentParser, *names: str) -> argparse.ArgumentParser:
@@ -150,7 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--output", metavar="PATH", help="store the whole result here")
+    query.add_argument("--output", metavar="PATH", help="a new folder for the whole result")
     query.add_argument("--format", choices=WRITERS, default="parquet")
     query.add_argument("--rows", type=int, default=30, help="rows to show without --output")
 

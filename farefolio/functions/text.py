@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that words are made of, after lower-casing.
-ASCII_LETTERS = "[a-z']"
-UNICODE_LETTERS = r"[\p{L}']"
+# What counts as a word after lower-casing. No pattern may match white space.
+ASCII_WORD = "[a-z']+"
+UNICODE_WORD = r"[\p{L}']+"
 
 # English function words, and the pieces that contractions with a curly apostrophe fall into.
 STOP_WORDS = tuple(
@@ -61,16 +61,15 @@ def lines(text: Column | str) -> Column:
     return F.transform(F.array(F.split(_without_crlf(text), LINE_BREAK)), started)[0]
 
 
-def words(lower_text: Column | str, letters: str = ASCII_LETTERS) -> Column:
-    """The maximal runs of the character class ``letters`` in lower-cased text, in order."""
-    return F.regexp_extract_all(lower_text, F.lit(f"{letters}+"), 0)
+def words(text: Column | str, pattern: str = ASCII_WORD) -> Column:
+    """The matches of ``pattern`` in the lower-cased text, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
 
 
-def passages(
-    lower_text: Column | str, letters: str = ASCII_LETTERS, chars: int = PASSAGE_CHARS
-) -> Column:
-    """The whole text in pieces of about ``chars`` characters, never cut inside a word."""
-    return F.regexp_extract_all(lower_text, F.lit(f"(?s).{{1,{chars}}}+{letters}*+"), 0)
+def passages(text: Column | str, chars: int = PASSAGE_CHARS) -> Column:
+    """The whole text in pieces of about ``chars`` characters, cut only before white space."""
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{chars}}}+\S*+"), 0)
+    return F.when(F.octet_length(text) > chars, pieces).otherwise(F.array(text))
 
 
 def is_content_word(word: str = "word", stop_words: Collection[str] = STOP_WORDS) -> Column:

@@ -70,7 +70,10 @@ class TripWarehouse:
         return (
             loaded.union(set_aside)
             .groupBy("file_month", "pickup_month")
-            .agg(F.count_if("clean").alias("loaded"), F.count_if(~F.col("clean")).alias("quarantined"))
+            .agg(
+                F.count_if("clean").alias("loaded"),
+                F.count_if(~F.col("clean")).alias("quarantined"),
+            )
         )
 
     def _add(self, rows: DataFrame, months: list[date]) -> None:
@@ -81,10 +84,11 @@ class TripWarehouse:
             create_marker(self.spark, self._marker(month))
 
     def _replace(self, rows: DataFrame, month: date) -> None:
-        """Overwrite the delivery's whole folders, in case it no longer reaches some pickup month."""
+        """Overwrite the delivery's whole folders, as it may no longer reach some pickup month."""
         rows = rows.drop("file_month")
         clean = clean_trips(rows).select("*", pickup_month())
-        clean.write.parquet(_folder(self.trips_path, month), "overwrite", partitionBy="pickup_month")
+        by_month = clean.write.partitionBy("pickup_month")
+        by_month.parquet(_folder(self.trips_path, month), "overwrite")
         rejected_trips(rows).write.parquet(_folder(self.quarantine_path, month), "overwrite")
         create_marker(self.spark, self._marker(month))
 

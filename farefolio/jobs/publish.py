@@ -1,34 +1,16 @@
-"""Summaries stored for others to query."""
+"""Tables published for SQL users."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from farefolio.plans.cleaning import clean_trips
-from farefolio.plans.estimates import daily_route_sketches
 from farefolio.plans.revenue import revenue_cube
-from farefolio.sources.keyed_table import KeyedTable
 
 
 def publish_revenue_cube(
     trips: DataFrame, zones: DataFrame, output_dir: str, table: str = "revenue_cube"
 ) -> DataFrame:
-    """Store the cube under ``output_dir`` as the catalog table ``table``, replacing the last one."""
+    """Store the cube under ``output_dir`` as catalog table ``table``, replacing the last one."""
     path = f"{output_dir}/revenue_cube"
     cube = revenue_cube(clean_trips(trips), zones)
     cube.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
     return trips.sparkSession.read.schema(cube.schema).parquet(path)
-
-
-class RouteSketchTable:
-    """One stored sketch of the routes served per day, from which any range can be answered."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = "pickup_date date, trips bigint, routes binary"
-        self.table = KeyedTable(spark, f"{folder}/route_sketches", schema, ["pickup_date"])
-
-    def refresh(self, trips: DataFrame) -> None:
-        """Replace the sketches of the days that ``trips`` cover; pass all trips of those days."""
-        self.table.upsert(daily_route_sketches(clean_trips(trips)), self.table.latest_version() + 1)
-
-    def read(self) -> DataFrame:
-        """The daily sketches, for ``trailing_routes`` and ``routes_between``."""
-        return self.table.read()

@@ -15,7 +15,8 @@ def run_month_extract(
     spark: SparkSession, trips_path: str, output_dir: str, month: date
 ) -> DataFrame:
     """Write the raw trips picked up in ``month`` as Parquet, and return what was written."""
-    return write_parquet(month_of_trips(spark.read.parquet(trips_path), month), f"{output_dir}/trips")
+    extract = month_of_trips(spark.read.parquet(trips_path), month)
+    return write_parquet(extract, f"{output_dir}/trips")
 
 
 def run_sample(

@@ -58,9 +58,8 @@ def run_trip_report(
         "tip_pct_by_payment": overview.tip_pct_by_payment(),
         "tip_pct_by_hour": overview.tip_pct_by_hour(),
     }
-    run_together(
-        spark, (partial(write_report, rows, f"{output_dir}/{name}") for name, rows in reports.items())
-    )
+    writes = [partial(write_report, rows, f"{output_dir}/{name}") for name, rows in reports.items()]
+    run_together(spark, writes)
     return reports
 
 

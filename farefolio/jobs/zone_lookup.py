@@ -42,9 +42,8 @@ class ZoneLookupTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.quarantine_path = f"{folder}/broken_lines"
-        self.table = KeyedTable(
-            spark, f"{folder}/lookup", f"{ZONES_SCHEMA}, changed_on date, listed_on date", ["locationid"]
-        )
+        schema = f"{ZONES_SCHEMA}, changed_on date, listed_on date"
+        self.table = KeyedTable(spark, f"{folder}/lookup", schema, ["locationid"])
 
     def update(self, zones: DataFrame, zone_files: DataFrame) -> list[date]:
         """Start from ``zones`` if nothing is stored yet, apply newer releases, and list those."""

@@ -98,14 +98,12 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
         )
 
     z_scores = {aspect.name: F.col(f"{aspect.name}_z") for aspect in checks}
-    strongest = F.greatest(
-        *(F.struct(F.abs(z).alias("size"), F.lit(name).alias("name")) for name, z in z_scores.items())
-    )
+    by_size = [F.struct(F.abs(z), F.lit(name).alias("name")) for name, z in z_scores.items()]
     return measured.select(
         *_SHOWN,
         *z_scores.values(),
         F.sqrt(reduce(operator.add, (z * z for z in z_scores.values()))).alias("score"),
-        strongest["name"].alias("main_aspect"),
+        F.greatest(*by_size)["name"].alias("main_aspect"),
     )
 
 
@@ -115,12 +113,11 @@ def suspicious_trips(clean: DataFrame, min_score: float = 5.0) -> DataFrame:
 
 
 def _norms(measured: DataFrame, names: list[str]) -> DataFrame:
-    """``(aspect, peers, centre, spread)`` per large peer group, and with null peers for all trips."""
-    cells = [
-        cell
-        for index, name in enumerate(names)
-        for cell in (F.lit(index), f"{name}_peers", F.rint(F.col(f"{name}_measure") * _STEPS) / _STEPS)
-    ]
+    """``(aspect, peers, centre, spread)`` per large peer group; null peers mean all trips."""
+    cells = []
+    for index, name in enumerate(names):
+        stepped = F.rint(F.col(f"{name}_measure") * _STEPS) / _STEPS
+        cells += [F.lit(index), f"{name}_peers", stepped]
     histograms = (
         measured.select(F.stack(F.lit(len(names)), *cells).alias("aspect", "peers", "value"))
         .groupBy("aspect", "peers", "value")

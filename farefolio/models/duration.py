@@ -36,7 +36,7 @@ class DurationModel(LogLinearModel):
 
 
 def backtest_durations(trips: DataFrame, weather: DataFrame) -> Backtest:
-    """Time the newest file's clean trips from all earlier ones, against always saying the median."""
+    """Time the newest file's clean trips from earlier ones, against always saying the median."""
     held_out = in_newest_file(trips)
     columns = (PICKUP, *ROUTE, "trip_distance", "minutes")
     timed = clean_trips(trips).withColumn("minutes", trip_minutes()).select(*columns, "file_month")
@@ -45,13 +45,12 @@ def backtest_durations(trips: DataFrame, weather: DataFrame) -> Backtest:
 
     def median_absolute_errors(rows: DataFrame) -> DataFrame:
         median = timed.filter(~held_out).agg(F.percentile_approx("minutes", 0.5)).first()[0]
-        guesses = {"model": F.col("predicted_minutes"), "baseline": F.lit(median)}
+        model_error = F.abs(F.col("minutes") - F.col("predicted_minutes"))
+        baseline_error = F.abs(F.col("minutes") - F.lit(median))
         return rows.agg(
             F.count("*").alias("held_out"),
-            *(
-                F.percentile_approx(F.abs(F.col("minutes") - guess), 0.5).alias(f"{name}_median_error")
-                for name, guess in guesses.items()
-            ),
+            F.percentile_approx(model_error, 0.5).alias("model_median_error"),
+            F.percentile_approx(baseline_error, 0.5).alias("baseline_median_error"),
         )
 
     return Backtest(estimates.select(*columns, "predicted_minutes"), median_absolute_errors)

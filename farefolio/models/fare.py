@@ -25,7 +25,7 @@ _COLLINEAR_BELOW = 1e-12
 
 
 class FareModel(LogLinearModel):
-    """A fare from distance, tariff, places and pickup time. It sees no money and no dropoff time."""
+    """A fare from distance, tariff, places and pickup time. It sees no money or dropoff time."""
 
     target = "fare_amount"
     predicted = "predicted_fare"
@@ -43,7 +43,7 @@ class FareModel(LogLinearModel):
 
 
 def backtest_fares(trips: DataFrame) -> Backtest:
-    """Quote the newest file's clean trips from all earlier ones, against always quoting the median."""
+    """Quote the newest file's clean trips from earlier ones, against always quoting the median."""
     held_out, clean = in_newest_file(trips), clean_trips(trips)
     training = clean.filter(~held_out)
     quotes = FareModel.fit(training).predict(clean.filter(held_out))
@@ -68,7 +68,8 @@ def fare_rate_fit(clean: DataFrame) -> DataFrame:
     coefficients are null where the trips do not determine them.
     """
     miles, minutes, fare = "trip_distance", "minutes", "fare_amount"
-    var_miles, var_minutes, shared = F.var_pop(miles), F.var_pop(minutes), F.covar_pop(miles, minutes)
+    var_miles, var_minutes = F.var_pop(miles), F.var_pop(minutes)
+    shared = F.covar_pop(miles, minutes)
     with_miles, with_minutes = F.covar_pop(fare, miles), F.covar_pop(fare, minutes)
 
     determinant = var_miles * var_minutes - shared * shared
@@ -85,12 +86,12 @@ def fare_rate_fit(clean: DataFrame) -> DataFrame:
         "per_mile": per_mile,
         "per_minute": per_minute,
     }
+    fitted = [
+        F.when(determined, F.round(value, 6)).alias(name) for name, value in coefficients.items()
+    ]
     return (
         clean.select("ratecodeid", miles, fare, trip_minutes())
         .filter((F.col(miles) <= MAX_PLAUSIBLE_MILES) & (F.col(minutes) <= MAX_PLAUSIBLE_MINUTES))
         .groupBy("ratecodeid")
-        .agg(
-            F.count("*").alias("trips"),
-            *(F.when(determined, F.round(value, 6)).alias(name) for name, value in coefficients.items()),
-        )
+        .agg(F.count("*").alias("trips"), *fitted)
     )

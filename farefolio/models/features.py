@@ -55,9 +55,9 @@ class Features(NamedTuple):
             (F.sum(value * weight) / F.sum(weight)).alias(name)
             for name, value in {**numbers, "label": F.col("label")}.items()
         ]
+        alike = examples.groupBy(*slots.values(), *self.bands)
         cells, totals = checkpoint_with_metrics(
-            examples.groupBy(*slots.values(), *self.bands).agg(F.sum(weight).alias("weight"), *means),
-            weight=F.sum(weight),
+            alike.agg(F.sum(weight).alias("weight"), *means), weight=F.sum(weight)
         )
         cells = cells.select("label", "weight", *numbers, *slots)
         return _vectorized(cells, numbers, slots), totals["weight"] or 0.0

@@ -46,7 +46,10 @@ def zone_demand_clusters(
 
 def _profiles(clean: DataFrame, min_trips: int) -> DataFrame:
     counts = located(clean).groupBy("pulocationid", pickup_hour()).count()
-    shares = "transform(sequence(0, 23), hour -> coalesce(try_element_at(by_hour, hour), 0) / trips)"
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(23)),
+        lambda hour: F.coalesce(F.try_element_at("by_hour", hour), F.lit(0)) / F.col("trips"),
+    )
     return (
         counts.groupBy("pulocationid")
         .agg(
@@ -54,7 +57,7 @@ def _profiles(clean: DataFrame, min_trips: int) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("pickup_hour", "count"))).alias("by_hour"),
         )
         .filter(F.col("trips") >= min_trips)
-        .select("pulocationid", "trips", F.expr(shares).alias("profile"))
+        .select("pulocationid", "trips", shares.alias("profile"))
     )
 
 

@@ -68,7 +68,8 @@ def predict_tipping(training: DataFrame, trips: DataFrame) -> DataFrame:
 def backtest_tipping(trips: DataFrame) -> Backtest:
     """Predict tipping for the newest file's clean card trips from all earlier ones."""
     held_out = in_newest_file(trips)
-    cards = clean_trips(trips).filter(has_recorded_tip()).withColumn("tipped", F.col("tip_amount") > 0)
+    tipped = F.col("tip_amount") > 0
+    cards = clean_trips(trips).filter(has_recorded_tip()).withColumn("tipped", tipped)
     predictions = predict_tipping(cards.filter(~held_out), cards.filter(held_out))
     return Backtest(
         predictions.select(PICKUP, "pulocationid", "fare_amount", "tipped", "tip_probability"),

@@ -20,5 +20,5 @@ def unequal_counts(rows: DataFrame, keys: Sequence[str], is_left: Column) -> Dat
 
 def table_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     """The rows that two tables of the same columns hold a different number of times."""
-    both = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
-    return unequal_counts(both, left.columns, F.col("_left"))
+    lefts, rights = left.withColumn("_left", F.lit(True)), right.withColumn("_left", F.lit(False))
+    return unequal_counts(lefts.unionByName(rights), left.columns, F.col("_left"))

@@ -89,7 +89,8 @@ def _assessor(
 
     def assess(members: DataFrame) -> _Grouping:
         volumes = members.groupBy(community).agg(F.expr("sum(degree) AS volume"))
-        neighbours = members.selectExpr("node AS dst", "community").join(per_node(volumes), "community")
+        far_ends = members.selectExpr("node AS dst", "community")
+        neighbours = far_ends.join(per_node(volumes), "community")
         options = (
             ties.join(per_node(neighbours), "dst")
             .groupBy("node", "degree", "community", "volume")

@@ -11,4 +11,4 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 
 def self_loops(nodes: DataFrame, weight: str) -> DataFrame:
     """An edge of zero ``weight`` from each node to itself, which carries it through a join."""
-    return nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias(weight))
+    return nodes.selectExpr("node AS src", "node AS dst", f"0 AS {weight}")

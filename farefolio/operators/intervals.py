@@ -48,7 +48,7 @@ def daily_peaks(intervals: DataFrame, start: str, end: str, days: DataFrame) ->
     return (
         first_per_group(levels, ["day"], [F.desc("level"), F.asc("at")])
         .join(_carried_over(slots, days), "day")
-        .select("day", (F.col("carried") + F.col("level")).alias("peak"), F.col("at").alias("peak_at"))
+        .selectExpr("day", "carried + level AS peak", "at AS peak_at")
     )
 
 

@@ -57,9 +57,11 @@ def sorted_runs(
 
     in_block = Window.partitionBy(*keys, "_block").orderBy("_value")
     values = distinct.withColumn("_wanted", F.lit(True))
+    how = "left" if whole_groups else "inner"
     return (
-        join_groups(blocks, values, [*keys, "_block", "_wanted"], "left" if whole_groups else "inner")
-        .withColumns({"_size": F.coalesce(size, block_size), "_sum": F.coalesce("_sum", "_block_sum")})
+        join_groups(blocks, values, [*keys, "_block", "_wanted"], how)
+        .withColumn("_size", F.coalesce(size, block_size))
+        .withColumn("_sum", F.coalesce("_sum", "_block_sum"))
         .withColumn("_before", F.col("_block_before") + F.sum(size).over(in_block) - size)
     )
 
@@ -81,12 +83,13 @@ def order_statistics(
 def with_rank(rows: DataFrame, value: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows in the whole table with a greater ``value``."""
     rows = checkpoint(rows)
-    distinct = rows.groupBy(value).agg(F.count("*").alias("_size")).withColumn("_block", _block(value))
-    size = F.col("_size")
+    size = F.col("count")
+    distinct = rows.groupBy(value).count().withColumn("_block", _block(value))
     above_block = (
         distinct.groupBy("_block")
-        .agg(F.sum(size).alias("_size"))
-        .select("_block", (F.sum(size).over(Window.orderBy(F.desc("_block"))) - size).alias("_above"))
+        .agg(F.sum(size).alias("count"))
+        .withColumn("_above", F.sum(size).over(Window.orderBy(F.desc("_block"))) - size)
+        .drop("count")
     )
     in_block = Window.partitionBy("_block").orderBy(F.desc(value))
     rank = F.col("_above") + F.sum(size).over(in_block) - size + 1

@@ -17,7 +17,7 @@ MERGE_SHARDS = 256
 # 2**14 slots give distinct counts a standard error below 1%.
 DISTINCT_LOG_SLOTS = 14
 
-# A frequent-items sketch with m slots tracks 0.75 * m items and errs by at most 3.5 / m of the total.
+# With m slots, a frequent-items sketch tracks 0.75 * m items and errs by at most total * 3.5 / m.
 _FREQUENT_ITEMS_LOAD = 0.75
 _FREQUENT_ITEMS_ERROR = 3.5
 

@@ -5,35 +5,33 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farefolio.functions.text import ASCII_LETTERS, STOP_WORDS, is_content_word, passages, words
+from farefolio.functions.text import ASCII_WORD, STOP_WORDS, is_content_word, passages, words
 from farefolio.operators.partitioning import spread
 
 
-def text_passages(
-    texts: DataFrame, text: Column | str, keep: Sequence[str] = (), letters: str = ASCII_LETTERS
-) -> DataFrame:
-    """Each whole text as rows of a lower-cased ``passage``; one null passage if it is empty.
+def text_passages(texts: DataFrame, text: Column | str, keep: Sequence[str] = ()) -> DataFrame:
+    """Each whole text as one or more rows of a ``passage``, beside the columns in ``keep``.
 
-    The words of a very long text are then never held in a single array, and a small collection
-    with one giant text still keeps all cores busy.
+    The words of a very long text are then not held in a single array, and a small collection with
+    one giant text still keeps all cores busy.
     """
-    passage = F.explode_outer(passages(F.lower(text), letters))
-    return spread(texts.select(*keep, passage.alias("passage")))
+    whole = texts.select(*keep, F.coalesce(text, F.lit("")).alias("passage"))
+    return spread(whole.withColumn("passage", F.explode(passages("passage"))))
 
 
 def word_occurrences(
-    texts: DataFrame, text: Column | str, keep: Sequence[str] = (), letters: str = ASCII_LETTERS
+    texts: DataFrame, text: Column | str, keep: Sequence[str] = (), pattern: str = ASCII_WORD
 ) -> DataFrame:
     """One row per occurrence of a lower-cased ``word``, beside the columns in ``keep``."""
-    word = F.explode(words("passage", letters))
-    return text_passages(texts, text, keep, letters).select(*keep, word.alias("word"))
+    word = F.explode(words("passage", pattern))
+    return text_passages(texts, text, keep).select(*keep, word.alias("word"))
 
 
 def count_words(
-    texts: DataFrame, text: Column | str, by: Sequence[str] = (), letters: str = ASCII_LETTERS
+    texts: DataFrame, text: Column | str, by: Sequence[str] = (), pattern: str = ASCII_WORD
 ) -> DataFrame:
     """``(*by, word, count)``. Tasks count before the shuffle, so common words cause no skew."""
-    return word_occurrences(texts, text, by, letters).groupBy(*by, "word").count()
+    return word_occurrences(texts, text, by, pattern).groupBy(*by, "word").count()
 
 
 def vocabulary_totals() -> dict[str, Column]:

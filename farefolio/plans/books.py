@@ -12,7 +12,7 @@ from farefolio.operators.words import by_frequency, count_words, vocabulary_tota
 
 def body_words() -> Column:
     """The words of a file's body, in reading order."""
-    return words(F.lower(body("text")))
+    return words(body("text"))
 
 
 def strip_boilerplate(books: DataFrame) -> DataFrame:

@@ -12,8 +12,13 @@ from farefolio.functions.clock import at_hour, each_hour_of_day
 
 def covered_days(trips: DataFrame) -> DataFrame:
     """One ``day`` row for every date of the months in ``file_month``."""
-    months = trips.select("file_month").distinct().select(F.trunc("file_month", "month").alias("first"))
-    return months.distinct().select(F.explode(F.sequence("first", F.last_day("first"))).alias("day"))
+    return (
+        trips.select("file_month")
+        .distinct()
+        .select(F.trunc("file_month", "month").alias("month"))
+        .distinct()
+        .select(F.explode(F.sequence("month", F.last_day("month"))).alias("day"))
+    )
 
 
 def clock_hours(days: DataFrame) -> DataFrame:

@@ -17,10 +17,12 @@ def trip_rules() -> list[Rule]:
     They catch impossible records only. Outliers, repeats and trips of no duration pass.
     """
     return [
-        Rule("fare", "fare_amount <= 0 (or null)", F.col("fare_amount") > 0),
-        Rule("distance", "trip_distance <= 0 (or null)", F.col("trip_distance") > 0),
-        Rule("passengers", "passenger_count <= 0 (or null)", F.col("passenger_count") > 0),
-        Rule("times", "dropoff earlier than pickup (or null times)", F.col(DROPOFF) >= F.col(PICKUP)),
+        Rule("fare", "fare_amount <= 0 (or null)", F.expr("fare_amount > 0")),
+        Rule("distance", "trip_distance <= 0 (or null)", F.expr("trip_distance > 0")),
+        Rule("passengers", "passenger_count <= 0 (or null)", F.expr("passenger_count > 0")),
+        Rule(
+            "times", "dropoff earlier than pickup (or null times)", F.expr(f"{DROPOFF} >= {PICKUP}")
+        ),
     ]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farefolio.functions.text import UNICODE_LETTERS, is_content_word, words
+from farefolio.functions.text import UNICODE_WORD, is_content_word, words
 from farefolio.operators.sketches import DISTINCT_LOG_SLOTS, frequent_items, merge_shard
 from farefolio.operators.top_k import top_per_group
 from farefolio.operators.words import (
@@ -22,7 +22,7 @@ def top_words(documents: DataFrame, limit: int = 20) -> DataFrame:
 
 def top_words_by_language(documents: DataFrame, limit: int = 20) -> DataFrame:
     """Each language's most frequent content words, with accented letters kept inside words."""
-    content = count_words(documents, "text", ["lang"], UNICODE_LETTERS).filter(is_content_word())
+    content = count_words(documents, "text", ["lang"], UNICODE_WORD).filter(is_content_word())
     ranked = top_per_group(content, ["lang"], by_frequency(), limit)
     return ranked.select("lang", "position", "word", "count")
 

@@ -109,7 +109,11 @@ def traffic_speed(clean: DataFrame, zones: DataFrame) -> DataFrame:
         clean.withColumn("minutes", trip_minutes())
         .filter(plausible)
         .groupBy("pulocationid", is_weekend(), pickup_hour())
-        .agg(F.count("*").alias("trips"), F.sum(miles).alias("miles"), F.sum(minutes).alias("minutes"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum(miles).alias("miles"),
+            F.sum(minutes).alias("minutes"),
+        )
     )
     return (
         with_pickup_borough(by_location, zones)

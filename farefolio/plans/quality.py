@@ -66,7 +66,7 @@ def reversed_fares(trips: DataFrame) -> DataFrame:
 
 
 def total_amount_check(trips: DataFrame) -> DataFrame:
-    """Per file and vendor, how often and by how much a total differs from the sum of its charges."""
+    """Per file and vendor, how often and how far a total differs from the sum of its charges."""
     charges = reduce(operator.add, map(cents_or_zero, CHARGE_COLUMNS))
     gap = F.col("gap")
     return (
@@ -84,7 +84,7 @@ def total_amount_check(trips: DataFrame) -> DataFrame:
 
 
 def fare_outliers(clean: DataFrame, fence: float = 3) -> DataFrame:
-    """The trips whose fare lies over ``fence`` interquartile ranges outside its route's quartiles."""
+    """The trips with a fare over ``fence`` interquartile ranges outside its route's quartiles."""
     fares = clean.filter(has_route()).select(
         PICKUP, *ROUTE, "trip_distance", "fare_amount", cents("fare_amount").alias("fare")
     )

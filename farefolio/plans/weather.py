@@ -39,7 +39,8 @@ def sky() -> Column:
 
 def trips_with_weather(clean: DataFrame, weather: DataFrame) -> DataFrame:
     """Each trip's pickup, place, distance and fare beside the weather at its pickup."""
-    return with_weather(clean.select(PICKUP, "pulocationid", "trip_distance", "fare_amount"), weather)
+    trips = clean.select(PICKUP, "pulocationid", "trip_distance", "fare_amount")
+    return with_weather(trips, weather)
 
 
 def demand_by_weather(clean: DataFrame, days: DataFrame, weather: DataFrame) -> DataFrame:

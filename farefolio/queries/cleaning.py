@@ -71,7 +71,8 @@ CLEANING_REPORT_SQL = f"""
 UNPIVOT (
     SELECT count(*) AS rows_before,
            count(*) FILTER (fare_amount <= 0) AS "fare_amount <= 0 (or null)",
-           count(*) FILTER (fare_amount > 0 AND trip_distance <= 0) AS "trip_distance <= 0 (or null)",
+           count(*) FILTER (fare_amount > 0 AND trip_distance <= 0)
+               AS "trip_distance <= 0 (or null)",
            count(*) FILTER (fare_amount > 0 AND trip_distance > 0 AND passenger_count <= 0)
                AS "passenger_count <= 0 (or null)",
            count(*) FILTER (fare_amount > 0 AND trip_distance > 0 AND passenger_count > 0

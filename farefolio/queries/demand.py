@@ -67,13 +67,15 @@ SELECT this.*,
        100 * (this.trips - past.trips) / past.trips AS change_pct
 FROM monthly AS this
 LEFT JOIN monthly AS past
-  ON past.pulocationid = this.pulocationid AND past.pickup_month + INTERVAL 1 MONTH = this.pickup_month
+  ON past.pulocationid = this.pulocationid
+ AND past.pickup_month + INTERVAL 1 MONTH = this.pickup_month
 """
 
 
 def top_zones_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where cabs should wait: the ten busiest pickup locations for each hour of the week."""
-    return demand.top_zones_by_hour(read_clean(spark, data_dir), read_table(spark, data_dir, "zones"))
+    zones = read_table(spark, data_dir, "zones")
+    return demand.top_zones_by_hour(read_clean(spark, data_dir), zones)
 
 
 TOP_ZONES_BY_HOUR_SQL = f"""

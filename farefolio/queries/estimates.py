@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farefolio.jobs.publish import RouteSketchTable
+from farefolio.jobs.summaries import DailyRouteSketches
 from farefolio.operators.sketches import column_cardinalities
 from farefolio.plans import documents, estimates, samples
 from farefolio.queries.inputs import read_clean
@@ -22,8 +22,8 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many routes are served per day and trailing week, from stored daily sketches."""
-    sketches = RouteSketchTable(spark, new_folder(spark, "route-sketches"))
-    sketches.refresh(read_table(spark, data_dir, "trips"))
+    sketches = DailyRouteSketches(spark, new_folder(spark, "route-sketches"))
+    sketches.merge(read_table(spark, data_dir, "trips"))
     return estimates.trailing_routes(sketches.read())
 
 

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farefolio.jobs.daily_summary import DailyZoneSummary
 from farefolio.jobs.monthly_load import TripWarehouse
 from farefolio.jobs.sample import run_month_extract
+from farefolio.jobs.summaries import DailyZoneSummary
 from farefolio.queries.sql_terms import CLEAN, IS_CLEAN
 from farefolio.schema import PICKUP
 from farefolio.sources.parquet import read_table, table_path
@@ -32,7 +32,7 @@ FROM trips GROUP BY 1, 2
 def monthly_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per pickup location, after merging in each monthly file with its late trips."""
     summary = DailyZoneSummary(spark, new_folder(spark, "daily-summary"))
-    summary.merge(read_table(spark, data_dir, "trips"))
+    summary.merge(read_table(spark, data_dir, "trips"), one_by_one=True)
     return summary.read()
 
 
@@ -46,7 +46,8 @@ FROM clean GROUP BY ALL
 
 def month_extract(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """One calendar month of raw trips, cut out of the archive and written as Parquet."""
-    return run_month_extract(spark, table_path(data_dir, "trips"), new_folder(spark, "extract"), month)
+    trips_path = table_path(data_dir, "trips")
+    return run_month_extract(spark, trips_path, new_folder(spark, "extract"), month)
 
 
 MONTH_EXTRACT_SQL = f"FROM trips WHERE date_trunc('month', {PICKUP}) = DATE '{DEFAULT_MONTH}'"

@@ -22,7 +22,8 @@ def fare_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Durations predicted for the newest month's trips from route, time and weather."""
     trips, weather = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "weather")
-    return duration.backtest_durations(trips, weather).report(new_folder(spark, "duration-backtest"))
+    backtest = duration.backtest_durations(trips, weather)
+    return backtest.report(new_folder(spark, "duration-backtest"))
 
 
 def tip_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,8 @@ FROM clean WHERE payment_type = 1 GROUP BY ALL
 
 def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips with hour, weekday, payment name, tip percentage and pickup zone."""
-    return overview.enriched_trips(read_clean(spark, data_dir), read_table(spark, data_dir, "zones"))
+    zones = read_table(spark, data_dir, "zones")
+    return overview.enriched_trips(read_clean(spark, data_dir), zones)
 
 
 ENRICHED_TRIPS_SQL = f"""

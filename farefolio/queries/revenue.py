@@ -79,7 +79,8 @@ FROM ranked GROUP BY pickup_hour
 
 def tip_share_of_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How card tips are distributed as a share of the whole bill, by borough."""
-    return revenue.tip_share_of_bill(read_clean(spark, data_dir), read_table(spark, data_dir, "zones"))
+    zones = read_table(spark, data_dir, "zones")
+    return revenue.tip_share_of_bill(read_clean(spark, data_dir), zones)
 
 
 TIP_SHARE_OF_BILL_SQL = f"""

@@ -10,7 +10,9 @@ def cents_of(amount: str) -> str:
     return f"CAST(round(CAST({amount} AS DECIMAL(18, 6)) * 100) AS BIGINT)"
 
 
-IS_CLEAN = f"fare_amount > 0 AND trip_distance > 0 AND passenger_count > 0 AND {DROPOFF} >= {PICKUP}"
+IS_CLEAN = (
+    f"fare_amount > 0 AND trip_distance > 0 AND passenger_count > 0 AND {DROPOFF} >= {PICKUP}"
+)
 
 _PAYMENT_CASES = " ".join(f"WHEN {code} THEN '{name}'" for code, name in PAYMENT_NAMES.items())
 
@@ -29,7 +31,7 @@ clean AS (
 
 CALENDAR = """
 calendar AS (
-    SELECT CAST(unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))::DATE AS day
     FROM (SELECT DISTINCT date_trunc('month', file_month) AS first_day FROM trips)
 ),
 clock_hours AS (
@@ -97,7 +99,8 @@ payloads AS (
 ),
 messages AS (
     SELECT message_id, trip_id, revision, voided, received_at, readable, {_FIELDS}
-    FROM (SELECT *, (json_type(trip) = 'OBJECT' AND {_FIELDS_FIT}) IS TRUE AS readable FROM payloads)
+    FROM (SELECT *, (json_type(trip) = 'OBJECT' AND {_FIELDS_FIT}) IS TRUE AS readable
+          FROM payloads)
 )"""
 
 CURRENT_TRIPS = f"""{MESSAGES},

@@ -122,7 +122,8 @@ windowed AS (
     FROM clean WHERE pulocationid IS NOT NULL
 )
 SELECT window_start,
-       row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, pulocationid) AS position,
+       row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, pulocationid)
+           AS position,
        pulocationid, coalesce(any_value(zone), 'Unknown') AS zone, count(*) AS trips
 FROM windowed LEFT JOIN zones ON pulocationid = locationid
 GROUP BY window_start, pulocationid QUALIFY position <= 10

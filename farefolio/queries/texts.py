@@ -26,7 +26,8 @@ def book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 BOOK_LINES_SQL = rf"""
 WITH {BODIES},
 pieces AS (
-    SELECT file_id, regexp_split_to_array(body, '[\n\v\f\x1C-\x1E\x85\x{{2028}}\x{{2029}}]') AS lines
+    SELECT file_id,
+           regexp_split_to_array(body, '[\n\v\f\x1C-\x1E\x85\x{{2028}}\x{{2029}}]') AS lines
     FROM bodies
 )
 SELECT file_id, line_no, line

@@ -37,14 +37,16 @@ ZONE_CSV_LOAD_SQL = f"WITH {_RECORDS} SELECT * EXCLUDE (line_no) FROM records"
 
 def normalize_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup rewritten as tidy CSV: missing-value tokens blanked, and minimal quoting."""
-    written = write_tidy_lookup(read_table(spark, data_dir, "zones"), new_folder(spark, "tidy-zones"))
+    zones = read_table(spark, data_dir, "zones")
+    written = write_tidy_lookup(zones, new_folder(spark, "tidy-zones"))
     return written.withColumn("csv_line", csv_line(*written.columns))
 
 
 NORMALIZE_ZONE_CSV_SQL = rf"""
 WITH tidy AS (
     SELECT locationid,
-           [if(t IN {MISSING_VALUE_TOKENS}, NULL, t) FOR t IN [borough, zone, service_zone]] AS texts
+           [if(t IN {MISSING_VALUE_TOKENS}, NULL, t)
+            FOR t IN [borough, zone, service_zone]] AS texts
     FROM zones
 )
 SELECT locationid, texts[1] AS borough, texts[2] AS zone, texts[3] AS service_zone,

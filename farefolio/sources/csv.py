@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farefolio.schema import ZONES_SCHEMA
+from farefolio.sources.filesystem import check_replaceable
 
 # The header of a published zone lookup.
 ZONE_HEADER = ("LocationID", "Borough", "Zone", "service_zone")
@@ -49,6 +50,7 @@ def write_csv(rows: DataFrame, path: str, quote_empty: bool = False) -> None:
 
     Null and empty text both become an empty field, unless ``quote_empty`` keeps them apart.
     """
+    check_replaceable(rows, path)
     options = {**_WRITE_OPTIONS, "emptyValue": '""' if quote_empty else ""}
     rows.write.mode("overwrite").options(**options).csv(path, header=True)
 

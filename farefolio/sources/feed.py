@@ -9,7 +9,7 @@ from farefolio.schema import TRIP_TYPES, ddl
 
 
 class _Reader(NamedTuple):
-    """How to read a field strictly. ``{field}`` in the SQL stands for the parsed, non-null value."""
+    """How to read a field strictly. In the SQL, ``{field}`` is the parsed value."""
 
     parse_as: str
     convert: str = "{field}"

@@ -1,8 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,3 +40,16 @@ def file_size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file named by ``DataFrame.inputFiles``."""
     file_system, location = _locate(spark, unquote(uri))
     return file_system.getFileStatus(location).getLen()
+
+
+def check_replaceable(rows: DataFrame, path: str) -> None:
+    """Refuse to write ``rows`` over their own input, or over anything but earlier Spark output."""
+    names = child_names(rows.sparkSession, path)
+    if not names:
+        return
+    if not all(name.startswith(("part-", "_", ".")) for name in names):
+        raise FileExistsError(f"{path} holds files that are not an earlier output")
+    file_system, location = _locate(rows.sparkSession, path)
+    folder = file_system.makeQualified(location).toUri().getRawPath() + "/"
+    if any(urlparse(file).path.startswith(folder) for file in rows.inputFiles()):
+        raise FileExistsError(f"{path} is an input of the rows to be written")

@@ -15,6 +15,8 @@ from farefolio.sources.parquet import empty_table
 # Every 8th version takes in the 7 before it, every 64th the 63 before it, and so on.
 FOLD_EVERY = 8
 
+_FOLDER_NAME = re.compile(r"version-(\d+)")
+
 
 class KeyedTable:
     """A table with one row per key, stored as numbered folders of changed rows.
@@ -37,8 +39,7 @@ class KeyedTable:
 
     def latest_version(self) -> int:
         """The last version written completely; -1 if there is none."""
-        names = (re.fullmatch(r"version-(\d+)", name) for name in child_names(self.spark, self.path))
-        newest = max((int(name[1]) for name in names if name), default=-1)
+        newest = max(self._present_versions(), default=-1)
         unfinished = newest >= 0 and not exists(self.spark, f"{self._folder(newest)}/_SUCCESS")
         return newest - 1 if unfinished else newest
 
@@ -61,7 +62,9 @@ class KeyedTable:
             raise ValueError(f"{self.path} is at version {latest}; cannot write version {version}")
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         changes = rows.select(
-            *self.columns, deleted.alias("_deleted"), F.lit(version).cast("bigint").alias("_version")
+            *self.columns,
+            deleted.alias("_deleted"),
+            F.lit(version).cast("bigint").alias("_version"),
         )
         first = _first_folded(version)
         if first < version:
@@ -88,12 +91,12 @@ class KeyedTable:
         """The folders that neither a new reader nor a replay needs, for a retention job."""
         latest = self.latest_version()
         needed = {*_covering(0, latest), *_covering(0, latest - 1)}
-        present = set(child_names(self.spark, self.path))
-        return [
-            self._folder(version)
-            for version in range(latest)
-            if version not in needed and f"version-{version}" in present
-        ]
+        unused = sorted(self._present_versions() - needed)
+        return [self._folder(version) for version in unused if version < latest]
+
+    def _present_versions(self) -> set[int]:
+        names = map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
+        return {int(name[1]) for name in names if name}
 
     def _rows(self, version: int, wanted: DataFrame | None = None) -> DataFrame:
         if version < 0:
@@ -101,7 +104,7 @@ class KeyedTable:
         changes = self._changes(0, version)
         if wanted is not None:
             in_range = changes.filter(within_range_of(wanted, self.keys[0]))
-            changes = join_groups(in_range, wanted.distinct(), wanted.columns, "left_semi")
+            changes = join_groups(in_range, wanted, wanted.columns, "left_semi")
         if _first_folded(version) > 0:
             changes = self._newest(changes).filter(~F.col("_deleted"))
         return changes.select(*self.columns)

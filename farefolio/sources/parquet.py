@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farefolio.sources.filesystem import exists, is_file
+from farefolio.sources.filesystem import check_replaceable, exists, is_file
 
 # A micro-batch takes about this much of a backlog for every core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -35,6 +35,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of earlier output, and return what the folder now holds."""
+    check_replaceable(rows, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

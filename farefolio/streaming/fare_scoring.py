@@ -24,6 +24,7 @@ class FareScoring(StreamJob):
     """Scores every clean message once, with a ``FareModel`` saved before the stream starts."""
 
     input_schema = FEED_SCHEMA
+    parses_text = True
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)

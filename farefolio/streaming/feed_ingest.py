@@ -12,13 +12,16 @@ from farefolio.sources.feed import parse_messages
 from farefolio.streaming.job import StreamJob
 from farefolio.workspace import cached, run_together
 
-_MESSAGE = "message_id bigint, trip_id bigint, revision int, received_at timestamp_ntz, status string"
+_MESSAGE = (
+    "message_id bigint, trip_id bigint, revision int, received_at timestamp_ntz, status string"
+)
 
 
 class FeedIngest(StreamJob):
     """Files every message once: in ``trips``, ``voids``, or with its payload in ``quarantine``."""
 
     input_schema = FEED_SCHEMA
+    parses_text = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

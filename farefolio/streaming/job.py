@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from farefolio.operators.partitioning import leaves_cores_idle
 from farefolio.sources.parquet import stream_parquet
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -24,6 +25,7 @@ class StreamJob(ABC):
 
     input_schema: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    parses_text: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -43,26 +45,37 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run on any stream of ``input_schema``: at an interval, or until nothing is left."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _state_on_disk(self.spark):
             return writer.start()
 
     def catch_up(self, input_path: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the Parquet files at ``input_path`` not seen before, and return ``result``."""
-        stream = stream_parquet(self.spark, input_path, self.input_schema, files_per_batch)
-        self.start(stream).awaitTermination()
+        self.start(self.read_files(input_path, files_per_batch)).awaitTermination()
         return self.result()
 
+    def read_files(self, path: str, files_per_batch: int | None = None) -> DataFrame:
+        """The Parquet files at ``path`` as the job's input.
+
+        If the job ``parses_text`` and the files are too few to occupy all cores, they are spread.
+        """
+        stream = stream_parquet(self.spark, path, self.input_schema, files_per_batch)
+        reader = self.spark.read.schema(self.input_schema)
+        if self.parses_text and leaves_cores_idle(reader.parquet(path)):
+            return stream.repartition(self.spark.sparkContext.defaultParallelism)
+        return stream
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chose a state store, give queries started here one not bound by the heap."""
+    """Keep the state of queries started here off the heap, unless the session chose a store."""
     if spark.conf.get(_STATE_STORE_SETTING, None):
         yield
         return

@@ -14,6 +14,9 @@ from farefolio.sources.parquet import read_or_empty, write_parquet
 from farefolio.streaming.job import StreamJob
 from farefolio.workspace import cached, run_together
 
+_REPORT = "pickup_hour int, trips bigint, avg_fare double, avg_distance double, avg_tip_pct double"
+_BOARD = "window_start timestamp_ntz, position int, pulocationid bigint, zone string, trips bigint"
+
 
 class TripCleaning(StreamJob):
     """Appends rows to ``clean/`` or ``quarantine/`` and keeps running counts per outcome."""
@@ -44,7 +47,8 @@ class TripCleaning(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The other rows so far, with their first unmet rule as ``outcome``."""
-        return read_or_empty(self.spark, f"{self.folder}/quarantine", f"{TRIPS_SCHEMA}, outcome string")
+        schema = f"{TRIPS_SCHEMA}, outcome string"
+        return read_or_empty(self.spark, f"{self.folder}/quarantine", schema)
 
     def result(self) -> DataFrame:
         """The rows written per monthly file and outcome."""
@@ -59,8 +63,7 @@ class HourlyReport(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "pickup_hour int, trips bigint, avg_fare double, avg_distance double, avg_tip_pct double"
-        self.report = KeyedTable(spark, f"{folder}/report", schema, ["pickup_hour"])
+        self.report = KeyedTable(spark, f"{folder}/report", _REPORT, ["pickup_hour"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -97,19 +100,19 @@ class TopZonesBoard(StreamJob):
         super().__init__(spark, folder)
         self.zones = zones
         self.limit = limit
-        schema = "window_start timestamp_ntz, position int, pulocationid bigint, zone string, trips bigint"
-        self.board = KeyedTable(spark, f"{folder}/board", schema, ["window_start", "position"])
+        self.board = KeyedTable(spark, f"{folder}/board", _BOARD, ["window_start", "position"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        window = F.window(PICKUP, "1 hour", "30 minutes")
         return (
             located(clean_trips(stream))
-            .groupBy(F.window(PICKUP, "1 hour", "30 minutes").start.alias("window_start"), "pulocationid")
+            .groupBy(window.start.alias("window_start"), "pulocationid")
             .agg(F.count("*").alias("trips"))
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            leaders = self.board.lookup(batch.select("window_start"), batch_id - 1)
+            leaders = self.board.lookup(batch.select("window_start").distinct(), batch_id - 1)
             contenders = (
                 batch.unionByName(leaders.select(*batch.columns))
                 .groupBy("window_start", "pulocationid")

@@ -19,7 +19,9 @@ from farefolio.workspace import cached
 _MESSAGE = "trip_id bigint, revision int, message_id bigint"
 _GROUP = ("pickup_date", "payment_type")
 _AMOUNTS = ("trips", "fare_cents", "tip_cents")
-_TAKINGS = "pickup_date date, payment_type bigint, trips bigint, fare_cents bigint, tip_cents bigint"
+_TAKINGS = (
+    "pickup_date date, payment_type bigint, trips bigint, fare_cents bigint, tip_cents bigint"
+)
 
 
 class TripUpsert(StreamJob):
@@ -30,6 +32,7 @@ class TripUpsert(StreamJob):
     """
 
     input_schema = FEED_SCHEMA
+    parses_text = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -57,6 +60,7 @@ class DailyRevenue(StreamJob):
     """
 
     input_schema = FEED_SCHEMA
+    parses_text = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -77,7 +81,7 @@ class DailyRevenue(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with _superseding(batch, self.ledger, batch_id) as superseding, cached(superseding) as changes:
+        with _superseding(batch, self.ledger, batch_id) as changes, cached(changes):
             self.ledger.upsert(changes, batch_id)
             added = changes.drop("stored").withColumn("sign", F.lit(1))
             withdrawn = changes.select("stored.*", F.lit(-1).alias("sign"))
@@ -96,10 +100,11 @@ class DailyRevenue(StreamJob):
 
 @contextmanager
 def _superseding(batch: DataFrame, table: KeyedTable, batch_id: int) -> Iterator[DataFrame]:
-    """The batch's messages that take their trip's place in ``table``, each with the ``stored`` row."""
+    """The messages that take their trip's place in ``table``, each with the ``stored`` row."""
     with cached(current_messages(batch).select(*table.columns)) as candidates:
         stored = table.lookup(candidates.select("trip_id"), batch_id - 1).select(
             "trip_id", F.struct(*table.columns).alias("stored")
         )
         outranks = F.struct(*PRECEDENCE) > F.struct(*(f"stored.{name}" for name in PRECEDENCE))
-        yield candidates.join(stored, "trip_id", "left").filter(F.isnull("stored.trip_id") | outranks)
+        is_new = F.isnull("stored.trip_id")
+        yield candidates.join(stored, "trip_id", "left").filter(is_new | outranks)

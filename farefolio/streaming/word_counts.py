@@ -14,6 +14,7 @@ class WordCounts(StreamJob):
 
     input_schema = BOOKS_SCHEMA
     output_mode = "update"
+    parses_text = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -21,14 +22,15 @@ class WordCounts(StreamJob):
         self.counts = KeyedTable(spark, f"{folder}/counts", schema, ["word"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # A stream cannot count distinct files, so each file lists its words a second time, once each.
-        both_lists = F.stack(F.lit(2), "words", F.lit(False), F.array_distinct("words"), F.lit(True))
+        # A stream cannot count distinct files, so each file also lists its words once each.
+        lists = F.stack(F.lit(2), "words", F.lit(False), F.array_distinct("words"), F.lit(True))
+        once_each = F.col("once_each")
         return (
             stream.select(body_words().alias("words"))
-            .select(both_lists.alias("words", "once_each"))
-            .select(F.explode("words").alias("word"), "once_each")
+            .select(lists.alias("words", "once_each"))
+            .select(F.explode("words").alias("word"), once_each)
             .groupBy("word")
-            .agg(F.count_if(~F.col("once_each")).alias("count"), F.count_if("once_each").alias("files"))
+            .agg(F.count_if(~once_each).alias("count"), F.count_if(once_each).alias("files"))
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

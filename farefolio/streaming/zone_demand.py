@@ -27,6 +27,7 @@ class ZoneDemand(StreamJob):
     """
 
     input_schema = FEED_SCHEMA
+    parses_text = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -52,14 +53,15 @@ class ZoneDemand(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(self.counted.unseen(batch.filter("NOT is_late"), batch_id)) as new:
+        late, on_time = batch.filter("is_late"), batch.filter("NOT is_late")
+        with cached(batch), cached(self.counted.unseen(on_time, batch_id)) as new:
             increments = new.groupBy(*_KEYS).agg(F.count("*").alias("trips"))
             run_together(
                 batch.sparkSession,
                 [
                     lambda: self.counts.add(increments, batch_id),
                     lambda: self.counted.append(new, batch_id),
-                    lambda: self.late.append_unseen(batch.filter("is_late"), batch_id),
+                    lambda: self.late.append_unseen(late, batch_id),
                 ],
             )
 

@@ -69,9 +69,13 @@ def checkpoint_with_metrics(rows: DataFrame, **metrics: Column) -> tuple[DataFra
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions inside a ``with`` block."""
+    """Keep ``rows`` cached for a ``with`` block.
+
+    The cache is filled first, or actions that run side by side would each compute the rows.
+    """
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

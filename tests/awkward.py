@@ -1,4 +1,4 @@
-"""Small tables full of ties, nulls, repeats and boundary cases. All of it is made up for the tests."""
+"""Small tables full of ties, nulls, repeats and boundary cases, all made up for the tests."""
 
 import random
 from datetime import date, timedelta
@@ -96,7 +96,9 @@ def feed() -> list[dict]:
             revision=chance.choice([1, 1, 1, 1, 2, 2, 3, 70_000, 200_000]),
             voided=chance.random() < 0.15,
         )
-        row["received_at"] = row["sent_at"] + timedelta(minutes=chance.choice([-1, 0, 110, 120, 121]))
+        row["received_at"] = row["sent_at"] + timedelta(
+            minutes=chance.choice([-1, 0, 110, 120, 121])
+        )
         if chance.random() < 0.15:
             row["payload"] = chance.choice(broken)
         if about[DROPOFF] is None:
@@ -107,7 +109,9 @@ def feed() -> list[dict]:
 
 def weather() -> list[tuple]:
     chance = random.Random(13)
-    moments = [at(text) + timedelta(minutes=shift) for text in BUSY_TIMES for shift in (-120, 95, 100)]
+    moments = [
+        at(text) + timedelta(minutes=shift) for text in BUSY_TIMES for shift in (-120, 95, 100)
+    ]
     return [
         (report_id, moment, chance.choice([None, 0.0, 4.5]), chance.choice([None, 0.0, 1.5, 2.0]))
         for report_id, moment in enumerate(moments + moments[::2])

@@ -84,7 +84,9 @@ def message(message_id: int, trip_id: int | None, about: dict | None = None, **c
         "voided": False,
         "sent_at": sent_at,
         "received_at": sent_at + timedelta(seconds=10),
-        "payload": json.dumps({name: about[name] for name in TRIP_COLUMNS}, default=datetime.isoformat),
+        "payload": json.dumps(
+            {name: about[name] for name in TRIP_COLUMNS}, default=datetime.isoformat
+        ),
     } | changes
 
 
@@ -149,7 +151,8 @@ def physical_plan(result: DataFrame) -> str:
 
 
 def _order(row: tuple) -> list:
-    return [(value is None, float(f"{value:.8g}") if isinstance(value, float) else value) for value in row]
+    steady = (float(f"{value:.8g}") if isinstance(value, float) else value for value in row)
+    return [(value is None, value) for value in steady]
 
 
 def _same(left, right) -> bool:

@@ -75,8 +75,8 @@ def test_callers_can_bring_their_own_rules(trips):
 
 
 def test_nan_and_empty_text_are_not_null(spark):
-    rows = frame(spark, "x double, y string", [(float("nan"), ""), (None, "N/A")]).toDF("a.b", "c`d")
-    assert tuples(null_counts(rows)) == [("a.b", 1), ("c`d", 0)]
+    rows = frame(spark, "x double, y string", [(float("nan"), ""), (None, "N/A")])
+    assert tuples(null_counts(rows.toDF("a.b", "c`d"))) == [("a.b", 1), ("c`d", 0)]
 
 
 def test_hours_and_days_come_in_order_without_empty_ones(overview):
@@ -108,7 +108,9 @@ def test_tip_percentage_is_a_mean_of_ratios(overview):
 
 
 def test_top_zones_break_ties_by_id_with_null_last(spark, overview):
-    zones = frame(spark, ZONES_SCHEMA, [(1, "North", "Harbour", "Core"), (2, "South", None, "Core")])
+    zones = frame(
+        spark, ZONES_SCHEMA, [(1, "North", "Harbour", "Core"), (2, "South", None, "Core")]
+    )
     assert tuples(overview.top_pickup_zones(zones, limit=3)) == [
         (1, "Harbour", "North", 2),
         (2, "Unknown", "South", 1),

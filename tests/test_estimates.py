@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from farefolio.jobs.publish import RouteSketchTable
+from farefolio.jobs.summaries import DailyRouteSketches
 from farefolio.operators.sketches import column_cardinalities, frequent_items
 from farefolio.plans import samples
 from farefolio.plans.estimates import routes_between
@@ -16,7 +17,9 @@ from farefolio.schema import TRIP_COLUMNS
 from farefolio.sources.parquet import read_table
 from tests.support import assert_same_rows, duck, trip, trips_frame, tuples
 
-DOCUMENT_WORDS = "SELECT lang, unnest(regexp_extract_all(lower(text), '[a-z'']+')) AS word FROM documents"
+DOCUMENT_WORDS = """
+SELECT lang, unnest(regexp_extract_all(lower(text), '[a-z'']+')) AS word FROM documents
+"""
 
 
 @pytest.fixture(params=["medium", "awkward", "empty"])
@@ -49,7 +52,9 @@ def test_quantiles_are_values_near_their_rank(spark, data_dir):
 
 
 def test_column_cardinalities(spark, data_dir):
-    rows = {name: rest for name, *rest in tuples(estimates.approx_column_cardinality(spark, data_dir))}
+    rows = {
+        name: rest for name, *rest in tuples(estimates.approx_column_cardinality(spark, data_dir))
+    }
     assert set(rows) == set(TRIP_COLUMNS)
     for name, found in rows.items():
         sql = f"SELECT count({name}), count(DISTINCT {name}) FROM trips"
@@ -80,12 +85,16 @@ def test_distinct_routes_per_day_and_week(spark, data_dir):
     ]
 
 
-def test_stored_sketches_answer_any_range_and_can_be_refreshed(spark, tmp_path):
-    table = RouteSketchTable(spark, str(tmp_path))
-    for day, destinations in (("01", [1, 2]), ("02", [9]), ("02", [2, 3, 4]), ("09", [5])):
-        rows = [trip(f"2024-01-{day} 08:00", dolocationid=each) for each in destinations]
-        table.refresh(trips_frame(spark, rows))
-    assert tuples(routes_between(table.read(), "2024-01-01", "2024-01-08")) == [(5, 4)]
+def test_stored_sketches_take_in_late_trips_once_and_answer_any_range(spark, tmp_path):
+    def to(destination, day, **changes):
+        return trip(f"2024-01-{day} 08:00", dolocationid=destination, **changes)
+
+    january = [to(1, "01"), to(2, "01"), to(3, "02"), to(5, "09")]
+    february = [to(each, "02", file_month=date(2024, 2, 1)) for each in (2, 4)]
+    sketches = DailyRouteSketches(spark, str(tmp_path))
+    for delivery in (january, february, february):
+        sketches.merge(trips_frame(spark, delivery))
+    assert tuples(routes_between(sketches.read(), "2024-01-01", "2024-01-08")) == [(5, 4)]
 
 
 def test_vocabulary_per_language_and_overall(spark, data_dir):
@@ -99,7 +108,9 @@ def test_vocabulary_per_language_and_overall(spark, data_dir):
 
 def assert_frequent(rows, counts: Counter):
     total = counts.total()
-    assert {item for item, count in counts.items() if count >= 0.001 * total} <= {r[0] for r in rows}
+    assert {item for item, count in counts.items() if count >= 0.001 * total} <= {
+        r[0] for r in rows
+    }
     for item, estimate, reported_total in rows:
         assert counts[item] >= 0.0009 * total
         assert abs(estimate - counts[item]) <= 0.0001 * total
@@ -107,7 +118,9 @@ def assert_frequent(rows, counts: Counter):
 
 
 def test_frequent_words(spark, data_dir):
-    words = duck(data_dir, f"SELECT word FROM ({DOCUMENT_WORDS}) WHERE {IS_CONTENT_WORD}").fetchall()
+    words = duck(
+        data_dir, f"SELECT word FROM ({DOCUMENT_WORDS}) WHERE {IS_CONTENT_WORD}"
+    ).fetchall()
     found = tuples(estimates.approx_frequent_words(spark, data_dir))
     assert_frequent(found, Counter(word for (word,) in words))
 
@@ -134,7 +147,9 @@ def test_sampled_hourly_report_is_close(spark, data_dir):
     for hour, sampled, estimate, card_pct in rows:
         trips, true_pct = exact.get(hour, (0, None))
         assert estimate == 10 * sampled == pytest.approx(trips, abs=15 * math.sqrt(trips) + 30)
-        assert card_pct == (pytest.approx(true_pct, abs=250 / math.sqrt(sampled)) if sampled else None)
+        assert card_pct == (
+            pytest.approx(true_pct, abs=250 / math.sqrt(sampled)) if sampled else None
+        )
 
 
 def test_sampled_hourly_report_does_not_depend_on_file_splits(spark, small_dir, tmp_path):
@@ -149,7 +164,8 @@ def test_sampled_hourly_report_does_not_depend_on_file_splits(spark, small_dir,
 
 def test_stratified_sample_covers_and_weighs_every_stratum(spark, data_dir):
     sql = """
-    SELECT trips.*, coalesce(borough, 'Unknown') FROM trips LEFT JOIN zones ON pulocationid = locationid
+    SELECT trips.*, coalesce(borough, 'Unknown')
+    FROM trips LEFT JOIN zones ON pulocationid = locationid
     """
     population = duck(data_dir, sql).fetchall()
     sample = tuples(estimates.stratified_sample(spark, data_dir))

@@ -18,7 +18,8 @@ EDGES = "src bigint, dst bigint, weight bigint"
 
 FLOWS_SQL = f"""
 WITH {CLEAN}
-SELECT pulocationid, dolocationid, count(*) FROM clean WHERE pulocationid <> dolocationid GROUP BY ALL
+SELECT pulocationid, dolocationid, count(*)
+FROM clean WHERE pulocationid <> dolocationid GROUP BY ALL
 """
 MEDIAN_SECONDS_SQL = f"""
 WITH {CLEAN}
@@ -105,7 +106,9 @@ def test_pagerank_with_dead_ends_and_no_broadcast(spark):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_equally_short_paths_take_the_fewest_legs_with_no_broadcast(spark):
-    edges = [*((node, node + 1, 1) for node in range(7)), (0, 3, 3), (2, 7, 6), (7, 0, 1), (20, 21, 4)]
+    edges = [
+        *((node, node + 1, 1) for node in range(7)), (0, 3, 3), (2, 7, 6), (7, 0, 1), (20, 21, 4)
+    ]
     found = shortest_paths(frame(spark, "src bigint, dst bigint, length bigint", edges))
     assert_same_rows(found, floyd_warshall(edges))
 
@@ -119,7 +122,9 @@ def test_components_follow_long_chains_into_cycles_and_dead_ends(spark):
         for members, ends in zip([chain, lasso, loner], targets)
         for node, target in zip(members, ends)
     ]
-    assert_same_rows(pointer_components(frame(spark, "node bigint, target bigint", expected)), expected)
+    assert_same_rows(
+        pointer_components(frame(spark, "node bigint, target bigint", expected)), expected
+    )
 
 
 def test_nodes_that_would_swap_communities_still_settle(spark):

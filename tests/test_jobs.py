@@ -9,9 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farefolio.jobs import monthly_load
-from farefolio.jobs.daily_summary import DailyZoneSummary
 from farefolio.jobs.monthly_load import TripWarehouse
-from farefolio.jobs.sample import run_sample
+from farefolio.jobs.sample import run_month_extract, run_sample
+from farefolio.jobs.summaries import DailyZoneSummary
 from farefolio.jobs.trip_report import run_trip_report
 from farefolio.jobs.word_frequency import run_word_frequency
 from farefolio.jobs.zone_lookup import ZoneLookupTable, read_broken_lines
@@ -60,7 +60,9 @@ def lookup_csv(tmp_path):
     return str(path)
 
 
-def test_trip_report_writes_nine_ordered_reports_over_earlier_ones(spark, tmp_path, lookup_csv, caplog):
+def test_trip_report_writes_nine_ordered_reports_over_earlier_ones(
+    spark, tmp_path, lookup_csv, caplog
+):
     rows = [
         trip("2024-01-02 09:00", payment_type=2, tip_amount=0.0, pulocationid=7),
         trip("2024-01-01 23:00", fare_amount=20.0),
@@ -91,7 +93,9 @@ def test_trip_report_writes_nine_ordered_reports_over_earlier_ones(spark, tmp_pa
             '1,"Quay, ""Old""",North,2',
             "7,Unknown,,1",
         ],
-        "avg_fare_distance_by_hour": ["pickup_hour,avg_fare,avg_distance", "9,10.0,2.0", "23,15.0,2.0"],
+        "avg_fare_distance_by_hour": [
+            "pickup_hour,avg_fare,avg_distance", "9,10.0,2.0", "23,15.0,2.0"
+        ],
         "payment_distribution": ["payment,trips,pct", "Credit card,2,66.67", "Cash,1,33.33"],
         "tip_pct_by_payment": ["payment,avg_tip_pct,trips", "Credit card,15.0,2", "Cash,0.0,1"],
         "tip_pct_by_hour": ["pickup_hour,avg_tip_pct", "23,15.0"],
@@ -102,7 +106,9 @@ def test_trip_report_writes_nine_ordered_reports_over_earlier_ones(spark, tmp_pa
 def test_word_frequency_reads_text_files(spark, tmp_path, caplog):
     shelf = tmp_path / "shelf"
     shelf.mkdir()
-    (shelf / "a.txt").write_text("\ufeffhead *** START OF A ***\r\nThe yak, the ox\r\n*** END OF A ***")
+    (shelf / "a.txt").write_text(
+        "\ufeffhead *** START OF A ***\r\nThe yak, the ox\r\n*** END OF A ***"
+    )
     (shelf / "b.txt").write_text("Yak x emu")
     with caplog.at_level(logging.INFO, "farefolio"):
         run_word_frequency(spark, str(shelf / "b.txt"), str(tmp_path / "out"))
@@ -122,7 +128,9 @@ def test_sample_is_drawn_from_the_month_and_resembles_it(spark, medium_dir, tmp_
     assert len(sample) == 1000 and Counter(sample) <= Counter(population)
     for trait in (lambda r: r[1].date(), lambda r: r[1].hour, lambda r: r[7], lambda r: r[9]):
         drawn, present = Counter(map(trait, sample)), Counter(map(trait, population))
-        assert all(abs(drawn[key] / 1000 - n / len(population)) <= 0.07 for key, n in present.items())
+        assert all(
+            abs(drawn[key] / 1000 - n / len(population)) <= 0.07 for key, n in present.items()
+        )
     assert csv_text(tmp_path / "zones").splitlines() == [
         "LocationID,Borough,Zone,service_zone",
         '1,North,"Quay, ""Old""",',
@@ -131,7 +139,9 @@ def test_sample_is_drawn_from_the_month_and_resembles_it(spark, medium_dir, tmp_
 
 
 @pytest.mark.parametrize("missing", [0, 1])
-def test_sample_writes_nothing_if_an_input_is_missing(spark, small_dir, tmp_path, lookup_csv, missing):
+def test_sample_writes_nothing_if_an_input_is_missing(
+    spark, small_dir, tmp_path, lookup_csv, missing
+):
     inputs = [f"{small_dir}/trips.parquet", lookup_csv]
     inputs[missing] = str(tmp_path / "nowhere")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -139,6 +149,18 @@ def test_sample_writes_nothing_if_an_input_is_missing(spark, small_dir, tmp_path
     assert not (tmp_path / "out").exists()
 
 
+def test_an_extract_replaces_neither_its_input_nor_foreign_files(spark, tmp_path):
+    trips_frame(spark, [trip()]).write.parquet(f"{tmp_path}/trips")
+    with pytest.raises(FileExistsError, match="is an input"):
+        run_month_extract(spark, f"{tmp_path}/trips", str(tmp_path), FEBRUARY)
+    notes = tmp_path / "out/trips/notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.touch()
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        run_month_extract(spark, f"{tmp_path}/trips", f"{tmp_path}/out", FEBRUARY)
+    assert notes.exists() and spark.read.parquet(f"{tmp_path}/trips").count() == 1
+
+
 class TestMonthlyLoad:
     @pytest.fixture
     def warehouse(self, spark, tmp_path):
@@ -171,7 +193,9 @@ class TestMonthlyLoad:
         with pytest.raises(Stopped):
             warehouse.load(corrected, FEBRUARY)
         assert warehouse.load(corrected) == [FEBRUARY]
-        assert_same_rows(warehouse.contents(), [(JANUARY, JANUARY, 1, 0), (FEBRUARY, FEBRUARY, 1, 0)])
+        assert_same_rows(
+            warehouse.contents(), [(JANUARY, JANUARY, 1, 0), (FEBRUARY, FEBRUARY, 1, 0)]
+        )
 
     def test_incomplete_and_absent_deliveries_are_refused(self, spark, warehouse):
         trips = trips_frame(spark, [trip()])
@@ -187,13 +211,15 @@ def test_summary_survives_any_order_repeats_and_a_stop(spark, awkward_dir, tmp_p
     assert summary.merge(trips.filter(F.col("file_month") == FILE_MONTHS[2])) == [FILE_MONTHS[2]]
     stop_at_call(monkeypatch, KeyedTable, "upsert", 2)
     with pytest.raises(Stopped):
-        summary.merge(trips)
+        summary.merge(trips, one_by_one=True)
     assert summary.merge(trips) == [FILE_MONTHS[1]]
     assert summary.merge(trips) == []
     assert_matches_sql(summary.read(), awkward_dir, loads.MONTHLY_REPORT_MERGE_SQL)
 
 
-def test_lookup_upsert_resumes_and_sets_broken_lines_aside(spark, awkward_dir, tmp_path, monkeypatch):
+def test_lookup_upsert_resumes_and_sets_broken_lines_aside(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     inputs = read_table(spark, awkward_dir, "zones"), read_table(spark, awkward_dir, "zone_files")
     lookup = ZoneLookupTable(spark, str(tmp_path))
     stop_at_call(monkeypatch, KeyedTable, "upsert", 3)
@@ -215,4 +241,6 @@ def test_lookup_upsert_resumes_and_sets_broken_lines_aside(spark, awkward_dir, t
 def test_the_cube_can_be_queried_by_name_and_is_replaced(spark, small_dir, awkward_dir):
     revenue.revenue_cube(spark, small_dir)
     revenue.revenue_cube(spark, awkward_dir)
-    assert_matches_sql(spark.sql("SELECT * FROM revenue_cube"), awkward_dir, revenue.REVENUE_CUBE_SQL)
+    assert_matches_sql(
+        spark.sql("SELECT * FROM revenue_cube"), awkward_dir, revenue.REVENUE_CUBE_SQL
+    )

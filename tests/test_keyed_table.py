@@ -55,9 +55,7 @@ def test_adding_the_same_version_twice_counts_once(spark, table):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.upsert(frame(spark, SCHEMA, [(1, 1)]), 0)
-    failing = spark.range(4).select(
-        F.col("id").cast("int").alias("key"), F.assert_true(F.col("id") < 3).cast("bigint").alias("value")
-    )
+    failing = spark.range(4).selectExpr("int(id) AS key", "bigint(assert_true(id < 3)) AS value")
     with pytest.raises(Exception, match="is not true"):
         table.upsert(failing, 1)
     assert table.latest_version() == 0

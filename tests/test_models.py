@@ -20,16 +20,17 @@ from farefolio.schema import DROPOFF, PICKUP
 from farefolio.sources.parquet import read_table
 from tests.support import assert_same_rows, csv_text, duck, trip, trips_frame, tuples, write_tables
 
+JOURNEY = f"{PICKUP}, pulocationid, dolocationid, trip_distance"
 NEWEST = "file_month = (SELECT max(file_month) FROM trips)"
 
-# For each query: the held-out values that it must return unchanged, and the range of its prediction.
+# For each query: the held-out values that it must return unchanged, and its prediction's range.
 HELD_OUT = {
     models.fare_prediction: (
-        f"{PICKUP}, pulocationid, dolocationid, trip_distance, fare_amount FROM clean WHERE {NEWEST}",
+        f"{JOURNEY}, fare_amount FROM clean WHERE {NEWEST}",
         (0.01, 1e6),
     ),
     models.duration_prediction: (
-        f"{PICKUP}, pulocationid, dolocationid, trip_distance, minutes FROM clean WHERE {NEWEST}",
+        f"{JOURNEY}, minutes FROM clean WHERE {NEWEST}",
         (0, 1e6),
     ),
     models.tip_likelihood: (
@@ -40,7 +41,8 @@ HELD_OUT = {
     models.zone_demand_forecast: (
         f"""known.pulocationid, hour_start, count({PICKUP})
         FROM (SELECT DISTINCT pulocationid FROM clean JOIN calendar ON day = pickup_date
-              WHERE pulocationid IS NOT NULL AND day <= (SELECT max(day) - 7 FROM calendar)) AS known
+              WHERE pulocationid IS NOT NULL
+                AND day <= (SELECT max(day) - 7 FROM calendar)) AS known
         JOIN clock_hours ON hour_start >= (SELECT max(day) - 6 FROM calendar)
         LEFT JOIN clean
           ON clean.pulocationid = known.pulocationid AND date_trunc('hour', {PICKUP}) = hour_start
@@ -91,7 +93,9 @@ def test_fare_model_halves_the_baseline_error_and_reports_it(trips, medium_dir,
     assert error <= baseline / 2
     header, scores = csv_text(tmp_path / "scores").splitlines()
     assert header == "held_out,model_mae,baseline_mae"
-    assert list(map(float, scores.split(","))) == pytest.approx([len(quotes), error, baseline], 1e-3)
+    assert list(map(float, scores.split(","))) == pytest.approx(
+        [len(quotes), error, baseline], 1e-3
+    )
 
 
 def test_held_out_fares_do_not_affect_quotes(spark, small_dir):
@@ -110,7 +114,9 @@ def test_a_saved_model_predicts_the_same_and_is_not_replaced(spark, small_dir, t
         model.save(spark, path)
 
 
-def test_duration_model_halves_the_baseline_error_without_held_out_dropoffs(spark, trips, medium_dir):
+def test_duration_model_halves_the_baseline_error_without_held_out_dropoffs(
+    spark, trips, medium_dir
+):
     weather = read_table(spark, medium_dir, "weather")
     backtest = backtest_durations(trips, weather)
     (scores,) = backtest.scores().collect()
@@ -121,7 +127,9 @@ def test_duration_model_halves_the_baseline_error_without_held_out_dropoffs(spar
 
     slower = F.col(DROPOFF) + (F.col(DROPOFF) - F.col(PICKUP))
     tampered = backtest_durations(trips.withColumn(DROPOFF, in_june(slower, DROPOFF)), weather)
-    assert_same_rows(tampered.predictions.drop("minutes"), tuples(backtest.predictions.drop("minutes")))
+    assert_same_rows(
+        tampered.predictions.drop("minutes"), tuples(backtest.predictions.drop("minutes"))
+    )
 
 
 def test_tipping_model_discriminates_and_is_calibrated(trips):
@@ -153,7 +161,9 @@ def test_tariffs_match_a_dense_least_squares_fit(spark, any_dir):
     expected = []
     for code, rows in duck(any_dir, sql).fetchall():
         solution, _, rank, _ = np.linalg.lstsq(np.array(rows)[:, :3], np.array(rows)[:, 3])
-        expected.append((code, len(rows), *(solution.round(6).tolist() if rank == 3 else [None] * 3)))
+        expected.append(
+            (code, len(rows), *(solution.round(6).tolist() if rank == 3 else [None] * 3))
+        )
     assert_same_rows(models.fare_rate_fit(spark, any_dir), expected)
 
 
@@ -165,7 +175,9 @@ def test_a_tariff_that_the_trips_do_not_determine_is_null(spark):
         4: [(0.1 * step, 3 + 7 * step) for step in range(1, 20)],
     }
     rows = [
-        trip(minutes=time, trip_distance=miles, ratecodeid=code, fare_amount=3 + 2 * miles + time / 2)
+        trip(
+            minutes=time, trip_distance=miles, ratecodeid=code, fare_amount=3 + 2 * miles + time / 2
+        )
         for code, pairs in journeys.items()
         for miles, time in pairs
     ]
@@ -198,10 +210,18 @@ def test_rhythm_clusters_are_tight_settled_and_repeatable(spark, medium_dir):
 
 @pytest.mark.parametrize(
     ("peak_hours", "cluster_ids"),
-    [([], []), ([8], [0]), ([8, 8], [0, 0]), ([8, 9, 8], [0, 1, 0]), ([1, 1, 2, 3, 4], [0, 0, 2, 3, 4])],
+    [
+        ([], []),
+        ([8], [0]),
+        ([8, 8], [0, 0]),
+        ([8, 9, 8], [0, 1, 0]),
+        ([1, 1, 2, 3, 4], [0, 0, 2, 3, 4]),
+    ],
 )
 def test_there_are_fewer_clusters_only_for_fewer_profiles(spark, tmp_path, peak_hours, cluster_ids):
-    rows = [trip(f"2024-01-01 0{hour}:00", pulocationid=each) for each, hour in enumerate(peak_hours)]
+    rows = [
+        trip(f"2024-01-01 0{hour}:00", pulocationid=each) for each, hour in enumerate(peak_hours)
+    ]
     result = models.zone_demand_clusters(spark, write_tables(tmp_path, trips=rows * 50))
     assert_same_rows(result, [(each, 50, name, 0.0) for each, name in enumerate(cluster_ids)])
 
@@ -211,7 +231,9 @@ def test_planted_faults_are_found_and_explained(spark, medium_dir):
     faults = {
         "fare": trip(**marked, fare_amount=400.0),
         "duration": trip(**marked, minutes=1400),
-        "distance": trip(**marked, minutes=95, trip_distance=40.0, fare_amount=125.0, tip_amount=25.0),
+        "distance": trip(
+            **marked, minutes=95, trip_distance=40.0, fare_amount=125.0, tip_amount=25.0
+        ),
         "tip": trip(**marked, tip_amount=150.0),
     }
     normal = read_clean(spark, medium_dir)

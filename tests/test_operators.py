@@ -60,13 +60,19 @@ def test_rank_counts_greater_values(spark):
     chance = random.Random(2)
     values = [round(chance.gauss(0, 30), 1) for _ in range(400)]
     ranked = ranks.with_rank(frame(spark, "value double", zip(values)), "value")
-    assert_same_rows(ranked, [(value, 1 + sum(other > value for other in values)) for value in values])
+    assert_same_rows(
+        ranked, [(value, 1 + sum(other > value for other in values)) for value in values]
+    )
 
 
 def test_daily_peaks_match_counting_at_every_instant(spark):
     chance = random.Random(3)
-    starts = [at("2024-03-08 22:00") + timedelta(minutes=3 * chance.randrange(900)) for _ in range(300)]
-    spans = [(start, start + timedelta(minutes=chance.choice([0, 3, 30, 1500]))) for start in starts]
+    starts = [
+        at("2024-03-08 22:00") + timedelta(minutes=3 * chance.randrange(900)) for _ in range(300)
+    ]
+    spans = [
+        (start, start + timedelta(minutes=chance.choice([0, 3, 30, 1500]))) for start in starts
+    ]
     days = [date(2024, 3, day) for day in (7, 9, 10, 11, 14)]
     expected = []
     for day in days:
@@ -79,7 +85,9 @@ def test_daily_peaks_match_counting_at_every_instant(spark):
 
 
 def test_asof_join_includes_both_limits_and_prefers_corrections(spark):
-    readings = [(1, at("2024-01-01 10:30")), (2, at("2024-01-01 10:30")), (0, at("2024-01-01 10:45"))]
+    readings = [
+        (1, at("2024-01-01 10:30")), (2, at("2024-01-01 10:30")), (0, at("2024-01-01 10:45"))
+    ]
     expected = [
         (at("2024-01-01 10:29:59.999999"), None),
         (at("2024-01-01 10:30"), 2),
@@ -137,7 +145,9 @@ def test_sigma_clipping_matches_exact_arithmetic(spark):
     ]
     rows = [(key, value) for key, values in enumerate(groups) for value in values]
     result = sigma_clip(frame(spark, "key int, value double", rows), "key", 8, "value")
-    expected = Counter((key, value) for key, values in enumerate(groups) for value in clipped(values))
+    expected = Counter(
+        (key, value) for key, values in enumerate(groups) for value in clipped(values)
+    )
     assert {(row.key, row.value): row.rows for row in result.filter("kept").collect()} == expected
 
 

@@ -111,7 +111,9 @@ def test_csv_line_is_what_the_file_holds(spark, tmp_path):
 
 
 def test_a_lookup_with_a_broken_record_is_refused(spark, tmp_path):
-    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\ntbd,North,Quay,Core\n")
+    (tmp_path / "zones.csv").write_text(
+        "LocationID,Borough,Zone,service_zone\ntbd,North,Quay,Core\n"
+    )
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_zone_lookup(spark, str(tmp_path / "zones.csv")).collect()
 

@@ -21,7 +21,14 @@ def plan_of(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["null_counts", "cleaning_report", "column_statistics", "payment_distribution", "zone_net_flow"]
+    "name",
+    [
+        "null_counts",
+        "cleaning_report",
+        "column_statistics",
+        "payment_distribution",
+        "zone_net_flow",
+    ],
 )
 def test_reports_with_several_figures_scan_once(plan_of, name):
     assert plan_of(name).count("FileScan") == 1

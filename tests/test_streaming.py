@@ -46,7 +46,7 @@ def deliver(inbox, job, rows):
 
 @pytest.fixture
 def run_roughly(spark, tmp_path, inbox):
-    """Runs a job over shuffled rows in four batches. It dies once, with the second batch written."""
+    """Runs a job over shuffled rows in four batches. It dies once, after writing the second."""
 
     def run(job_class, rows, *arguments):
         class Dying(job_class):
@@ -100,7 +100,8 @@ def test_zone_demand(run_roughly, awkward_dir):
     late = f"""
     WITH {MESSAGES}
     SELECT DISTINCT * FROM trip_feed WHERE revision = 1 AND trip_id IS NOT NULL AND message_id IN (
-        SELECT message_id FROM messages WHERE {IS_CLEAN} AND received_at > {PICKUP} + INTERVAL 2 HOUR)
+        SELECT message_id FROM messages
+        WHERE {IS_CLEAN} AND received_at > {PICKUP} + INTERVAL 2 HOUR)
     """
     assert_matches_sql(job.late.read(), awkward_dir, late)
 

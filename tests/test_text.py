@@ -11,7 +11,7 @@ from farefolio.functions import text
 from farefolio.sources.text import read_text_files
 from tests.support import frame
 
-PIECES = ["a", "B", "'", "’", "é", "İ", "\u212a", "😀", " ", "7", "\n", "\r", "\r\n", "\x1c", "\u2028"]
+PIECES = [*"aB'’éİ\u212a😀 7\n\r\x1c\u2028", "\r\n"]
 
 
 def evaluate(spark, expression, texts):
@@ -51,30 +51,28 @@ def test_lines_split_as_python_does(spark, random_texts):
 
 def test_words_are_runs_of_letters_after_unicode_lower_casing(spark, random_texts):
     letters = set(string.ascii_lowercase + "'")
-    expected = [
-        ["".join(run) for kept, run in itertools.groupby(each.lower(), letters.__contains__) if kept]
-        for each in random_texts
-    ]
-    assert evaluate(spark, text.words(F.lower("text")), random_texts) == expected
+    runs = (itertools.groupby(each.lower(), letters.__contains__) for each in random_texts)
+    expected = [["".join(run) for is_word, run in each if is_word] for each in runs]
+    assert evaluate(spark, text.words("text"), random_texts) == expected
 
 
 def test_unicode_words_keep_their_accents(spark):
-    found = evaluate(spark, text.words(F.lower("text"), text.UNICODE_LETTERS), ["L'Été, 2 cafés"])
+    found = evaluate(spark, text.words("text", text.UNICODE_WORD), ["L'Été, 2 cafés"])
     assert found == [["l'été", "cafés"]]
 
 
 def test_passages_lose_nothing_and_cut_no_word(spark, random_texts):
-    pieces = text.passages(F.lower("text"), chars=3)
+    pieces = text.passages("text", chars=3)
     rejoined = evaluate(spark, F.array_join(pieces, ""), random_texts)
-    assert rejoined == [each.lower() for each in random_texts]
+    assert rejoined == random_texts
     piecewise = F.flatten(F.transform(pieces, lambda piece: text.words(piece)))
-    assert all(evaluate(spark, piecewise == text.words(F.lower("text")), random_texts))
+    assert all(evaluate(spark, piecewise == text.words("text"), random_texts))
 
 
 def test_a_very_long_text_of_mixed_characters_is_processed_whole(spark):
     pieces = text.passages(text.body("text"))
     counts = F.transform(pieces, lambda piece: F.size(text.words(piece)))
-    long_text = "*** START OF " + "😀x" * 50_000 + "***" + "ab😀" * 400_000 + "*** END OF"
+    long_text = "*** START OF " + "😀x" * 50_000 + "***" + "ab😀 " * 400_000 + "*** END OF"
     assert sum(evaluate(spark, counts, [long_text])[0]) == 400_000
 
 
