@@ -95,12 +95,14 @@ _FIELDS = ", ".join(
 
 MESSAGES = f"""
 payloads AS (
-    SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN payload END AS trip FROM trip_feed
+    SELECT *, CASE WHEN json_valid(payload) THEN payload END AS trip FROM trip_feed
 ),
-messages AS (
-    SELECT message_id, trip_id, revision, voided, received_at, readable, {_FIELDS}
-    FROM (SELECT *, (json_type(trip) = 'OBJECT' AND {_FIELDS_FIT}) IS TRUE AS readable
-          FROM payloads)
+judged AS MATERIALIZED (
+    SELECT *, (json_type(trip) = 'OBJECT' AND {_FIELDS_FIT}) IS TRUE AS readable FROM payloads
+),
+messages AS MATERIALIZED (
+    SELECT DISTINCT message_id, trip_id, revision, voided, received_at, readable, {_FIELDS}
+    FROM judged
 )"""
 
 CURRENT_TRIPS = f"""{MESSAGES},
