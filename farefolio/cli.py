@@ -78,7 +78,7 @@ def _trip_report(spark: SparkSession, args: Arguments) -> None:
 
 def _word_frequency(spark: SparkSession, args: Arguments) -> None:
     """Count the words of books, and write the most frequent as CSV."""
-    run_word_frequency(spark, args.books, args.output, args.top).show(args.top)
+    run_word_frequency(spark, args.books, args.output, args.top, args.by_line).show(args.top)
 
 
 def _sample(spark: SparkSession, args: Arguments) -> None:
@@ -132,6 +132,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         extras["model_path"] = args.model
     job = STREAMS[args.job](spark, args.output, **extras)
     job.start(job.read_files(args.input), args.every).awaitTermination()
+    job.result().show()
 
 
 def _add_paths(parser: argparse.ArgumentParser, *names: str) -> argparse.ArgumentParser:
@@ -160,6 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("trip-report", _trip_report, "trips", "zones", "output")
     words = command("word-frequency", _word_frequency, "books", "output")
     words.add_argument("--top", type=int, default=20)
+    words.add_argument("--by-line", action="store_true", help="for huge files without boilerplate")
     sample = command("sample", _sample, "trips", "zones", "output")
     sample.add_argument("--month", type=month, required=True, metavar="YYYY-MM")
     sample.add_argument("--size", type=int, default=1000)

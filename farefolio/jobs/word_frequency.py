@@ -15,18 +15,21 @@ log = logging.getLogger(__name__)
 
 
 def run_word_frequency(
-    spark: SparkSession, books_path: str, output_dir: str, limit: int = 20
+    spark: SparkSession, books_path: str, output_dir: str, limit: int = 20, by_line: bool = False
 ) -> DataFrame:
     """Write the top content words to ``<output_dir>/top_words/``, replacing earlier output.
 
     A ``books_path`` ending in ``.parquet`` is a table with a ``text`` column. Any other is a UTF-8
-    text file, or a folder or pattern of them. Returns the ranking beside the vocabulary size and
-    word total before stop words were dropped, which are also logged.
+    text file, or a folder or pattern of them. Files too large for one task can be read
+    ``by_line``; their headers and footers are then not recognized.
+
+    Returns the ranking beside the vocabulary size and word total before stop words were dropped,
+    which are also logged.
     """
     if books_path.rstrip("/").endswith(".parquet"):
         books = spark.read.parquet(books_path)
     else:
-        books = read_text_files(spark, books_path)
+        books = read_text_files(spark, books_path, by_line)
     counts, totals = checkpoint_with_metrics(word_counts(books), **vocabulary_totals())
     log.info("%d distinct words, %d in total", totals["distinct_words"], totals["total_words"] or 0)
 

@@ -16,8 +16,8 @@ from farefolio.workspace import checkpoint
 MIN_PEERS = 20
 # Norms are learned from measures cut to this many steps per unit, which pre-aggregate well.
 _STEPS = 50
-# The distance between the quartiles of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
+# From the first to the last decile of a normal distribution, in standard deviations.
+_NORMAL_DECILE_RANGE = 2.563
 
 _SHOWN = (
     PICKUP,
@@ -70,7 +70,7 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
     """Every trip with a robust z-score per aspect, their length ``score``, and the ``main_aspect``.
 
     A z-score is the distance from the peers' median in units of their spread, which is taken from
-    the quartiles so that the anomalies themselves do not widen it. A trip with few peers is
+    the deciles so that the anomalies themselves do not widen it. A trip with few peers is
     compared with all trips instead.
     """
     checks = aspects()
@@ -100,16 +100,17 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
     z_scores = {aspect.name: F.col(f"{aspect.name}_z") for aspect in checks}
     by_size = [F.struct(F.abs(z), F.lit(name).alias("name")) for name, z in z_scores.items()]
     return measured.select(
-        *_SHOWN,
-        *z_scores.values(),
         F.sqrt(reduce(operator.add, (z * z for z in z_scores.values()))).alias("score"),
         F.greatest(*by_size)["name"].alias("main_aspect"),
+        *_SHOWN,
+        *z_scores.values(),
     )
 
 
 def suspicious_trips(clean: DataFrame, min_score: float = 5.0) -> DataFrame:
-    """All trips that score above ``min_score``, with ``rank`` 1 for the most suspicious."""
-    return with_rank(anomaly_scores(clean).filter(F.col("score") > min_score), "score")
+    """All trips that score above ``min_score``, the most suspicious first, with their ``rank``."""
+    suspicious = anomaly_scores(clean).filter(F.col("score") > min_score)
+    return with_rank(suspicious, "score").select("rank", *suspicious.columns).orderBy("rank")
 
 
 def _norms(measured: DataFrame, names: list[str]) -> DataFrame:
@@ -124,16 +125,16 @@ def _norms(measured: DataFrame, names: list[str]) -> DataFrame:
         .count()
         .withColumn("peers", F.explode(F.array("peers", F.lit(None))))
     )
-    quartiles = order_statistics(
+    deciles = order_statistics(
         histograms,
         ["aspect", "peers"],
         "value",
-        {"low": nearest_rank(1, 4), "centre": nearest_rank(1, 2), "high": nearest_rank(3, 4)},
+        {"low": nearest_rank(1, 10), "centre": nearest_rank(1, 2), "high": nearest_rank(9, 10)},
         frequency="count",
     )
-    spread = (F.col("high") - F.col("low")) / _NORMAL_IQR
+    spread = (F.col("high") - F.col("low")) / _NORMAL_DECILE_RANGE
     return checkpoint(
-        quartiles.filter(F.isnull("peers") | (F.col("values") >= MIN_PEERS)).select(
+        deciles.filter(F.isnull("peers") | (F.col("values") >= MIN_PEERS)).select(
             "aspect", "peers", "centre", spread.alias("spread")
         )
     )

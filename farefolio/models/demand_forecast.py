@@ -7,7 +7,7 @@ from farefolio.functions.clock import at_hour, each_hour_of_day
 from farefolio.models.backtest import Backtest
 from farefolio.plans.calendar import covered_days
 from farefolio.plans.cleaning import clean_trips
-from farefolio.plans.demand import hourly_pickups, located
+from farefolio.plans.demand import SURGE_FACTOR, SURGE_MIN_TRIPS, hourly_pickups, located
 from farefolio.workspace import checkpoint, checkpoint_with_metrics
 
 TREND_HALF_LIFE_DAYS = 21
@@ -32,29 +32,37 @@ def backtest_demand(trips: DataFrame) -> Backtest:
 
 
 def _hours_of_week(trips: DataFrame) -> DataFrame:
-    """For each location with a past, its record in all 168 hours of the week."""
+    """For each location with a past, its record in all 168 hours of the week.
+
+    A one-off surge says nothing about next week, so a past hour counts only up to surge level.
+    """
     days, span = checkpoint_with_metrics(covered_days(trips), last=F.max("day"))
     age = F.datediff(F.lit(span["last"]).cast("date"), "day")
     is_past = age >= 7
     recency = F.when(is_past, F.pow(0.5, age / TREND_HALF_LIFE_DAYS)).otherwise(0)
-    weekday = F.weekday("day").alias("weekday")
-
-    weekdays = days.groupBy(weekday).agg(
+    days = days.withColumn("weekday", F.weekday("day"))
+    weekdays = days.groupBy("weekday").agg(
         F.count_if(is_past).alias("past_days"),
         F.sum(recency).alias("recent_days"),
         F.max("day").alias("test_day"),
     )
-    weights = {
-        "past_trips": is_past.cast("int"),
-        "recent_trips": recency,
-        "week_before_trips": age.between(7, 13).cast("int"),
-        "actual_trips": (~is_past).cast("int"),
+
+    cell = ["pulocationid", "weekday", "hour"]
+    count, past = F.col("trips"), F.when(is_past, F.col("trips")).otherwise(0)
+    usual = (F.sum(past).over(Window.partitionBy(*cell)) - past) / (F.col("past_days") - 1)
+    ordinary = F.col("ordinary")
+    figures = {
+        "past_trips": ordinary,
+        "recent_trips": ordinary * recency,
+        "week_before_trips": F.when(age.between(7, 13), count),
+        "actual_trips": F.when(~is_past, count),
     }
     record = checkpoint(
         hourly_pickups(located(clean_trips(trips)), "pulocationid")
-        .join(days, "day")
-        .groupBy("pulocationid", weekday, "hour")
-        .agg(*(F.sum(F.col("trips") * weight).alias(name) for name, weight in weights.items()))
+        .join(days.join(weekdays, "weekday"), "day")
+        .withColumn("ordinary", F.least(past, usual * SURGE_FACTOR + SURGE_MIN_TRIPS))
+        .groupBy(*cell)
+        .agg(*(F.sum(figure).alias(name) for name, figure in figures.items()))
     )
     return (
         record.filter(F.col("past_trips") > 0)
@@ -62,8 +70,8 @@ def _hours_of_week(trips: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .withColumn("hour", each_hour_of_day())
-        .join(record, ["pulocationid", "weekday", "hour"], "left")
-        .fillna(0, list(weights))
+        .join(record, cell, "left")
+        .fillna(0, list(figures))
         .join(weekdays, "weekday")
     )
 

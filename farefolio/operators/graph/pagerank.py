@@ -1,5 +1,9 @@
 """Weighted PageRank."""
 
+import itertools
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +13,20 @@ from farefolio.workspace import checkpoint, checkpoint_with_metrics
 
 STEPS_PER_CHECKPOINT = 6
 
+# A node's score after the latest step and after each of the three before it.
+_SCORES = ("score", "score_1", "score_2", "score_3")
+_CHANGES = [f"({newer} - {older})" for newer, older in itertools.pairwise(_SCORES)]
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``(node, score)`` for directed ``(src, dst, weight)`` edges without self-loops.
 
     Scores add up to 1, and their errors add up to at most ``tolerance``. From a node without
-    outgoing edges the walker jumps to any node.
+    outgoing edges the walker jumps to any node. Such jumps give every node the same, so leaving
+    them out only scales the solution. A step is then a plain join, and the scale is set at the end.
 
-    What the jumps hand out is the same for every node, so getting it wrong only scales the
-    solution. It is therefore refreshed once per checkpoint, and the steps in between are plain
-    joins that need no figure about the whole graph.
+    At each checkpoint the scores leap ahead to where the last steps were heading, which about
+    halves the steps needed. Leaps stop for good if one does worse than plain steps are sure to.
     """
     edges = checkpoint(edges)
     ends = F.stack(F.lit(2), "src", "weight", "dst", F.lit(None)).alias("node", "weight")
@@ -30,26 +38,51 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         return scores
 
     shares = edges.join(nodes, F.col("src") == F.col("node")).select(
-        "src", "dst", (F.col("weight") / F.col("outflow")).alias("share")
+        "src", "dst", (F.col("weight") / F.col("outflow") * damping).alias("share")
     )
     transitions = broadcast_if_small(shares.unionByName(self_loops(nodes, "share")))
-
-    leaves_node, target = F.col("node") == F.col("src"), F.col("dst").alias("node")
-    followed = F.sum(F.col("score") * F.col("share")) * damping
-    previous = F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("previous")
     progress = {
         "total": F.sum("score"),
-        "previous_total": F.sum("previous"),
-        "change": F.sum(F.abs(F.col("score") - F.col("previous"))),
+        "change": F.expr(f"sum(abs({_CHANGES[0]}))"),
+        "products": F.array(*(F.expr(f"sum({a} * {b})") for a in _CHANGES for b in _CHANGES)),
     }
-    jumping = 1 - damping
+
+    leaping, last_change = True, math.inf
     while True:
-        score = (followed + jumping / graph["size"]).alias("score")
         for _ in range(STEPS_PER_CHECKPOINT):
-            scores = scores.join(transitions, leaves_node).groupBy(target).agg(score, previous)
-        scores, step = checkpoint_with_metrics(scores, **progress)
-        scores = scores.select("node", (F.col("score") / step["total"]).alias("score"))
-        # A step shrinks the error by the damping factor, and normalizing can at most double it.
-        if 2 * step["change"] * damping / (1 - damping) <= tolerance * step["total"]:
-            return scores
-        jumping = 1 - (step["total"] - jumping) / step["previous_total"]
+            scores = _step(scores, transitions, (1 - damping) / graph["size"])
+        scores, found = checkpoint_with_metrics(scores, **progress)
+        # A step shrinks the error by the damping factor, and scaling can at most double it.
+        if 2 * found["change"] * damping / (1 - damping) <= tolerance * found["total"]:
+            return scores.select("node", (F.col("score") / found["total"]).alias("score"))
+        leaping &= found["change"] <= last_change * damping**STEPS_PER_CHECKPOINT
+        last_change = found["change"]
+        scores = _leap(scores, found["products"]) if leaping else scores.select("node", "score")
+
+
+def _step(scores: DataFrame, transitions: DataFrame, jump: float) -> DataFrame:
+    """Pass each score along its edges. A node's earlier scores come along its self-loop."""
+    earlier = [
+        F.expr(f"max(if(src = dst, {newer}, NULL)) AS {older}")
+        for newer, older in itertools.pairwise(_SCORES)
+        if newer in scores.columns
+    ]
+    return (
+        scores.join(transitions, F.expr("node = src"))
+        .groupBy(F.expr("dst AS node"))
+        .agg(F.expr(f"sum(score * share) + {jump!r}D AS score"), *earlier)
+    )
+
+
+def _leap(scores: DataFrame, products: list[float]) -> DataFrame:
+    """The mix of the latest scores whose changes cancel out best (Anderson acceleration).
+
+    ``products`` are the inner products of every two of the latest changes.
+    """
+    size = len(_CHANGES)
+    system = np.ones((size + 1, size + 1))
+    system[:size, :size] = np.reshape(products, (size, size)) / max(products)
+    system[size, size] = 0
+    weights = np.linalg.lstsq(system, np.eye(size + 1)[size], rcond=None)[0][:size]
+    mix = sum(F.col(name) * weight for name, weight in zip(_SCORES, weights.tolist()))
+    return scores.select("node", mix.alias("score"))

@@ -11,6 +11,9 @@ from farefolio.operators.top_k import top_per_group
 from farefolio.plans.zones import with_zone
 from farefolio.schema import DROPOFF, PICKUP
 
+SURGE_FACTOR = 3
+SURGE_MIN_TRIPS = 5
+
 
 def hourly_pickups(clean: DataFrame, *keys: str) -> DataFrame:
     """``(*keys, day, hour, trips)`` for the clock hours that have pickups."""
@@ -108,7 +111,7 @@ def top_zones_by_hour(clean: DataFrame, zones: DataFrame, limit: int = 10) -> Da
 
 
 def demand_surges(
-    clean: DataFrame, days: DataFrame, factor: int = 3, min_trips: int = 5
+    clean: DataFrame, days: DataFrame, factor: int = SURGE_FACTOR, min_trips: int = SURGE_MIN_TRIPS
 ) -> DataFrame:
     """The clock hours in which a location had over ``factor`` times its usual pickups.
 

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from farefolio.functions.text import normalize_text
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(path, text)``: one row per UTF-8 file, without a byte-order mark and with LF breaks."""
-    return spark.read.text(path, wholetext=True).select(
+def read_text_files(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
+    """``(path, text)``: one row per UTF-8 file, without a byte-order mark and with LF breaks.
+
+    With ``by_line`` there is one row per line instead, so that a huge file is read by many tasks.
+    """
+    return spark.read.text(path, wholetext=not by_line).select(
         F.col("_metadata.file_path").alias("path"), normalize_text("value").alias("text")
     )

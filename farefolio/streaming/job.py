@@ -11,8 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from farefolio.operators.partitioning import leaves_cores_idle
 from farefolio.sources.parquet import stream_parquet
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A stream gets these settings unless the session has its own. State is kept off the heap and saved
+# as changes only, and a small cached batch is not written as one file per shuffle partition.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 class StreamJob(ABC):
@@ -53,7 +60,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
-        with _state_on_disk(self.spark):
+        with _stream_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, input_path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -74,13 +81,13 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started here off the heap, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults just long enough for a starting query to take its copy of the session."""
+    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STREAM_DEFAULTS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

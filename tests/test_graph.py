@@ -104,6 +104,12 @@ def test_pagerank_with_dead_ends_and_no_broadcast(spark):
     assert_same_rows(pagerank(frame(spark, EDGES, edges)), solved_pagerank(edges))
 
 
+def test_pagerank_on_a_ring_where_no_leap_helps(spark):
+    edges = [*((node, (node + 1) % 12, 1) for node in range(12)), (20, 0, 1)]
+    found = dict(tuples(pagerank(frame(spark, EDGES, edges), tolerance=1e-3)))
+    assert sum(abs(found[node] - score) for node, score in solved_pagerank(edges)) <= 1e-3
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_equally_short_paths_take_the_fewest_legs_with_no_broadcast(spark):
     edges = [

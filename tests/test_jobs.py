@@ -118,6 +118,13 @@ def test_word_frequency_reads_text_files(spark, tmp_path, caplog):
     assert "5 distinct words, 7 in total" in caplog.text
 
 
+def test_word_frequency_counts_the_same_by_line(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("Yak ox\r\n\nthe yak\rox yak")
+    for by_line in (False, True):
+        ranking = run_word_frequency(spark, f"{tmp_path}/a.txt", str(tmp_path), by_line=by_line)
+        assert tuples(ranking) == [("yak", 3, 1, 3, 6), ("ox", 2, 2, 3, 6)]
+
+
 def test_sample_is_drawn_from_the_month_and_resembles_it(spark, medium_dir, tmp_path, lookup_csv):
     trips_path = f"{medium_dir}/trips.parquet"
     run_sample(spark, trips_path, lookup_csv, str(tmp_path), FEBRUARY, size=5)

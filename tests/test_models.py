@@ -152,6 +152,13 @@ def test_forecast_beats_repeating_last_week_without_seeing_the_test_week(trips):
     assert_same_rows(blind.drop("actual_trips"), tuples(backtest.predictions.drop("actual_trips")))
 
 
+def test_a_one_off_surge_does_not_spoil_the_forecast(spark, trips):
+    surge = trips_frame(spark, [trip("2024-06-05 08:00")] * 15_000)
+    (scores,) = backtest_demand(trips.unionByName(surge)).scores().collect()
+    assert scores.model_rmse < scores.baseline_rmse
+    assert scores.forecast_total == pytest.approx(scores.actual_total, rel=0.2)
+
+
 def test_tariffs_match_a_dense_least_squares_fit(spark, any_dir):
     sql = f"""
     WITH {CLEAN}
