@@ -93,7 +93,7 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load outstanding monthly files, or one month again, into a table and a quarantine."""
-    TripWarehouse(spark, args.output).load(spark.read.parquet(args.trips), args.month)
+    TripWarehouse(spark, args.output).load(args.trips, args.month)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:

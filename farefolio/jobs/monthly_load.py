@@ -2,12 +2,12 @@
 
 import logging
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farefolio.functions.trips import pickup_month
-from farefolio.jobs.deliveries import delivered_months
 from farefolio.plans.cleaning import clean_trips, rejected_trips
 from farefolio.schema import TRIP_TYPES, TRIPS_SCHEMA
 from farefolio.sources.filesystem import create_marker, exists
@@ -16,14 +16,16 @@ from farefolio.sources.parquet import read_or_empty, replace_partitions
 log = logging.getLogger(__name__)
 
 _LOADED_MARKER = "_LOADED"
+_TYPES = {**TRIP_TYPES, "file_month": "date"}
 
 
 class TripWarehouse:
     """``trips/``, partitioned by delivery and pickup month, and ``quarantine/`` for the rest.
 
-    A delivery owns one folder in each, so a late row joins its pickup month without touching what
-    other deliveries put there. A marker in the delivery's trip folder is written last and is the
-    first thing that a reload replaces. Wherever a load stops, the next one therefore redoes it.
+    A delivery is the rows of one ``file_month``. It owns one folder in each table, so a late row
+    joins its pickup month without touching what other deliveries put there. A marker in its trip
+    folder is written last and is the first thing that a reload replaces. Wherever a load stops,
+    the next one therefore redoes it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,21 +33,26 @@ class TripWarehouse:
         self.trips_path = f"{folder}/trips"
         self.quarantine_path = f"{folder}/quarantine"
 
-    def load(self, deliveries: DataFrame, month: date | None = None) -> list[date]:
+    def load(self, deliveries_path: str, month: date | None = None) -> list[date]:
         """Load the delivery of ``month``, again if need be, or else all outstanding ones.
 
-        Returns the months loaded. Deliveries that are new are written together, in one pass each
-        for the table and the quarantine, however many there are.
+        Returns the months loaded. Nothing is written if one of them lacks a column. Deliveries
+        that are new are written together, in one pass each for the table and the quarantine.
         """
-        deliveries = _conformed(deliveries)
-        months = delivered_months(deliveries)
+        files = self.spark.read.option("mergeSchema", True).parquet(deliveries_path)
+        _require_columns(files, deliveries_path)
+        first_files = _first_files(files)
         if month is None:
-            months = [each for each in months if not exists(self.spark, self._marker(each))]
-        elif month in months:
+            months = [each for each in sorted(first_files) if not self._is_loaded(each)]
+        elif month in first_files:
             months = [month]
         else:
             raise ValueError(f"There is no delivery for {month}")
+        # Among complete deliveries, a column that one of them lacks would pass as nulls.
+        for file in {first_files[each] for each in months}:
+            _require_columns(self.spark.read.parquet(file), file)
 
+        deliveries = files.select(*(F.col(name).cast(to) for name, to in _TYPES.items()))
         begun = [each for each in months if self._has_rows_of(each)]
         for each in begun:
             self._replace(deliveries.filter(F.col("file_month") == each), each)
@@ -92,6 +99,9 @@ class TripWarehouse:
         rejected_trips(rows).write.parquet(_folder(self.quarantine_path, month), "overwrite")
         create_marker(self.spark, self._marker(month))
 
+    def _is_loaded(self, month: date) -> bool:
+        return exists(self.spark, self._marker(month))
+
     def _has_rows_of(self, month: date) -> bool:
         tables = (self.trips_path, self.quarantine_path)
         return any(exists(self.spark, _folder(table, month)) for table in tables)
@@ -104,11 +114,17 @@ def _folder(table_path: str, month: date) -> str:
     return f"{table_path}/file_month={month.isoformat()}"
 
 
-def _conformed(deliveries: DataFrame) -> DataFrame:
-    """The table's columns in the table's types; refuses deliveries that lack any."""
-    types = {**TRIP_TYPES, "file_month": "date"}
-    present = {name.lower() for name in deliveries.columns}
-    missing = [name for name in types if name not in present]
+def _first_files(files: DataFrame) -> dict[date, str]:
+    """For each delivery, one of the files that hold it."""
+    holders = files.select("file_month", "_metadata.file_path").distinct()
+    firsts = dict(holders.groupBy("file_month").agg(F.min("file_path")).collect())
+    if None in firsts:
+        raise ValueError(f"{firsts[None]} has rows without a file_month")
+    return {month: unquote(uri) for month, uri in firsts.items()}
+
+
+def _require_columns(delivery: DataFrame, path: str) -> None:
+    present = {name.lower() for name in delivery.columns}
+    missing = [name for name in _TYPES if name not in present]
     if missing:
-        raise ValueError(f"The delivery lacks these columns: {', '.join(missing)}")
-    return deliveries.selectExpr(*(f"CAST({name} AS {to}) AS {name}" for name, to in types.items()))
+        raise ValueError(f"The delivery at {path} lacks these columns: {', '.join(missing)}")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farefolio.functions.trips import has_route, pickup_date
-from farefolio.jobs.deliveries import delivered_months
 from farefolio.operators.sketches import distinct_sketch
 from farefolio.plans.cleaning import clean_trips
 from farefolio.schema import ROUTE
@@ -47,7 +46,7 @@ class MergedSummary(ABC):
         # Publishers differ in the width of their ids; stored keys and hashes must not.
         pending = pending.withColumns({name: F.col(name).cast("bigint") for name in ROUTE})
         figures = checkpoint(self.summarize(clean_trips(pending)))
-        months = delivered_months(figures)
+        months = _months_of(figures)
         if one_by_one:
             for month in months:
                 self._store(figures.filter(F.col("file_month") == month))
@@ -58,7 +57,7 @@ class MergedSummary(ABC):
     def merged_months(self) -> list[date]:
         """The deliveries whose trips the summary counts."""
         listed = self.table.read().select(F.explode("file_months").alias("file_month"))
-        return delivered_months(listed)
+        return _months_of(listed)
 
     def read(self) -> DataFrame:
         """The summary as it is stored now."""
@@ -121,3 +120,7 @@ class DailyRouteSketches(MergedSummary):
 
     def combine(self) -> list[Column]:
         return [F.sum("trips").alias("trips"), F.hll_union_agg("routes").alias("routes")]
+
+
+def _months_of(rows: DataFrame) -> list[date]:
+    return sorted(month for (month,) in rows.select("file_month").distinct().collect())

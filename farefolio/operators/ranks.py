@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farefolio.functions.money import whole_quotient
-from farefolio.operators.joins import join_groups, lookup_join
+from farefolio.operators.joins import join_groups
 from farefolio.workspace import checkpoint
 
 # Blocks are about 3% wide, so the whole range of a double needs fewer than 50,000 of them.
@@ -94,7 +94,7 @@ def with_rank(rows: DataFrame, value: str) -> DataFrame:
     in_block = Window.partitionBy("_block").orderBy(F.desc(value))
     rank = F.col("_above") + F.sum(size).over(in_block) - size + 1
     ranks = distinct.join(above_block, "_block").select(value, rank.alias("rank"))
-    return lookup_join(rows, ranks, [value])
+    return rows.join(ranks, value, "left")
 
 
 def group_size() -> Column:

@@ -5,6 +5,7 @@ so that no single task has to read one sketch for every split of a very large ta
 """
 
 import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ MERGE_SHARDS = 256
 # 2**14 slots give distinct counts a standard error below 1%.
 DISTINCT_LOG_SLOTS = 14
 
+# With this many items per level, a quantile's rank has a standard error of about 0.01%.
+QUANTILE_SKETCH_ITEMS = 4096
+
 # With m slots, a frequent-items sketch tracks 0.75 * m items and errs by at most total * 3.5 / m.
 _FREQUENT_ITEMS_LOAD = 0.75
 _FREQUENT_ITEMS_ERROR = 3.5
@@ -65,6 +69,35 @@ def column_cardinalities(rows: DataFrame) -> DataFrame:
     )
 
 
+def approx_quantiles(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], shares: Mapping[str, float]
+) -> DataFrame:
+    """``(*keys, measure, filled, *shares)``: named quantiles of each measure's non-null values.
+
+    They come from KLL sketches, so each is a value that occurs, and small groups are exact.
+    """
+
+    def summary(name: str) -> Column:
+        return F.struct(
+            F.count(name).alias("filled"),
+            F.kll_sketch_agg_double(name, QUANTILE_SKETCH_ITEMS).alias("sketch"),
+        )
+
+    merged = F.kll_merge_agg_double("summary.sketch", QUANTILE_SKETCH_ITEMS)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(shares.values())))
+    return (
+        rows.groupBy(*keys, merge_shard())
+        .agg(labelled({name: summary(quoted(name)) for name in measures}).alias("summaries"))
+        .select(*keys, F.explode("summaries").alias("measure", "summary"))
+        .filter(F.col("summary.filled") > 0)
+        .groupBy(*keys, "measure")
+        .agg(
+            F.sum("summary.filled").alias("filled"),
+            *(quantiles[index].alias(name) for index, name in enumerate(shares)),
+        )
+    )
+
+
 def frequent_items(rows: DataFrame, item: str, min_share: float, max_error: float) -> DataFrame:
     """``(item, approx_count, total)`` for the non-null items with at least ``min_share`` of all.
 

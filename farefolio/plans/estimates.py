@@ -6,31 +6,21 @@ from pyspark.sql import functions as F
 from farefolio.functions.money import percent
 from farefolio.functions.trips import paid_by_card, pickup_hour, tip_pct
 from farefolio.operators.sampling import bernoulli_sample
+from farefolio.operators.sketches import approx_quantiles
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def approx_fare_quantiles(clean: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The median and tail of fares, distances and card tip percentages per hour of day.
-
-    Each quantile is a value that occurs, at most ``rank_error`` of the trips from its true rank.
-    """
+def approx_fare_quantiles(clean: DataFrame) -> DataFrame:
+    """The median and tail of fares, distances and card tip percentages per hour of day."""
     measures = clean.select(
         pickup_hour(),
         "fare_amount",
         "trip_distance",
         F.when(paid_by_card(), tip_pct()).alias("tip_pct"),
     )
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), int(1 / rank_error))
-    return (
-        measures.unpivot("pickup_hour", None, "measure", "value")
-        .filter(F.isnotnull("value"))
-        .groupBy("pickup_hour", "measure")
-        .agg(
-            F.count("*").alias("trips"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
-    )
+    estimates = approx_quantiles(measures, ["pickup_hour"], measures.columns[1:], QUANTILES)
+    return estimates.withColumnRenamed("filled", "trips")
 
 
 def trailing_routes(sketches: DataFrame, days: int = 7) -> DataFrame:

@@ -18,7 +18,7 @@ DEFAULT_MONTH = date(2024, 1, 1)
 def monthly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly load into a trip table and a quarantine, and what the two then hold."""
     warehouse = TripWarehouse(spark, new_folder(spark, "trip-warehouse"))
-    warehouse.load(read_table(spark, data_dir, "trips"))
+    warehouse.load(table_path(data_dir, "trips"))
     return warehouse.contents()
 
 

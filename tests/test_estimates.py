@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farefolio.jobs.summaries import DailyRouteSketches
-from farefolio.operators.sketches import column_cardinalities, frequent_items
+from farefolio.operators.sketches import approx_quantiles, column_cardinalities, frequent_items
 from farefolio.plans import samples
 from farefolio.plans.estimates import routes_between
 from farefolio.queries import estimates
@@ -51,6 +51,15 @@ def test_quantiles_are_values_near_their_rank(spark, data_dir):
             assert below + 1 - slack <= share * row.trips <= below + values.count(estimate) + slack
 
 
+def test_quantiles_of_far_more_values_than_the_sketch_holds(spark):
+    size, shares = 3_000_000, {"median": 0.5, "tail": 0.99}
+    ranks = spark.range(size, numPartitions=12).selectExpr(f"double(id * 1000003 % {size}) AS rank")
+    (found,) = approx_quantiles(ranks, [], ["rank"], shares).collect()
+    assert found.filled == size
+    for name, share in shares.items():
+        assert found[name] == pytest.approx(share * size, abs=0.001 * size)
+
+
 def test_column_cardinalities(spark, data_dir):
     rows = {
         name: rest for name, *rest in tuples(estimates.approx_column_cardinality(spark, data_dir))

@@ -28,6 +28,7 @@ from tests.support import (
     trip,
     trips_frame,
     tuples,
+    write_tables,
 )
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -173,44 +174,48 @@ class TestMonthlyLoad:
     def warehouse(self, spark, tmp_path):
         return TripWarehouse(spark, str(tmp_path))
 
-    def test_any_order_and_reloads_give_the_same_tables(self, spark, awkward_dir, warehouse):
-        trips = read_table(spark, awkward_dir, "trips")
+    def test_any_order_and_reloads_give_the_same_tables(self, awkward_dir, warehouse):
+        trips = f"{awkward_dir}/trips.parquet"
         assert warehouse.load(trips, FILE_MONTHS[2]) == [FILE_MONTHS[2]]
         assert warehouse.load(trips) == list(FILE_MONTHS[:2])
         assert warehouse.load(trips, FILE_MONTHS[0]) == [FILE_MONTHS[0]]
         assert warehouse.load(trips) == []
         assert_matches_sql(warehouse.contents(), awkward_dir, loads.MONTHLY_LOAD_JOB_SQL)
         both = warehouse.trips().drop("pickup_month").union(warehouse.quarantine().drop("outcome"))
-        assert_same_rows(both, tuples(trips))
+        assert_matches_sql(both, awkward_dir, "FROM trips")
 
     @pytest.mark.parametrize("step", ["replace_partitions", "create_marker"])
-    def test_a_stopped_load_is_completed(self, spark, awkward_dir, warehouse, monkeypatch, step):
-        trips = read_table(spark, awkward_dir, "trips")
+    def test_a_stopped_load_is_completed(self, awkward_dir, warehouse, monkeypatch, step):
+        trips = f"{awkward_dir}/trips.parquet"
         stop_at_call(monkeypatch, monthly_load, step, 2)
         with pytest.raises(Stopped):
             warehouse.load(trips)
         warehouse.load(trips)
         assert_matches_sql(warehouse.contents(), awkward_dir, loads.MONTHLY_LOAD_JOB_SQL)
 
-    def test_a_stopped_correction_replaces_only_its_own_rows(self, spark, warehouse, monkeypatch):
+    def test_a_stopped_correction_replaces_only_its_rows(self, tmp_path, warehouse, monkeypatch):
         late = trip("2024-01-31 23:00", file_month=FEBRUARY)
-        warehouse.load(trips_frame(spark, [trip(), late, late | {"fare_amount": 0.0}]))
-        corrected = trips_frame(spark, [trip("2024-02-01 23:00")])
+        first = write_tables(tmp_path / "first", trips=[trip(), late, late | {"fare_amount": 0.0}])
+        corrected = write_tables(tmp_path / "corrected", trips=[trip("2024-02-01 23:00")])
+        warehouse.load(f"{first}/trips.parquet")
         stop_at_call(monkeypatch, monthly_load, "rejected_trips", 1)
         with pytest.raises(Stopped):
-            warehouse.load(corrected, FEBRUARY)
-        assert warehouse.load(corrected) == [FEBRUARY]
+            warehouse.load(f"{corrected}/trips.parquet", FEBRUARY)
+        assert warehouse.load(f"{corrected}/trips.parquet") == [FEBRUARY]
         assert_same_rows(
             warehouse.contents(), [(JANUARY, JANUARY, 1, 0), (FEBRUARY, FEBRUARY, 1, 0)]
         )
 
-    def test_incomplete_and_absent_deliveries_are_refused(self, spark, warehouse):
-        trips = trips_frame(spark, [trip()])
+    def test_incomplete_and_absent_deliveries_are_refused(self, spark, tmp_path, warehouse):
+        inbox = str(tmp_path / "in box")
+        trips_frame(spark, [trip()]).write.parquet(inbox)
+        trips_frame(spark, [trip("2024-02-01")]).drop("mta_tax").write.parquet(inbox, "append")
         with pytest.raises(ValueError, match="lacks these columns: mta_tax"):
-            warehouse.load(trips.drop("mta_tax"))
+            warehouse.load(inbox)
         with pytest.raises(ValueError, match="no delivery"):
-            warehouse.load(trips, FEBRUARY)
+            warehouse.load(inbox, date(2024, 3, 1))
         assert warehouse.contents().isEmpty()
+        assert warehouse.load(inbox, JANUARY) == [JANUARY]
 
 
 def test_summary_survives_any_order_repeats_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):

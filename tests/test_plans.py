@@ -11,7 +11,7 @@ from farefolio.plans.samples import month_of_trips
 from farefolio.queries.catalog import all_queries
 from farefolio.schema import PICKUP
 from farefolio.sources.parquet import read_table
-from farefolio.workspace import shared_folder
+from farefolio.workspace import CHECKPOINT_SETTING, checkpoint, new_folder, shared_folder
 from tests.support import physical_plan
 
 
@@ -63,6 +63,14 @@ def test_only_small_inputs_are_spread(spark, small_dir, monkeypatch):
     assert spread(books) is books
 
 
+def test_intermediate_results_go_where_the_session_says(spark, tmp_path):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString(CHECKPOINT_SETTING, str(tmp_path))
+    assert checkpoint(session.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*"))
+    assert str(tmp_path) in new_folder(session, "output")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
