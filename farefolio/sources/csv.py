@@ -17,16 +17,12 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
-# With its default null token Spark also reads a quoted empty text as null. A noncharacter, which
-# no text holds, keeps the two apart.
-_NO_NULL_TOKEN = "\uffff"
-
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read CSV with a header. A field with nothing in it is null, and ``""`` is empty text.
+    """Read CSV with a header. An empty field, quoted or not, is null.
 
-    Types are inferred in an extra pass unless a ``schema`` is given. A record that does not fit
-    the schema fails the read. Quoted fields may span lines, so each file is read by one task.
+    Types are inferred in an extra pass unless a ``schema`` is given. A header or record that does
+    not fit it fails the read. Quoted fields may span lines, so each file is read by one task.
     """
     return spark.read.csv(
         path,
@@ -35,7 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
         header=True,
         escape='"',
         multiLine=True,
-        nullValue=_NO_NULL_TOKEN,
+        enforceSchema=False,
         mode="FAILFAST",
     )
 
@@ -45,14 +41,13 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, ZONES_SCHEMA)
 
 
-def write_csv(rows: DataFrame, path: str, quote_empty: bool = False) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV with a header and minimal quoting, in place of earlier output.
 
-    Null and empty text both become an empty field, unless ``quote_empty`` keeps them apart.
+    Null and empty text both become an empty field.
     """
     check_replaceable(rows, path)
-    options = {**_WRITE_OPTIONS, "emptyValue": '""' if quote_empty else ""}
-    rows.write.mode("overwrite").options(**options).csv(path, header=True)
+    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path, header=True)
 
 
 def write_report(report: DataFrame, path: str) -> None:

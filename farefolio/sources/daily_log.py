@@ -25,6 +25,7 @@ class DailyLog:
         self.schema = schema
         self.keys = list(keys)
         self.time = time
+        self.columns = StructType.fromDDL(schema).names
 
     def read(self) -> DataFrame:
         """Every record logged so far."""
@@ -32,7 +33,7 @@ class DailyLog:
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """One of each record in the cached ``rows`` that no earlier batch has logged."""
-        records = rows.select(*StructType.fromDDL(self.schema).names).distinct()
+        records = rows.select(*self.columns).distinct()
         folders = self._day_folders(rows)
         if not folders:
             return records

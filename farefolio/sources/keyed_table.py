@@ -11,6 +11,7 @@ from farefolio.operators.joins import join_groups, within_range_of
 from farefolio.operators.top_k import first_per_group
 from farefolio.sources.filesystem import child_names, exists
 from farefolio.sources.parquet import empty_table
+from farefolio.workspace import cached
 
 # Every 8th version takes in the 7 before it, every 64th the 63 before it, and so on.
 FOLD_EVERY = 8
@@ -40,8 +41,7 @@ class KeyedTable:
     def latest_version(self) -> int:
         """The last version written completely; -1 if there is none."""
         newest = max(self._present_versions(), default=-1)
-        unfinished = newest >= 0 and not exists(self.spark, f"{self._folder(newest)}/_SUCCESS")
-        return newest - 1 if unfinished else newest
+        return newest if self._is_complete(newest) else newest - 1
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -57,8 +57,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int, delete_when: Column | None = None) -> None:
         """Store ``rows``, one per key, as ``version``. Those meeting ``delete_when`` delete."""
-        latest = self.latest_version()
-        if version not in (latest, latest + 1):
+        if not self._is_complete(version - 1) or self._is_complete(version + 1):
+            latest = self.latest_version()
             raise ValueError(f"{self.path} is at version {latest}; cannot write version {version}")
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         changes = rows.select(
@@ -80,12 +80,14 @@ class KeyedTable:
 
     def add(self, increments: DataFrame, version: int, delete_when: Column | None = None) -> None:
         """Add ``increments``, one row per key, to the totals stored before ``version``."""
-        totals = increments
-        if version > 0:
+        if version == 0:
+            self.upsert(increments, version, delete_when)
+            return
+        sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
+        with cached(increments):
             stored = self.lookup(increments.select(*self.keys), version - 1)
-            sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
             totals = increments.unionByName(stored).groupBy(*self.keys).agg(*sums)
-        self.upsert(totals, version, delete_when)
+            self.upsert(totals, version, delete_when)
 
     def expired_folders(self) -> list[str]:
         """The folders that neither a new reader nor a replay needs, for a retention job."""
@@ -94,6 +96,9 @@ class KeyedTable:
         unused = sorted(self._present_versions() - needed)
         return [self._folder(version) for version in unused if version < latest]
 
+    def _is_complete(self, version: int) -> bool:
+        return version < 0 or exists(self.spark, f"{self._folder(version)}/_SUCCESS")
+
     def _present_versions(self) -> set[int]:
         names = map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
         return {int(name[1]) for name in names if name}

@@ -11,7 +11,10 @@ from farefolio.sources.feed import parse_messages
 from farefolio.streaming.job import StreamJob
 from farefolio.workspace import cached
 
-_SCORES = "message_id bigint, received_at timestamp_ntz, fare_amount double, predicted_fare double"
+_SCORES = (
+    "message_id bigint, trip_id bigint, received_at timestamp_ntz, "
+    "fare_amount double, predicted_fare double"
+)
 
 
 def history_before(trips: DataFrame, feed: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ class FareScoring(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         scored = self.model.predict(clean_trips(parse_messages(stream)))
-        return scored.select("message_id", "received_at", "fare_amount", "predicted_fare")
+        return scored.select(*self.scores.columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -41,4 +44,4 @@ class FareScoring(StreamJob):
 
     def result(self) -> DataFrame:
         """The charged and the predicted fare of every message so far."""
-        return self.scores.read().drop("received_at")
+        return self.scores.read().drop("trip_id", "received_at")

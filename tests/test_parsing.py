@@ -93,13 +93,13 @@ def test_malformed_csv_lines_have_no_fields(spark):
     assert set(found) == {(None, None, None)}
 
 
-def test_csv_round_trip_keeps_every_text(spark, tmp_path):
+def test_csv_round_trip_keeps_every_text_and_reads_empty_as_null(spark, tmp_path):
     texts = [" x ", 'a"b,c', "back\\", "two\nlines", "cr\r\nlf", "N/A", "", None]
     rows = frame(spark, "id int, text string", enumerate(texts)).coalesce(1)
-    write_csv(rows, str(tmp_path / "out"), quote_empty=True)
+    write_csv(rows, str(tmp_path / "out"))
     again = read_csv(spark, str(tmp_path / "out"))
     assert again.dtypes == rows.dtypes
-    assert tuples(again) == tuples(rows)
+    assert tuples(again) == [(index, text or None) for index, text in enumerate(texts)]
 
 
 def test_csv_line_is_what_the_file_holds(spark, tmp_path):
@@ -110,12 +110,22 @@ def test_csv_line_is_what_the_file_holds(spark, tmp_path):
     assert [row[0] for row in rows.select(csv_line("id", "text")).collect()] == expected
 
 
-def test_a_lookup_with_a_broken_record_is_refused(spark, tmp_path):
-    (tmp_path / "zones.csv").write_text(
-        "LocationID,Borough,Zone,service_zone\ntbd,North,Quay,Core\n"
-    )
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_zone_lookup(spark, str(tmp_path / "zones.csv")).collect()
+def test_a_quoted_empty_field_of_a_lookup_is_null(spark, tmp_path):
+    (tmp_path / "zones.csv").write_text('LocationID,Borough,Zone,service_zone\n1,,"",N/A\n')
+    assert tuples(read_zone_lookup(spark, str(tmp_path))) == [(1, None, None, "N/A")]
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ("LocationID,Borough,Zone,service_zone\ntbd,North,Quay,Core\n", "MALFORMED_RECORD"),
+        ("LocationID,Zone,Borough,service_zone\n1,Quay,North,Core\n", "header does not conform"),
+    ],
+)
+def test_a_broken_lookup_is_refused(spark, tmp_path, content, complaint):
+    (tmp_path / "zones.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        read_zone_lookup(spark, str(tmp_path)).collect()
 
 
 def test_cents_take_halves_away_from_zero(spark):
