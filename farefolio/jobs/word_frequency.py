@@ -35,6 +35,7 @@ def run_word_frequency(
 
     ranking = top_content_words(counts, limit)
     write_report(ranking, f"{output_dir}/top_words")
+    # The window spans the few ranked words only.
     return ranking.select(
         "word",
         "count",

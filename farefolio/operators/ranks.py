@@ -81,7 +81,10 @@ def order_statistics(
 
 
 def with_rank(rows: DataFrame, value: str) -> DataFrame:
-    """Add ``rank``: 1 plus the number of rows in the whole table with a greater ``value``."""
+    """Add ``rank``: 1 plus the number of rows in the whole table with a greater ``value``.
+
+    Values are ranked inside their blocks. Only the block totals pass through a single window.
+    """
     rows = checkpoint(rows)
     size = F.col("count")
     distinct = rows.groupBy(value).count().withColumn("_block", _block(value))

@@ -113,11 +113,8 @@ class TopZonesBoard(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             leaders = self.board.lookup(batch.select("window_start").distinct(), batch_id - 1)
-            contenders = (
-                batch.unionByName(leaders.select(*batch.columns))
-                .groupBy("window_start", "pulocationid")
-                .agg(F.max("trips").alias("trips"))
-            )
+            unchanged = leaders.join(batch, ["window_start", "pulocationid"], "left_anti")
+            contenders = batch.unionByName(unchanged.select(*batch.columns))
             ranked = busiest_locations(contenders, ["window_start"], self.limit)
             self.board.upsert(with_zone(ranked, self.zones), batch_id)
 
