@@ -20,6 +20,7 @@ from farefolio.queries.catalog import all_queries
 from farefolio.session import build_session
 from farefolio.sources.csv import read_zone_lookup, write_csv
 from farefolio.sources.filesystem import exists
+from farefolio.sources.monthly_files import read_monthly_files
 from farefolio.sources.parquet import write_parquet
 from farefolio.streaming.fare_scoring import FareScoring
 from farefolio.streaming.feed_ingest import FeedIngest
@@ -98,7 +99,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge new monthly files into the daily figures per location."""
-    DailyZoneSummary(spark, args.output).merge(spark.read.parquet(args.trips))
+    DailyZoneSummary(spark, args.output).merge(read_monthly_files(spark, args.trips))
 
 
 def _update_zones(spark: SparkSession, args: Arguments) -> None:
@@ -115,7 +116,7 @@ def _publish_cube(spark: SparkSession, args: Arguments) -> None:
 
 def _sketch_routes(spark: SparkSession, args: Arguments) -> None:
     """Merge new monthly files into the daily sketches of the routes served."""
-    DailyRouteSketches(spark, args.output).merge(spark.read.parquet(args.trips))
+    DailyRouteSketches(spark, args.output).merge(read_monthly_files(spark, args.trips))
 
 
 def _train_fare_model(spark: SparkSession, args: Arguments) -> None:

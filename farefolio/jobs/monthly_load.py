@@ -11,7 +11,9 @@ from farefolio.functions.trips import pickup_month
 from farefolio.plans.cleaning import clean_trips, rejected_trips
 from farefolio.schema import TRIP_TYPES, TRIPS_SCHEMA
 from farefolio.sources.filesystem import create_marker, exists
+from farefolio.sources.monthly_files import read_monthly_files
 from farefolio.sources.parquet import read_or_empty, replace_partitions
+from farefolio.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +41,7 @@ class TripWarehouse:
         Returns the months loaded. Nothing is written if one of them lacks a column. Deliveries
         that are new are written together, in one pass each for the table and the quarantine.
         """
-        files = self.spark.read.option("mergeSchema", True).parquet(deliveries_path)
+        files = read_monthly_files(self.spark, deliveries_path)
         _require_columns(files, deliveries_path)
         first_files = _first_files(files)
         if month is None:
@@ -85,8 +87,11 @@ class TripWarehouse:
 
     def _add(self, rows: DataFrame, months: list[date]) -> None:
         clean = clean_trips(rows).select("*", pickup_month())
-        replace_partitions(clean, self.trips_path, "file_month", "pickup_month")
-        replace_partitions(rejected_trips(rows), self.quarantine_path, "file_month")
+        writes = [
+            lambda: replace_partitions(clean, self.trips_path, "file_month", "pickup_month"),
+            lambda: replace_partitions(rejected_trips(rows), self.quarantine_path, "file_month"),
+        ]
+        run_together(self.spark, writes)
         for month in months:
             create_marker(self.spark, self._marker(month))
 
@@ -125,6 +130,6 @@ def _first_files(files: DataFrame) -> dict[date, str]:
 
 def _require_columns(delivery: DataFrame, path: str) -> None:
     present = {name.lower() for name in delivery.columns}
-    missing = [name for name in _TYPES if name not in present]
+    missing = [name for name in TRIP_TYPES if name not in present]
     if missing:
         raise ValueError(f"The delivery at {path} lacks these columns: {', '.join(missing)}")

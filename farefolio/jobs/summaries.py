@@ -42,14 +42,15 @@ class MergedSummary(ABC):
         They are read in one pass. With ``one_by_one`` each is then stored before the next, so
         that a stop keeps what was done; otherwise they are stored in one step.
         """
-        pending = deliveries.filter(~F.col("file_month").isin(self.merged_months()))
+        month = F.col("file_month")
+        pending = deliveries.filter(~month.isin(self.merged_months()) | month.isNull())
         # Publishers differ in the width of their ids; stored keys and hashes must not.
         pending = pending.withColumns({name: F.col(name).cast("bigint") for name in ROUTE})
         figures = checkpoint(self.summarize(clean_trips(pending)))
         months = _months_of(figures)
         if one_by_one:
-            for month in months:
-                self._store(figures.filter(F.col("file_month") == month))
+            for each in months:
+                self._store(figures.filter(month == each))
         elif months:
             self._store(figures)
         return months
@@ -123,4 +124,7 @@ class DailyRouteSketches(MergedSummary):
 
 
 def _months_of(rows: DataFrame) -> list[date]:
-    return sorted(month for (month,) in rows.select("file_month").distinct().collect())
+    months = [month for (month,) in rows.select("file_month").distinct().collect()]
+    if None in months:
+        raise ValueError("Every delivered row needs a file_month")
+    return sorted(months)

@@ -2,9 +2,10 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farefolio.functions.money import percent
 from farefolio.functions.text import ASCII_WORD, STOP_WORDS, is_content_word, passages, words
 from farefolio.operators.partitioning import spread
 
@@ -55,3 +56,24 @@ def top_content_words(
     """The most frequent words that are neither stop words nor single characters."""
     content = counts.filter(is_content_word(stop_words=stop_words))
     return content.orderBy(*by_frequency()).limit(limit)
+
+
+def vocabulary_coverage(counts: DataFrame) -> DataFrame:
+    """How many words occur at least 1, 2, 4, 8 ... times, and what share of the text they are.
+
+    A threshold is left out if no word's count lies between it and the next.
+    """
+    min_count = F.expr("shiftleft(1L, length(bin(count)) - 1) AS min_count")
+    totals = [total.alias(name) for name, total in vocabulary_totals().items()]
+    # The windows span one row per power of two.
+    at_least, everything = Window.orderBy(F.desc("min_count")), Window.partitionBy()
+    occurrences = F.sum("total_words")
+    return (
+        counts.groupBy(min_count)
+        .agg(*totals)
+        .select(
+            "min_count",
+            F.sum("distinct_words").over(at_least).alias("words"),
+            percent(occurrences.over(at_least), occurrences.over(everything)).alias("text_pct"),
+        )
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farefolio.functions.money import percent
 from farefolio.functions.trips import (
     MAX_PLAUSIBLE_MILES,
     MAX_PLAUSIBLE_MINUTES,
@@ -120,3 +121,24 @@ def traffic_speed(clean: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("borough", "is_weekend", "pickup_hour")
         .agg(F.sum("trips").alias("trips"), (F.sum("miles") / F.sum(minutes) * 60).alias("mph"))
     )
+
+
+def shared_ride_potential(clean: DataFrame, slot_minutes: int = 10, seats: int = 4) -> DataFrame:
+    """Per hour of day, the cabs saved if lone riders on one route in one time slot had shared.
+
+    Riders are counted per slot and route and never paired, so a busy route costs nothing extra.
+    """
+    slot = F.window(PICKUP, f"{slot_minutes} minutes").start.alias("slot")
+    riders = F.col("count")
+    saved = F.sum(riders - F.ceil(riders / seats))
+    return (
+        clean.filter(has_route() & (F.col("passenger_count") == 1))
+        .groupBy(slot, *ROUTE)
+        .count()
+        .groupBy(F.hour("slot").alias("pickup_hour"))
+        .agg(
+            F.sum(riders).alias("lone_trips"),
+            saved.alias("cabs_saved"),
+            percent(saved, F.sum(riders)).alias("saved_pct"),
+        )
+    )

@@ -64,6 +64,19 @@ SELECT count(DISTINCT word) AS distinct_words, count(*) AS total_words FROM book
 """
 
 
+def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few words make up how much of the books, and how long the tail of rare words is."""
+    return words.vocabulary_coverage(word_counts(spark, data_dir))
+
+
+VOCABULARY_COVERAGE_SQL = f"""
+WITH counts AS ({WORD_COUNTS_SQL})
+SELECT min_count, count(*) AS words, 100 * sum(count) / (SELECT sum(count) FROM counts) AS text_pct
+FROM (SELECT 1::BIGINT << range AS min_count FROM range(62)) JOIN counts ON count >= min_count
+GROUP BY min_count HAVING min(count) < 2 * min_count
+"""
+
+
 def word_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole word count: the books' top 20 content words and totals, also written as CSV."""
     return run_word_frequency(spark, table_path(data_dir, "books"), new_folder(spark, "top-words"))

@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from farefolio.jobs.trip_report import run_trip_report
 from farefolio.jobs.word_frequency import run_word_frequency
 from farefolio.jobs.zone_lookup import ZoneLookupTable, read_broken_lines
 from farefolio.queries import loads, revenue, zones
-from farefolio.schema import DROPOFF, PICKUP
+from farefolio.schema import DROPOFF, PICKUP, TRIP_FIELDS
 from farefolio.sources.keyed_table import KeyedTable
 from farefolio.sources.parquet import read_table
 from tests.awkward import FILE_MONTHS
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     assert_same_rows,
     csv_text,
@@ -206,6 +208,15 @@ class TestMonthlyLoad:
             warehouse.contents(), [(JANUARY, JANUARY, 1, 0), (FEBRUARY, FEBRUARY, 1, 0)]
         )
 
+    def test_a_file_without_a_month_column_is_dated_by_its_name(self, tmp_path, warehouse):
+        published = arrow_table(TRIP_FIELDS, [trip()])
+        for name in ("trips_2024-02.parquet", "undated.parquet"):
+            pq.write_table(published, tmp_path / name)
+        assert warehouse.load(f"{tmp_path}/trips_2024-02.parquet") == [FEBRUARY]
+        with pytest.raises(Exception, match="No file_month .* undated"):
+            warehouse.load(f"{tmp_path}/undated.parquet")
+        assert_same_rows(warehouse.contents(), [(FEBRUARY, JANUARY, 1, 0)])
+
     def test_incomplete_and_absent_deliveries_are_refused(self, spark, tmp_path, warehouse):
         inbox = str(tmp_path / "in box")
         trips_frame(spark, [trip()]).write.parquet(inbox)

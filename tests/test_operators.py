@@ -56,6 +56,24 @@ def test_order_statistics_match_a_full_sort(spark):
     assert_same_rows(found, expected)
 
 
+def test_only_a_sliver_of_a_hot_group_is_sorted(spark):
+    values = spark.range(1, 1_000_001).withColumn("key", F.lit(1))
+    median = ranks.nearest_rank(1, 2)
+    runs = ranks.sorted_runs(values, ["key"], "id", [median])
+    ((found, sorted_values),) = tuples(runs.agg(ranks.value_at(median), F.count("*")))
+    assert found == 500_000
+    assert sorted_values < 20_000
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_salts_spread_a_hot_key_over_tasks(spark):
+    facts = spark.range(2_000_000).withColumn("key", F.least("id", F.lit(1)))
+    joined = lookup_join(facts, frame(spark, "key bigint, name string", [(1, "hot")]), ["key"])
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000_000
+    assert max(per_task) < 1_000_000
+
+
 def test_rank_counts_greater_values(spark):
     chance = random.Random(2)
     values = [round(chance.gauss(0, 30), 1) for _ in range(400)]
