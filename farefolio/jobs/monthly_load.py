@@ -1,6 +1,8 @@
 """The scheduled load of monthly files into a trip table and a quarantine."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from urllib.parse import unquote
 
@@ -10,14 +12,13 @@ from pyspark.sql import functions as F
 from farefolio.functions.trips import pickup_month
 from farefolio.plans.cleaning import clean_trips, rejected_trips
 from farefolio.schema import TRIP_TYPES, TRIPS_SCHEMA
-from farefolio.sources.filesystem import create_marker, exists
+from farefolio.sources.filesystem import check_not_input, child_names, create_marker
 from farefolio.sources.monthly_files import read_monthly_files
 from farefolio.sources.parquet import read_or_empty, replace_partitions
 from farefolio.workspace import run_together
 
 log = logging.getLogger(__name__)
 
-_LOADED_MARKER = "_LOADED"
 _TYPES = {**TRIP_TYPES, "file_month": "date"}
 
 
@@ -25,15 +26,15 @@ class TripWarehouse:
     """``trips/``, partitioned by delivery and pickup month, and ``quarantine/`` for the rest.
 
     A delivery is the rows of one ``file_month``. It owns one folder in each table, so a late row
-    joins its pickup month without touching what other deliveries put there. A marker in its trip
-    folder is written last and is the first thing that a reload replaces. Wherever a load stops,
-    the next one therefore redoes it.
+    joins its pickup month without touching what other deliveries put there. ``journal/`` notes
+    when its load is begun and when it is done. Wherever a load stops, the next one redoes it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.trips_path = f"{folder}/trips"
         self.quarantine_path = f"{folder}/quarantine"
+        self.journal_path = f"{folder}/journal"
 
     def load(self, deliveries_path: str, month: date | None = None) -> list[date]:
         """Load the delivery of ``month``, again if need be, or else all outstanding ones.
@@ -42,25 +43,19 @@ class TripWarehouse:
         that are new are written together, in one pass each for the table and the quarantine.
         """
         files = read_monthly_files(self.spark, deliveries_path)
+        months = self._due_months(files, month)
         _require_columns(files, deliveries_path)
-        first_files = _first_files(files)
-        if month is None:
-            months = [each for each in sorted(first_files) if not self._is_loaded(each)]
-        elif month in first_files:
-            months = [month]
-        else:
-            raise ValueError(f"There is no delivery for {month}")
-        # Among complete deliveries, a column that one of them lacks would pass as nulls.
-        for file in {first_files[each] for each in months}:
-            _require_columns(self.spark.read.parquet(file), file)
+        check_not_input(files, self.trips_path)
+        check_not_input(files, self.quarantine_path)
 
         deliveries = files.select(*(F.col(name).cast(to) for name, to in _TYPES.items()))
-        begun = [each for each in months if self._has_rows_of(each)]
-        for each in begun:
-            self._replace(deliveries.filter(F.col("file_month") == each), each)
-        new = [each for each in months if each not in begun]
+        new = [each for each in months if not self._journal(each)]
+        for each in sorted(set(months) - set(new)):
+            with self._journalled([each]):
+                self._replace(deliveries.filter(F.col("file_month") == each), each)
         if new:
-            self._add(deliveries.filter(F.col("file_month").isin(new)), new)
+            with self._journalled(new):
+                self._add(deliveries.filter(F.col("file_month").isin(new)))
         log.info("Loaded deliveries: %s", ", ".join(map(str, months)) or "none")
         return months
 
@@ -85,15 +80,26 @@ class TripWarehouse:
             )
         )
 
-    def _add(self, rows: DataFrame, months: list[date]) -> None:
+    def _due_months(self, files: DataFrame, named: date | None) -> list[date]:
+        first_files = _first_files(files)
+        if named is None:
+            months = [each for each in sorted(first_files) if self._journal(each)[-1:] != ["done"]]
+        elif named in first_files:
+            months = [named]
+        else:
+            raise ValueError(f"There is no delivery for {named}")
+        # Among complete deliveries, a column that one of them lacks would pass as nulls.
+        for file in {first_files[each] for each in months}:
+            _require_columns(self.spark.read.parquet(file), file)
+        return months
+
+    def _add(self, rows: DataFrame) -> None:
         clean = clean_trips(rows).select("*", pickup_month())
         writes = [
             lambda: replace_partitions(clean, self.trips_path, "file_month", "pickup_month"),
             lambda: replace_partitions(rejected_trips(rows), self.quarantine_path, "file_month"),
         ]
         run_together(self.spark, writes)
-        for month in months:
-            create_marker(self.spark, self._marker(month))
 
     def _replace(self, rows: DataFrame, month: date) -> None:
         """Overwrite the delivery's whole folders, as it may no longer reach some pickup month."""
@@ -102,17 +108,22 @@ class TripWarehouse:
         by_month = clean.write.partitionBy("pickup_month")
         by_month.parquet(_folder(self.trips_path, month), "overwrite")
         rejected_trips(rows).write.parquet(_folder(self.quarantine_path, month), "overwrite")
-        create_marker(self.spark, self._marker(month))
 
-    def _is_loaded(self, month: date) -> bool:
-        return exists(self.spark, self._marker(month))
+    @contextmanager
+    def _journalled(self, months: list[date]) -> Iterator[None]:
+        self._note(months, "begun")
+        yield
+        self._note(months, "done")
 
-    def _has_rows_of(self, month: date) -> bool:
-        tables = (self.trips_path, self.quarantine_path)
-        return any(exists(self.spark, _folder(table, month)) for table in tables)
+    def _note(self, months: list[date], event: str) -> None:
+        for month in months:
+            number = len(self._journal(month))
+            create_marker(self.spark, f"{self.journal_path}/{month}/{number:06d}-{event}")
 
-    def _marker(self, month: date) -> str:
-        return f"{_folder(self.trips_path, month)}/{_LOADED_MARKER}"
+    def _journal(self, month: date) -> list[str]:
+        """The events noted for a delivery, oldest first."""
+        entries = sorted(child_names(self.spark, f"{self.journal_path}/{month}"))
+        return [entry.partition("-")[2] for entry in entries]
 
 
 def _folder(table_path: str, month: date) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from farefolio.plans.cleaning import clean_trips
 from farefolio.plans.revenue import revenue_cube
+from farefolio.sources.filesystem import check_replaceable
 
 
 def publish_revenue_cube(
@@ -12,5 +13,6 @@ def publish_revenue_cube(
     """Store the cube under ``output_dir`` as catalog table ``table``, replacing the last one."""
     path = f"{output_dir}/revenue_cube"
     cube = revenue_cube(clean_trips(trips), zones)
+    check_replaceable(cube, path)
     cube.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
     return trips.sparkSession.read.schema(cube.schema).parquet(path)

@@ -82,7 +82,8 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
     norms = _norms(measured, [aspect.name for aspect in checks])
     overall = {row.aspect: row.asDict() for row in norms.filter(F.isnull("peers")).collect()}
 
-    for index, (name, _, _, min_spread) in enumerate(checks):
+    for index, aspect in enumerate(checks):
+        name, min_spread = aspect.name, F.lit(aspect.min_spread)
         of_peers = norms.filter(F.col("aspect") == index).select(
             F.col("peers").alias(f"{name}_peers"), "centre", "spread"
         )
@@ -90,7 +91,7 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
             F.coalesce(column, F.lit(overall.get(index, {}).get(column)))
             for column in ("centre", "spread")
         )
-        z_score = (F.col(f"{name}_measure") - centre) / F.greatest(spread, F.lit(min_spread))
+        z_score = (F.col(f"{name}_measure") - centre) / F.greatest(spread, min_spread)
         measured = (
             lookup_join(measured, of_peers, [f"{name}_peers"])
             .withColumn(f"{name}_z", F.coalesce(z_score, F.lit(0.0)))

@@ -42,14 +42,18 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def check_not_input(rows: DataFrame, path: str) -> None:
+    """Refuse to write ``rows`` to a folder that they are read from."""
+    file_system, location = _locate(rows.sparkSession, path)
+    folder = file_system.makeQualified(location).toUri().getRawPath() + "/"
+    if any(urlparse(file).path.startswith(folder) for file in rows.inputFiles()):
+        raise FileExistsError(f"{path} is an input of the rows to be written")
+
+
 def check_replaceable(rows: DataFrame, path: str) -> None:
     """Refuse to write ``rows`` over their own input, or over anything but earlier Spark output."""
     names = child_names(rows.sparkSession, path)
-    if not names:
-        return
     if not all(name.startswith(("part-", "_", ".")) for name in names):
         raise FileExistsError(f"{path} holds files that are not an earlier output")
-    file_system, location = _locate(rows.sparkSession, path)
-    folder = file_system.makeQualified(location).toUri().getRawPath() + "/"
-    if any(urlparse(file).path.startswith(folder) for file in rows.inputFiles()):
-        raise FileExistsError(f"{path} is an input of the rows to be written")
+    if names:
+        check_not_input(rows, path)

@@ -186,10 +186,12 @@ class TestMonthlyLoad:
         both = warehouse.trips().drop("pickup_month").union(warehouse.quarantine().drop("outcome"))
         assert_matches_sql(both, awkward_dir, "FROM trips")
 
-    @pytest.mark.parametrize("step", ["replace_partitions", "create_marker"])
-    def test_a_stopped_load_is_completed(self, awkward_dir, warehouse, monkeypatch, step):
+    @pytest.mark.parametrize(
+        "call", [("create_marker", 2), ("replace_partitions", 2), ("create_marker", 5)]
+    )
+    def test_a_stopped_load_is_completed(self, awkward_dir, warehouse, monkeypatch, call):
         trips = f"{awkward_dir}/trips.parquet"
-        stop_at_call(monkeypatch, monthly_load, step, 2)
+        stop_at_call(monkeypatch, monthly_load, *call)
         with pytest.raises(Stopped):
             warehouse.load(trips)
         warehouse.load(trips)
@@ -227,6 +229,8 @@ class TestMonthlyLoad:
             warehouse.load(inbox, date(2024, 3, 1))
         assert warehouse.contents().isEmpty()
         assert warehouse.load(inbox, JANUARY) == [JANUARY]
+        with pytest.raises(FileExistsError, match="is an input"):
+            warehouse.load(warehouse.trips_path, JANUARY)
 
 
 def test_summary_survives_any_order_repeats_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
