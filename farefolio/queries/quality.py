@@ -120,7 +120,8 @@ WITH features AS (
            unnest([hour({PICKUP}), pulocationid, payment_type, passenger_count]) AS value
     FROM trips
 ),
-files AS (
+counts AS MATERIALIZED (SELECT *, count(*) AS trips FROM features GROUP BY ALL),
+files AS MATERIALIZED (
     SELECT file_month, count(*) AS size,
            lag(file_month) OVER (ORDER BY file_month) AS previous_month,
            lag(count(*)) OVER (ORDER BY file_month) AS previous_size
@@ -128,9 +129,9 @@ files AS (
 ),
 moves AS (
     SELECT files.file_month, feature, previous_month,
-           count(*) FILTER (features.file_month = files.file_month) / size
-           - count(*) FILTER (features.file_month = previous_month) / previous_size AS move
-    FROM files JOIN features ON features.file_month BETWEEN previous_month AND files.file_month
+           sum(if(counts.file_month = files.file_month, trips, 0)) / size
+           - sum(if(counts.file_month = previous_month, trips, 0)) / previous_size AS move
+    FROM files JOIN counts ON counts.file_month BETWEEN previous_month AND files.file_month
     GROUP BY files.file_month, feature, previous_month, value, size, previous_size
 )
 SELECT file_month, feature, previous_month, sum(abs(move)) / 2 AS drift FROM moves GROUP BY ALL
