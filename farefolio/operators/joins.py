@@ -16,7 +16,7 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 32
 
 
-def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint a flat table and tell whether its measured size allows a broadcast."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for name, sql_type in rows.dtypes:
@@ -35,7 +35,7 @@ def fits_broadcast(size_in_bytes: int) -> bool:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, and mark them for broadcast only if they turn out to be small."""
-    stored, small = _measured(rows)
+    stored, small = measured(rows)
     return F.broadcast(stored) if small else stored
 
 
@@ -52,7 +52,7 @@ def lookup_join(
     A large one is repeated once per salt, which spreads the facts of a hot key over many tasks.
     The salt is a hash of the row, so a retried task sends every row to the same place.
     """
-    lookup, small = _measured(lookup)
+    lookup, small = measured(lookup)
     if not small:
         facts = facts.withColumn("_salt", F.pmod(F.hash(*map(quoted, facts.columns)), F.lit(SALTS)))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
