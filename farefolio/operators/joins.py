@@ -14,6 +14,9 @@ from farefolio.workspace import checkpoint_with_metrics
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 32
+# A Bloom filter has at most this many 64-bit words. That makes it a 16 MB broadcast, which passes
+# one other row in a hundred at five million keys, and most of them at fifty million.
+FILTER_WORDS = 2**20
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -67,6 +70,39 @@ def lookup_join(
     return joined.drop("_salt", *aliases.values())
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may be among those of ``wanted``, and the rows whose keys are not.
+
+    The test is a Bloom filter of bounded size, so ``rows`` are not shuffled however many keys are
+    wanted. The keys must have the same types on both sides.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(FILTER_WORDS))
+    one, places = F.lit(1).cast("long"), (F.shiftright(digest, shift) % 64 for shift in (0, 6, 12))
+    bits = reduce(
+        lambda left, right: left.bitwiseOR(right),
+        (F.call_function("shiftleft", one, place.cast("int")) for place in places),
+    )
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.filter(passes).drop(*words.columns), probed.filter(~passes).drop(*words.columns)
+
+
+def sparse_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that shuffles only those of the wide ``rows`` that may have a match.
+
+    The keys of ``other`` are read twice.
+    """
+    possible, unmatched = split_by_keys(rows, other, keys)
+    joined = possible.join(other, list(keys), how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how == "left" else joined
+
+
 def asof_join(
     facts: DataFrame,
     readings: DataFrame,
