@@ -6,7 +6,7 @@ the Jaccard similarity of the two sets (Raff and Nicholas, 2017). Nothing here n
 """
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,7 @@ def compare_texts(
     ``<column>_likeness`` for each of the others. Null texts are empty. A text that recurs in
     neighbouring rows, as in a chain of revisions, is parsed once.
     """
-    texts = [text, *others]
+    texts, estimate = [text, *others], partial(_estimate, size)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         signature = lru_cache(RECENT_TEXTS)(lambda value: _signature(value or b"", size))
@@ -68,7 +68,7 @@ def compare_texts(
             for name, column in signatures.items():
                 result[f"{name}_fingerprint"] = [_encode(hashes) for hashes in column]
             for name in others:
-                result[f"{name}_likeness"] = list(map(_estimate, signatures[text], signatures[name]))
+                result[f"{name}_likeness"] = list(map(estimate, signatures[text], signatures[name]))
             yield result
 
     fields = [f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in keep]
@@ -78,15 +78,15 @@ def compare_texts(
     return map_partitions(rows.select(*needed), task, ", ".join(fields))
 
 
-def likeness(left: Column, right: Column) -> Column:
-    """The similarity of two stored fingerprints of one size, from 0 to 1.
+def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
+    """The similarity of two stored fingerprints that were made with ``size``, from 0 to 1.
 
     Null counts as the fingerprint of the empty text, which is like itself and unlike any other.
     """
 
     def kernel(batch: pa.RecordBatch) -> Columns:
         sides = (map(_decode, side.to_pylist()) for side in batch.columns)
-        return {"likeness": list(map(_estimate, *sides))}
+        return {"likeness": list(map(partial(_estimate, size), *sides))}
 
     return per_row(kernel, "likeness double", left=left, right=right)["likeness"]
 
@@ -99,13 +99,14 @@ def _signature(text: bytes, size: int) -> np.ndarray:
     return hashes[runs(hashes)[0][:size]]
 
 
-def _estimate(left: np.ndarray, right: np.ndarray) -> float:
-    """The share of the union's smallest hashes that both signatures hold."""
-    sample_size = max(len(left), len(right))
-    if not sample_size:
-        return 1.0
-    _, holders = runs(np.sort(np.concatenate([left, right])))
-    return np.count_nonzero(holders[:sample_size] == 2) / sample_size
+def _estimate(size: int, left: np.ndarray, right: np.ndarray) -> float:
+    """The Jaccard similarity of the hashes up to the point where a full signature was cut off."""
+    hashes = np.sort(np.concatenate([left, right]))
+    for signature in (left, right):
+        if len(signature) == size:
+            hashes = hashes[hashes <= signature[-1]]
+    shared = np.count_nonzero(hashes[1:] == hashes[:-1])
+    return shared / (len(hashes) - shared) if len(hashes) else 1.0
 
 
 def _encode(hashes: np.ndarray) -> str:
