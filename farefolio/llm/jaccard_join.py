@@ -7,18 +7,19 @@ hashes. Only the texts of candidates are shuffled.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farefolio.llm.arrays import find, list_column, runs
 from farefolio.llm.collisions import CROWD, shard_count, shared_signatures, shortened
-from farefolio.llm.documents import keyed
+from farefolio.llm.documents import KEY, keyed
 from farefolio.llm.groups import look_up, with_group_totals
-from farefolio.llm.linking import Similarity, all_links, linked_classes
+from farefolio.llm.linking import Similarity, all_links, linked_classes, with_texts
 from farefolio.llm.partenum import Signings
 from farefolio.llm.tasks import Columns, map_slices
 from farefolio.llm.words import SHINGLE_WORDS, Sets, shingle_sets
-from farefolio.operators.joins import broadcast_if_small
+from farefolio.operators.joins import split_by_keys
+from farefolio.operators.top_k import first_per_group
 from farefolio.workspace import scratch_table
 
 THRESHOLD = 0.75
@@ -49,9 +50,9 @@ def similar_pairs(
     them, so prefer the classes unless the links themselves are needed.
     """
     similarity = Similarity.of(threshold, shingle_words)
-    profile, members, texts = _candidates(keyed(documents), similarity)
+    profile, candidates = _candidates(keyed(documents), similarity)
     first_ids = profile.groupBy("node").agg(F.min("doc_id"))
-    links = all_links(members, texts, similarity)
+    links = all_links(candidates, similarity)
     links = look_up(links, first_ids.toDF("left", "one"), "left", ["right"])
     links = look_up(links, first_ids.toDF("right", "other"), "right", ["left"])
     ids = F.array_sort(F.array("one", "other"))
@@ -64,24 +65,18 @@ def drop_near_duplicates(
     """The first document of each class of ``similarity_classes``, as one row even if it repeats."""
     rows = keyed(documents)
     classes = _classes(rows, Similarity.of(threshold, shingle_words))
-    stays = F.struct("sort_id", "node") == F.col("first")
-    # Only rows that go, or that stay but are repeated, need a verdict.
-    verdicts = (
-        classes.filter("n_members > 1")
-        .groupBy("sort_id", F.col("node").alias("text_id"), stays.alias("stays"))
-        .count()
-        .filter("NOT stays OR count > 1")
-    )
-    verdicts, key = broadcast_if_small(verdicts), ["sort_id", "text_id"]
-    copy_number = F.row_number().over(Window.partitionBy(key).orderBy(F.to_json("row")))
-    repeated = rows.join(verdicts.filter("stays"), key, "semi").withColumn("copy", copy_number)
-    once = repeated.filter("copy = 1").select("row")
-    return rows.join(verdicts, key, "anti").select("row").union(once).select("row.*")
+    grouped = classes.filter("n_members > 1").withColumnRenamed("node", "text_id")
+    stays = (F.col("sort_id") == F.col("first.sort_id")) & (F.col("text_id") == F.col("first.node"))
+    verdicts = scratch_table(grouped.select(*KEY, stays.alias("stays")).distinct())
+    in_question, alone = split_by_keys(rows.select(*KEY, "row"), verdicts, KEY)
+    once = first_per_group(in_question, KEY, [F.xxhash64(F.to_json("row"))])
+    staying = once.join(verdicts.filter("NOT stays"), list(KEY), "anti")
+    return alone.unionByName(staying).select("row.*")
 
 
 def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    profile, members, texts = _candidates(rows, similarity)
-    linked = look_up(profile, linked_classes(members, texts, similarity), "node", ["sort_id"])
+    profile, candidates = _candidates(rows, similarity)
+    linked = look_up(profile, linked_classes(candidates, similarity), "node", ["sort_id"])
     alone = F.when(F.col("n_shingles") == 0, F.xxhash64("sort_id", "node"))
     return with_group_totals(
         linked.withColumn("class", F.coalesce(alone, "component", "node")),
@@ -93,8 +88,8 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _candidates(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """A short profile of every row, the members of the candidate buckets, and their texts."""
+def _candidates(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """A short profile of every row, and the texts that may have a link, with their buckets."""
     texts = rows.select("doc_id", "sort_id", F.col("text_id").alias("node"), "text")
     profile = scratch_table(_profile(texts, similarity))
     (shingles,) = profile.agg(F.sum("n_shingles")).first()
@@ -118,14 +113,7 @@ def _candidates(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
         )
         .filter(F.size("signature") >= F.col("spare"))
     )
-    suspect_texts = (
-        texts.select("node", "text")
-        .join(broadcast_if_small(suspects.select("node")), "node", "semi")
-        .dropDuplicates(["node"])
-    )
-    offers = scratch_table(_offers(suspect_texts.join(suspects, "node"), similarity, shards))
-    members = offers.select(F.explode("buckets").alias("bucket"), "node", "size")
-    return profile, members, offers.select("node", "text")
+    return profile, scratch_table(_offers(with_texts(suspects, texts), similarity, shards))
 
 
 def _profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,4 +152,4 @@ def _offers(suspects: DataFrame, similarity: Similarity, shards: int) -> DataFra
         return {"node": batch["node"], "text": batch["text"], "buckets": column}
 
     offers = map_slices(suspects, kernel, "node bigint, text string, buckets array<bigint>")
-    return offers.filter(F.size("buckets") > 0).withColumn("size", F.octet_length("text"))
+    return offers.filter(F.size("buckets") > 0)

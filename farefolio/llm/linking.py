@@ -20,6 +20,7 @@ from farefolio.llm.components import connected_components, lowest_reachable
 from farefolio.llm.groups import look_up, with_group_totals
 from farefolio.llm.tasks import Columns, map_groups
 from farefolio.llm.words import Sets, shingle_sets
+from farefolio.operators.joins import split_by_keys
 from farefolio.workspace import scratch_table
 
 # A tile is two blocks. Short texts are charged a minimum, which bounds a block's rows too.
@@ -46,15 +47,24 @@ class Similarity(NamedTuple):
         return shared * self.threshold.denominator >= total * self.threshold.numerator
 
 
-def linked_classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add its ``text`` to each ``node``, from ``(node, text)`` rows that may repeat.
+
+    Only the texts that are asked for are shuffled, and each of them once per task.
+    """
+    possible, _ = split_by_keys(texts.select("node", "text"), nodes, ["node"])
+    return possible.dropDuplicates(["node"]).join(nodes, "node")
+
+
+def linked_classes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for each node that links with another node of one of its buckets.
 
-    ``members`` are distinct ``(bucket, node, size)`` rows, with the bytes of the node's text as
-    size. ``texts`` has one ``(node, text)`` row per node. Both are read several times.
+    ``candidates`` has one row per ``node``, with its ``text`` and its distinct ``buckets``. It is
+    read several times.
     """
     members = scratch_table(
         with_group_totals(
-            members,
+            _members(candidates),
             "bucket",
             ["node"],
             having=F.col("members") > 1,
@@ -63,7 +73,7 @@ def linked_classes(members: DataFrame, texts: DataFrame, similarity: Similarity)
             blocks=_blocks(F.lit(True)),
         )
     )
-    by_pivots = connected_components(_links(_pivot_tiles(members), texts, similarity))
+    by_pivots = connected_components(_links(_pivot_tiles(members), candidates, similarity))
 
     larger = members.filter("members > 2")
     larger = look_up(larger, by_pivots, "node", ["bucket"])
@@ -72,17 +82,19 @@ def linked_classes(members: DataFrame, texts: DataFrame, similarity: Similarity)
     labelled = larger.withColumns(
         {"label": label, "loose": label != F.coalesce("pivot_component", "pivot")}
     )
-    return connected_components(
-        _links(_block_tiles(labelled), texts, similarity).union(
-            by_pivots.filter("node != component")
-        )
-    )
+    further_links = _links(_block_tiles(labelled), candidates, similarity)
+    return connected_components(further_links.union(by_pivots.filter("node != component")))
 
 
-def all_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def all_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair of nodes ``left < right`` that share a bucket and link. See ``linked_classes``."""
-    apart = members.withColumns({"label": F.col("node"), "loose": F.lit(True)})
-    return _links(_block_tiles(apart), texts, similarity, spanning=False).distinct()
+    apart = _members(candidates).withColumns({"label": F.col("node"), "loose": F.lit(True)})
+    return _links(_block_tiles(apart), candidates, similarity, spanning=False).distinct()
+
+
+def _members(candidates: DataFrame) -> DataFrame:
+    sized = candidates.select("node", F.octet_length("text").alias("size"), "buckets")
+    return sized.select("node", "size", F.explode("buckets").alias("bucket"))
 
 
 def _blocks(counted: Column) -> Column:
@@ -128,7 +140,7 @@ def _block_tiles(members: DataFrame) -> DataFrame:
 
 
 def _links(
-    tiles: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool = True
+    tiles: DataFrame, candidates: DataFrame, similarity: Similarity, spanning: bool = True
 ) -> DataFrame:
     """The ``label`` pairs of texts that link, share a ``tile`` and are of different ``camp``.
 
@@ -144,7 +156,8 @@ def _links(
             right, left = lowest_reachable(left, right)
         return {"left": left[left != right], "right": right[left != right]}
 
-    return map_groups(tiles.join(texts, "node"), ["tile"], kernel, "left bigint, right bigint")
+    filled = tiles.join(candidates.select("node", "text"), "node")
+    return map_groups(filled, ["tile"], kernel, "left bigint, right bigint")
 
 
 def _similar_rows(

@@ -16,9 +16,9 @@ from farefolio.llm.arrays import GOLDEN, mix, offsets_of
 from farefolio.llm.collisions import shard_count, shared_signatures
 from farefolio.llm.documents import KEY, keyed, with_text
 from farefolio.llm.groups import look_up, with_group_totals
-from farefolio.llm.linking import Similarity, linked_classes
+from farefolio.llm.linking import Similarity, linked_classes, with_texts
 from farefolio.llm.words import SHINGLE_WORDS, Sets, shingles
-from farefolio.operators.joins import broadcast_if_small
+from farefolio.operators.joins import sparse_join
 from farefolio.workspace import scratch_table
 
 THRESHOLD = 0.75
@@ -132,7 +132,7 @@ def _with_removals(
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
     )
-    return rows.join(removals, list(KEY), "left").withColumns(
+    return sparse_join(rows, scratch_table(removals), KEY, "left").withColumns(
         {"removed": F.coalesce("removed", F.array()), "paragraphs": lines}
     )
 
@@ -145,11 +145,5 @@ def _clusters(texts: DataFrame, count: int, similarity: Similarity, recall: floa
         return band_signatures(column, similarity.shingle_words, bands, width)
 
     shared = shared_signatures(texts, sign, shard_count(count * bands))
-    members = scratch_table(shared.select("bucket", "node").distinct())
-    colliding = scratch_table(
-        texts.join(broadcast_if_small(members.select("node").distinct()), "node", "semi")
-        .dropDuplicates(["node"])
-        .withColumn("size", F.octet_length("text"))
-    )
-    sized = members.join(colliding.select("node", "size"), "node")
-    return linked_classes(sized, colliding.select("node", "text"), similarity)
+    buckets = shared.repartition("node").groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    return linked_classes(scratch_table(with_texts(scratch_table(buckets), texts)), similarity)
