@@ -8,6 +8,8 @@ from farefolio.sources.filesystem import check_replaceable, exists, is_file
 
 # A micro-batch takes about this much of a backlog for every core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# By default Spark ignores a file whose modification time is a week behind the newest one seen.
+ANY_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,12 +54,13 @@ def stream_parquet(
     """The Parquet files at ``path``, present and arriving, as a stream with a declared schema.
 
     A backlog is worked off in batches sized to the cluster, or of ``files_per_batch`` files.
+    A file is read however old it is when it lands, so a backfill may keep its modification times.
     """
     if is_file(spark, path):
         # The file source takes folders and patterns only, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
