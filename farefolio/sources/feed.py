@@ -49,7 +49,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     readable and the message is no void.
     """
     parsed_types, values = {}, []
-    checks = ["_json.complete", "_json.corrupt IS NULL", "size(_json.trips) = 1"]
+    checks = ["_json.corrupt IS NULL", "size(_json.trips) = 3"]
+    checks += [f"get(_json.trips, {place})._seal = _seal" for place in (0, 2)]
     for name, sql_type in TRIP_TYPES.items():
         reader, field = _READERS[sql_type], f"_trip.{name}"
         check = reader.check.format(field=field, time_format=_TIME_FORMAT)
@@ -57,15 +58,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         checks.append(f"({field} IS NULL OR {check})")
         values.append(f"if(voided, NULL, {reader.convert.format(field=field)}) AS {name}")
 
-    # from_json stops at the end of the first value. Inside an envelope, trailing text is an error.
+    # from_json stops at the end of the first value, so the payload is put in a list between two
+    # seals. They hold the payload's own digest, so it cannot close the list and forge one.
+    seal = F.concat(F.lit('{"_seal":"'), "_seal", F.lit('"}'))
     envelope = F.from_json(
-        F.concat(F.lit('{"trips":['), "payload", F.lit('],"complete":true}')),
-        f"trips array<struct<{ddl(parsed_types)}>>, complete boolean, corrupt string",
+        F.concat(F.lit('{"trips":['), seal, F.lit(","), "payload", F.lit(","), seal, F.lit("]}")),
+        f"trips array<struct<{ddl(parsed_types)}, _seal string>>, corrupt string",
         _STRICT_JSON,
     )
     return (
-        messages.withColumn("_json", _evaluated_once(envelope))
-        .withColumn("_trip", F.get("_json.trips", 0))
+        messages.withColumn("_seal", F.md5("payload"))
+        .withColumn("_json", _evaluated_once(envelope))
+        .withColumn("_trip", F.get("_json.trips", 1))
         .withColumn("_trip", _evaluated_once(F.when(F.expr(" AND ".join(checks)), F.col("_trip"))))
         .selectExpr(*messages.columns, "_trip IS NOT NULL AS readable", *values)
     )

@@ -16,7 +16,7 @@ from tests.support import csv_text, frame, message, physical_plan, trip, tuples
 READABLE = [
     "{}",
     ' {"fare_amount": 7, "passenger_count": null, "store_and_fwd_flag": null}\n',
-    '{"meter_log": {"fare_amount": "x"}, "corrupt": "x", "FARE_AMOUNT": "x"}',
+    '{"meter_log": {"fare_amount": "x"}, "corrupt": "x", "_seal": [1], "FARE_AMOUNT": "x"}',
     '{"store_and_fwd_flag": "1", "tpep_pickup_datetime": "2024-03-10T02:30:00"}',
 ]
 UNREADABLE = [
@@ -30,6 +30,10 @@ UNREADABLE = [
     '{"vendorid": 1} and more',
     '{"vendorid": 1}{"vendorid": 2}',
     '{"vendorid": 1},{"vendorid": 2}',
+    '{"vendorid": 1}],"x":[1',
+    '{"vendorid": 1}],"complete":true} junk',
+    '{"vendorid": 1},{"_seal":"0"}]} junk',
+    '1],"trips":[{"vendorid": 1}',
     "{'vendorid': 1}",
     '{"passenger_count": 1.5}',
     '{"passenger_count": "1"}',
