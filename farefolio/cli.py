@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from farefolio.jobs.book_folder import load_book_folder
 from farefolio.jobs.monthly_load import TripWarehouse
 from farefolio.jobs.publish import publish_revenue_cube
 from farefolio.jobs.sample import run_month_extract, run_sample
@@ -49,7 +50,8 @@ _PATH_HELP = {
     "trips": "trips, as Parquet",
     "zones": "the zone lookup, as CSV",
     "releases": "later releases of the lookup, as Parquet with released_on and csv_text",
-    "books": "text files, or a table whose path ends in .parquet",
+    "books": "text files, or a Parquet table with a text column",
+    "folder": "folder of text files, each named after its id",
     "input": "folder in which Parquet files arrive",
     "model": "a model saved by train-fare-model",
     "output": "folder for the job's output",
@@ -82,6 +84,11 @@ def _word_frequency(spark: SparkSession, args: Arguments) -> None:
     run_word_frequency(spark, args.books, args.output, args.top, args.by_line).show(args.top)
 
 
+def _load_books(spark: SparkSession, args: Arguments) -> None:
+    """Load a folder of plain-text books into a table, one row per file."""
+    load_book_folder(spark, args.folder, args.output)
+
+
 def _sample(spark: SparkSession, args: Arguments) -> None:
     """Write a repeatable sample of a month's trips, and a tidy lookup."""
     run_sample(spark, args.trips, args.zones, args.output, args.month, args.size, args.seed)
@@ -163,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     words = command("word-frequency", _word_frequency, "books", "output")
     words.add_argument("--top", type=int, default=20)
     words.add_argument("--by-line", action="store_true", help="for huge files without boilerplate")
+    command("load-books", _load_books, "folder", "output")
     sample = command("sample", _sample, "trips", "zones", "output")
     sample.add_argument("--month", type=month, required=True, metavar="YYYY-MM")
     sample.add_argument("--size", type=int, default=1000)

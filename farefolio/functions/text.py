@@ -20,7 +20,8 @@ STOP_WORDS = tuple(
 )
 
 # The markers with which a publisher separates its header and licence footer from the work.
-START_MARKER = r"(?s)\*\*\* ?START OF.*?\*\*\*"
+START_MARKER_OPENING = r"\*\*\* ?START OF"
+START_MARKER = rf"(?s){START_MARKER_OPENING}.*?\*\*\*"
 END_MARKERS = ("*** END OF", "***END OF")
 
 # LF, CR, vertical tab, form feed, U+0085, U+2028 and U+2029, then the separators U+001C to U+001E.
@@ -72,9 +73,12 @@ def passages(text: Column | str, chars: int = PASSAGE_CHARS) -> Column:
     return F.when(F.octet_length(text) > chars, pieces).otherwise(F.array(text))
 
 
-def is_content_word(word: str = "word", stop_words: Collection[str] = STOP_WORDS) -> Column:
+def is_content_word(
+    word: Column | str = "word", stop_words: Collection[str] = STOP_WORDS
+) -> Column:
     """Whether a word is longer than one character and no stop word."""
-    return (F.length(word) > 1) & ~F.col(word).isin(list(stop_words))
+    word = F.col(word) if isinstance(word, str) else word
+    return (F.length(word) > 1) & ~word.isin(list(stop_words))
 
 
 def _without_crlf(text: Column | str) -> Column:

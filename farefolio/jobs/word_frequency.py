@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farefolio.functions.text import END_MARKERS, START_MARKER_OPENING
 from farefolio.operators.words import by_frequency, top_content_words, vocabulary_totals
 from farefolio.plans.books import word_counts
 from farefolio.sources.csv import write_report
-from farefolio.sources.text import read_text_files
+from farefolio.sources.text import holds_parquet, read_text_files
 from farefolio.workspace import checkpoint_with_metrics
 
 log = logging.getLogger(__name__)
@@ -19,17 +20,19 @@ def run_word_frequency(
 ) -> DataFrame:
     """Write the top content words to ``<output_dir>/top_words/``, replacing earlier output.
 
-    A ``books_path`` ending in ``.parquet`` is a table with a ``text`` column. Any other is a UTF-8
-    text file, or a folder or pattern of them. Files too large for one task can be read
-    ``by_line``; their headers and footers are then not recognized.
+    ``books_path`` is a Parquet table with a ``text`` column, or a UTF-8 text file, or a folder or
+    pattern of them; the content tells which. Files too large for one task can be read ``by_line``.
+    Headers and footers cannot be cut then, so a file with both markers is refused.
 
     Returns the ranking beside the vocabulary size and word total before stop words were dropped,
     which are also logged.
     """
-    if books_path.rstrip("/").endswith(".parquet"):
+    if holds_parquet(spark, books_path):
         books = spark.read.parquet(books_path)
     else:
         books = read_text_files(spark, books_path, by_line)
+        if by_line:
+            _refuse_marked_files(books)
     counts, totals = checkpoint_with_metrics(word_counts(books), **vocabulary_totals())
     log.info("%d distinct words, %d in total", totals["distinct_words"], totals["total_words"] or 0)
 
@@ -42,3 +45,12 @@ def run_word_frequency(
         F.row_number().over(Window.orderBy(*by_frequency())).alias("position"),
         *(F.lit(total).cast("bigint").alias(name) for name, total in totals.items()),
     )
+
+
+def _refuse_marked_files(lines: DataFrame) -> None:
+    text = F.col("text")
+    has_start = F.bool_or(text.rlike(START_MARKER_OPENING))
+    has_end = F.bool_or(F.greatest(*map(text.contains, END_MARKERS)))
+    files = lines.groupBy("path").agg((has_start & has_end).alias("marked"))
+    if marked := files.filter("marked").first():
+        raise ValueError(f"{marked.path} has a header and a footer, so it cannot be read by line")

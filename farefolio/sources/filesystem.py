@@ -1,9 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections import defaultdict
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+CONCURRENT_READS = 16
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,6 +48,31 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the start of a file named by ``DataFrame.inputFiles``."""
+    file_system, location = _locate(spark, unquote(uri))
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def group_by_schema(spark: SparkSession, uris: Iterable[str]) -> list[list[str]]:
+    """The paths of Parquet files, grouped by the schema in their footers. No Spark job is run."""
+    hadoop_path, parquet = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.org.apache.parquet
+    read_footer = parquet.hadoop.ParquetFileReader.readFooter
+    schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def schema_of(path: str) -> str:
+        footer = read_footer(settings, hadoop_path(path), schema_only)
+        return footer.getFileMetaData().getSchema().toString()
+
+    paths, groups = sorted(map(unquote, uris)), defaultdict(list)
+    with ThreadPoolExecutor(CONCURRENT_READS) as pool:
+        for path, schema in zip(paths, pool.map(schema_of, paths)):
+            groups[schema].append(path)
+    return list(groups.values())
+
+
 def check_not_input(rows: DataFrame, path: str) -> None:
     """Refuse to write ``rows`` to a folder that they are read from."""
     file_system, location = _locate(rows.sparkSession, path)

@@ -4,13 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farefolio.functions.text import normalize_text
+from farefolio.sources.filesystem import first_bytes
+
+# A Parquet file opens with its magic number, and then with the first field of a page or a footer.
+PARQUET_START = "PAR1\x15"
+
+
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the first file at ``path`` is Parquet, whatever its name."""
+    files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    start = PARQUET_START.encode()
+    return bool(files) and first_bytes(spark, min(files), len(start)) == start
 
 
 def read_text_files(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
     """``(path, text)``: one row per UTF-8 file, without a byte-order mark and with LF breaks.
 
-    With ``by_line`` there is one row per line instead, so that a huge file is read by many tasks.
+    Subfolders are read too. Empty files give no row, and a Parquet file is an error. With
+    ``by_line`` there is one row per line instead, so that a huge file is read by many tasks.
     """
-    return spark.read.text(path, wholetext=not by_line).select(
-        F.col("_metadata.file_path").alias("path"), normalize_text("value").alias("text")
+    file = F.col("_metadata.file_path")
+    refusal = F.raise_error(F.concat(file, F.lit(" is a Parquet file, not text")))
+    text = F.when(F.col("value").startswith(PARQUET_START), refusal)
+    return spark.read.text(path, wholetext=not by_line, recursiveFileLookup=True).select(
+        file.alias("path"), text.otherwise(normalize_text("value")).alias("text")
     )
+
+
+def empty_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(path, text)`` for the files without a byte, which Spark lists but never opens."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    listing = F.replace(F.lit("\n".join(files.inputFiles())), F.lit(":///"), F.lit(":/"))
+    listed = spark.range(1).select(F.explode(F.split(listing, "\n")).alias("path"))
+    opened = files.select(F.col("_metadata.file_path").alias("path"))
+    return listed.filter("path != ''").join(opened, "path", "anti").withColumn("text", F.lit(""))
