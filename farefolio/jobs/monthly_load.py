@@ -4,23 +4,20 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farefolio.functions.trips import pickup_month
 from farefolio.plans.cleaning import clean_trips, rejected_trips
-from farefolio.schema import TRIP_TYPES, TRIPS_SCHEMA
+from farefolio.schema import TRIPS_SCHEMA
 from farefolio.sources.filesystem import check_not_input, child_names, create_marker
-from farefolio.sources.monthly_files import read_monthly_files
+from farefolio.sources.monthly_files import files_by_month, read_monthly_files
 from farefolio.sources.parquet import read_or_empty, replace_partitions
 from farefolio.workspace import run_together
 
 log = logging.getLogger(__name__)
 
-_TYPES = {**TRIP_TYPES, "file_month": "date"}
-
 
 class TripWarehouse:
     """``trips/``, partitioned by delivery and pickup month, and ``quarantine/`` for the rest.
@@ -39,16 +36,15 @@ class TripWarehouse:
     def load(self, deliveries_path: str, month: date | None = None) -> list[date]:
         """Load the delivery of ``month``, again if need be, or else all outstanding ones.
 
-        Returns the months loaded. Nothing is written if one of them lacks a column. Deliveries
-        that are new are written together, in one pass each for the table and the quarantine.
+        Returns the months loaded. Nothing is written if any of their files lacks a column, and no
+        other file is read for more than its month. Deliveries that are new are written together.
         """
-        files = read_monthly_files(self.spark, deliveries_path)
-        months = self._due_months(files, month)
-        _require_columns(files, deliveries_path)
-        check_not_input(files, self.trips_path)
-        check_not_input(files, self.quarantine_path)
+        due = self._due_files(deliveries_path, month)
+        months, files = sorted(due), set().union(*due.values())
+        deliveries = read_monthly_files(self.spark, deliveries_path, files, complete=True)
+        check_not_input(deliveries, self.trips_path)
+        check_not_input(deliveries, self.quarantine_path)
 
-        deliveries = files.select(*(F.col(name).cast(to) for name, to in _TYPES.items()))
         new = [each for each in months if not self._journal(each)]
         for each in sorted(set(months) - set(new)):
             with self._journalled([each]):
@@ -80,21 +76,16 @@ class TripWarehouse:
             )
         )
 
-    def _due_months(self, files: DataFrame, named: date | None) -> list[date]:
-        first_files = _first_files(files)
+    def _due_files(self, path: str, named: date | None) -> dict[date, list[str]]:
+        found = files_by_month(self.spark, path, named)
         if named is None:
-            months = [each for each in sorted(first_files) if self._journal(each)[-1:] != ["done"]]
-        elif named in first_files:
-            months = [named]
-        else:
+            return {each: found[each] for each in found if self._journal(each)[-1:] != ["done"]}
+        if not found:
             raise ValueError(f"There is no delivery for {named}")
-        # Among complete deliveries, a column that one of them lacks would pass as nulls.
-        for file in {first_files[each] for each in months}:
-            _require_columns(self.spark.read.parquet(file), file)
-        return months
+        return found
 
     def _add(self, rows: DataFrame) -> None:
-        clean = clean_trips(rows).select("*", pickup_month())
+        clean = _clean_by_month(rows)
         writes = [
             lambda: replace_partitions(clean, self.trips_path, "file_month", "pickup_month"),
             lambda: replace_partitions(rejected_trips(rows), self.quarantine_path, "file_month"),
@@ -103,11 +94,10 @@ class TripWarehouse:
 
     def _replace(self, rows: DataFrame, month: date) -> None:
         """Overwrite the delivery's whole folders, as it may no longer reach some pickup month."""
-        rows = rows.drop("file_month")
-        clean = clean_trips(rows).select("*", pickup_month())
-        by_month = clean.write.partitionBy("pickup_month")
+        by_month = _clean_by_month(rows).drop("file_month").write.partitionBy("pickup_month")
         by_month.parquet(_folder(self.trips_path, month), "overwrite")
-        rejected_trips(rows).write.parquet(_folder(self.quarantine_path, month), "overwrite")
+        rejected = rejected_trips(rows).drop("file_month")
+        rejected.write.parquet(_folder(self.quarantine_path, month), "overwrite")
 
     @contextmanager
     def _journalled(self, months: list[date]) -> Iterator[None]:
@@ -130,17 +120,12 @@ def _folder(table_path: str, month: date) -> str:
     return f"{table_path}/file_month={month.isoformat()}"
 
 
-def _first_files(files: DataFrame) -> dict[date, str]:
-    """For each delivery, one of the files that hold it."""
-    holders = files.select("file_month", "_metadata.file_path").distinct()
-    firsts = dict(holders.groupBy("file_month").agg(F.min("file_path")).collect())
-    if None in firsts:
-        raise ValueError(f"{firsts[None]} has rows without a file_month")
-    return {month: unquote(uri) for month, uri in firsts.items()}
+def _clean_by_month(rows: DataFrame) -> DataFrame:
+    """The clean trips with their ``pickup_month``.
 
-
-def _require_columns(delivery: DataFrame, path: str) -> None:
-    present = {name.lower() for name in delivery.columns}
-    missing = [name for name in TRIP_TYPES if name not in present]
-    if missing:
-        raise ValueError(f"The delivery at {path} lacks these columns: {', '.join(missing)}")
+    Every task has a few strays from other months, and would write a tiny file for each of those.
+    The strays alone are therefore shuffled together.
+    """
+    clean, strays = clean_trips(rows).select("*", pickup_month()), "pickup_month != file_month"
+    gathered = clean.filter(strays).hint("rebalance", "file_month", "pickup_month")
+    return clean.filter(f"NOT {strays}").union(gathered)

@@ -1,18 +1,60 @@
-"""Trip files as they are published, one for each month."""
+"""Trip files as they are published, month by month and not always with the same types."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farefolio.schema import TRIP_TYPES, TRIPS_SCHEMA
+from farefolio.sources.filesystem import exists, group_by_schema, is_file
+from farefolio.sources.parquet import empty_table
+
+
+def files_by_month(
+    spark: SparkSession, path: str, only: date | None = None
+) -> dict[date, list[str]]:
+    """The Parquet files at ``path`` that hold rows of each ``file_month``, or of ``only`` one."""
+    rows, month = _months(spark, path), F.coalesce("file_month", _month_in_name())
+    if only is not None:
+        # The first test is one that the scan can skip row groups by.
+        rows = rows.filter(F.isnull("file_month") | (F.col("file_month") == only))
+        rows = rows.filter(month == only)
+    holders = rows.select(month.alias("file_month"), "_metadata.file_path").distinct()
+    return dict(holders.groupBy("file_month").agg(F.collect_list("file_path")).collect())
+
 
-def read_monthly_files(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet files at ``path``, with every column that any of them has and ``file_month``.
+def read_monthly_files(
+    spark: SparkSession, path: str, files: Collection[str] | None = None, complete: bool = False
+) -> DataFrame:
+    """The trip columns and ``file_month`` of the Parquet files at ``path``, or of those ``files``.
 
-    Where the files do not store their month, it is taken from names like ``trips_2024-01.parquet``.
+    Files of different schemas are read apart and cast to the usual types. A column that some of
+    them lack is null there, or an error if they must be ``complete``. Where the files do not store
+    their month, it is taken from names like ``trips_2024-01.parquet``.
     """
-    files = spark.read.option("mergeSchema", True).parquet(path)
-    if "file_month" in map(str.lower, files.columns):
-        return files
+    is_folder = exists(spark, path) and not is_file(spark, path)
+    options = {"basePath": path} if is_folder else {}
+    uris = _months(spark, path).inputFiles() if files is None else files
+    trips = empty_table(spark, TRIPS_SCHEMA)
+    for alike in group_by_schema(spark, uris):
+        rows = spark.read.options(**options).parquet(*alike)
+        present = set(map(str.lower, rows.columns))
+        if complete and (missing := [name for name in TRIP_TYPES if name not in present]):
+            raise ValueError(f"{alike[0]} lacks these columns: {', '.join(missing)}")
+        typed = [F.col(name).cast(to) for name, to in TRIP_TYPES.items() if name in present]
+        month = F.col("file_month").cast("date") if "file_month" in present else _month_in_name()
+        part = rows.select(*typed, month.alias("file_month"))
+        trips = trips.unionByName(part, allowMissingColumns=True)
+    return trips
+
+
+def _months(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("file_month date").parquet(path)
+
+
+def _month_in_name() -> Column:
     name = F.col("_metadata.file_name")
     month = F.regexp_substr(name, F.lit(r"\d{4}-\d\d")).try_cast("date")
     unnamed = F.raise_error(F.concat(F.lit("No file_month in the rows or the name of "), name))
-    return files.withColumn("file_month", F.coalesce(month, unnamed))
+    return F.coalesce(month, unnamed)

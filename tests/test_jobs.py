@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farefolio.jobs import monthly_load
+from farefolio.jobs.book_folder import load_book_folder
 from farefolio.jobs.monthly_load import TripWarehouse
 from farefolio.jobs.sample import run_month_extract, run_sample
 from farefolio.jobs.summaries import DailyZoneSummary
@@ -128,6 +129,39 @@ def test_word_frequency_counts_the_same_by_line(spark, tmp_path):
         assert tuples(ranking) == [("yak", 3, 1, 3, 6), ("ox", 2, 2, 3, 6)]
 
 
+def test_word_frequency_refuses_to_count_boilerplate_by_line(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("licence\n*** START OF\nA ***\nyak\n***END OF A ***\nlicence")
+    with pytest.raises(ValueError, match="a.txt has a header and a footer"):
+        run_word_frequency(spark, f"{tmp_path}/a.txt", str(tmp_path), by_line=True)
+
+
+def test_word_frequency_knows_a_table_by_its_content(spark, tmp_path):
+    spark.sql("SELECT 'Yak yak' AS text").write.parquet(f"{tmp_path}/books")
+    (tmp_path / "notes.parquet").write_text("PAR1 yak")
+    for name, first in (("books", ("yak", 2)), ("notes.parquet", ("par", 1))):
+        assert run_word_frequency(spark, f"{tmp_path}/{name}", str(tmp_path)).first()[:2] == first
+    (tmp_path / "books/a.txt").write_text("yak")
+    with pytest.raises(Exception, match="is a Parquet file, not text"):
+        run_word_frequency(spark, f"{tmp_path}/books", str(tmp_path))
+
+
+def test_a_folder_of_books_replaces_the_table_with_one_exact_row_per_file(spark, tmp_path):
+    files = {
+        "1.txt": ("\ufeff\ufeff É\r\n\r\x85😀\n", 1, "\ufeff É\n\n\x85😀\n"),
+        "-2.txt": ("no break", -2, "no break"),
+        "shelf 9/book-3.txt": ("no break", 3, "no break"),
+        "shelf 9/4.txt": ("", 4, ""),
+        "5": ("\ufeff", 5, ""),
+        "nameless.txt": (" ", None, " "),
+    }
+    (tmp_path / "in/shelf 9").mkdir(parents=True)
+    for name, (content, _, _) in files.items():
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    assert load_book_folder(spark, f"{tmp_path}/in/shelf 9", str(tmp_path)).count() == 2
+    loaded = load_book_folder(spark, f"{tmp_path}/in", str(tmp_path))
+    assert_same_rows(loaded, [row[1:] for row in files.values()])
+
+
 def test_sample_is_drawn_from_the_month_and_resembles_it(spark, medium_dir, tmp_path, lookup_csv):
     trips_path = f"{medium_dir}/trips.parquet"
     run_sample(spark, trips_path, lookup_csv, str(tmp_path), FEBRUARY, size=5)
@@ -232,6 +266,40 @@ class TestMonthlyLoad:
         with pytest.raises(FileExistsError, match="is an input"):
             warehouse.load(warehouse.trips_path, JANUARY)
 
+    def test_a_column_missing_from_any_file_refuses_the_delivery(self, tmp_path, warehouse):
+        whole = arrow_table(TRIP_FIELDS, [trip()])
+        for part, table in zip("abc", (whole, whole.drop_columns("tip_amount"), whole)):
+            pq.write_table(table, tmp_path / f"2024-01-{part}.parquet")
+        with pytest.raises(ValueError, match="01-b.parquet lacks these columns: tip_amount"):
+            warehouse.load(f"{tmp_path}/*.parquet")
+        assert warehouse.contents().isEmpty()
+
+    def test_months_with_different_number_types_load_from_one_inbox(self, spark, tmp_path):
+        warehouse, rows = TripWarehouse(spark, f"{tmp_path}/out"), [trip(), trip("2024-02-01")]
+        types = {"pulocationid": "int", "passenger_count": "double"}
+        trips_frame(spark, rows[:1]).write.parquet(f"{tmp_path}/in")
+        retyped = {name: F.col(name).cast(to) for name, to in types.items()}
+        trips_frame(spark, rows[1:]).withColumns(retyped).write.parquet(f"{tmp_path}/in", "append")
+        assert warehouse.load(f"{tmp_path}/in") == [JANUARY, FEBRUARY]
+        assert warehouse.load(f"{tmp_path}/in", JANUARY) == [JANUARY]
+        assert_same_rows(warehouse.trips().drop("pickup_month"), tuples(trips_frame(spark, rows)))
+
+    def test_a_named_month_is_loaded_without_opening_the_others(self, spark, tmp_path, warehouse):
+        trips_frame(spark, [trip()]).write.partitionBy("file_month").parquet(f"{tmp_path}/in")
+        other = tmp_path / "in/file_month=2024-02-01/part-0.parquet"
+        other.parent.mkdir()
+        other.write_text("made unreadable for the test")
+        assert warehouse.load(f"{tmp_path}/in", JANUARY) == [JANUARY]
+        assert tuples(warehouse.contents()) == [(JANUARY, JANUARY, 1, 0)]
+
+    def test_strays_from_all_files_share_one_file_per_month(self, tmp_path, warehouse):
+        rows = [trip("2024-02-05"), trip("2024-01-31"), trip("2009-01-01")]
+        for part in range(16):
+            pq.write_table(arrow_table(TRIP_FIELDS, rows), tmp_path / f"2024-02_{part}.parquet")
+        warehouse.load(f"{tmp_path}/*.parquet")
+        for month in ("2024-01-01", "2009-01-01"):
+            assert len(list(tmp_path.glob(f"trips/*/pickup_month={month}/*.parquet"))) == 1
+
 
 def test_summary_survives_any_order_repeats_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     trips, summary = read_table(spark, awkward_dir, "trips"), DailyZoneSummary(spark, str(tmp_path))
