@@ -11,7 +11,6 @@ from farefolio.models.features import (
     doubling_band,
     log_miles,
     place_and_time,
-    tariff,
 )
 from farefolio.models.log_linear import LogLinearModel
 from farefolio.plans.cleaning import clean_trips
@@ -37,7 +36,7 @@ class FareModel(LogLinearModel):
         slopes = [F.when(F.col("ratecodeid") == code, distance) for code in SPECIAL_TARIFFS]
         return Features(
             numbers=[*distance_curve(), *slopes],
-            codes=[tariff(), *place_and_time()],
+            codes=[F.col("ratecodeid"), *place_and_time()],
             bands=[doubling_band(distance)],
         )
 

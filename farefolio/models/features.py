@@ -1,48 +1,34 @@
-"""Feature vectors of a fixed layout, which take no pass over the data to set up."""
+"""Feature vectors for linear models, and the pooled table that such a model is fitted on."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farefolio.functions.trips import MAX_PLAUSIBLE_MILES, is_weekend
-from farefolio.schema import PICKUP
+from farefolio.schema import PICKUP, ROUTE
 from farefolio.workspace import checkpoint_with_metrics
 
-LOCATION_SLOTS = 307
 TYPICAL_MILES = 2.0
 _MILE_KNOTS = (0.01, 0.5, 1, 2, 4, 8, 16)
 
 
-class Code(NamedTuple):
-    """A whole number that names a category, to be one-hot encoded modulo ``slots``.
-
-    Null has a slot of its own. New codes need no refit, and the model's size is fixed however
-    many codes the data holds.
-    """
-
-    value: Column | str
-    slots: int
-
-
 class Features(NamedTuple):
     """The inputs of a linear model. A null number counts as 0.
 
-    ``bands`` sort rows into groups within which the numbers differ little.
+    ``codes`` name categories. Each value met in training has its own effect, null included, and a
+    value first met later has none. ``bands`` sort rows into groups within which the numbers differ
+    little.
     """
 
     numbers: Sequence[Column]
-    codes: Sequence[Code]
+    codes: Sequence[Column]
     bands: Sequence[Column]
 
-    def assemble(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse vector ``features`` to a batch or a stream."""
-        numbers, slots = self._numbers(), self._slots()
-        return _vectorized(rows.withColumns(numbers).select("*", *slots.values()), numbers, slots)
-
     def pool(self, examples: DataFrame) -> tuple[DataFrame, float]:
         """Condense rows with a ``label`` and a ``weight`` for training; also give the total weight.
 
@@ -50,17 +36,33 @@ class Features(NamedTuple):
         summed weight. A linear relation holds for the means as it does for the rows. So every row
         counts, in one cheap aggregate, and the fit works on a table that stops growing with them.
         """
-        numbers, slots, weight = self._numbers(), self._slots(), F.col("weight")
+        numbers, codes, weight = self._numbers(), self._codes(), F.col("weight")
         means = [
             (F.sum(value * weight) / F.sum(weight)).alias(name)
             for name, value in {**numbers, "label": F.col("label")}.items()
         ]
-        alike = examples.groupBy(*slots.values(), *self.bands)
+        alike = examples.withColumns(codes).groupBy(*codes, *self.bands)
         cells, totals = checkpoint_with_metrics(
             alike.agg(F.sum(weight).alias("weight"), *means), weight=F.sum(weight)
         )
-        cells = cells.select("label", "weight", *numbers, *slots)
-        return _vectorized(cells, numbers, slots), totals["weight"] or 0.0
+        cells = self._with_code_names(cells.select("label", "weight", *numbers, *codes))
+        return cells, totals["weight"] or 0.0
+
+    def fit(self, pooled: DataFrame, estimator: Estimator) -> PipelineModel:
+        """Index the codes of a ``pool`` and fit on it. The model holds, and saves, that index."""
+        codes = list(self._codes())
+        slots, indicators = ([f"{name}_{kind}" for name in codes] for kind in ("slot", "indicator"))
+        stages = [
+            StringIndexer(inputCols=codes, outputCols=slots, handleInvalid="keep"),
+            OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=False),
+            VectorAssembler(inputCols=[*self._numbers(), *indicators], outputCol="features"),
+        ]
+        return Pipeline(stages=[*stages, estimator]).fit(pooled)
+
+    def apply(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
+        """Run a model from ``fit`` on a batch or a stream."""
+        inputs = rows.withColumns(self._numbers() | self._codes())
+        return model.transform(self._with_code_names(inputs))
 
     def _numbers(self) -> dict[str, Column]:
         return {
@@ -68,21 +70,13 @@ class Features(NamedTuple):
             for index, number in enumerate(self.numbers)
         }
 
-    def _slots(self) -> dict[str, Column]:
-        columns = {}
-        for index, (value, slots) in enumerate(self.codes):
-            name, slot = f"_slot_{index}", F.coalesce(F.pmod(value, F.lit(slots)), F.lit(slots))
-            # With the number of categories declared, the encoder has nothing to learn.
-            declared = {"ml_attr": {"type": "nominal", "num_vals": slots + 1}}
-            columns[name] = slot.alias(name, metadata=declared)
-        return columns
-
+    def _codes(self) -> dict[str, Column]:
+        return {f"_code_{index}": code for index, code in enumerate(self.codes)}
 
-def _vectorized(rows: DataFrame, numbers: Collection[str], slots: Collection[str]) -> DataFrame:
-    indicators = [f"{name}_indicator" for name in slots]
-    encoder = OneHotEncoder(inputCols=list(slots), outputCols=indicators, dropLast=False).fit(rows)
-    assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
-    return assembler.transform(encoder.transform(rows)).drop(*numbers, *slots, *indicators)
+    def _with_code_names(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {name: F.coalesce(F.col(name).cast("string"), F.lit("none")) for name in self._codes()}
+        )
 
 
 def log_miles() -> Column:
@@ -106,15 +100,6 @@ def distance_curve() -> list[Column]:
     return [F.isnull(log_miles()), *(F.greatest(distance - bend, F.lit(0.0)) for bend in bends)]
 
 
-def place_and_time() -> list[Code]:
+def place_and_time() -> list[Column]:
     """Both locations, and the pickup's hour on a working day or at the weekend."""
-    return [
-        Code("pulocationid", LOCATION_SLOTS),
-        Code("dolocationid", LOCATION_SLOTS),
-        Code(F.hour(PICKUP) + 24 * is_weekend().cast("int"), 48),
-    ]
-
-
-def tariff() -> Code:
-    """The tariff, in enough slots to keep 1 to 6 and 99, for unknown, apart."""
-    return Code("ratecodeid", 11)
+    return [*map(F.col, ROUTE), F.hour(PICKUP) + 24 * is_weekend().cast("int")]

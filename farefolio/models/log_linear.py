@@ -3,7 +3,8 @@
 from abc import ABC, abstractmethod
 from typing import ClassVar, Self
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +22,15 @@ class LogLinearModel(ABC):
     """Predicts the column ``target`` as ``predicted``, always within the ``plausible`` range.
 
     On a log scale effects multiply and wild readings pull little, so predictions lie near the
-    median. The fit solves the normal equations, which Spark sums up in a single pass. A model
-    that had no rows to learn from predicts null.
+    median. Spark solves the normal equations in a single pass, or iterates if the codes make more
+    than 4,096 features. A model that had no rows to learn from predicts null.
     """
 
     target: ClassVar[str]
     predicted: ClassVar[str]
     plausible: ClassVar[tuple[float, float]]
 
-    def __init__(self, regression: LinearRegressionModel | None):
+    def __init__(self, regression: PipelineModel | None):
         self.regression = regression
 
     @staticmethod
@@ -47,15 +48,15 @@ class LogLinearModel(ABC):
         if not rows:
             return cls(None)
         regression = LinearRegression(
-            solver="normal", regParam=PRIOR_ROWS / rows, standardization=False, weightCol="weight"
+            regParam=PRIOR_ROWS / rows, standardization=False, weightCol="weight"
         )
-        return cls(regression.fit(pooled))
+        return cls(cls.features().fit(pooled, regression))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the prediction to a batch or a stream."""
         if self.regression is None:
             return rows.withColumn(self.predicted, F.lit(None).cast("double"))
-        scored = self.regression.transform(self.features().assemble(rows))
+        scored = self.features().apply(self.regression, rows)
         return scored.select(*rows.columns, self._clamp(F.exp("prediction")).alias(self.predicted))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -71,7 +72,7 @@ class LogLinearModel(ABC):
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that ``save`` stored at ``path``."""
         untrained = exists(spark, f"{path}/{_UNTRAINED_MARKER}")
-        return cls(None if untrained else LinearRegressionModel.load(path))
+        return cls(None if untrained else PipelineModel.load(path))
 
     @classmethod
     def _clamp(cls, value: Column) -> Column:

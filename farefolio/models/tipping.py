@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from farefolio.functions.trips import has_recorded_tip
 from farefolio.models.backtest import Backtest, area_under_roc, in_newest_file
-from farefolio.models.features import (
-    LOCATION_SLOTS,
-    Code,
-    Features,
-    doubling_band,
-    log_miles,
-    tariff,
-)
+from farefolio.models.features import Features, doubling_band, log_miles
 from farefolio.models.log_linear import PRIOR_ROWS
 from farefolio.plans.cleaning import clean_trips
 from farefolio.schema import PICKUP
@@ -31,10 +24,10 @@ def tip_features() -> Features:
     return Features(
         numbers=[log_miles(), log_fare, F.greatest(log_fare, F.lit(0.0))],
         codes=[
-            Code("pulocationid", LOCATION_SLOTS),
-            Code(F.floor(F.hour(PICKUP) / 3), 8),
-            Code("vendorid", 17),
-            tariff(),
+            F.col("pulocationid"),
+            F.floor(F.hour(PICKUP) / 3),
+            F.col("vendorid"),
+            F.col("ratecodeid"),
         ],
         # A classifier needs whole labels, so the two outcomes are pooled apart.
         bands=[doubling_band(log_miles()), doubling_band(log_fare), F.col("tipped")],
@@ -60,7 +53,7 @@ def predict_tipping(training: DataFrame, trips: DataFrame) -> DataFrame:
         maxIter=MAX_PASSES,
         tol=1e-4,
     )
-    scored = regression.fit(pooled).transform(features.assemble(trips))
+    scored = features.apply(features.fit(pooled, regression), trips)
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select(*trips.columns, probability.alias("tip_probability"))
 

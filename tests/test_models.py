@@ -114,6 +114,16 @@ def test_a_saved_model_predicts_the_same_and_is_not_replaced(spark, small_dir, t
         model.save(spark, path)
 
 
+@pytest.mark.parametrize("locations", [(1, 308), range(1, 5000)], ids=["two", "thousands"])
+def test_every_location_has_its_own_fare_after_saving(spark, tmp_path, locations):
+    rows = [trip(pulocationid=each, fare_amount=10.0 if each % 2 else 60.0) for each in locations]
+    often = trips_frame(spark, rows).withColumn("copy", F.explode(F.array_repeat(F.lit(0), 100)))
+    FareModel.fit(often).save(spark, str(tmp_path / "model"))
+    asked = trips_frame(spark, [trip(pulocationid=each) for each in (1, 308, 10**6, None)])
+    quotes = FareModel.load(spark, str(tmp_path / "model")).predict(asked).toPandas()
+    assert list(quotes.predicted_fare) == pytest.approx([10, 60, 24.5, 24.5], rel=0.03)
+
+
 def test_duration_model_halves_the_baseline_error_without_held_out_dropoffs(
     spark, trips, medium_dir
 ):
