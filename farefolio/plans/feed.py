@@ -18,10 +18,14 @@ LATE_AFTER_HOURS = 2
 PRECEDENCE = ("revision", "message_id")
 
 
+def usable_messages(parsed: DataFrame) -> DataFrame:
+    """The messages that say something about a known trip: voids and readable reports."""
+    return parsed.filter(F.isnotnull("trip_id") & (F.col("voided") | F.col("readable")))
+
+
 def current_messages(parsed: DataFrame) -> DataFrame:
-    """The message that holds for each trip, which may be a void. Unreadable reports are ignored."""
-    usable = parsed.filter(F.isnotnull("trip_id") & (F.col("voided") | F.col("readable")))
-    return first_per_group(usable, ["trip_id"], [F.desc(name) for name in PRECEDENCE])
+    """The usable message that holds for each trip, which may be a void."""
+    return first_per_group(usable_messages(parsed), ["trip_id"], list(map(F.desc, PRECEDENCE)))
 
 
 def feed_file_reconciliation(feed: DataFrame, trips: DataFrame) -> DataFrame:
@@ -52,7 +56,9 @@ def feed_delay_profile(feed: DataFrame) -> DataFrame:
     )
     overtakings = _overtakings(messages, F.lit(revisions["lowest"]))
     return (
-        messages.join(overtakings, ["trip_id", "revision"], "left")
+        messages.filter(F.isnotnull("trip_id"))
+        .join(overtakings, ["trip_id", "revision"], "left")
+        .unionByName(messages.filter(F.isnull("trip_id")), allowMissingColumns=True)
         .withColumn("delay", seconds_between("sent_at", "received_at"))
         .groupBy(F.to_date("received_at").alias("received_date"))
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from farefolio.operators.joins import join_groups, within_range_of
 from farefolio.sources.filesystem import child_names
-from farefolio.sources.parquet import read_or_empty, replace_partitions
+from farefolio.sources.parquet import empty_table, read_or_empty, replace_partitions
 
 
 class DailyLog:
@@ -31,18 +31,22 @@ class DailyLog:
         """Every record logged so far."""
         return read_or_empty(self.spark, self.path, self.schema)
 
-    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """One of each record in the cached ``rows`` that no earlier batch has logged."""
-        records = rows.select(*self.columns).distinct()
+    def earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches have logged for the days and times that the cached ``rows`` span."""
         folders = self._day_folders(rows)
         if not folders:
-            return records
-        logged = (
+            return empty_table(self.spark, self.schema)
+        return (
             self.spark.read.schema(f"{self.schema}, day date, batch bigint")
             .option("basePath", self.path)
             .parquet(*folders)
             .filter((F.col("batch") < batch_id) & within_range_of(rows, self.time))
+            .select(*self.columns)
         )
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """One of each record in the cached ``rows`` that no earlier batch has logged."""
+        records, logged = rows.select(*self.columns).distinct(), self.earlier(rows, batch_id)
         return join_groups(records, logged.select(*self.keys), self.keys, "left_anti")
 
     def append(self, records: DataFrame, batch_id: int) -> None:

@@ -1,22 +1,23 @@
-"""Each trip's current state, and totals that follow it through corrections and voids."""
+"""Each trip's current state, and totals that follow it through corrections and voids.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+The message that holds for each trip is kept in Spark's state store, which finds a trip by its id
+without a scan. A batch thus costs what it changes, however long the history and random the ids.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farefolio.functions.money import cents, cents_or_zero
 from farefolio.functions.trips import pickup_date
 from farefolio.plans.cleaning import is_clean
-from farefolio.plans.feed import PRECEDENCE, current_messages
-from farefolio.schema import FEED_SCHEMA, TRIP_FIELDS
+from farefolio.plans.feed import PRECEDENCE, usable_messages
+from farefolio.schema import FEED_SCHEMA, TRIP_COLUMNS, TRIP_FIELDS
+from farefolio.sources.daily_log import DailyLog
 from farefolio.sources.feed import parse_messages
 from farefolio.sources.keyed_table import KeyedTable
 from farefolio.streaming.job import StreamJob
-from farefolio.workspace import cached
+from farefolio.workspace import cached, run_together
 
-_MESSAGE = "trip_id bigint, revision int, message_id bigint"
 _GROUP = ("pickup_date", "payment_type")
 _AMOUNTS = ("trips", "fare_cents", "tip_cents")
 _TAKINGS = (
@@ -27,84 +28,99 @@ _TAKINGS = (
 class TripUpsert(StreamJob):
     """Keeps a table of every trip's current message.
 
-    A voided trip stays as a row without values that ``result`` hides. It stops a late, lower
+    A void deletes its trip from the table but stays in the state, where it stops a late, lower
     revision from bringing the trip back.
     """
 
     input_schema = FEED_SCHEMA
+    output_mode = "update"
     parses_text = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"{_MESSAGE}, voided boolean, {TRIP_FIELDS}"
+        schema = f"trip_id bigint, revision int, message_id bigint, {TRIP_FIELDS}"
         self.trips = KeyedTable(spark, f"{folder}/trips", schema, ["trip_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_messages(stream).select("readable", *self.trips.columns)
+        by_trip = usable_messages(parse_messages(stream)).groupBy("trip_id")
+        return by_trip.agg(_current("voided", *TRIP_COLUMNS)).select("trip_id", "current.*")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with _superseding(batch, self.trips, batch_id) as changes:
-            self.trips.upsert(changes, batch_id)
+        self.trips.upsert(batch, batch_id, delete_when=F.col("voided"))
 
     def result(self) -> DataFrame:
         """The trips that are not voided, as their current message describes them."""
-        return self.trips.read().filter(~F.col("voided")).drop("voided")
+        return self.trips.read()
 
 
 class DailyRevenue(StreamJob):
     """Keeps takings per pickup date and payment code.
 
-    A ledger holds what each trip now contributes. When a message supersedes another, the old
-    contribution is taken out of the totals and the new one put in. Amounts are whole cents, so
+    A ledger, stored by pickup date, has a signed entry for every change in what a trip contributes.
+    A batch books the difference between its trips' current amounts and their entries so far. The
+    state tells under which dates those can be, and only these are read. Amounts are whole cents, so
     nothing of a withdrawn version remains.
     """
 
     input_schema = FEED_SCHEMA
+    output_mode = "update"
     parses_text = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", f"{_MESSAGE}, {_TAKINGS}", ["trip_id"])
+        entry = f"trip_id bigint, {_TAKINGS}"
+        self.ledger = DailyLog(spark, f"{folder}/ledger", entry, ["trip_id"], "pickup_date")
         self.totals = KeyedTable(spark, f"{folder}/totals", _TAKINGS, _GROUP)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_messages(stream).select(
-            "trip_id",
-            *PRECEDENCE,
-            "voided",
-            "readable",
+        takings = F.struct(
             pickup_date(),
             "payment_type",
-            F.when(is_clean(), 1).otherwise(0).cast("bigint").alias("trips"),
+            F.lit(1).cast("bigint").alias("trips"),
             cents("fare_amount").alias("fare_cents"),
             cents_or_zero("tip_amount").alias("tip_cents"),
         )
+        return (
+            usable_messages(parse_messages(stream))
+            .withColumn("takings", F.when(is_clean(), takings))
+            .groupBy("trip_id")
+            .agg(
+                _current("takings"),
+                F.count("*").alias("messages"),
+                F.collect_set("takings.pickup_date").alias("dates"),
+            )
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with _superseding(batch, self.ledger, batch_id) as changes, cached(changes):
-            self.ledger.upsert(changes, batch_id)
-            added = changes.drop("stored").withColumn("sign", F.lit(1))
-            withdrawn = changes.select("stored.*", F.lit(-1).alias("sign"))
-            increments = (
-                added.unionByName(withdrawn)
-                .filter(F.col("trips") > 0)
-                .groupBy(*_GROUP)
-                .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in _AMOUNTS))
+        sums = [F.sum(name).alias(name) for name in _AMOUNTS]
+        with cached(batch):
+            current = batch.select("trip_id", "current.takings.*").filter("trips > 0")
+            differences = (
+                current.unionByName(self._reversals(batch, batch_id))
+                .groupBy("trip_id", *_GROUP)
+                .agg(*sums)
+                .filter(" OR ".join(f"{name} != 0" for name in _AMOUNTS))
             )
-            self.totals.add(increments, batch_id, delete_when=F.col("trips") == 0)
+            with cached(differences) as entries:
+                increments = entries.groupBy(*_GROUP).agg(*sums)
+                writes = [
+                    lambda: self.ledger.append(entries, batch_id),
+                    lambda: self.totals.add(increments, batch_id, F.col("trips") == 0),
+                ]
+                run_together(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:
         """The takings of the trips whose current version is clean."""
         return self.totals.read()
 
+    def _reversals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier entries of the batch's trips, negated. A trip's only message has none."""
+        known = batch.filter("messages > 1")
+        places = known.select("trip_id", F.explode("dates").alias("pickup_date"))
+        booked = self.ledger.earlier(places, batch_id).join(places, places.columns, "semi")
+        return booked.withColumns({name: -F.col(name) for name in _AMOUNTS})
 
-@contextmanager
-def _superseding(batch: DataFrame, table: KeyedTable, batch_id: int) -> Iterator[DataFrame]:
-    """The messages that take their trip's place in ``table``, each with the ``stored`` row."""
-    with cached(current_messages(batch).select(*table.columns)) as candidates:
-        stored = table.lookup(candidates.select("trip_id"), batch_id - 1).select(
-            "trip_id", F.struct(*table.columns).alias("stored")
-        )
-        outranks = F.struct(*PRECEDENCE) > F.struct(*(f"stored.{name}" for name in PRECEDENCE))
-        is_new = F.isnull("stored.trip_id")
-        yield candidates.join(stored, "trip_id", "left").filter(is_new | outranks)
+
+def _current(*columns: str) -> Column:
+    """Aggregate: the struct ``current`` of these columns of the message that holds."""
+    return F.max(F.struct(*PRECEDENCE, *columns)).alias("current")

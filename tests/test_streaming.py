@@ -1,6 +1,8 @@
 """Streaming jobs give the batch answer, whatever the arrival order, batch limits and restarts."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -39,14 +41,18 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
-def deliver(inbox, job, rows):
-    name = f"part-{len(list(inbox.iterdir()))}.parquet"
-    pq.write_table(arrow_table(job.input_schema, rows), inbox / name)
+def deliver(inbox, job, rows, days_old=0):
+    file = inbox / f"part-{len(list(inbox.iterdir()))}.parquet"
+    pq.write_table(arrow_table(job.input_schema, rows), file)
+    os.utime(file, (time.time() - days_old * 86_400,) * 2)
 
 
 @pytest.fixture
 def run_roughly(spark, tmp_path, inbox):
-    """Runs a job over shuffled rows in four batches. It dies once, after writing the second."""
+    """Runs a job over shuffled rows in four batches. It dies once, after writing the second.
+
+    The last file lands after that, and was last modified over a year before the others.
+    """
 
     def run(job_class, rows, *arguments):
         class Dying(job_class):
@@ -60,7 +66,7 @@ def run_roughly(spark, tmp_path, inbox):
             deliver(inbox, job_class, shuffled[part::4])
         with pytest.raises(StreamingQueryException, match="stopped before the commit"):
             Dying(spark, str(tmp_path / "out"), *arguments).catch_up(str(inbox), files_per_batch=1)
-        deliver(inbox, job_class, shuffled[3::4])
+        deliver(inbox, job_class, shuffled[3::4], days_old=400)
         job = job_class(spark, str(tmp_path / "out"), *arguments)
         job.catch_up(str(inbox), files_per_batch=1)
         return job
@@ -157,6 +163,22 @@ def test_takings_follow_a_trip_through_correction_void_and_revival(spark, tmp_pa
         assert tuples(job.catch_up(str(inbox)).drop("pickup_date")) == takings
 
 
+def test_a_batch_reads_nothing_that_was_stored_for_other_trips_dates(spark, tmp_path, inbox):
+    jobs = TripUpsert(spark, f"{tmp_path}/upsert"), DailyRevenue(spark, f"{tmp_path}/revenue")
+    deliver(inbox, TripUpsert, [message(1, 1), message(2, 5, trip("2024-02-01")), message(3, 9)])
+    for job in jobs:
+        job.catch_up(str(inbox))
+    unneeded = ["upsert/trips/*/*.parquet", "revenue/ledger/day=2024-01-01/*/*.parquet"]
+    for files in (list(tmp_path.glob(pattern)) for pattern in unneeded):
+        # Made unreadable on purpose: a batch that opened one of these would fail.
+        assert files and all(file.write_text("not Parquet") for file in files)
+
+    deliver(inbox, TripUpsert, [message(4, 5, trip("2024-02-03"), revision=2), message(5, 6)])
+    for job in jobs:
+        job.catch_up(str(inbox))
+    assert_same_rows(jobs[1].result().select(F.day("pickup_date"), "trips"), [(1, 3), (3, 1)])
+
+
 def test_a_job_can_run_at_an_interval_and_leaves_the_session_as_it_was(spark, tmp_path, inbox):
     job, settings = HourlyReport(spark, str(tmp_path / "out")), spark.conf.getAll
     deliver(inbox, job, [trip()])
