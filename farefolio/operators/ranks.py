@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farefolio.functions.money import whole_quotient
 from farefolio.operators.joins import join_groups
+from farefolio.schema import quoted
 from farefolio.workspace import checkpoint
 
 # Blocks are about 3% wide, so the whole range of a double needs fewer than 50,000 of them.
@@ -83,21 +84,35 @@ def order_statistics(
 def with_rank(rows: DataFrame, value: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows in the whole table with a greater ``value``.
 
-    Values are ranked inside their blocks. Only the block totals pass through a single window.
+    Rows are dealt into ranges of about equal size, ranked within each, and moved down by the sizes
+    of the ranges before. Equal values may span ranges, and all get the rank that the first has.
+    A null value has no rank.
     """
-    rows = checkpoint(rows)
-    size = F.col("count")
-    distinct = rows.groupBy(value).count().withColumn("_block", _block(value))
-    above_block = (
-        distinct.groupBy("_block")
-        .agg(F.sum(size).alias("count"))
-        .withColumn("_above", F.sum(size).over(Window.orderBy(F.desc("_block"))) - size)
-        .drop("count")
+    descending, local = F.desc(value), F.col("_local_rank")
+    ranged = checkpoint(
+        checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id()))
+        .repartitionByRange(descending, "_serial")
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_local_rank", F.rank().over(Window.partitionBy("_range").orderBy(descending)))
     )
-    in_block = Window.partitionBy("_block").orderBy(F.desc(value))
-    rank = F.col("_above") + F.sum(size).over(in_block) - size + 1
-    ranks = distinct.join(above_block, "_block").select(value, rank.alias("rank"))
-    return rows.join(ranks, value, "left")
+    # These windows, and the broadcast, span one row per range.
+    in_turn, size, before = Window.orderBy("_range"), F.col("size"), F.col("_before")
+    lowest_rank = F.min(before + F.col("last")).over(Window.partitionBy("lowest"))
+    ranges = (
+        ranged.groupBy("_range")
+        .agg(F.count("*").alias("size"), F.min(value).alias("lowest"), F.max(local).alias("last"))
+        .withColumn("_before", F.sum(size).over(in_turn) - size)
+        .withColumn("lowest_rank", lowest_rank)
+        .select(
+            "_range",
+            before,
+            F.lag("lowest").over(in_turn).alias("_carried"),
+            F.lag("lowest_rank").over(in_turn).alias("_carried_rank"),
+        )
+    )
+    continued = F.when(F.col(value) == F.col("_carried"), F.col("_carried_rank"))
+    rank = continued.when(F.isnotnull(value), before + local).alias("rank")
+    return ranged.join(F.broadcast(ranges), "_range").select(*map(quoted, rows.columns), rank)
 
 
 def group_size() -> Column:

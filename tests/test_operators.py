@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farefolio.operators import ranks
+from farefolio.operators import joins, ranks
 from farefolio.operators.clipping import sigma_clip
 from farefolio.operators.compare import table_diff
 from farefolio.operators.intervals import daily_peaks
@@ -19,6 +19,7 @@ from farefolio.operators.joins import asof_join, lookup_join
 from farefolio.operators.sampling import exact_sample
 from farefolio.queries.revenue import fare_sigma_clipping
 from farefolio.queries.sql_terms import CLEAN
+from farefolio.workspace import checkpoint
 from tests.support import assert_same_rows, at, duck, frame, physical_plan, tuples
 
 
@@ -83,6 +84,27 @@ def test_rank_counts_greater_values(spark):
     )
 
 
+@pytest.mark.parametrize("copies", [1, 300_000, 1_000_000])
+def test_a_million_close_or_equal_values_are_ranked_in_even_ranges(spark, monkeypatch, copies):
+    stored = []
+    monkeypatch.setattr(ranks, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    step = F.floor(F.col("id") / copies)
+    rows = spark.range(1_000_000).withColumn("value", 100 - step / 1e6)
+    assert ranks.with_rank(rows, "value").filter(F.col("rank") == step * copies + 1).count() == 10**6
+    assert max(size for _, size in tuples(stored[-1].groupBy("_range").count())) < 300_000
+
+
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_a_sparse_join_is_exact_however_full_its_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = frame(spark, "key bigint", zip([*range(-500, 500), None]))
+    names = {key: str(key) for key in range(0, 900, 3)}
+    other = frame(spark, "key bigint, name string", [*names.items(), (None, "null")])
+    expected = [(key, names.get(key)) for (key,) in tuples(rows)]
+    assert_same_rows(joins.sparse_join(rows, other, ["key"], "left"), expected)
+    assert joins.split_by_keys(rows, other, ["key"])[0].count() == (1001 if words == 1 else 168)
+
+
 def test_daily_peaks_match_counting_at_every_instant(spark):
     chance = random.Random(3)
     starts = [
