@@ -18,11 +18,8 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     return sum(file_size(spark, file) for file in files) < cores * ROW_GROUP_BYTES
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a small input, and keep rows with equal ``keys`` together.
-
-    Without keys, an input large enough to occupy the cluster by itself is not shuffled.
-    """
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small input. One that occupies the cluster is not shuffled."""
     if leaves_cores_idle(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return rows.repartition(*keys) if keys else rows
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows

@@ -1,13 +1,14 @@
 """Books, one file per row: their bodies, lines and words."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farefolio.functions.text import body, is_content_word, lines, normalize_text, words
 from farefolio.operators.compare import unequal_counts
+from farefolio.operators.joins import sparse_join
 from farefolio.operators.partitioning import spread
-from farefolio.operators.top_k import top_per_group
-from farefolio.operators.words import by_frequency, count_words, vocabulary_totals, word_occurrences
+from farefolio.operators.words import count_words, word_occurrences
+from farefolio.workspace import checkpoint
 
 
 def body_words() -> Column:
@@ -39,37 +40,50 @@ def word_counts(books: DataFrame) -> DataFrame:
 def book_top_words(books: DataFrame, limit: int = 20) -> DataFrame:
     """Each file's most frequent content words, beside its vocabulary size and length.
 
-    A file is one row, so after one shuffle of the texts by file all counting and ranking is local.
-    Shuffling the counts per file and word instead would move more bytes, and move them twice.
+    A file is one row, so nothing is shuffled: its words are sorted in place, and each run of equal
+    words gives a count.
     """
-    same_file = Window.partitionBy("file_id")
-    totals = {name: total.over(same_file) for name, total in vocabulary_totals().items()}
-    content = (
-        spread(books, "file_id")
-        .select("file_id", F.explode(body_words()).alias("word"))
-        .groupBy("file_id", "word")
-        .count()
-        .withColumns(totals)
-        .filter(is_content_word())
+    ordered, starts = F.col("ordered"), F.col("starts")
+
+    def start_of_run(word: Column, place: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get(ordered, place - 1)), place)
+
+    def run(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(ordered))
+        return F.struct((start - end).alias("minus_count"), ordered[start].alias("word"))
+
+    content = F.filter(F.transform(starts, run), lambda each: is_content_word(each.word))
+    leading = F.slice(F.sort_array(content), 1, limit)
+    return (
+        spread(books)
+        .select("file_id", F.sort_array(body_words()).alias("ordered"))
+        .withColumn("starts", F.array_compact(F.transform(ordered, start_of_run)))
+        .select("*", F.posexplode(leading).alias("place", "run"))
+        .select(
+            "file_id",
+            (F.col("place") + 1).alias("position"),
+            "run.word",
+            (-F.col("run.minus_count")).cast("bigint").alias("count"),
+            F.size(starts).cast("bigint").alias("distinct_words"),
+            F.size(ordered).cast("bigint").alias("total_words"),
+        )
     )
-    ranked = top_per_group(content, ["file_id"], by_frequency(), limit)
-    return ranked.select("file_id", "position", "word", "count", *totals)
 
 
 def count_diff(books: DataFrame) -> DataFrame:
     """The words whose counts differ between the first and the last file of the same book.
 
-    The two files are picked from the ids alone, so no other text is ever split into words.
+    The two files are picked from the ids alone, so other texts are not shuffled or split into words.
     """
     first_and_last = F.stack(F.lit(2), "first", F.lit(True), "last", F.lit(False))
-    compared = (
+    compared = checkpoint(
         books.groupBy("book_id")
         .agg(F.min("file_id").alias("first"), F.max("file_id").alias("last"))
         .filter(F.col("first") != F.col("last"))
         .select(first_and_last.alias("file_id", "is_first"))
     )
     occurrences = word_occurrences(
-        books.join(compared, "file_id"), body("text"), ["book_id", "is_first"]
+        sparse_join(books, compared, ["file_id"]), body("text"), ["book_id", "is_first"]
     )
     differences = unequal_counts(occurrences, ["book_id", "word"], F.col("is_first"))
     return differences.withColumns(

@@ -51,12 +51,14 @@ def net_fare_income(trips: DataFrame) -> DataFrame:
     then cancels one distinct clean charge of the same vendor, times, route and amount.
     """
     fare, is_charge = cents("fare_amount"), is_clean()
-    amount = F.col("amount")
+    amount, journey = F.col("amount"), ("vendorid", PICKUP, DROPOFF, *ROUTE)
     return (
         trips.filter(is_charge | (fare < 0))
+        # Both of the next groupings include the journey, so this one shuffle serves them.
+        .repartition(*journey)
         .groupBy(*TRIP_COLUMNS)
         .agg(F.count("*").alias("copies"))
-        .groupBy("vendorid", PICKUP, DROPOFF, *ROUTE, F.abs(fare).alias("amount"))
+        .groupBy(*journey, F.abs(fare).alias("amount"))
         .agg(
             F.sum(F.when(is_charge, F.col("copies"))).alias("published"),
             F.count_if(is_charge).alias("charges"),

@@ -51,6 +51,16 @@ def test_trips_are_not_shuffled_to_meet_a_small_lookup(plan_of, name):
     assert "Exchange hashpartitioning" not in plan_of(name)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_large_tables_are_exchanged_no_more_than_needed(plan_of, monkeypatch):
+    monkeypatch.setattr("farefolio.operators.partitioning.ROW_GROUP_BYTES", 1)
+    assert "Exchange" not in plan_of("book_top_words")
+    assert plan_of("book_top_words").count("regexp_extract_all") == 1
+    assert plan_of("net_fare_income").count("Exchange hashpartitioning(vendorid") == 1
+    to_the_texts = re.search(r"(?s)hashpartitioning\(file_id(.*?)FileScan", plan_of("count_diff"))
+    assert re.search(r"Filter.*_bits", to_the_texts[1])
+
+
 def test_rankings_are_cut_before_they_are_gathered(plan_of):
     assert "TakeOrderedAndProject" in plan_of("top_words")
     assert re.search(r"WindowGroupLimit.*Partial", plan_of("top_words_by_language"))
