@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from farefolio.functions.money import percent
 from farefolio.functions.trips import (
-    MAX_PLAUSIBLE_MILES,
     MAX_PLAUSIBLE_MINUTES,
     has_route,
     is_weekend,
@@ -18,6 +17,7 @@ from farefolio.plans.zones import with_pickup_borough, with_zone
 from farefolio.schema import DROPOFF, PICKUP, ROUTE
 
 AIRPORT = "Airport"
+MAX_PLAUSIBLE_MPH = 100
 
 
 def zone_flows(clean: DataFrame, zones: DataFrame) -> DataFrame:
@@ -99,27 +99,37 @@ def route_travel_times(clean: DataFrame, band_hours: int = 6) -> DataFrame:
     )
 
 
-def traffic_speed(clean: DataFrame, zones: DataFrame) -> DataFrame:
-    """Miles per hour by pickup borough, kind of day and hour, without trips that no cab could make.
+def traffic_speed(
+    clean: DataFrame,
+    zones: DataFrame,
+    max_minutes: float = MAX_PLAUSIBLE_MINUTES,
+    max_mph: float = MAX_PLAUSIBLE_MPH,
+) -> DataFrame:
+    """All ``trips`` and their miles per hour, by pickup borough, kind of day and hour.
 
-    The speed is all miles over all hours, so a trip weighs by the time it spent in traffic.
+    The speed is all miles over all hours, so a trip weighs by the time it spent in traffic. Trips
+    of no duration, or beyond either limit, are meter faults. They are counted again as
+    ``implausible_trips`` and left out of the speed, which is null if no others remain.
     """
     minutes, miles = F.col("minutes"), F.col("trip_distance")
-    plausible = (minutes > 0) & (minutes <= MAX_PLAUSIBLE_MINUTES) & (miles <= MAX_PLAUSIBLE_MILES)
+    plausible = (minutes <= max_minutes) & (miles * 60 <= max_mph * minutes) & (minutes > 0)
     by_location = (
         clean.withColumn("minutes", trip_minutes())
-        .filter(plausible)
         .groupBy("pulocationid", is_weekend(), pickup_hour())
         .agg(
             F.count("*").alias("trips"),
-            F.sum(miles).alias("miles"),
-            F.sum(minutes).alias("minutes"),
+            F.count_if(~plausible).alias("implausible_trips"),
+            F.sum(F.when(plausible, miles)).alias("miles"),
+            F.sum(F.when(plausible, minutes)).alias("minutes"),
         )
     )
     return (
         with_pickup_borough(by_location, zones)
         .groupBy("borough", "is_weekend", "pickup_hour")
-        .agg(F.sum("trips").alias("trips"), (F.sum("miles") / F.sum(minutes) * 60).alias("mph"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("trips", "implausible_trips")),
+            (F.sum("miles") / F.sum(minutes) * 60).alias("mph"),
+        )
     )
 
 
