@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farefolio.functions.csv_text import blank_missing, csv_fields
 from farefolio.operators.joins import lookup_join
 from farefolio.operators.top_k import first_per_group
-from farefolio.schema import ZONE_TEXT_COLUMNS
+from farefolio.schema import DROPOFF, PICKUP, ROUTE, ZONE_TEXT_COLUMNS
 
 UNKNOWN = "Unknown"
 
@@ -87,3 +87,23 @@ def lookup_history(zones: DataFrame, zone_files: DataFrame) -> DataFrame:
             F.lead("released_on").over(in_turn).alias("valid_until"),
         )
     )
+
+
+def with_zone_history(clean: DataFrame, history: DataFrame) -> DataFrame:
+    """Each trip's times and locations, with both ends named as the lookup stood on their dates.
+
+    ``history`` is a ``lookup_history``. Where no version holds, or it has no zone, the zone reads
+    ``Unknown``.
+    """
+    trips = clean.select(PICKUP, DROPOFF, *ROUTE)
+    for end, moment, location in zip(("pickup", "dropoff"), (PICKUP, DROPOFF), ROUTE):
+        day = F.to_date(moment)
+        has_begun = F.isnull("valid_from") | (F.col("valid_from") <= day)
+        has_not_ended = F.isnull("valid_until") | (day < F.col("valid_until"))
+        versions = history.withColumnRenamed("locationid", location)
+        trips = lookup_join(trips, versions, [location], "left", has_begun & has_not_ended).select(
+            *trips.columns,
+            F.coalesce("zone", F.lit(UNKNOWN)).alias(f"{end}_zone"),
+            F.col("borough").alias(f"{end}_borough"),
+        )
+    return trips

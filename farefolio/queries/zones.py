@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farefolio.functions.csv_text import MISSING_VALUE_TOKENS
 from farefolio.jobs.zone_lookup import ZoneLookupTable, load_releases, write_tidy_lookup
-from farefolio.plans.zones import lookup_history
+from farefolio.plans.zones import lookup_history, with_zone_history
+from farefolio.queries.inputs import read_clean
+from farefolio.queries.sql_terms import CLEAN
+from farefolio.schema import DROPOFF, PICKUP
 from farefolio.sources.csv import csv_line
 from farefolio.sources.parquet import read_table
-from farefolio.workspace import new_folder
+from farefolio.workspace import checkpoint, new_folder
 
 _RECORDS = r"""
 release_lines AS (
@@ -82,6 +85,26 @@ FROM changes
 """
 
 
+def trips_with_zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ends of every clean trip, named as the lookup stood on that day."""
+    history = checkpoint(zone_lookup_history(spark, data_dir))
+    return with_zone_history(read_clean(spark, data_dir), history)
+
+
+TRIPS_WITH_ZONE_HISTORY_SQL = f"""
+WITH {CLEAN},
+history AS (
+    SELECT *, coalesce(valid_from, DATE '0001-01-01') AS since FROM ({ZONE_LOOKUP_HISTORY_SQL})
+)
+SELECT {PICKUP}, {DROPOFF}, pulocationid, dolocationid,
+       coalesce(origin.zone, 'Unknown') AS pickup_zone, origin.borough AS pickup_borough,
+       coalesce(goal.zone, 'Unknown') AS dropoff_zone, goal.borough AS dropoff_borough
+FROM clean
+ASOF LEFT JOIN history AS origin ON origin.locationid = pulocationid AND pickup_date >= origin.since
+ASOF LEFT JOIN history AS goal ON goal.locationid = dolocationid AND {DROPOFF}::DATE >= goal.since
+"""
+
+
 def zone_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lookup after upserting each later release, with when each row last changed."""
     lookup = ZoneLookupTable(spark, new_folder(spark, "zone-lookup"))
