@@ -10,18 +10,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from farefolio.llm.arrays import BYTE_MASKS, GOLDEN, eight_bytes_at, offsets_of, owners, runs
+from farefolio.llm.arrays import BYTE_MASKS, GOLDEN, eight_bytes_at, offsets_of, owners
 from farefolio.llm.tasks import slices
 from farefolio.llm.training import Adam, softmax
 from farefolio.llm.words import ALPHANUMERIC, Sets, split_words
 
 BUCKET_BITS = 22
 # In bytes, with the marks at both ends of a word.
-NGRAM_SIZES = (3, 4, 5, 6)
+NGRAM_SIZES = (3, 4, 5, 6, 7)
 LEARNING_RATE = 0.05
 # A mean over a whole text is tiny in any one subword, so embeddings are learned in larger steps.
-EMBEDDING_SCALE = 30.0
-SPARSITY = 2e-6
+EMBEDDING_SCALE = 300.0
+SPARSITY = 2e-5
+# As evidence, one text counts for this many occurrences of a subword at most.
+MAX_OCCURRENCES = 3
+# A subword that is surely about ten times as frequent under one label learns at the full rate.
+FULL_EVIDENCE = 2.5
 
 
 class SubwordModel(NamedTuple):
@@ -108,7 +112,7 @@ def fit(
     evidence = _evidence(texts, labels)
     candidates = np.flatnonzero(evidence)
     buckets = np.sort(candidates[np.argsort(-evidence[candidates], kind="stable")[:vocabulary]])
-    scale = EMBEDDING_SCALE * (evidence[buckets, None] / evidence.max()) ** 2
+    scale = EMBEDDING_SCALE * np.minimum(evidence[buckets, None] / FULL_EVIDENCE, 1) ** 3
     bags, label_counts = Bags.of(texts, buckets), np.bincount(labels, minlength=2)
 
     generator = np.random.default_rng(seed)
@@ -131,18 +135,21 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def _evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """Per bucket, how far apart the labels' shares of texts with it are, as a cautious log ratio."""
-    holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    """Per bucket, a cautious log ratio of its frequencies under the two labels; never negative."""
+    holders, occurrences = np.zeros((2, 2, 1 << BUCKET_BITS), np.int32)
     for part in slices([pa.record_batch({"text": texts, "label": labels})]):
         cells = [owners(sizes) << BUCKET_BITS | values for values, sizes in subwords(part["text"])]
-        cells = np.sort(np.concatenate(cells))
-        row, bucket = np.divmod(cells[runs(cells)[0]], 1 << BUCKET_BITS)
-        np.add.at(holders.ravel(), part["label"].to_numpy()[row] << BUCKET_BITS | bucket, np.int32(1))
-
-    seen = np.flatnonzero(holders.sum(axis=0) > 1)
-    counts, totals = holders[:, seen], np.maximum(holders.sum(axis=1, keepdims=True), 1)
-    # The square root of a count varies by about a half, whatever its size.
-    low, high = (np.maximum(np.sqrt(counts) + margin, 1e-3) ** 2 / totals for margin in (-1, 1))
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        row, bucket = np.divmod(cells, 1 << BUCKET_BITS)
+        places = part["label"].to_numpy()[row] << BUCKET_BITS | bucket
+        np.add.at(holders.ravel(), places, np.int32(1))
+        np.add.at(occurrences.ravel(), places, np.minimum(counts, MAX_OCCURRENCES).astype(np.int32))
+
+    seen = np.flatnonzero(holders.max(axis=0) > 1)
+    holders, totals = holders[:, seen], np.maximum(occurrences.sum(axis=1, keepdims=True), 1)
+    per_holder = np.maximum(occurrences[:, seen], 1) / np.maximum(holders, 1) / totals
+    # The square root of a count has a standard deviation of about a half, whatever its size.
+    low, high = (np.maximum(np.sqrt(holders) + margin, 0) ** 2 * per_holder for margin in (-1, 1))
     evidence = np.zeros(1 << BUCKET_BITS, np.float32)
     evidence[seen] = np.log1p(low / high[::-1]).max(axis=0)
     return evidence

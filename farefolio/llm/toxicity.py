@@ -24,7 +24,7 @@ def train_toxicity_model(
     max_documents: int = 6000,
     max_bytes: int = 16 * 1024 * 1024,
     vocabulary: int = 2048,
-    dimensions: int = 8,
+    dimensions: int = 4,
     steps: int = 150,
     seed: int = 0,
 ) -> SubwordModel:

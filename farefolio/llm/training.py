@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farefolio.operators.joins import lookup_join
+from farefolio.workspace import checkpoint
 
 
 def labelled_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.RecordBatch:
@@ -19,21 +20,23 @@ def labelled_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Re
     usable = examples.select(
         "text",
         "label",
-        F.xxhash64("text", "label").alias("ticket"),
+        F.xxhash64("text").alias("ticket"),
         F.octet_length("text").alias("size"),
     ).filter(F.isnotnull("label") & F.col("size").between(1, max_bytes))
     label_counts = examples.groupBy("label").count()
     turn = (F.col("ticket") / 2.0**64 + 0.5) * F.col("count")
     drawn = (
         lookup_join(usable.drop("text").distinct(), label_counts, ["label"])
-        .select("ticket", "size", turn.alias("turn"))
-        .orderBy("turn", "ticket")
+        .select("ticket", "label", "size", turn.alias("turn"))
+        .orderBy("turn", "ticket", "label")
         .limit(max_rows)
         .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy("turn", "ticket")))
         .filter(F.col("bytes_so_far") <= max_bytes)
     )
-    sample = usable.join(F.broadcast(drawn), "ticket", "semi").dropDuplicates(["ticket"])
-    table = sample.toArrow().sort_by("ticket")
+    # The first join needs the text alone, so it can run before whatever attaches the labels.
+    drawn = F.broadcast(checkpoint(drawn))
+    sample = usable.join(drawn, "ticket", "semi").join(drawn, ["ticket", "label"], "semi").distinct()
+    table = sample.toArrow().sort_by([("ticket", "ascending"), ("label", "ascending")])
     return pa.record_batch({name: table[name].combine_chunks() for name in ("text", "label")})
 
 
