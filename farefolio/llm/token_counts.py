@@ -70,7 +70,7 @@ class PreTokenizer:
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
         if self._is_byte_level and all(map(self._agree_on, set(self._unusual.findall(text)))):
-            return self._pattern.findall(text)
+            return self._pattern.findall(text, concurrent=False)
         return self._split_by_library(text)
 
     def _split_by_library(self, text: str) -> list[str]:
