@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from farefolio.llm.arrays import BYTE_MASKS, GOLDEN, eight_bytes_at, mix
+from farefolio.llm.arrays import BYTE_MASKS, GOLDEN, eight_bytes_at, mix, sliding
 
 # Where a text repeats itself a run could go on for ever.
 MAX_RUN_WINDOWS = 4096
@@ -30,8 +30,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, choices: i
     # With padding every byte starts a window. Those that leave their text are dropped at the end.
     padded = np.concatenate([data, np.zeros(length, np.uint8)])
     hashes = _string_hashes(padded, length - choices + 1)
-    anchors = _sliding(np.minimum, hashes, choices)
-    chosen = hashes[_sliding(np.maximum, np.pad(anchors, choices - 1), choices) == hashes]
+    anchors = sliding(np.minimum, hashes, choices)
+    chosen = hashes[sliding(np.maximum, np.pad(anchors, choices - 1), choices) == hashes]
     values, places = np.unique(chosen, return_counts=True)
 
     window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
@@ -63,12 +63,3 @@ def _string_hashes(data: np.ndarray, width: int) -> np.ndarray:
         left += hashes[step:]
         hashes, covered = left, covered + step
     return mix(hashes)
-
-
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` consecutive values."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = extreme(values[:-step], values[step:]), covered + step
-    return values

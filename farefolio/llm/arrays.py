@@ -72,6 +72,21 @@ def find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(known[places] == values, places, -1)
 
 
+def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
+def substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Pieces of a byte array, which may overlap."""
+    whole = data.tobytes()
+    return [whole[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())]
+
+
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column, and the offsets of its rows. Nulls are empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")

@@ -44,7 +44,7 @@ def shortened(signatures: np.ndarray, shards: int) -> np.ndarray:
 
 
 def shared_signatures(texts: DataFrame, sign: Callable[[pa.Array], Sets], shards: int) -> DataFrame:
-    """For ``(node, text)`` rows, a row for each ``node`` and ``signature`` that another node has too.
+    """Of ``(node, text)`` rows, each ``node`` with each ``signature`` that another node has too.
 
     Rows with the same node must have the same text, and count once. ``holders`` is the number of
     nodes with the signature, up to ``CROWD``. ``bucket`` is the same for all of them. Signatures
@@ -91,15 +91,18 @@ def _drain(held: list[Entries]) -> Entries:
 def _parcels(signatures: np.ndarray, nodes: np.ndarray) -> Iterator[Columns]:
     """A parcel for each shard. Surplus holders go in parcels of their own, by scattered routes."""
     order, ascending = sort_order(signatures)
-    surplus = np.zeros(len(order), bool)
-    surplus[order[_beyond_crowd(ascending)]] = True
-    for is_surplus in (False, True):
-        chosen = np.flatnonzero(surplus == is_surplus)
+    distinct, _ = runs(ascending, nodes[order])
+    copy, regular, surplus = range(3)
+    kinds = np.full(len(order), copy, np.int8)
+    kinds[order[distinct]] = regular
+    kinds[order[distinct[_beyond_crowd(ascending[distinct])]]] = surplus
+    for kind in (regular, surplus):
+        chosen = np.flatnonzero(kinds == kind)
         order, shards = sort_order(signatures[chosen] >> 32)
         starts, sizes = runs(shards)
         chosen, shards = chosen[order], shards[starts].astype(np.int64)
         yield {
-            "route": (nodes[chosen[starts]] + shards) | -(2**63) if is_surplus else shards,
+            "route": (nodes[chosen[starts]] + shards) | -(2**63) if kind == surplus else shards,
             "shard": shards,
             "signatures": binary_column(signatures[chosen].astype(np.uint32), sizes),
             "nodes": binary_column(nodes[chosen], sizes),

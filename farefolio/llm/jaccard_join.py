@@ -28,7 +28,7 @@ THRESHOLD = 0.75
 def similarity_classes(
     documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and the rows of its class, ``n_members``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and the class's rows, ``n_members``.
 
     Words are separated by ASCII white space, with A-Z lowered. A document's set is its distinct
     shingles; a text too short for one is a single shingle. Documents link if their similarity is at
@@ -46,8 +46,8 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between two different texts, as the first ids ``left_id <= right_id`` of each.
 
-    Links are those of ``similarity_classes``. A family of n near copies has up to n * (n - 1) / 2 of
-    them, so prefer the classes unless the links themselves are needed.
+    Links are those of ``similarity_classes``. A family of n near copies has up to n * (n - 1) / 2
+    of them, so prefer the classes unless the links themselves are needed.
     """
     similarity = Similarity.of(threshold, shingle_words)
     profile, candidates = _candidates(keyed(documents), similarity)
@@ -113,7 +113,8 @@ def _candidates(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
         )
         .filter(F.size("signature") >= F.col("spare"))
     )
-    return profile, scratch_table(_offers(with_texts(suspects, texts), similarity, shards))
+    suspects = with_texts(suspects, texts.select("node", "text"))
+    return profile, scratch_table(_offers(suspects, similarity, shards))
 
 
 def _profile(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -37,7 +37,7 @@ class Similarity(NamedTuple):
 
     @classmethod
     def of(cls, threshold: float, shingle_words: int) -> "Similarity":
-        """Checked settings. The threshold is the decimal as written, so ties are decided exactly."""
+        """Checked settings. The threshold is the decimal as written, so ties come out exactly."""
         if not 0 < threshold <= 1 or shingle_words < 1:
             raise ValueError("The threshold must be in (0, 1], and a shingle must have a word")
         return cls(Fraction(threshold).limit_denominator(10**6), shingle_words)
@@ -48,11 +48,11 @@ class Similarity(NamedTuple):
 
 
 def with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add its ``text`` to each ``node``, from ``(node, text)`` rows that may repeat.
+    """Add to each ``node`` the columns of its row in ``texts``, where rows may repeat.
 
     Only the texts that are asked for are shuffled, and each of them once per task.
     """
-    possible, _ = split_by_keys(texts.select("node", "text"), nodes, ["node"])
+    possible, _ = split_by_keys(texts, nodes, ["node"])
     return possible.dropDuplicates(["node"]).join(nodes, "node")
 
 

@@ -6,10 +6,11 @@ and of each cluster only the first occurrence in the corpus stays.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farefolio.llm.arrays import GOLDEN, mix, offsets_of
@@ -17,15 +18,26 @@ from farefolio.llm.collisions import shard_count, shared_signatures
 from farefolio.llm.documents import KEY, keyed, with_text
 from farefolio.llm.groups import look_up, with_group_totals
 from farefolio.llm.linking import Similarity, linked_classes, with_texts
-from farefolio.llm.words import SHINGLE_WORDS, Sets, shingles
+from farefolio.llm.paragraphs import borrowed_stretches, long_lines
+from farefolio.llm.spans import cut
+from farefolio.llm.words import NOT_SPACE, SHINGLE_WORDS, Sets, shingles, split_words
 from farefolio.operators.joins import sparse_join
 from farefolio.workspace import scratch_table
 
-THRESHOLD = 0.75
-RECALL = 0.999
 MAX_HASHES = 96
-# Headings, greetings and the like recur in unrelated documents.
-MIN_WORDS = 20
+
+_PLACE = (*KEY, "start", "end", "doc_id")
+
+
+class ParagraphRules(NamedTuple):
+    """Which paragraphs are compared, and when two of them link."""
+
+    threshold: float = 0.75
+    shingle_words: int = SHINGLE_WORDS
+    recall: float = 0.999
+    # Headings, greetings and the like recur in unrelated documents.
+    line_words: int = 20
+    passage_words: int | None = 50
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -42,7 +54,7 @@ def tune_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) ->
 
 def band_signatures(texts: pa.Array, shingle_words: int, bands: int, width: int) -> Sets:
     """For each text, one hash per band of ``width`` minimum hashes. Every text must have a word."""
-    values, sizes = shingles(texts, shingle_words)
+    values, sizes = shingles(split_words(texts, NOT_SPACE), shingle_words)
     values, starts = values.astype(np.uint32), offsets_of(sizes)[:-1]
     multipliers = mix(np.arange(bands * width)).astype(np.uint32).reshape(bands, width) | 1
     signatures = np.tile(mix(np.arange(bands))[:, None], len(texts))
@@ -54,87 +66,70 @@ def band_signatures(texts: pa.Array, shingle_words: int, bands: int, width: int)
 
 
 def repeated_paragraphs(
-    documents: DataFrame,
-    threshold: float = THRESHOLD,
-    shingle_words: int = SHINGLE_WORDS,
-    min_words: int = MIN_WORDS,
-    recall: float = RECALL,
+    documents: DataFrame, rules: ParagraphRules = ParagraphRules()
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_paragraphs``, the ``removed`` ones, and the ``text`` without them.
+    """Per row: ``doc_id``, ``n_bytes`` of UTF-8, the ``removed`` paragraphs, and the ``text`` left.
 
-    A paragraph is a line, and those of at least ``min_words`` words are compared. Two link if the
-    Jaccard similarity of their word shingles is at least ``threshold``. No other pair ever links. A
-    pair just at the threshold is found with chance ``recall``, and equal paragraphs always. Each
-    removal names the ``paragraph``, from 0, and the ``kept_doc_id`` and ``kept_paragraph`` that stay
-    for its cluster, which may be in the same document.
+    A paragraph is a line of at least ``line_words``. Unless ``passage_words`` is None, so is any
+    passage of that length which another document shares, wherever it begins and ends; a few words
+    at its edges may be left. Two paragraphs link if the Jaccard similarity of their shingles is at
+    least ``threshold``, and no others ever do. A pair just at the threshold is found with chance
+    ``recall``, and an equal pair always.
 
-    A null or empty text is one empty paragraph, and a text that loses all becomes empty. Repeated
-    rows are one document and do not count as copies of each other.
+    Each removal has its byte ``start`` and ``end``, and the ``kept_doc_id`` and ``kept_start`` of
+    the occurrence that stays, which may be in the same document. Removals may overlap.
+
+    A null text is empty, and a text that loses all becomes empty. Repeated rows are one document
+    and do not count as copies of each other.
     """
-    rows = _with_removals(documents, Similarity.of(threshold, shingle_words), min_words, recall)
-    n_paragraphs = F.size("paragraphs").cast("long").alias("n_paragraphs")
-    return rows.select("doc_id", n_paragraphs, "removed", _remaining_text().alias("text"))
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    rows = _with_removals(documents, rules)
+    return rows.select("doc_id", n_bytes, "removed", F.col("remainder").alias("text"))
 
 
 def remove_repeated_paragraphs(
-    documents: DataFrame,
-    threshold: float = THRESHOLD,
-    shingle_words: int = SHINGLE_WORDS,
-    min_words: int = MIN_WORDS,
-    recall: float = RECALL,
+    documents: DataFrame, rules: ParagraphRules = ParagraphRules()
 ) -> DataFrame:
     """The documents without the paragraphs that ``repeated_paragraphs`` removes.
 
     A document that this leaves with nothing but white space goes. Rows that lose nothing, such as
     those with null or empty texts, are returned unchanged.
     """
-    rows = _with_removals(documents, Similarity.of(threshold, shingle_words), min_words, recall)
-    return with_text(rows, _remaining_text())
-
-
-def _remaining_text() -> Column:
-    numbers = F.sequence(F.lit(0), F.size("paragraphs") - 1)
-    staying = F.array_except(numbers, F.col("removed.paragraph"))
-    return F.array_join(F.transform(staying, lambda number: F.col("paragraphs")[number]), "\n")
+    return with_text(_with_removals(documents, rules), F.col("remainder"))
 
 
-def _with_removals(
-    documents: DataFrame, similarity: Similarity, min_words: int, recall: float
-) -> DataFrame:
-    rows, lines = keyed(documents), F.split("text", "\n")
-    paragraphs = (
-        rows.select("doc_id", *KEY, F.posexplode(lines).alias("paragraph", "text"))
-        .filter(F.col("text").rlike(rf"\A(?:\s*+\S++){{{max(min_words, 1)}}}"))
-        .withColumn("node", F.xxhash64("text"))
-    )
+def _with_removals(documents: DataFrame, rules: ParagraphRules) -> DataFrame:
+    rows, similarity = keyed(documents), Similarity.of(rules.threshold, rules.shingle_words)
+    paragraphs = long_lines(rows, rules.line_words)
+    if rules.passage_words is not None:
+        paragraphs = paragraphs.union(borrowed_stretches(rows, rules.passage_words))
+    paragraphs = paragraphs.withColumn("node", F.xxhash64("text"))
     places = scratch_table(paragraphs.drop("text"))
-    clusters = _clusters(paragraphs.select("node", "text"), places.count(), similarity, recall)
-
-    place, spread_by = F.struct(*KEY, "paragraph", "doc_id"), [*KEY, "paragraph"]
-    clustered = look_up(places, clusters, "node", spread_by).select(
-        F.coalesce("component", "node").alias("cluster"), "doc_id", *spread_by
-    )
-    removal = F.struct(
-        "paragraph",
-        F.col("first.doc_id").alias("kept_doc_id"),
-        F.col("first.paragraph").alias("kept_paragraph"),
+    texts = paragraphs.select("node", "text")
+    clusters = _clusters(texts, places.count(), similarity, rules.recall)
+
+    removals = scratch_table(_later_places(look_up(places, clusters, "node", [*KEY, "start"])))
+    spans = F.transform("removed", lambda each: each.dropFields("kept_doc_id", "kept_start"))
+    remainder = cut(F.col("text"), spans, whole_characters=True)["kept"].cast("string")
+    return sparse_join(rows, removals, KEY, "left").withColumns(
+        {"removed": F.coalesce("removed", F.array()), "remainder": remainder}
     )
-    removals = (
-        with_group_totals(
-            clustered,
-            "cluster",
-            spread_by,
-            having=F.col("places") > 1,
-            places=F.count("*"),
-            first=F.min(place),
-        )
-        .filter(place != F.col("first"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
-    )
-    return sparse_join(rows, scratch_table(removals), KEY, "left").withColumns(
-        {"removed": F.coalesce("removed", F.array()), "paragraphs": lines}
+
+
+def _later_places(places: DataFrame) -> DataFrame:
+    """Per document, as ``removed``, the places that lie after the first of their cluster."""
+    clustered = with_group_totals(
+        places.select(F.coalesce("component", "node").alias("cluster"), *_PLACE),
+        "cluster",
+        [*KEY, "start"],
+        having=F.col("places") > 1,
+        places=F.count("*"),
+        first=F.min(F.struct(*_PLACE)),
     )
+    start, first_end = F.array(*KEY, "start"), F.array(*(f"first.{name}" for name in (*KEY, "end")))
+    kept = (F.col(f"first.{name}").alias(f"kept_{name}") for name in ("doc_id", "start"))
+    removed = F.sort_array(F.collect_set(F.struct("start", "end", *kept))).alias("removed")
+    return clustered.filter(start >= first_end).groupBy(*KEY).agg(removed)
 
 
 def _clusters(texts: DataFrame, count: int, similarity: Similarity, recall: float) -> DataFrame:
@@ -145,5 +140,6 @@ def _clusters(texts: DataFrame, count: int, similarity: Similarity, recall: floa
         return band_signatures(column, similarity.shingle_words, bands, width)
 
     shared = shared_signatures(texts, sign, shard_count(count * bands))
-    buckets = shared.repartition("node").groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
-    return linked_classes(scratch_table(with_texts(scratch_table(buckets), texts)), similarity)
+    by_node = shared.repartition("node").groupBy("node")
+    colliding = scratch_table(by_node.agg(F.collect_set("bucket").alias("buckets")))
+    return linked_classes(scratch_table(with_texts(colliding, texts)), similarity)

@@ -1,11 +1,12 @@
 """The corpus operators with their production settings, on the tables of a data folder.
 
 Each query takes a session and a folder with ``documents.parquet`` and, where needed,
-``labels.parquet`` or ``benchmark.parquet``. Where plain SQL can state a result, the DuckDB statement
-stands beside the query, and the tests compare the two.
+``labels.parquet`` or ``benchmark.parquet``. Where plain SQL can state a result, the DuckDB
+statement stands beside the query, and the tests compare the two.
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,13 @@ TOKEN_LIMIT = 512
 
 
 def paragraph_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the paragraphs that repeat an earlier one, and which those were."""
+    """Each document without the paragraphs that repeat an earlier one, and the bytes it lost."""
     report = repeated_paragraphs(read_table(spark, data_dir, "documents"))
-    n_removed = F.size("removed").cast("long").alias("n_removed")
     return report.select(
-        "doc_id", "n_paragraphs", n_removed, F.to_json("removed").alias("removed"), "text"
+        "doc_id",
+        F.size("removed").cast("long").alias("n_removed"),
+        (F.col("n_bytes") - F.octet_length("text")).alias("removed_bytes"),
+        "text",
     )
 
 
@@ -47,7 +50,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, data_dir, "documents"))
 
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
@@ -82,7 +85,7 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words are in ten-word windows of benchmark items, and of which."""
+    """Each document's words in ten-word windows of benchmark items, and which items those are."""
     tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(*tables).select(
         "doc_id",

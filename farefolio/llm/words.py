@@ -72,9 +72,8 @@ def split_words(texts: pa.Array, word_character: str) -> Words:
     return Words(data, offsets, starts, ends, np.diff(np.searchsorted(starts, offsets)))
 
 
-def shingles(texts: pa.Array, width: int) -> Sets:
-    """Every run of ``width`` space-separated words, in order. A shorter text is one shingle."""
-    words = split_words(texts, NOT_SPACE)
+def shingles(words: Words, width: int) -> Sets:
+    """Every run of ``width`` words, in order. A shorter text is one shingle."""
     # Blank places after each text keep shingles from reaching into the next one.
     text_starts = offsets_of(words.counts + width)
     padded = np.zeros(text_starts[-1] + width, np.uint64)
@@ -88,8 +87,8 @@ def shingles(texts: pa.Array, width: int) -> Sets:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Sets:
-    """Each text's distinct shingles, in ascending order."""
-    values, sizes = shingles(texts, width)
+    """Each text's distinct shingles of space-separated words, in ascending order."""
+    values, sizes = shingles(split_words(texts, NOT_SPACE), width)
     offsets = offsets_of(sizes)
     for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
         values[start:end].sort()

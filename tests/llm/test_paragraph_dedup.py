@@ -1,14 +1,17 @@
 import random
+import re
 
 import pyarrow as pa
 import pytest
 
 from farefolio.llm.paragraph_dedup import (
+    ParagraphRules,
     band_signatures,
     remove_repeated_paragraphs,
     repeated_paragraphs,
     tune_bands,
 )
+from farefolio.llm.paragraphs import EDGE_WORDS
 from tests.llm.corpus import (
     CLASHING,
     classes,
@@ -45,27 +48,47 @@ def test_removals_match_comparing_all_paragraphs(spark):
     rows = [(number, "\n".join(chance.choices(pool, k=number % 7))) for number in range(90)]
     rows += odd_rows()
 
-    lines = {row: (row[1] or "").split("\n") for row in in_corpus_order(rows)}
-    places = [(row, at) for row in lines for at, line in enumerate(lines[row]) if line.count(" ") > 18]
-    sets = {number: shingle_set(lines[row][at]) for number, (row, at) in enumerate(places)}
-    removed = {row: {} for row in lines}
-    for number, members in sorted(classes(sets, similar(sets)).items()):
-        (row, at), (kept_row, kept_at) = places[number], places[min(members)]
-        if number > min(members):
-            removed[row][at] = {"paragraph": at, "kept_doc_id": kept_row[0], "kept_paragraph": kept_at}
-    expected = [
-        (
-            row[0],
-            len(lines[row]),
-            list(removed[row].values()),
-            "\n".join(line for at, line in enumerate(lines[row]) if at not in removed[row]),
-        )
-        for row in rows
+    lines = [
+        (row, line)
+        for row in in_corpus_order(rows)
+        for line in re.finditer(b".*\n?", (row[1] or "").encode())
     ]
-    found = tuples(repeated_paragraphs(documents(spark, rows)))
+    sets = {
+        number: shingle_set(line[0].decode()) if len(line[0].split()) >= 20 else set()
+        for number, (_, line) in enumerate(lines)
+    }
+    removed, left = {row: [] for row in rows}, dict.fromkeys(rows, "")
+    for number, members in sorted(classes(sets, similar(sets)).items()):
+        (row, line), (kept_row, kept_line) = lines[number], lines[min(members)]
+        if line is kept_line:
+            left[row] += line[0].decode()
+        else:
+            kept = {"kept_doc_id": kept_row[0], "kept_start": kept_line.start()}
+            removed[row].append({"start": line.start(), "end": line.end(), **kept})
+    expected = [(row[0], len((row[1] or "").encode()), removed[row], left[row]) for row in rows]
+    found = tuples(repeated_paragraphs(documents(spark, rows), ParagraphRules(passage_words=None)))
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_passages_are_found_inside_paragraphs_and_across_short_lines(spark):
+    def host(number, passage):
+        return f"{prose(('a', number), 80)} {number}<{passage}>{number} {prose(('z', number), 80)}"
+
+    passages = [f" {prose(('passage', number), 51)} " for number in range(30)]
+    passages[1] = re.sub(r"((?: \S+){7}) ", "\\1\n ", passages[1])
+    firsts = [host(number, passage) for number, passage in enumerate(passages)]
+    later = [host(100 + number, each) for number, each in enumerate(passages + passages[:1] * 50)]
+    rows = list(enumerate([*firsts, *later, f"{later[2]} too", firsts[1]]))
+    table = documents(spark, rows + odd_rows()[:-2])
+    left = {row.doc_id: row.text for row in repeated_paragraphs(table).collect()}
+
+    assert [left[number] for number in range(30)] == firsts and left[rows[-1][0]] == ""
+    assert all(left[number] == (text or "") for number, text in odd_rows()[:8])
+    for number, text in rows[30:-2]:
+        (before, rest, after), whole = re.split("[<>]", left[number]), re.split("[<>]", text)
+        assert [before, after] == whole[::2] and len(rest.split()) <= 2 * EDGE_WORDS
+
+
 def test_documents_keep_their_columns_and_go_if_nothing_is_left(spark):
     passage = prose("passage", 60)
     texts = [passage, f"Intro\n{edited(passage, 0, 1)}\nEnd", f"{passage}\n", None]
