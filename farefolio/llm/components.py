@@ -2,7 +2,7 @@
 
 In each pass every node picks as its leader the node of lowest hash among itself and its neighbours,
 and links between nodes become links between leaders. The graph shrinks by a constant factor per
-pass whatever its shape (Bögeholz, Brand and Todor, 2020), until what is left is known to fit a task.
+pass whatever its shape (Bögeholz, Brand and Todor, 2020), until the rest is known to fit a task.
 """
 
 from collections.abc import Iterator

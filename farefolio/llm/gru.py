@@ -39,7 +39,7 @@ class Network(NamedTuple):
         return cls(inputs, recurrent, normal(0.3, 2, classes, units), normal(0, classes, 1))
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """Each position's class probabilities as ``(positions, classes, windows)``; 0 on padding."""
+        """The class probabilities, as ``(positions, classes, windows)``; 0 on padding."""
         state = self._first_state(windows)
         logits = np.tile(self.bias, (len(windows), 1, windows.shape[1]))
         for position, rows in enumerate(_input_rows(windows)):

@@ -35,11 +35,13 @@ def scan_licenses(
     """Per row: ``doc_id``, ``n_words``, and the licence ``matches`` in the whole text, in order.
 
     Words are the alphanumeric runs with A-Z lowered, counted from 0. A match has the ``word`` at
-    which its first key phrase starts, a ``label``, a ``score`` and the flag ``is_base``. Every place
-    where one of the ``BASE_PHRASES`` stands is a base match. A template matches with the share of
-    its IDF that is found, if that is at least ``min_coverage``; its words may be up to ``slack``
-    places off. A null or empty text has no words and no matches. Repeated rows, and rows that share
-    an id or have none, each get the matches of their own text.
+    which its first key phrase starts, a ``label``, a ``score`` and the flag ``is_base``. Every
+    place where one of the ``BASE_PHRASES`` stands is a base match. A template matches with the
+    share of its IDF that is found, if that is at least ``min_coverage``; its words may be up to
+    ``slack`` places off.
+
+    A null or empty text has no words and no matches. Repeated rows, and rows that share an id or
+    have none, each get the matches of their own text.
     """
     # The empty word in front gives every row one entry that is no match, by which rows are counted.
     # It also makes ``place`` the one-based position of a word in ``words``.
@@ -51,9 +53,9 @@ def scan_licenses(
     index = _index(_template_table(documents.sparkSession, templates), tokens)
 
     is_row = F.col("place") == 0
-    proposals = tokens.join(F.broadcast(index), "word", "left").filter(is_row | F.isnotnull("label"))
+    proposals = tokens.join(F.broadcast(index), "word", "left")
     found = (
-        _verified(proposals, min_coverage, slack)
+        _verified(proposals.filter(is_row | F.isnotnull("label")), min_coverage, slack)
         .groupBy("doc_id", "text_id", F.size("words").cast("long").alias("n_words"))
         .agg(F.count_if(is_row).alias("copies"), F.collect_set("match").alias("matches"))
         .withColumn("matches", F.sort_array("matches"))
@@ -88,8 +90,8 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     if len(records) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"The templates of one scan may hold {MAX_TEMPLATE_BYTES} bytes at most")
     fields = "template int, is_base boolean, label string, text string, key_phrases array<string>"
-    wording = _spaced(F.col("wording"))
-    well_formed = (F.size("key_phrases") > 0) & F.forall("key_phrases", lambda p: wording.contains(p))
+    in_wording = F.forall("key_phrases", lambda phrase: _spaced(F.col("wording")).contains(phrase))
+    well_formed = in_wording & (F.size("key_phrases") > 0)
     complaint = F.concat("label", F.lit(" needs key phrases that are part of its text"))
     return (
         spark.range(1, numPartitions=1)

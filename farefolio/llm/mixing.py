@@ -60,8 +60,8 @@ def mix_sources(
 
     There is one row for each use of a document, with its ``source``, the source's ``target_share``,
     the ``epoch``, the ``block`` of the source with its ``release``, ``deadline`` and ``slot``, the
-    ``position`` to order the mix by, and the whole input row as ``document``. A document that is not
-    used, because its source has no weight or more than its share, has one row with a null position.
+    ``position`` to order the mix by, and the whole input row as ``document``. A document that goes
+    unused, as its source has no weight or more than its share, has one row with a null position.
 
     Null is a source like any other, and a weight for a source without documents is ignored. Texts
     play no part, so null, empty and long ones count alike. Repeated rows each count, and rows that
@@ -148,10 +148,10 @@ def _one_period(spark: SparkSession, shares: Weights) -> DataFrame:
             return F.when(_release(block, weight, period) <= slot, order)
 
         def grant(before: Column, winner: Column) -> Column:
-            return F.transform(
-                before,
-                lambda own, source: F.when(source == winner, F.array_append(own, slot)).otherwise(own),
-            )
+            def extended(own: Column, source: Column) -> Column:
+                return F.when(source == winner, F.array_append(own, slot)).otherwise(own)
+
+            return F.transform(before, extended)
 
         # Folding over the one winner names it, so that it is not found again for every source.
         winner = F.array_min(F.transform(taken, urgency)) % len(shares)

@@ -71,13 +71,14 @@ class Bags(NamedTuple):
 
     def means(self, embeddings: np.ndarray) -> np.ndarray:
         """The mean embedding of each text. That of a text without words is zero."""
-        sums = [np.bincount(self.row, self.share * e[self.column], self.texts) for e in embeddings.T]
-        return np.stack(sums, axis=1)
+        return self._product(self.row, self.texts, embeddings[self.column])
 
     def spread_back(self, by_text: np.ndarray, columns: int) -> np.ndarray:
         """Turn a gradient for the means into one for the embeddings."""
-        sums = [np.bincount(self.column, self.share * g[self.row], columns) for g in by_text.T]
-        return np.stack(sums, axis=1)
+        return self._product(self.column, columns, by_text[self.row])
+
+    def _product(self, target: np.ndarray, count: int, vectors: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(target, self.share * part, count) for part in vectors.T], 1)
 
 
 def subwords(texts: pa.Array) -> Iterator[Sets]:

@@ -75,7 +75,7 @@ def _previous_smaller(values: np.ndarray, adjacent: np.ndarray) -> tuple[np.ndar
     Every pointer that rests on a greater value jumps to that value's own pointer. A search is given
     up once the least is 0, and its value then means nothing.
     """
-    pointers, least = np.arange(-1, len(values) - 1), np.concatenate([np.zeros(1, np.int32), adjacent])
+    pointers, least = np.arange(-1, len(values) - 1), np.insert(adjacent, 0, 0)
     searching = np.flatnonzero((values[:-1] > values[1:]) & (adjacent > 0)) + 1
     while len(searching):
         passed = pointers[searching]

@@ -28,7 +28,7 @@ def train_toxicity_model(
     steps: int = 150,
     seed: int = 0,
 ) -> SubwordModel:
-    """Learn from ``(doc_id, toxic)`` labels, on at most ``max_documents`` and ``max_bytes`` of text.
+    """Learn ``(doc_id, toxic)`` labels, on a sample of ``max_documents`` and ``max_bytes`` at most.
 
     Any label but 0 means toxic, and a document with several is toxic if one says so. Null ids,
     labels and texts teach nothing. A model that had nothing to learn from scores every text 0.5.
@@ -51,7 +51,9 @@ def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
     return keyed(documents).select("doc_id", _score(model).alias("score"))
 
 
-def drop_toxic(documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows of ``documents`` that ``score_toxicity`` scores below ``threshold``, unchanged."""
     scored = keyed(documents).select("row", _score(model).alias("score"))
     return scored.filter(F.col("score") < threshold).select("row.*")

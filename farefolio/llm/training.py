@@ -35,8 +35,8 @@ def labelled_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Re
     )
     # The first join needs the text alone, so it can run before whatever attaches the labels.
     drawn = F.broadcast(checkpoint(drawn))
-    sample = usable.join(drawn, "ticket", "semi").join(drawn, ["ticket", "label"], "semi").distinct()
-    table = sample.toArrow().sort_by([("ticket", "ascending"), ("label", "ascending")])
+    sample = usable.join(drawn, "ticket", "semi").join(drawn, ["ticket", "label"], "semi")
+    table = sample.distinct().toArrow().sort_by([("ticket", "ascending"), ("label", "ascending")])
     return pa.record_batch({name: table[name].combine_chunks() for name in ("text", "label")})
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from collections.abc import Hashable, Iterable, Mapping
 from itertools import combinations
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 SYLLABLES = ("ba", "ke", "lo", "mi", "nu", "ra", "só", "ti", "ße", "wa", "yo", "ze")
+INSULTS = ("grumblefitch", "snarkwaddle", "flibbertog")
 
 # Names that the operators use for their own columns.
 CLASHING = (
@@ -33,6 +35,14 @@ def edited(text: str, seed: Hashable, changes: int) -> str:
     return " ".join(words)
 
 
+def insulting(seed: int, words: int, insults: tuple[str, ...] = INSULTS) -> str:
+    """Prose in which a few words are insults."""
+    chance, text = random.Random(seed), prose(seed, words).split()
+    for place in chance.sample(range(words), 2 + words // 40):
+        text[place] = chance.choice(insults)
+    return " ".join(text)
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Null, empty, blank and long texts; null, repeated and extreme ids; a repeated row."""
     return [
@@ -92,3 +102,25 @@ def classes(nodes: Iterable, links: Iterable[tuple]) -> dict:
 def in_corpus_order(rows: Iterable[tuple]) -> list[tuple]:
     """The distinct rows by id. The order within an id does not matter to these corpora."""
     return sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
+
+
+def spans_by_brute_force(rows: list[tuple], length: int, keep_first: bool) -> list[tuple]:
+    """What ``repeated_spans`` returns, from a table of all windows."""
+    texts = {row: (row[1] or "").encode() for row in in_corpus_order(rows)}
+    places = [(row, at) for row, text in texts.items() for at in range(len(text) - length + 1)]
+    windows = [hash(texts[row][at : at + length]) for row, at in places]
+    totals, seen = Counter(windows), set()
+    marks = {row: bytearray(len(text)) for row, text in texts.items()}
+    for (row, at), window in zip(places, windows):
+        if window in seen or not keep_first and totals[window] > 1:
+            marks[row][at : at + length] = b"x" * length
+        seen.add(window)
+    return [
+        (
+            row[0],
+            len(texts[row]),
+            [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", marks[row])],
+            bytes(byte for byte, mark in zip(texts[row], marks[row]) if not mark),
+        )
+        for row in rows
+    ]

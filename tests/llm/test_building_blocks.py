@@ -75,7 +75,7 @@ def test_a_kernel_sees_every_group_whole_and_once(spark):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_hot_key_gets_its_totals_in_many_tasks(spark):
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 > 0, id, 0) AS key")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
         totals = with_group_totals(rows, "key", ["id"], F.col("size") > 1, size=F.count("*"))

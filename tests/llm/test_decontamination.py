@@ -43,8 +43,9 @@ def test_the_automaton_reports_every_window_and_the_longest_match(items, text, w
     found = set()
     for end, length, mark, matched in automaton.scan(text):
         found |= {(end, length, name) for name in automaton.items_at([mark])}
-        known = (n for n in range(end + 1) for w in items if tuple(text[end - n : end]) in runs_of(w, n))
-        assert matched == max(known)
+        endings = [tuple(text[start:end]) for start in range(end)]
+        known = (run for run in endings for words in items if run in runs_of(words, len(run)))
+        assert matched == max(map(len, known))
     assert found == expected
 
 
@@ -73,7 +74,8 @@ def test_hits_match_searching_for_every_window(spark, block_bytes):
     found = find_contamination(documents(spark, rows), benchmark(spark), block_bytes=block_bytes)
     assert "Exchange" not in physical_plan(found)
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
-    assert tuples(found.filter("doc_id = 0").select("longest_match", "word_spans", "byte_spans")) == [
+    details = found.filter("doc_id = 0").select("longest_match", "word_spans", "byte_spans")
+    assert tuples(details) == [
         (30, [{"start": 1, "end": 31}], [{"start": 3, "end": 3 + len(QUESTION.encode())}])
     ]
 

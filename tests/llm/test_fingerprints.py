@@ -1,7 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from farefolio.llm.fingerprints import compare_texts, fingerprint_documents, likeness, phrase_numbers
+from farefolio.llm.fingerprints import (
+    compare_texts,
+    fingerprint_documents,
+    likeness,
+    phrase_numbers,
+)
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import frame, tuples
 
@@ -28,8 +33,9 @@ def test_likeness_estimates_the_overlap_of_the_dictionaries(spark, size, toleran
     pairs += [(text, text), (text, "0123456789" * 50), ("abc", "abd"), (text, None), (None, "")]
     table = frame(spark, "text string, other string", pairs)
     compared = compare_texts(table, "text", ["other"], keep=["text", "other"], size=size)
-    stored = likeness(F.col("text_fingerprint"), F.col("other_fingerprint"))
-    for one, other, found, again in tuples(compared.select("text", "other", "other_likeness", stored)):
+    stored = likeness(F.col("text_fingerprint"), F.col("other_fingerprint"), size)
+    rows = tuples(compared.select("text", "other", "other_likeness", stored))
+    for one, other, found, again in rows:
         union = dictionary(one) | dictionary(other)
         exact = len(dictionary(one) & dictionary(other)) / len(union) if union else 1
         assert found == again == pytest.approx(exact, abs=tolerance if 0 < exact < 1 else 0)

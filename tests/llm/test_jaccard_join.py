@@ -26,11 +26,11 @@ from tests.support import assert_same_rows
 
 def families() -> list[tuple]:
     """Copies, near copies around the threshold, a drifting chain, and a widely shared passage."""
-    original, passage, words = prose("original", 120), prose("passage", 60), prose("tie", 44).split()
+    original, passage = prose("original", 120), prose("passage", 60)
     texts = [original, original.upper(), original, "a b", "A  b", "a b c", "a a a a a a", "a " * 9]
     texts += [edited(original, number, 1 + number % 6) for number in range(80)]
     texts += [f"{passage} {prose(number, 5 + number % 30)}" for number in range(60)]
-    texts += [" ".join(words[:count]) for count in (44, 34, 26)]
+    texts += [prose("tie", words) for words in (44, 34, 26)]
     texts.append(prose("chain", 300))
     for step in range(25):
         texts.append(edited(texts[-1], step, 8))
@@ -57,7 +57,8 @@ def test_similar_sets_always_offer_a_common_signature(monkeypatch, threshold, ex
     signings = Signings.of(Sets(np.concatenate(sets), np.array(list(map(len, sets)))), similarity)
     signatures, signing = signings.used()
     _, kind, holders = np.unique(signatures, return_inverse=True, return_counts=True)
-    offered, short, offers = signings.offered(holders[kind]), signings.spare() <= 0, defaultdict(set)
+    offered, short = signings.offered(holders[kind]), signings.spare() <= 0
+    offers = defaultdict(set)
     for row, signature in zip(signings.row[signing[offered]], signatures[offered].tolist()):
         offers[row].add(signature)
     for row, band in zip(signings.row[short], signings.band[short].tolist()):

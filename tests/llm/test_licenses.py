@@ -48,7 +48,10 @@ def test_base_matches_are_all_places_where_a_phrase_stands(spark):
 
 
 def test_every_template_is_found_in_running_text_and_taken_for_no_other(spark):
-    texts = [f"{prose(n, n % 5)}\n{each.text}. {prose(-n, n % 3)}" for n, each in enumerate(TEMPLATES)]
+    texts = [
+        f"{prose(number, number % 5)}\n{template.text}. {prose(-number, number % 3)}"
+        for number, template in enumerate(TEMPLATES)
+    ]
     for template, matches in zip(TEMPLATES, notices(spark, texts), strict=True):
         assert {label for _, label, _ in matches} == {template.label}
         assert max(score for _, _, score in matches) == 1
@@ -63,7 +66,7 @@ def test_wording_may_vary_but_key_phrases_and_word_order_may_not(spark):
             mozilla.replace("Source Code", "little program"),
             mozilla.replace("Public", "Private"),
             "I like the Mozilla Public License, v. 2.0",
-            f"This Source Code Form is subject to the terms {prose(0, 9)} Mozilla Public License 2.0",
+            mozilla.replace("of the", prose(0, 9)),
         ],
     )
     assert inserted == [(13, "mpl-2.0", 1)]

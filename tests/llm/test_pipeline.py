@@ -3,8 +3,7 @@ import pytest
 
 import corpus_pipeline
 from farefolio.sources.parquet import write_parquet
-from tests.llm.corpus import CLASHING, documents, edited, odd_rows, prose
-from tests.llm.test_toxicity import insulting
+from tests.llm.corpus import CLASHING, documents, edited, insulting, odd_rows, prose
 from tests.support import arrow_table, assert_same_rows
 
 DETAILS = "lang string, source string, n_chars bigint"
@@ -12,7 +11,8 @@ QUESTION, PASSAGE = prose("question", 15), prose("passage", 51)
 
 
 def detailed(rows):
-    return [(n, text, None, n and f"src{n % 2}", text and len(text) or 0) for n, text in rows if n != 0]
+    """The rows with no language, a source that may be null, and their length."""
+    return [(n, text, None, f"src{n % 2}" if n else None, len(text or "")) for n, text in rows]
 
 
 def write_folder(folder, texts, labels, items):
@@ -29,7 +29,8 @@ def write_folder(folder, texts, labels, items):
 @pytest.fixture
 def data_dir(tmp_path):
     texts = [(n, (prose if n % 6 else insulting)(n, 30 + n)) for n in range(240)]
-    return write_folder(tmp_path, texts, [(n, int(n % 6 == 0)) for n in range(240)], [(1, QUESTION)])
+    labels = [(n, int(n % 6 == 0)) for n in range(240)]
+    return write_folder(tmp_path, texts, labels, [(1, QUESTION)])
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, data_dir, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from farefolio.llm import queries
-from tests.llm.test_suffix_dedup import brute_force
+from tests.llm.corpus import spans_by_brute_force
 from tests.support import assert_same_rows, tuples
 
 
@@ -42,7 +42,7 @@ def test_query_matches_its_sql(spark, medium_dir, query, sql):
 def test_repeated_substrings_match_a_table_of_all_windows(spark, small_dir, texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(texts, 400, keep_first=False)
+        for doc_id, size, spans, kept in spans_by_brute_force(texts, 400, keep_first=False)
     ]
     assert_same_rows(queries.repeated_substrings(spark, small_dir), expected)
 
@@ -55,7 +55,7 @@ def test_no_long_paragraph_is_left_twice(spark, small_dir, texts):
 
 
 def test_token_counts_match_the_library(spark, small_dir, texts):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
     counts = {text: len(tokenizer.encode(text, add_special_tokens=False)) for _, text in texts}
     expected = [(n, len(text.encode()), counts[text], counts[text] > 512) for n, text in texts]
     assert_same_rows(queries.document_tokens(spark, small_dir), expected)

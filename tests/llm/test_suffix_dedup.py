@@ -1,5 +1,3 @@
-import re
-from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
@@ -13,32 +11,10 @@ from farefolio.llm.anchors import MAX_RUN_WINDOWS, anchored_runs
 from farefolio.llm.arrays import flat_bytes
 from farefolio.llm.suffix_arrays import longest_previous_factors
 from farefolio.llm.suffix_dedup import remove_repeated_spans, repeated_spans
-from tests.llm.corpus import CLASHING, documents, edited, in_corpus_order, odd_rows, prose
+from tests.llm.corpus import CLASHING, documents, edited, odd_rows, prose, spans_by_brute_force
 from tests.support import assert_same_rows, tuples
 
 
-def brute_force(rows: list[tuple], length: int, keep_first: bool) -> list[tuple]:
-    """What ``repeated_spans`` returns, from a table of all windows."""
-    texts = {row: (row[1] or "").encode() for row in in_corpus_order(rows)}
-    places = [(row, at) for row, text in texts.items() for at in range(len(text) - length + 1)]
-    windows = [hash(texts[row][at : at + length]) for row, at in places]
-    totals, seen = Counter(windows), set()
-    marks = {row: bytearray(len(text)) for row, text in texts.items()}
-    for (row, at), window in zip(places, windows):
-        if window in seen or not keep_first and totals[window] > 1:
-            marks[row][at : at + length] = b"x" * length
-        seen.add(window)
-    return [
-        (
-            row[0],
-            len(texts[row]),
-            [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", marks[row])],
-            bytes(byte for byte, mark in zip(texts[row], marks[row]) if not mark),
-        )
-        for row in rows
-    ]
-
-
 @settings(deadline=None, database=None, max_examples=200)
 @given(st.text("ab", min_size=1, max_size=25), st.integers(1, 4), st.integers(1, 70), st.randoms())
 def test_previous_factors_match_comparing_all_suffixes(unit, repeats, depth, chance):
@@ -54,7 +30,7 @@ def test_previous_factors_match_comparing_all_suffixes(unit, repeats, depth, cha
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("ab\x00", max_size=60), min_size=1, max_size=5), st.integers(1, 24), st.data())
+@given(st.lists(st.text("ab\x00", max_size=60), min_size=1), st.integers(1, 24), st.data())
 def test_runs_hold_each_window_once_under_an_anchor_that_only_it_decides(texts, length, data):
     texts, choices = [*texts, texts[0][3:]], data.draw(st.integers(1, length))
     places, anchors = [], {}
@@ -85,12 +61,15 @@ def repeats() -> list[tuple]:
     return list(enumerate(texts))[::-1] + odd_rows()
 
 
-@pytest.mark.parametrize(("keep_first", "split_groups"), [(True, False), (True, True), (False, True)])
+@pytest.mark.parametrize(
+    ("keep_first", "split_groups"), [(True, False), (True, True), (False, True)]
+)
 def test_spans_match_a_table_of_all_windows(spark, monkeypatch, keep_first, split_groups):
     if split_groups:
         monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 1)
     found = tuples(repeated_spans(documents(spark, repeats()), keep_first=keep_first))
-    assert sorted(found, key=repr) == sorted(brute_force(repeats(), 400, keep_first), key=repr)
+    expected = spans_by_brute_force(repeats(), 400, keep_first)
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
 def test_documents_keep_whole_characters_and_their_columns(spark):

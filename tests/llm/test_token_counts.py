@@ -42,7 +42,9 @@ def test_pretokens_encode_to_the_ids_of_the_whole_text(name, text):
     assert sum(pieces, []) == ids(name, text)
 
 
-@pytest.mark.parametrize(("name", "common"), [(FILES[0], COMMON_PRETOKENS), (FILES[0], 0), (FILES[1], 900)])
+@pytest.mark.parametrize(
+    ("name", "common"), [(FILES[0], COMMON_PRETOKENS), (FILES[0], 0), (FILES[1], 900)]
+)
 def test_counts_match_encoding_each_whole_text(spark, name, common):
     rows = [*odd_rows(), (1, "".join(FRAGMENTS)), (2, " ".join(FRAGMENTS) * 3), (3, "ab" * 3000)]
     expected = [(doc_id, len((text or "").encode()), len(ids(name, text))) for doc_id, text in rows]

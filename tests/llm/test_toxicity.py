@@ -6,19 +6,17 @@ import pytest
 
 from farefolio.llm.subwords import NGRAM_SIZES, subwords
 from farefolio.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
-from tests.llm.corpus import CLASHING, alphanumeric_words, documents, odd_rows, prose
+from tests.llm.corpus import (
+    CLASHING,
+    INSULTS,
+    alphanumeric_words,
+    documents,
+    insulting,
+    odd_rows,
+    prose,
+)
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 
-# Made-up insults.
-INSULTS = ("grumblefitch", "snarkwaddle", "flibbertog")
-
-
-def insulting(seed: int, words: int, insults=INSULTS) -> str:
-    chance, text = random.Random(seed), prose(seed, words).split()
-    for place in chance.sample(range(words), 2 + words // 40):
-        text[place] = chance.choice(insults)
-    return " ".join(text)
-
 
 def labels(spark, rows):
     return frame(spark, "doc_id bigint, toxic int", rows)
@@ -37,7 +35,10 @@ def test_subwords_are_the_words_and_their_marked_ngrams():
     assert words.sizes.tolist() == [3, 0, 1, 0, 2]
     for size, (buckets, counts) in zip(NGRAM_SIZES, ngrams, strict=True):
         marked = [[f" {word} ".encode() for word in alphanumeric_words(text)] for text in texts]
-        expected = [[w[at : at + size] for w in text for at in range(len(w) - size + 1)] for text in marked]
+        expected = [
+            [word[at : at + size] for word in text for at in range(len(word) - size + 1)]
+            for text in marked
+        ]
         assert counts.tolist() == list(map(len, expected))
         flat = sum(expected, [])
         assert len(set(zip(flat, buckets))) == len(set(flat)) == len(set(buckets))
