@@ -4,9 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 holds the labels and the benchmark. All but the last return the columns that they were given.
 
 Rows with null or empty texts pass every stage unchanged, a null id comes after all others, and an
-empty table stays empty. Repeated rows become one when near duplicates are dropped. Extra columns are
-carried along whatever their names, except that the last stage's own columns replace any of the same
-name. A document that loses all of its text in a stage goes with it.
+empty table stays empty. Repeated rows become one when near duplicates are dropped. Extra columns
+are carried along whatever their names, except that the last stage's own columns replace any of the
+same name. A document that loses all of its text in a stage goes with it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
