@@ -73,7 +73,7 @@ def book_top_words(books: DataFrame, limit: int = 20) -> DataFrame:
 def count_diff(books: DataFrame) -> DataFrame:
     """The words whose counts differ between the first and the last file of the same book.
 
-    The two files are picked from the ids alone, so other texts are not shuffled or split into words.
+    The two files are picked from the ids alone, so no other text is shuffled or split into words.
     """
     first_and_last = F.stack(F.lit(2), "first", F.lit(True), "last", F.lit(False))
     compared = checkpoint(

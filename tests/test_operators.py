@@ -87,10 +87,16 @@ def test_rank_counts_greater_values(spark):
 @pytest.mark.parametrize("copies", [1, 300_000, 1_000_000])
 def test_a_million_close_or_equal_values_are_ranked_in_even_ranges(spark, monkeypatch, copies):
     stored = []
-    monkeypatch.setattr(ranks, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+
+    def remembered(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(ranks, "checkpoint", remembered)
     step = F.floor(F.col("id") / copies)
     rows = spark.range(1_000_000).withColumn("value", 100 - step / 1e6)
-    assert ranks.with_rank(rows, "value").filter(F.col("rank") == step * copies + 1).count() == 10**6
+    rightly_ranked = ranks.with_rank(rows, "value").filter(F.col("rank") == step * copies + 1)
+    assert rightly_ranked.count() == 1_000_000
     assert max(size for _, size in tuples(stored[-1].groupBy("_range").count())) < 300_000
 
 
