@@ -56,6 +56,14 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, new_folder(rows.sparkSession, "scratch"))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps that nothing refers to any more.
+
+    Spark notices those only in a garbage collection, which it otherwise forces every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 def checkpoint_with_metrics(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate whole-table aggregates over the checkpoint.
 
