@@ -133,11 +133,14 @@ def _match(parts: Iterable[Entries]) -> Iterator[Columns]:
     signatures, nodes = signatures[shared], nodes[shared]
     starts, sizes = runs(signatures)
     by_holders = np.add.reduceat(mix(nodes), starts).view(np.int64)
+    buckets = np.where(sizes < CROWD, by_holders, signatures[starts])
+    # Side by side, the rows of one node compress far better in the next shuffle.
+    by_node = np.argsort(nodes)
     yield {
-        "node": nodes,
-        "signature": signatures,
-        "holders": np.repeat(np.minimum(sizes, CROWD), sizes),
-        "bucket": np.repeat(np.where(sizes < CROWD, by_holders, signatures[starts]), sizes),
+        "node": nodes[by_node],
+        "signature": signatures[by_node],
+        "holders": np.repeat(np.minimum(sizes, CROWD), sizes)[by_node],
+        "bucket": np.repeat(buckets, sizes)[by_node],
     }
 
 

@@ -3,7 +3,7 @@
 No join makes the pairs of a bucket. Texts meet in tiles of bounded size, and a task compares those
 of a tile with one matrix product. For classes, every text is first compared with just one pivot of
 each of its buckets. That settles a family of near copies of any size in linear time. Only where a
-bucket still spans several classes are its other pairs compared, so that no link is lost.
+pivot's neighbours still span several classes are they compared with each other. No link is lost.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from farefolio.llm.groups import look_up, with_group_totals
 from farefolio.llm.tasks import Columns, map_groups
 from farefolio.llm.words import Sets, shingle_sets
 from farefolio.operators.joins import split_by_keys
-from farefolio.workspace import scratch_table
+from farefolio.workspace import release_shuffles, scratch_table
 
 # A tile is two blocks. Short texts are charged a minimum, which bounds a block's rows too.
 BLOCK_BYTES = 1024 * 1024
@@ -62,24 +62,13 @@ def linked_classes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     ``candidates`` has one row per ``node``, with its ``text`` and its distinct ``buckets``. It is
     read several times.
     """
-    members = scratch_table(
-        with_group_totals(
-            _members(candidates),
-            "bucket",
-            ["node"],
-            having=F.col("members") > 1,
-            members=F.count("*"),
-            pivot=F.min("node"),
-            blocks=_blocks(F.lit(True)),
-        )
-    )
-    by_pivots = connected_components(_links(_pivot_tiles(members), candidates, similarity))
+    spokes = _neighbourhoods(candidates).filter("node != pivot")
+    by_pivots = connected_components(_links(_pivot_tiles(spokes), candidates, similarity))
 
-    larger = members.filter("members > 2")
-    larger = look_up(larger, by_pivots, "node", ["bucket"])
-    larger = look_up(larger, by_pivots.toDF("pivot", "pivot_component"), "pivot", ["node"])
+    rest = look_up(spokes.filter("has_peers"), by_pivots, "node", ["pivot"])
+    rest = look_up(rest, by_pivots.toDF("pivot", "pivot_component"), "pivot", ["node"])
     label = F.coalesce("component", "node")
-    labelled = larger.withColumns(
+    labelled = rest.withColumns(
         {"label": label, "loose": label != F.coalesce("pivot_component", "pivot")}
     )
     further_links = _links(_block_tiles(labelled), candidates, similarity)
@@ -87,14 +76,31 @@ def linked_classes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def all_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair of nodes ``left < right`` that share a bucket and link. See ``linked_classes``."""
-    apart = _members(candidates).withColumns({"label": F.col("node"), "loose": F.lit(True)})
+    """Links ``left < right``, among them all that lie within a bucket. See ``linked_classes``."""
+    apart = _neighbourhoods(candidates).withColumns({"label": F.col("node"), "loose": F.lit(True)})
     return _links(_block_tiles(apart), candidates, similarity, spanning=False).distinct()
 
 
-def _members(candidates: DataFrame) -> DataFrame:
+def _neighbourhoods(candidates: DataFrame) -> DataFrame:
+    """Each ``node`` once with each ``pivot`` of its buckets, which is the bucket's lowest node.
+
+    Near copies share hundreds of buckets, but these have only a few different pivots.
+    """
     sized = candidates.select("node", F.octet_length("text").alias("size"), "buckets")
-    return sized.select("node", "size", F.explode("buckets").alias("bucket"))
+    members = with_group_totals(
+        sized.select("node", "size", F.explode("buckets").alias("bucket")),
+        "bucket",
+        ["node"],
+        having=F.col("members") > 1,
+        members=F.count("*"),
+        pivot=F.min("node"),
+        blocks=_blocks(F.lit(True)),
+    )
+    return scratch_table(
+        members.groupBy("pivot", "node", "size").agg(
+            F.max("blocks").alias("blocks"), (F.max("members") > 2).alias("has_peers")
+        )
+    )
 
 
 def _blocks(counted: Column) -> Column:
@@ -103,37 +109,30 @@ def _blocks(counted: Column) -> Column:
     return F.least(F.ceil(load / BLOCK_BYTES), F.count_if(counted))
 
 
-def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Tiles of one pivot and a block of the nodes that have it in some bucket."""
-    spokes = (
-        members.filter("node != pivot")
-        .groupBy("pivot", "node")
-        .agg(F.xxhash64("pivot", F.pmod("node", F.max("blocks"))).alias("tile"))
-    )
-    ends = spokes.select("tile", F.posexplode(F.array("pivot", "node")).alias("camp", "node"))
+def _pivot_tiles(spokes: DataFrame) -> DataFrame:
+    """Tiles of one pivot and a block of its neighbours."""
+    tile = F.xxhash64("pivot", F.pmod("node", "blocks")).alias("tile")
+    ends = spokes.select(tile, F.posexplode(F.array("pivot", "node")).alias("camp", "node"))
     return ends.distinct().withColumn("label", F.col("node"))
 
 
-def _block_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which each ``loose`` member of a bucket meets every other member."""
-    open_buckets = with_group_totals(
-        members.select("bucket", "node", "size", "label", "loose"),
-        "bucket",
+def _block_tiles(neighbours: DataFrame) -> DataFrame:
+    """Tiles in which each ``loose`` neighbour of a pivot meets all of its other neighbours."""
+    undecided = with_group_totals(
+        neighbours.select("pivot", "node", "size", "label", "loose"),
+        "pivot",
         ["node"],
-        having=F.col("is_open"),
-        is_open=F.min("label") != F.max("label"),
+        having=F.col("is_mixed"),
+        is_mixed=F.min("label") != F.max("label"),
         loose_blocks=_blocks(F.col("loose")),
         settled_blocks=_blocks(~F.col("loose")),
-        roster=F.bit_xor(F.xxhash64("node")),
     )
     loose, settled = F.col("loose_blocks"), F.col("settled_blocks")
     block = F.when(F.col("loose"), F.pmod("node", loose)).otherwise(loose + F.pmod("node", settled))
     partners = F.when(F.col("loose"), F.greatest(loose + settled, F.lit(2))).otherwise(loose)
-    tile = F.xxhash64("roster", F.least(block, "partner"), F.greatest(block, "partner"))
+    tile = F.xxhash64("pivot", F.least(block, "partner"), F.greatest(block, "partner"))
     return (
-        open_buckets.drop("bucket")
-        .distinct()
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        undecided.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .filter(block != F.col("partner"))
         .select(tile.alias("tile"), F.col("label").alias("camp"), "node", "label")
     )
@@ -156,6 +155,7 @@ def _links(
             right, left = lowest_reachable(left, right)
         return {"left": left[left != right], "right": right[left != right]}
 
+    release_shuffles(tiles.sparkSession)
     filled = tiles.join(candidates.select("node", "text"), "node")
     return map_groups(filled, ["tile"], kernel, "left bigint, right bigint")
 
