@@ -22,7 +22,7 @@ from farefolio.llm.paragraphs import borrowed_stretches, long_lines
 from farefolio.llm.spans import cut
 from farefolio.llm.words import NOT_SPACE, SHINGLE_WORDS, Sets, shingles, split_words
 from farefolio.operators.joins import sparse_join
-from farefolio.workspace import scratch_table
+from farefolio.workspace import release_shuffles, scratch_table
 
 MAX_HASHES = 96
 
@@ -105,6 +105,7 @@ def _with_removals(documents: DataFrame, rules: ParagraphRules) -> DataFrame:
         paragraphs = paragraphs.union(borrowed_stretches(rows, rules.passage_words))
     paragraphs = paragraphs.withColumn("node", F.xxhash64("text"))
     places = scratch_table(paragraphs.drop("text"))
+    release_shuffles(documents.sparkSession)
     texts = paragraphs.select("node", "text")
     clusters = _clusters(texts, places.count(), similarity, rules.recall)
 
