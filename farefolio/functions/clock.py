@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Weekday labels, Monday first.
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+MICROS_PER_SECOND = 1_000_000
 
 
 def weekday_name(weekday: Column) -> Column:
@@ -41,6 +42,12 @@ def hour_number(moment: Column | str) -> Column:
     return F.unix_date(F.to_date(moment)).cast("bigint") * 24 + F.hour(moment)
 
 
+def microsecond_number(moment: str) -> Column:
+    """The wall-clock microseconds from the start of 1970 to a timestamp column."""
+    elapsed = F.col(moment).cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return (elapsed.cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Seconds from one timestamp column to another, fractions kept."""
     return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double")
