@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farefolio.llm.decontamination import find_contamination
+from farefolio.llm.fingerprints import fingerprint_documents
 from farefolio.llm.jaccard_join import similarity_classes
 from farefolio.llm.language_id import identify_languages, train_language_model
 from farefolio.llm.licenses import scan_licenses
@@ -144,6 +145,11 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Lempel-Ziv fingerprint of each document."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 def document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from farefolio.llm import queries
+from farefolio.llm.__main__ import main
 from tests.llm.corpus import spans_by_brute_force
 from tests.support import assert_same_rows, tuples
 
@@ -79,3 +80,9 @@ def test_held_out_toxic_documents_are_found_and_clean_ones_spared(spark, medium_
     held_out = queries.document_toxicity(spark, medium_dir).filter("held_out").collect()
     toxic, clean = ([r.predicted for r in held_out if truth.get(r.doc_id) == n] for n in (1, 0))
     assert sum(toxic) >= 0.6 * len(toxic) and sum(clean) <= 0.03 * len(clean)
+
+
+def test_the_command_line_stores_a_result(spark, small_dir, texts, tmp_path):
+    main(["document_fingerprints", "--data", small_dir, "--output", str(tmp_path / "out")])
+    stored = dict(tuples(spark.read.parquet(str(tmp_path / "out"))))
+    assert len(stored) == len(texts) and len(set(stored.values())) == len(set(dict(texts).values()))
