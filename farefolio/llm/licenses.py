@@ -56,7 +56,7 @@ def scan_licenses(
     proposals = tokens.join(F.broadcast(index), "word", "left")
     found = (
         _verified(proposals.filter(is_row | F.isnotnull("label")), min_coverage, slack)
-        .groupBy("doc_id", "text_id", F.size("words").cast("long").alias("n_words"))
+        .groupBy("doc_id", "text_id", "n_words")
         .agg(F.count_if(is_row).alias("copies"), F.collect_set("match").alias("matches"))
         .withColumn("matches", F.sort_array("matches"))
         .withColumn("matches", _best_per_place(F.col("matches")))
@@ -142,24 +142,29 @@ def _index(templates: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def _verified(proposals: DataFrame, min_coverage: float, slack: int) -> DataFrame:
-    """Add ``match`` to each proposed alignment: null unless the alignment holds."""
+    """Add ``match`` to each proposed alignment: null unless the alignment holds.
+
+    The document's ``words`` first give way to their number and the few that the template spans, so
+    that a proposal costs the same in a text of any length.
+    """
     leeway = F.when(F.col("is_base"), 0).otherwise(slack)
-    start = F.col("place") - F.col("offset")
+    start = F.col("place") - F.col("offset") - 1
+    skipped = F.greatest(start - leeway, F.lit(0))
 
-    def around(first: Column, last: Column) -> Column:
-        begin = F.greatest(first - leeway, F.lit(1))
-        return F.slice("words", begin, F.greatest(last + leeway - begin + 1, F.lit(0)))
+    def around(words: str, first: Column, count: Column | int) -> Column:
+        begin = F.greatest(first - leeway, F.lit(0))
+        return F.slice(words, begin + 1, F.greatest(first + count + leeway - begin, F.lit(0)))
 
     def total(weights: Column) -> Column:
         return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
 
     def in_place(_: Column, offset: Column) -> Column:
-        return F.array_contains(around(start + offset, start + offset), F.col("wording")[offset])
+        nearby = around("spanned", start - skipped + offset, 1)
+        return F.array_contains(nearby, F.col("wording")[offset])
 
     region, coverage = F.col("region"), F.col("coverage")
-    region_start = F.greatest(start - leeway - 1, F.lit(0)).cast("long")
     match = F.struct(
-        (region_start + _words_before(region, F.col("key_phrases")[0])).alias("word"),
+        (skipped.cast("long") + _words_before(region, F.col("key_phrases")[0])).alias("word"),
         "label",
         "is_base",
         F.when(F.col("is_base"), MENTION_SCORE).otherwise(coverage).alias("score"),
@@ -167,7 +172,10 @@ def _verified(proposals: DataFrame, min_coverage: float, slack: int) -> DataFram
     has_phrases = F.forall("key_phrases", lambda phrase: region.contains(phrase))
     share_found = total(F.filter("weights", in_place)) / total(F.col("weights"))
     return (
-        proposals.withColumn("region", _spaced(around(start, start + F.array_size("wording") - 1)))
+        proposals.withColumn("spanned", around("words", start, F.array_size("wording")))
+        .withColumn("n_words", F.size("words").cast("long"))
+        .drop("words")
+        .withColumn("region", _spaced(F.col("spanned")))
         .withColumn("coverage", F.when(has_phrases, share_found))
         .withColumn("match", F.when(coverage >= min_coverage, match))
     )

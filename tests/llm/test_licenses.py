@@ -25,6 +25,7 @@ def test_base_matches_are_all_places_where_a_phrase_stands(spark):
         "limit license, mit licenses, mıt license, MİT license, apache x license, public license",
         "license general public",
         f"{prose('long', 50_000)} general public license",
+        f"MIT license {prose('often', 18)} " * 10_000,
     ]
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2]), *odd_rows()]
     expected = []
