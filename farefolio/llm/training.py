@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 from farefolio.operators.joins import lookup_join
 from farefolio.workspace import checkpoint
 
+MAX_TEXT_SHARE = 1 / 16
+
 
 def labelled_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.RecordBatch:
     """Collect at most ``max_rows`` distinct ``(text, label)`` rows of at most ``max_bytes`` in all.
 
     The draw is repeatable, and gives each label about the same share as far as its rows last. Texts
-    stay whole. Rows without a label or a text, and texts above ``max_bytes``, are not drawn.
+    stay whole. Rows without a label or a text are not drawn, nor is a text so long that it would
+    crowd out the others.
     """
     usable = examples.select(
         "text",
         "label",
         F.xxhash64("text").alias("ticket"),
         F.octet_length("text").alias("size"),
-    ).filter(F.isnotnull("label") & F.col("size").between(1, max_bytes))
+    ).filter(F.isnotnull("label") & F.col("size").between(1, max_bytes * MAX_TEXT_SHARE))
     label_counts = examples.groupBy("label").count()
     turn = (F.col("ticket") / 2.0**64 + 0.5) * F.col("count")
     drawn = (
