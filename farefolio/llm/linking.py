@@ -26,7 +26,7 @@ from farefolio.workspace import release_shuffles, scratch_table
 # A tile is two blocks. Short texts are charged a minimum, which bounds a block's rows too.
 BLOCK_BYTES = 1024 * 1024
 MIN_TEXT_BYTES = 1024
-MATRIX_COLUMNS = 2048
+MATRIX_CELLS = 4 * 1024 * 1024
 
 
 class Similarity(NamedTuple):
@@ -192,9 +192,10 @@ def _overlaps(row: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndar
     rows, row = np.unique(row, return_inverse=True)
     shingles, column = np.unique(shingle, return_inverse=True)
     overlaps = np.zeros((len(rows), len(rows)), np.int64)
-    for first in range(0, len(shingles), MATRIX_COLUMNS):
-        inside = column // MATRIX_COLUMNS == first // MATRIX_COLUMNS
-        matrix = np.zeros((len(rows), min(MATRIX_COLUMNS, len(shingles))), np.float32)
+    width = min(len(shingles), MATRIX_CELLS // len(rows))
+    for first in range(0, len(shingles), width):
+        inside = (first <= column) & (column < first + width)
+        matrix = np.zeros((len(rows), width), np.float32)
         matrix[row[inside], column[inside] - first] = 1
         overlaps += (matrix @ matrix.T).astype(np.int32)
     return rows, overlaps
