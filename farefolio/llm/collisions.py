@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farefolio.llm.arrays import binary_column, mix, ranges, runs, sort_order
+from farefolio.llm.arrays import binary_column, mix, runs, sort_order
 from farefolio.llm.tasks import Columns, map_partitions, slices
 from farefolio.llm.words import Sets
 

@@ -11,7 +11,6 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from farefolio.llm.arrays import mix, runs
 from farefolio.llm.documents import keyed

@@ -1,5 +1,3 @@
-import random
-
 import numpy as np
 import pyarrow as pa
 import pytest
