@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farefolio.llm.anchors import anchored_runs
-from farefolio.llm.arrays import flat_bytes, offsets_of, owners, ranges, runs
+from farefolio.llm.arrays import flat_bytes, offsets_of, owners, ranges, runs, substrings
 from farefolio.llm.documents import KEY, keyed, with_text
 from farefolio.llm.groups import with_group_totals
 from farefolio.llm.spans import cut
@@ -38,7 +38,7 @@ _KEY_FIELDS = "sort_id bigint, text_id bigint"
 def repeated_spans(
     documents: DataFrame, min_bytes: int = MIN_BYTES, keep_first: bool = True
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes`` of UTF-8, the removed byte ``spans``, and the ``kept`` bytes.
+    """Per row: ``doc_id``, ``n_bytes`` of UTF-8, the removed ``spans`` and the ``kept`` bytes.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts at an earlier place,
     in an earlier document or the same one; the two may overlap. Without ``keep_first``, a later
@@ -104,7 +104,7 @@ def _pieces(stretches: DataFrame, length: int, choices: int) -> DataFrame:
             "start": batch["base"].to_numpy()[rows] + start,
             "group": group,
             "is_split": is_split,
-            "text": _substrings(data, offsets[rows] + start, size.to_numpy()),
+            "text": substrings(data, offsets[rows] + start, size.to_numpy()),
         }
 
     stretch_key = [*KEY, "base"]
@@ -148,7 +148,7 @@ def _verdicts(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
         first, count = np.hstack([settled, unsettled])
         piece = piece_of[first]
         start = batch["start"].to_numpy()[piece] + first - offsets_of(windows)[piece]
-        open_texts = _substrings(data, suffixes[unsettled[0]], unsettled[1] + length - 1)
+        open_texts = substrings(data, suffixes[unsettled[0]], unsettled[1] + length - 1)
         return {
             **{name: batch[name].take(piece) for name in KEY},
             "start": start,
@@ -161,11 +161,6 @@ def _verdicts(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
 
 
 def _stretches(marked: np.ndarray, piece_of: np.ndarray) -> np.ndarray:
-    """The first windows and the window counts, as two rows, of the marked stretches of each piece."""
+    """Two rows: the first window and the number of windows of each piece's marked stretches."""
     first, count = runs(marked, piece_of)
     return np.stack([first, count])[:, marked[first]]
-
-
-def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    whole = data.tobytes()
-    return [whole[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())]
