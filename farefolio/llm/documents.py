@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farefolio.llm.tasks import limit_batches
 from farefolio.operators.partitioning import spread
 
 # These columns identify a document and put documents in order. Neither is ever null.
@@ -16,6 +17,7 @@ def keyed(documents: DataFrame) -> DataFrame:
     Inside ``row`` the caller's columns cannot clash with an operator's own. A small input is spread
     over all cores.
     """
+    limit_batches(documents.sparkSession)
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
     return spread(documents).select(
         doc_id.alias("doc_id"),

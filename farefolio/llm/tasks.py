@@ -1,8 +1,8 @@
 """Ways to run a numpy kernel in Spark's tasks, on slices of bounded size.
 
-Spark limits an Arrow batch mainly by its rows, and a kernel needs many times the size of its input.
-Kernels therefore get slices of about ``SLICE_BYTES``, which also stay in the processor's cache.
-A kernel returns its output as a mapping from column names to arrays.
+A kernel needs many times the size of its input, so it gets not a whole Arrow batch but slices of
+about ``SLICE_BYTES``, which also stay in the processor's cache. It returns its output as a mapping
+from column names to arrays.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -11,7 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,11 +19,23 @@ from pyspark.sql.types import StructType
 from farefolio.llm.arrays import offsets_of, runs
 
 SLICE_BYTES = 512 * 1024
+BATCH_BYTES = 8 * SLICE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 Kernel = Callable[[pa.RecordBatch], Columns]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give the session small Arrow batches, unless it has a limit of its own.
+
+    A batch of texts is held several times over outside the heap, by the JVM and by Python. The
+    setting stays, because a plan reads it only when it runs.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most ``limit`` bytes of text, plus one row."""
     for batch in batches:

@@ -13,7 +13,7 @@ from farefolio.llm.arrays import flat_bytes, mix, runs, sort_order
 from farefolio.llm.components import connected_components
 from farefolio.llm.groups import look_up, with_group_totals
 from farefolio.llm.spans import merge
-from farefolio.llm.tasks import map_groups, slices
+from farefolio.llm.tasks import BATCH_BYTES, limit_batches, map_groups, map_partitions, slices
 from farefolio.llm.training import labelled_sample
 from farefolio.llm.words import ALPHANUMERIC, Sets, shingle_sets, split_words
 from tests.llm.corpus import alphanumeric_words, classes, shingle_set
@@ -63,6 +63,16 @@ def test_spans_merge_within_rows_only():
     assert np.transpose(merge(*spans)).tolist() == [[0, 0, 5], [0, 7, 9], [1, 0, 9]]
 
 
+def test_long_texts_reach_a_task_in_small_batches(spark):
+    def sizes(batches):
+        return ({"rows": [len(batch)]} for batch in batches)
+
+    limit_batches(spark)
+    texts = spark.range(200, numPartitions=1).select(F.rpad("id", 100_000, "x"))
+    rows = [count for (count,) in tuples(map_partitions(texts, sizes, "rows bigint"))]
+    assert sum(rows) == 200 and max(rows) <= BATCH_BYTES / 100_000 + 1
+
+
 def test_a_kernel_sees_every_group_whole_and_once(spark):
     def sizes(batch):
         starts, counts = runs(batch["key"].to_numpy())
