@@ -23,6 +23,7 @@ from farefolio.llm.groups import with_group_totals
 from farefolio.llm.spans import cut
 from farefolio.llm.suffix_arrays import longest_previous_factors
 from farefolio.llm.tasks import Columns, map_groups, map_slices
+from farefolio.operators.joins import sparse_join
 from farefolio.workspace import scratch_table
 
 MIN_BYTES = 400
@@ -82,7 +83,7 @@ def _with_spans(documents: DataFrame, length: int, keep_first: bool) -> DataFram
             break
         stretches, choices = stretches.drop("end"), max(1, choices // NARROWING)
     spans = F.collect_list(F.struct("start", "end")).alias("spans")
-    return rows.join(found.repartition(*KEY).groupBy(*KEY).agg(spans), list(KEY), "left")
+    return sparse_join(rows, found.repartition(*KEY).groupBy(*KEY).agg(spans), KEY, "left")
 
 
 def _pieces(stretches: DataFrame, length: int, choices: int) -> DataFrame:
@@ -119,10 +120,10 @@ def _pieces(stretches: DataFrame, length: int, choices: int) -> DataFrame:
     )
     group = F.xxhash64("anchor", F.pmod(F.xxhash64(*stretch_key, "start"), "salts"))
     run = F.struct("start", "size", group.alias("group"), (F.col("salts") > 1).alias("is_split"))
-    wanted = recurring.repartition(*stretch_key).groupBy(*stretch_key)
-    wanted = stretches.join(wanted.agg(F.collect_list(run).alias("runs")), stretch_key)
+    by_stretch = recurring.repartition(*stretch_key).groupBy(*stretch_key)
+    wanted = scratch_table(by_stretch.agg(F.collect_list(run).alias("runs")))
     piece_fields = f"{_KEY_FIELDS}, start bigint, group bigint, is_split boolean, text binary"
-    return map_slices(wanted, extract, piece_fields)
+    return map_slices(sparse_join(stretches, wanted, stretch_key), extract, piece_fields)
 
 
 def _verdicts(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
