@@ -28,7 +28,7 @@ from farefolio.workspace import scratch_table
 
 MIN_BYTES = 400
 # The most text that one anchor and salt should bring to a suffix array.
-GROUP_BYTES = 1024 * 1024
+GROUP_BYTES = 256 * 1024
 # Small groups are sorted together, in blocks whose positions fit in 16 bits.
 BLOCK_BYTES = 60 * 1024
 NARROWING = 16
