@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farefolio.llm.arrays import find, list_column, runs
 from farefolio.llm.collisions import CROWD, shard_count, shared_signatures, shortened
+from farefolio.llm.components import connected_components
 from farefolio.llm.documents import KEY, keyed
 from farefolio.llm.groups import look_up, with_group_totals
 from farefolio.llm.linking import Similarity, all_links, linked_classes, with_texts
@@ -59,6 +60,42 @@ def similar_pairs(
     return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"))
 
 
+def link_counts(
+    documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Per row: ``doc_id``, ``representative_id``, ``component_id`` and its number ``n_links``.
+
+    Links and classes are those of ``similarity_classes``. The representative is the lowest id with
+    the same text, which stands for the row in ``similar_pairs``. Every other row that links counts,
+    copies and repeated rows included, and a text without words has no links and stands for itself.
+
+    Copies are counted and never paired. Near copies cost as much as in ``similar_pairs``.
+    """
+    similarity = Similarity.of(threshold, shingle_words)
+    profile, candidates = _candidates(keyed(documents), similarity)
+    links = scratch_table(all_links(candidates, similarity))
+    texts = (
+        profile.filter("n_shingles > 0")
+        .groupBy("node")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    )
+    directed = links.union(links.select("right", "left")).toDF("node", "partner")
+    copies = texts.select(F.col("node").alias("partner"), "copies")
+    degrees = (
+        look_up(directed, copies, "partner", ["node"])
+        .unionByName(texts, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("first_id").alias("first_id"), (F.sum("copies") - 1).alias("n_links"))
+    )
+    classes = _with_classes(profile, connected_components(links))
+    return look_up(classes, degrees, "node", ["sort_id"]).select(
+        "doc_id",
+        F.coalesce("first_id", "doc_id").alias("representative_id"),
+        "component_id",
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+
+
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -76,7 +113,12 @@ def drop_near_duplicates(
 
 def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     profile, candidates = _candidates(rows, similarity)
-    linked = look_up(profile, linked_classes(candidates, similarity), "node", ["sort_id"])
+    return _with_classes(profile, linked_classes(candidates, similarity))
+
+
+def _with_classes(profile: DataFrame, components: DataFrame) -> DataFrame:
+    """Each row of a profile with the lowest id, ``first`` document and size of its class."""
+    linked = look_up(profile, components, "node", ["sort_id"])
     alone = F.when(F.col("n_shingles") == 0, F.xxhash64("sort_id", "node"))
     return with_group_totals(
         linked.withColumn("class", F.coalesce(alone, "component", "node")),

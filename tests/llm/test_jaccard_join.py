@@ -1,12 +1,17 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from farefolio.llm import linking, partenum
 from farefolio.llm.arrays import mix
-from farefolio.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from farefolio.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    similar_pairs,
+    similarity_classes,
+)
 from farefolio.llm.linking import Similarity
 from farefolio.llm.partenum import Signings
 from farefolio.llm.words import Sets
@@ -94,6 +99,23 @@ def test_no_link_between_different_texts_is_lost(spark, monkeypatch):
     assert_same_rows(found, [tuple(sorted(pair)) for pair in similar(sets, 80)])
 
 
+def test_link_counts_match_comparing_all_rows(spark):
+    rows = families() + odd_rows()
+    sets, members = brute_force(rows)
+    links = similar({number: sets[row] for number, row in enumerate(rows)})
+    degrees = Counter(end for link in links for end in link)
+    first_ids = {row[1]: row[0] for row in reversed(in_corpus_order(rows)) if sets[row]}
+    expected = [
+        (row[0], first_ids.get(row[1], row[0]), in_corpus_order(members[row])[0][0], degrees[place])
+        for place, row in enumerate(rows)
+    ]
+    assert_same_rows(link_counts(documents(spark, rows)), expected)
+
+
+def test_an_empty_table_has_no_link_counts(no_documents):
+    assert link_counts(no_documents).isEmpty()
+
+
 def test_the_first_of_each_class_stays_once_with_its_columns(spark):
     rows = families()[:40] + odd_rows()
     firsts = {in_corpus_order(members)[0] for members in brute_force(rows)[1].values()}
