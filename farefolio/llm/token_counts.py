@@ -6,21 +6,18 @@ widespread pre-tokens are joined by a broadcast of bounded size. That takes ever
 rows out of the shuffle, and an ordinary join serves the rest.
 """
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from farefolio.llm.arrays import offsets_of
 from farefolio.llm.documents import keyed, once_per_copy
+from farefolio.llm.pretokens import PreTokenizer, load_pre_tokenizer
 from farefolio.llm.tasks import Columns, map_partitions, map_slices
 from farefolio.workspace import release_shuffles, scratch_table
 
@@ -28,77 +25,25 @@ from farefolio.workspace import release_shuffles, scratch_table
 COMMON_PRETOKENS = 500_000
 COMMON_PRETOKEN_BYTES = 32
 
-# The pattern by which byte-level BPE tokenizers cut a text.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-class PreTokenizer:
-    """Cuts texts into the strings that a tokenizer encodes independently of each other.
-
-    The library's own pre-tokenizer is slow to call from Python, so the byte-level pattern is run
-    directly. The two regex engines may know different versions of Unicode, so each new character is
-    tried on both, and a text with one that they class differently goes to the library.
-    """
-
-    def __init__(self, definition: str):
-        tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
-        added, cutting = settings["added_tokens"], settings["pre_tokenizer"] or {}
-        steps = cutting.get("pretokenizers", [cutting])
-        flags = "lstrip", "rstrip", "single_word", "normalized"
-        if (
-            not cutting
-            or any(step["type"] == "Metaspace" or step.get("add_prefix_space") for step in steps)
-            or any(token[flag] for token in added for flag in flags)
-        ):
-            raise ValueError("This tokenizer does not encode pre-tokens regardless of their place")
-        self._normalizer, self._library = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._is_byte_level = cutting["type"] == "ByteLevel" and cutting.get("use_regex", True)
-        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._pattern = regex.compile(BYTE_LEVEL_PATTERN)
-        self._unusual = regex.compile(r"[^\t-\r -~\xa1-ɏ]")
-        self._agreed: dict[str, bool] = {}
-
-    def split(self, text: str) -> list[str]:
-        """The pre-tokens of a text, in order. The string of a special token is one."""
-        pretokens = []
-        for place, part in enumerate(self._special.split(text)):
-            pretokens += [part] if place % 2 else self._split_ordinary(part)
-        return pretokens
-
-    def _split_ordinary(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        if self._is_byte_level and all(map(self._agree_on, set(self._unusual.findall(text)))):
-            return self._pattern.findall(text, concurrent=False)
-        return self._split_by_library(text)
-
-    def _split_by_library(self, text: str) -> list[str]:
-        return [text[start:end] for _, (start, end) in self._library.pre_tokenize_str(text)]
-
-    def _agree_on(self, character: str) -> bool:
-        if character not in self._agreed:
-            trial = character.join(["a", "1", "!", " ", "a"])
-            self._agreed[character] = self._pattern.findall(trial) == self._split_by_library(trial)
-        return self._agreed[character]
-
 
 def count_tokens(
     documents: DataFrame, tokenizer_path: str, common_pretokens: int = COMMON_PRETOKENS
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` of UTF-8, and the ``n_tokens`` of the whole text.
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, on the submitting machine. No
-    special tokens are added, nothing is truncated or padded, and the string of a special token in a
-    text counts as that token. A null or empty text has no tokens. Repeated rows, and rows that
-    share an id or have none, each get the count of their own text.
+    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library or a SentencePiece ``.model``,
+    on the submitting machine. No special tokens are added, and nothing is truncated or padded. The
+    string of a special token in a text is that token to the former, and plain text to the latter.
+
+    A null or empty text has no tokens. Repeated rows, and rows that share an id or have none, each
+    get the count of their own text.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    pre_tokenizer = load_pre_tokenizer(tokenizer_path)
     texts = keyed(documents).select("doc_id", "text_id", F.make_valid_utf8("text").alias("text"))
-    frequencies = _frequencies(texts, PreTokenizer(definition))
+    frequencies = _frequencies(texts, pre_tokenizer)
 
     vocabulary = frequencies.groupBy("pretoken").agg(F.count("*").alias("documents"))
-    pieces = scratch_table(_with_pieces(vocabulary, definition))
+    pieces = scratch_table(_with_pieces(vocabulary, pre_tokenizer))
     common = (
         pieces.filter(F.octet_length("pretoken") <= COMMON_PRETOKEN_BYTES)
         .filter(F.col("documents") >= _common_from(pieces, common_pretokens))
@@ -147,16 +92,11 @@ def _frequencies(texts: DataFrame, pre_tokenizer: PreTokenizer) -> DataFrame:
     return counted.select("doc_id", "text_id", "n_bytes", entries)
 
 
-def _with_pieces(vocabulary: DataFrame, definition: str) -> DataFrame:
+def _with_pieces(vocabulary: DataFrame, pre_tokenizer: PreTokenizer) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encode = pre_tokenizer.encoder()
         for batch in batches:
-            pieces = [
-                len(tokenizer.encode(pretoken, add_special_tokens=False))
-                for pretoken in batch["pretoken"].to_pylist()
-            ]
+            pieces = [len(encode(pretoken)) for pretoken in batch["pretoken"].to_pylist()]
             yield {"pretoken": batch["pretoken"], "documents": batch["documents"], "pieces": pieces}
 
     return map_partitions(vocabulary, task, "pretoken string, documents bigint, pieces bigint")

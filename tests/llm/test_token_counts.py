@@ -6,17 +6,19 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from farefolio.llm.token_counts import COMMON_PRETOKENS, PreTokenizer, count_tokens
+from farefolio.llm.pretokens import JsonPreTokenizer, SentencePiecePreTokenizer, load_pre_tokenizer
+from farefolio.llm.token_counts import COMMON_PRETOKENS, count_tokens
 from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_same_rows
 
-FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
+FILES = ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model")
 # Contractions, kinds of white space, special tokens, and letters from recent versions of Unicode.
 FRAGMENTS = (
     *"aZ9é!'’ \t\n\r\x00\x1c\x85\xa0 ᠎́²漢😀Ᲊ꟎\U00010d4a\U000323b0",
-    *("'s", "'LL", "  ", "<|endoftext|>", "<|endof", "<|ENDOFTEXT|>"),
+    *("'s", "'LL", "  ", "<|endoftext|>", "<|endof", "<|ENDOFTEXT|>", "<s>", "<0x41>", "▁"),
 )
 
 
@@ -25,25 +27,34 @@ def path_of(name: str) -> str:
 
 
 @cache
-def tools(name: str) -> tuple[Tokenizer, PreTokenizer]:
-    definition = Path(path_of(name)).read_text(encoding="utf-8")
-    return Tokenizer.from_str(definition), PreTokenizer(definition)
+def whole_text_encoder(name: str):
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=path_of(name)).encode
+    tokenizer = Tokenizer.from_file(path_of(name))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@cache
+def halves(name: str):
+    pre_tokenizer = load_pre_tokenizer(path_of(name))
+    return pre_tokenizer.split, pre_tokenizer.encoder()
 
 
 def ids(name: str, text: str | None) -> list[int]:
-    return tools(name)[0].encode(text or "", add_special_tokens=False).ids
+    return whole_text_encoder(name)(text or "")
 
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, database=None, derandomize=True, max_examples=400)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join))
 def test_pretokens_encode_to_the_ids_of_the_whole_text(name, text):
-    pieces = [ids(name, pretoken) for pretoken in tools(name)[1].split(text)]
-    assert sum(pieces, []) == ids(name, text)
+    split, encode = halves(name)
+    assert sum(map(encode, split(text)), []) == ids(name, text)
 
 
 @pytest.mark.parametrize(
-    ("name", "common"), [(FILES[0], COMMON_PRETOKENS), (FILES[0], 0), (FILES[1], 900)]
+    ("name", "common"),
+    [(FILES[0], COMMON_PRETOKENS), (FILES[0], 0), (FILES[1], 900), (FILES[2], 900)],
 )
 def test_counts_match_encoding_each_whole_text(spark, name, common):
     rows = [*odd_rows(), (1, "".join(FRAGMENTS)), (2, " ".join(FRAGMENTS) * 3), (3, "ab" * 3000)]
@@ -59,4 +70,11 @@ def test_a_tokenizer_that_treats_the_first_word_differently_is_refused():
     settings = json.loads(Path(path_of(FILES[0])).read_text(encoding="utf-8"))
     settings["pre_tokenizer"]["add_prefix_space"] = True
     with pytest.raises(ValueError, match="regardless of their place"):
-        PreTokenizer(json.dumps(settings))
+        JsonPreTokenizer(json.dumps(settings))
+
+
+def test_a_model_with_a_piece_across_words_is_refused():
+    # Made up for the test: one piece has its space moved into the middle.
+    model = Path(path_of(FILES[2])).read_bytes().replace("▁because".encode(), "be▁cause".encode())
+    with pytest.raises(ValueError, match="regardless of their place"):
+        SentencePiecePreTokenizer(model)
