@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farefolio.functions.money import cents, cents_or_zero, percent
 from farefolio.functions.trips import has_route, pickup_month
-from farefolio.operators.joins import lookup_join
+from farefolio.operators.joins import lookup_join, split_by_keys
 from farefolio.operators.profile import measure_statistics
 from farefolio.operators.ranks import nearest_rank, order_statistics
 from farefolio.operators.rules import meets_all
@@ -52,13 +52,15 @@ def reversed_fares(trips: DataFrame) -> DataFrame:
     """Negative fares beside the charges that they cancel, which cleaning leaves standing.
 
     Both kinds are counted in one aggregate on the trip and the size of the fare. No reversal is
-    ever paired with a charge, so heavily repeated trips cost nothing extra.
+    ever paired with a charge, so heavily repeated trips cost nothing extra. A Bloom filter of the
+    reversals keeps the charges that surely have none out of the shuffle.
     """
-    fare = F.col("fare")
+    fare, same_trip = F.col("fare"), ["vendorid", PICKUP, DROPOFF, *ROUTE]
+    in_question, _ = split_by_keys(trips, trips.filter(F.col("fare_amount") < 0), same_trip)
     return (
-        trips.withColumn("fare", cents("fare_amount"))
+        in_question.withColumn("fare", cents("fare_amount"))
         .filter(fare != 0)
-        .groupBy("vendorid", PICKUP, DROPOFF, *ROUTE, F.abs(fare).alias("fare_cents"))
+        .groupBy(*same_trip, F.abs(fare).alias("fare_cents"))
         .agg(F.count_if(fare < 0).alias("reversals"), F.count_if(fare > 0).alias("charges"))
         .filter(F.col("reversals") > 0)
         .withColumn("cancelled_cents", F.col("fare_cents") * F.least("reversals", "charges"))

@@ -61,6 +61,13 @@ def test_large_tables_are_exchanged_no_more_than_needed(plan_of, monkeypatch):
     assert re.search(r"Filter.*_bits", to_the_texts[1])
 
 
+def test_only_trips_that_may_be_reversed_are_exchanged(plan_of):
+    plan = plan_of("reversed_fares")
+    to_the_trips = re.search(r"(?s)hashpartitioning\(vendorid(.*?)FileScan", plan)
+    assert re.search(r"Filter.*_bits", to_the_trips[1])
+    assert "LessThan(fare_amount,0.0)" in plan
+
+
 def test_rankings_are_cut_before_they_are_gathered(plan_of):
     assert "TakeOrderedAndProject" in plan_of("top_words")
     assert re.search(r"WindowGroupLimit.*Partial", plan_of("top_words_by_language"))
