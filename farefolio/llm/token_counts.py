@@ -2,28 +2,28 @@
 
 A tokenizer first cuts a text into pre-tokens, roughly words, and then encodes each by itself. A
 text's count is thus the sum of its pre-tokens' frequencies times their numbers of pieces. The most
-widespread pre-tokens are joined by a broadcast of bounded size. That takes every hot key and most
-rows out of the shuffle, and an ordinary join serves the rest.
+widespread pre-tokens are broadcast, up to a fixed size, and joined in the task that reads the text.
+That takes every hot key and most rows out of the shuffle, and an ordinary join serves the rest.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress, repeat
+from operator import mul, not_
 
-import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farefolio.llm.arrays import offsets_of
-from farefolio.llm.documents import keyed, once_per_copy
+from farefolio.llm.documents import keyed
 from farefolio.llm.pretokens import PreTokenizer, load_pre_tokenizer
 from farefolio.llm.tasks import Columns, map_partitions, map_slices
 from farefolio.workspace import release_shuffles, scratch_table
 
-# Together these bound the broadcast to 16 MB of text.
+# The broadcast holds at most this many pre-tokens, and at most this much of their text.
 COMMON_PRETOKENS = 500_000
-COMMON_PRETOKEN_BYTES = 32
+COMMON_BYTES = 16 * 1024 * 1024
 
 
 def count_tokens(
@@ -36,60 +36,54 @@ def count_tokens(
     string of a special token in a text is that token to the former, and plain text to the latter.
 
     A null or empty text has no tokens. Repeated rows, and rows that share an id or have none, each
-    get the count of their own text.
+    get the count of their own text. Other columns are ignored, and an empty table has no counts.
     """
-    pre_tokenizer = load_pre_tokenizer(tokenizer_path)
-    texts = keyed(documents).select("doc_id", "text_id", F.make_valid_utf8("text").alias("text"))
-    frequencies = _frequencies(texts, pre_tokenizer)
-
-    vocabulary = frequencies.groupBy("pretoken").agg(F.count("*").alias("documents"))
-    pieces = scratch_table(_with_pieces(vocabulary, pre_tokenizer))
-    common = (
-        pieces.filter(F.octet_length("pretoken") <= COMMON_PRETOKEN_BYTES)
-        .filter(F.col("documents") >= _common_from(pieces, common_pretokens))
-        .drop("documents")
-    )
+    spark, pre_tokenizer = documents.sparkSession, load_pre_tokenizer(tokenizer_path)
+    texts = keyed(documents).select("doc_id", F.make_valid_utf8("text").alias("text"))
+    pieces = scratch_table(_with_pieces(_vocabulary(texts, pre_tokenizer), pre_tokenizer))
+
+    common = spark.sparkContext.broadcast(most_widespread(pieces, common_pretokens, COMMON_BYTES))
+    partial = _partial_counts(texts, pre_tokenizer, common)
+    partial = scratch_table(partial.withColumn("serial", F.monotonically_increasing_id()))
+    common.destroy()
+    release_shuffles(spark)
 
-    tokens = F.col("frequency") * F.col("pieces")
-    rare = F.when(F.isnull("pieces"), F.struct("pretoken", "frequency"))
-    partial = scratch_table(
-        frequencies.join(F.broadcast(common), "pretoken", "left")
-        .groupBy("doc_id", "text_id", "n_bytes")
-        .agg(
-            F.count_if(F.col("place") == 0).alias("copies"),
-            F.sum(tokens).alias("tokens"),
-            F.collect_list(rare).alias("rare"),
-        )
-        .withColumn("serial", F.monotonically_increasing_id())
-    )
-    release_shuffles(documents.sparkSession)
     remainder = (
-        partial.select("serial", F.inline("rare"))
+        partial.select("serial", F.explode("rare").alias("pretoken", "frequency"))
         .join(pieces, "pretoken")
         .groupBy("serial")
-        .agg(F.sum(tokens).alias("rare_tokens"))
+        .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rare_tokens"))
     )
-    n_tokens = F.expr("(zeroifnull(tokens) + zeroifnull(rare_tokens)) div copies")
-    totals = partial.join(remainder, "serial", "left")
-    return once_per_copy(totals.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), "copies"))
+    n_tokens = (F.col("common_tokens") + F.zeroifnull("rare_tokens")).alias("n_tokens")
+    return partial.join(remainder, "serial", "left").select("doc_id", "n_bytes", n_tokens)
 
 
-def _frequencies(texts: DataFrame, pre_tokenizer: PreTokenizer) -> DataFrame:
-    """A row for each distinct pre-token of each text. An empty text has the empty pre-token."""
+def most_widespread(pieces: DataFrame, max_pretokens: int, max_bytes: int) -> dict[str, int]:
+    """The ``pieces`` of each ``pretoken`` that is in enough ``documents``.
+
+    Enough is the lowest power of two that keeps both the pre-tokens and their text within bounds.
+    """
+    level = F.length(F.bin("documents"))
+    levels = pieces.groupBy(level).agg(F.count("*"), F.sum(F.octet_length("pretoken"))).collect()
+    for bits, count, size in sorted(levels, reverse=True):
+        max_pretokens, max_bytes = max_pretokens - count, max_bytes - size
+        if min(max_pretokens, max_bytes) < 0:
+            pieces = pieces.filter(F.col("documents") >= 2**bits)
+            break
+    table = pieces.select("pretoken", "pieces").toArrow()
+    return dict(zip(table["pretoken"].to_pylist(), table["pieces"].to_pylist()))
+
+
+def _vocabulary(texts: DataFrame, pre_tokenizer: PreTokenizer) -> DataFrame:
+    """Each distinct ``pretoken``, and the number of ``documents`` that have it."""
 
     def kernel(batch: pa.RecordBatch) -> Columns:
-        counts = [Counter(pre_tokenizer.split(text) or [""]) for text in batch["text"].to_pylist()]
-        frequencies = pa.MapArray.from_arrays(
-            pa.array(offsets_of([len(count) for count in counts]), pa.int32()),
-            pa.array(list(chain.from_iterable(counts)), pa.string()),
-            pa.array(np.fromiter(chain.from_iterable(map(Counter.values, counts)), np.int32)),
-        )
-        return {**dict(zip(batch.column_names, batch.columns)), "frequencies": frequencies}
+        distinct = (set(pre_tokenizer.split(text)) for text in batch["text"].to_pylist())
+        holders = Counter(chain.from_iterable(distinct))
+        return {"pretoken": list(holders), "documents": list(holders.values())}
 
-    schema = "doc_id bigint, text_id bigint, n_bytes bigint, frequencies map<string, int>"
-    counted = map_slices(texts.withColumn("n_bytes", F.octet_length("text")), kernel, schema)
-    entries = F.posexplode("frequencies").alias("place", "pretoken", "frequency")
-    return counted.select("doc_id", "text_id", "n_bytes", entries)
+    counted = map_slices(texts.select("text"), kernel, "pretoken string, documents bigint")
+    return counted.groupBy("pretoken").agg(F.sum("documents").alias("documents"))
 
 
 def _with_pieces(vocabulary: DataFrame, pre_tokenizer: PreTokenizer) -> DataFrame:
@@ -102,12 +96,18 @@ def _with_pieces(vocabulary: DataFrame, pre_tokenizer: PreTokenizer) -> DataFram
     return map_partitions(vocabulary, task, "pretoken string, documents bigint, pieces bigint")
 
 
-def _common_from(pieces: DataFrame, limit: int) -> int:
-    """The lowest power of two that at most ``limit`` pre-tokens reach in number of documents."""
-    levels = pieces.groupBy(F.length(F.bin("documents"))).count().collect()
-    reaching = 0
-    for bits, count in sorted(levels, reverse=True):
-        reaching += count
-        if reaching > limit:
-            return 2**bits
-    return 1
+def _partial_counts(texts: DataFrame, pre_tokenizer: PreTokenizer, common: Broadcast) -> DataFrame:
+    """Per text, the tokens of its ``common`` pre-tokens, and the frequencies of the ``rare``."""
+
+    def kernel(batch: pa.RecordBatch) -> Columns:
+        tokens, rare = [], []
+        for text in batch["text"].to_pylist():
+            frequencies = Counter(pre_tokenizer.split(text))
+            pieces = list(map(common.value.get, frequencies, repeat(0)))
+            tokens.append(sum(map(mul, pieces, frequencies.values())))
+            rare.append(list(compress(frequencies.items(), map(not_, pieces))))
+        carried = {name: batch[name] for name in ("doc_id", "n_bytes")}
+        return {**carried, "common_tokens": tokens, "rare": rare}
+
+    schema = "doc_id bigint, n_bytes bigint, common_tokens bigint, rare map<string, int>"
+    return map_slices(texts.withColumn("n_bytes", F.octet_length("text")), kernel, schema)

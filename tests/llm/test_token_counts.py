@@ -10,9 +10,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from farefolio.llm.pretokens import JsonPreTokenizer, SentencePiecePreTokenizer, load_pre_tokenizer
-from farefolio.llm.token_counts import COMMON_PRETOKENS, count_tokens
+from farefolio.llm.token_counts import COMMON_PRETOKENS, count_tokens, most_widespread
 from tests.llm.corpus import documents, odd_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model")
 # Contractions, kinds of white space, special tokens, and letters from recent versions of Unicode.
@@ -62,6 +62,13 @@ def test_counts_match_encoding_each_whole_text(spark, name, common):
     assert_same_rows(count_tokens(documents(spark, rows), path_of(name), common), expected)
 
 
+def test_the_broadcast_is_bounded_and_takes_hot_pretokens_however_long(spark):
+    rows = [("=" * 80, 900, 3), ("a", 40, 1), ("b", 33, 1), ("rare", 1, 2)]
+    pieces = frame(spark, "pretoken string, documents bigint, pieces bigint", rows)
+    assert most_widespread(pieces, 4, 86) == {"=" * 80: 3, "a": 1, "b": 1, "rare": 2}
+    assert most_widespread(pieces, 2, 86) == most_widespread(pieces, 4, 81) == {"=" * 80: 3}
+
+
 def test_an_empty_table_has_no_counts(no_documents):
     assert count_tokens(no_documents, path_of(FILES[0])).isEmpty()
 
