@@ -47,7 +47,7 @@ def sigma_clip(
     ``groups``, such as an hour of the day.
 
     The input is read once, into counts per distinct value. What a group keeps is always one range
-    of values, so a pass only aggregates those counts into one row per group.
+    of values, so a pass only aggregates those counts, into one row per unsettled group.
     """
     counted = checkpoint(
         rows.groupBy(key, value).agg(
@@ -70,14 +70,15 @@ def sigma_clip(
         F.min(value).alias("least"),
         F.max(value).alias("most"),
     ]
-    unsettled = True
+    unsettled = set(range(groups))
     while unsettled:
         from_centre = F.expr(f"{value} - {per_group(r.centre for r in ranges)}")
-        kept = counted.filter(in_range()).withColumn("drift", from_centre)
-        unsettled = False
+        is_open = F.expr(f"{per_group(float(group in unsettled) for group in range(groups))} > 0")
+        kept = counted.filter(is_open & in_range()).withColumn("drift", from_centre)
+        unsettled = set()
         for moments in kept.groupBy(key).agg(*aggregates).collect():
             group = ranges[moments[key]]
+            group.tighten(moments, sigmas)
             if not group.settled:
-                group.tighten(moments, sigmas)
-                unsettled |= not group.settled
+                unsettled.add(moments[key])
     return counted.withColumn("kept", in_range())
