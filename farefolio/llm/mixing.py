@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Pfair scheduling, in DataFrame operations only.
 
-Each source's documents are shuffled and cut into blocks. For a source of weight w, block j (from 0)
-is released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Every slot goes to the
-released block with the earliest deadline. After any t slots, each source has then had w * t blocks
-to within less than one (Baruah, Cohen, Plaxton and Varvel, 1996).
+Each source's documents are shuffled, repeated as often as needed, and cut into blocks of one size.
+For a source of weight w, block j (from 0) is released at slot floor(j / w) and is due before slot
+ceil((j + 1) / w). Every slot goes to the released block with the earliest deadline. After any t
+slots, each source has then had w * t blocks to within less than one (Baruah, Cohen, Plaxton and
+Varvel, 1996).
 
 With whole-number weights the schedule repeats after their sum. Only that one period is worked out
 slot by slot; every document then finds its place by arithmetic and a join.
@@ -26,6 +27,8 @@ MAX_PERIOD = 100_000
 # A source is numbered in stretches of at most about this many rows, so no task sorts a whole one.
 STRETCH_ROWS = 250_000
 MIN_STRETCHES = 1024
+# A document that is used more often than this has its further uses made by other tasks.
+EPOCHS_AT_ONCE = 10_000
 
 Weights = Mapping[str | None, int]
 
@@ -55,8 +58,9 @@ def mix_sources(
     """Interleave the documents so that each ``source`` gets its share of every stretch of blocks.
 
     ``weights`` are whole numbers, and a source's share is its weight over their sum. The mix is
-    ``slots`` blocks long, by default as many as the weighted sources fill. A source that runs out
-    starts its next ``epoch``; the last block of an epoch may be short.
+    ``slots`` blocks long, or by default as long as the weighted sources together. A source that
+    runs out goes on with its next ``epoch`` within the same block. So only the very last block can
+    be short, positions have no gaps, and the shares hold for documents as they do for blocks.
 
     There is one row for each use of a document, with its ``source``, the source's ``target_share``,
     the ``epoch``, the ``block`` of the source with its ``release``, ``deadline`` and ``slot``, the
@@ -72,26 +76,19 @@ def mix_sources(
     weighted = documents.filter(source.isin(list(weights)) | source.isNull())
     sizes = dict(weighted.groupBy(source).count().collect())
     shares = _lowest_terms({name: weights[name] for name in sizes if weights.get(name)})
-    blocks = {name: -(-sizes[name] // block_documents) for name in shares}
     period = sum(shares.values()) or 1
-    slots = sum(blocks.values()) if slots is None else slots
+    length = sum(sizes[name] for name in shares) if slots is None else slots * block_documents
+    most_epochs = max((length * shares[name] / period / sizes[name] for name in shares), default=0)
 
     turns = _one_period(documents.sparkSession, shares)
-    in_last_period = F.count_if(F.col("turn_slot") < slots % period)
-    quotas = turns.groupBy("source").agg(
-        F.count("*").alias("weight"),
-        (F.count("*") * (slots // period) + in_last_period).alias("quota"),
-    )
+    quotas = _quotas(turns, period, length, block_documents)
+    numbered = join_groups(_numbered(documents, seed), F.broadcast(quotas), ["source"], "left")
 
     weight, block = F.col("weight"), F.col("block")
-    per_epoch = whole_quotient(F.col("source_size") + (block_documents - 1), block_documents)
-    first_block = whole_quotient(F.col("number"), block_documents)
-    last_epoch = whole_quotient(F.col("quota") - 1 - first_block, per_epoch)
-    epochs = F.when(first_block < F.col("quota"), F.sequence(F.lit(0), last_epoch))
+    use = F.col("epoch") * F.col("source_size") + F.col("number")
     uses = (
-        join_groups(_numbered(documents, seed), F.broadcast(quotas), ["source"], "left")
-        .withColumn("epoch", F.explode_outer(epochs))
-        .withColumn("block", F.col("epoch") * per_epoch + first_block)
+        _once_per_epoch(numbered, spread=most_epochs > EPOCHS_AT_ONCE)
+        .withColumn("block", whole_quotient(use, block_documents))
         .withColumn("turn", block % weight)
     )
     slot = whole_quotient(block, weight) * period + F.col("turn_slot")
@@ -103,7 +100,7 @@ def mix_sources(
         _release(block, weight, period).alias("release"),
         _deadline(block, weight, period).alias("deadline"),
         slot.alias("slot"),
-        (slot * block_documents + F.col("number") % block_documents).alias("position"),
+        (slot * block_documents + use % block_documents).alias("position"),
         "document",
     )
 
@@ -169,6 +166,35 @@ def _one_period(spark: SparkSession, shares: Weights) -> DataFrame:
     )
 
 
+def _quotas(turns: DataFrame, period: int, length: int, block_documents: int) -> DataFrame:
+    """Each ``source`` with its ``weight``, and its ``quota`` of the first ``length`` uses."""
+    whole_periods, rest = divmod(length, period * block_documents)
+    left_at_turn = rest - F.col("turn_slot").cast("long") * block_documents
+    in_last_period = F.least(F.greatest(left_at_turn, F.lit(0)), F.lit(block_documents))
+    return turns.groupBy("source").agg(
+        F.count("*").alias("weight"),
+        F.sum(whole_periods * block_documents + in_last_period).alias("quota"),
+    )
+
+
+def _once_per_epoch(numbered: DataFrame, spread: bool) -> DataFrame:
+    """Repeat each row for every ``epoch`` in which the quota reaches it, or once with a null one.
+
+    Epochs are made in runs of ``EPOCHS_AT_ONCE``. To ``spread`` a tiny source of large weight, all
+    runs but a document's first are dealt out over the cluster.
+    """
+    number, quota, epoch = F.col("number"), F.col("quota"), F.col("epoch")
+    last_epoch = whole_quotient(quota - 1 - number, F.col("source_size"))
+    firsts = F.when(number < quota, F.sequence(F.lit(0), last_epoch, F.lit(EPOCHS_AT_ONCE)))
+    runs = numbered.withColumn("epoch", F.explode_outer(firsts))
+    if spread:
+        cores = numbered.sparkSession.sparkContext.defaultParallelism
+        later = runs.filter(epoch > 0).repartition(cores, "source", "number", "epoch")
+        runs = runs.filter(F.zeroifnull(epoch) == 0).union(later)
+    epochs = F.sequence(epoch, F.least(epoch + (EPOCHS_AT_ONCE - 1), last_epoch))
+    return runs.withColumn("epoch", F.explode_outer(epochs))
+
+
 def _numbered(documents: DataFrame, seed: int) -> DataFrame:
     """Each ``document`` with its ``source``, the ``source_size``, and its shuffled ``number``."""
     stretches = max(MIN_STRETCHES, documents.count() // STRETCH_ROWS)

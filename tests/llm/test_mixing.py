@@ -3,6 +3,7 @@ from fractions import Fraction
 from math import ceil, floor
 
 import pytest
+from pyspark.sql import functions as F
 
 from farefolio.llm.mixing import mix_sources, temperature_weights
 from tests.llm.corpus import CLASHING, documents, odd_rows
@@ -50,6 +51,27 @@ def test_the_mix_follows_the_deadlines_and_is_never_a_block_off(spark, weights):
         assert all(abs(served[name] - share * slots) < 1 for name, share in shares.items())
 
 
+def test_shares_hold_for_documents_when_sources_do_not_fill_their_blocks(spark):
+    sizes, weights = {"one": 1, "nine": 9, "many": 1003}, {"one": 2, "nine": 3, "many": 6}
+    mix = mix_sources(corpus(spark, sizes), weights).dropna(subset="position")
+    used = mix.orderBy("position").select("position", "source", "document.doc_id").collect()
+    assert [row.position for row in used] == list(range(1013))
+    served = Counter()
+    for length, row in enumerate(used, 1):
+        served[row.source] += 1
+        assert all(abs(served[name] - length * weight / 11) < 8 for name, weight in weights.items())
+    repeats = Counter(row.doc_id for row in used if row.source == "nine").values()
+    assert len(repeats) == 9 and max(repeats) - min(repeats) <= 1
+
+
+def test_the_uses_of_a_much_repeated_document_are_made_by_several_tasks(spark):
+    mix = mix_sources(corpus(spark, {"one": 1, "unused": 2}), {"one": 1}, slots=50_001)
+    tasks = mix.withColumn("task", F.spark_partition_id()).filter("position = epoch")
+    totals = tasks.agg(F.count_distinct("position"), F.max("position"), F.count_distinct("task"))
+    positions, last, task_count = totals.first()
+    assert (positions, last, mix.count()) == (400_008, 400_007, 400_010) and task_count > 1
+
+
 def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark):
     def order(table, seed):
         mix = mix_sources(table, {"a": 1, "b": 2}, slots=5, seed=seed).dropna(subset="position")
