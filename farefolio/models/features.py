@@ -54,7 +54,9 @@ class Features(NamedTuple):
         slots, indicators = ([f"{name}_{kind}" for name in codes] for kind in ("slot", "indicator"))
         stages = [
             StringIndexer(inputCols=codes, outputCols=slots, handleInvalid="keep"),
-            OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=False),
+            # The last slot is for unseen values. As a column of zeros it would make the normal
+            # equations singular, and Spark would fall back on solving them by iteration.
+            OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=True),
             VectorAssembler(inputCols=[*self._numbers(), *indicators], outputCol="features"),
         ]
         return Pipeline(stages=[*stages, estimator]).fit(pooled)

@@ -5,12 +5,14 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from farefolio.models.anomalies import anomaly_scores, suspicious_trips
 from farefolio.models.demand_forecast import backtest_demand
 from farefolio.models.duration import backtest_durations
 from farefolio.models.fare import FareModel, backtest_fares, fare_rate_fit
+from farefolio.models.features import Features
 from farefolio.models.rhythms import zone_demand_clusters
 from farefolio.models.tipping import backtest_tipping
 from farefolio.queries import models
@@ -114,6 +116,16 @@ def test_a_saved_model_predicts_the_same_and_is_not_replaced(spark, small_dir, t
         model.save(spark, path)
 
 
+def test_coded_features_are_solved_without_iterating(spark):
+    number, code = F.col("id") % 10, F.col("id") % 7
+    features = Features(numbers=[number], codes=[code], bands=[number])
+    examples = spark.range(700).withColumns({"label": 2.0 * number + code, "weight": F.lit(1.0)})
+    regression = LinearRegression(regParam=1e-4, standardization=False, weightCol="weight")
+    fitted = features.fit(features.pool(examples)[0], regression).stages[-1]
+    assert (fitted.numFeatures, fitted.summary.totalIterations) == (8, 0)
+    assert fitted.coefficients[0] == pytest.approx(2, rel=1e-3)
+
+
 @pytest.mark.parametrize("locations", [(1, 308), range(1, 5000)], ids=["two", "thousands"])
 def test_every_location_has_its_own_fare_after_saving(spark, tmp_path, locations):
     rows = [trip(pulocationid=each, fare_amount=10.0 if each % 2 else 60.0) for each in locations]
