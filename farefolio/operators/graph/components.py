@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farefolio.operators.joins import lookup_join
+from farefolio.operators.joins import fits_broadcast, lookup_join
 from farefolio.workspace import scratch_table
 
+_BYTES_PER_NODE = 40
+
 
 def pointer_components(pointers: DataFrame) -> DataFrame:
     """Add to ``(node, target)`` rows their ``component``, its lowest node, and its ``size``.
@@ -16,6 +18,8 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
     that every node has walked, and labels the node with the lowest one on the new half. Labels
     become those of the cycles after log n passes, and are final as soon as every node has the same
     as its target. To see that without another join, a node also follows its target's walk.
+
+    The walks of a component soon end on the same few nodes, so no join shuffles by those alone.
     """
     first_step = F.coalesce("target", "node")
     walks = scratch_table(
@@ -23,13 +27,19 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
             {"ahead": first_step, "lowest": F.col("node"), "target_lowest": first_step}
         )
     )
+    is_small = fits_broadcast(walks.count() * _BYTES_PER_NODE)
+
+    def look_up(rows: DataFrame, per_node: DataFrame, key: str) -> DataFrame:
+        if is_small:
+            return rows.join(F.broadcast(per_node), key)
+        return lookup_join(rows, per_node, [key], "inner")
+
     while True:
         onward = walks.select("node", "ahead", "lowest", "target_lowest").toDF(
             "ahead", "further", "label", "target_label"
         )
         walks = scratch_table(
-            walks.drop("label", "target_label")
-            .join(onward, "ahead")
+            look_up(walks.drop("label", "target_label"), onward, "ahead")
             .withColumns(
                 {
                     "ahead": F.col("further"),
@@ -44,4 +54,4 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
     components = walks.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup_join(walks, components, ["label"]).select("node", "target", "component", "size")
+    return look_up(walks, components, "label").select("node", "target", "component", "size")

@@ -133,6 +133,15 @@ def test_components_follow_long_chains_into_cycles_and_dead_ends(spark):
     )
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_hub_joins_all_that_point_to_it_with_no_broadcast(spark):
+    star = [(node, 7, 0, 300) for node in range(300)]
+    expected = [*star, (400, 401, 400, 2), (401, None, 400, 2)]
+    assert_same_rows(
+        pointer_components(frame(spark, "node bigint, target bigint", expected)), expected
+    )
+
+
 def test_nodes_that_would_swap_communities_still_settle(spark):
     edges = [(1, 2, 10), (3, 4, 10), (5, 6, 10), (2, 3, 1)]
     alone = {node: node for node in range(1, 7)}
