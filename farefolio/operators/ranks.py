@@ -17,8 +17,9 @@ from farefolio.operators.joins import join_groups
 from farefolio.schema import quoted
 from farefolio.workspace import checkpoint
 
-# Blocks are about 3% wide, so the whole range of a double needs fewer than 50,000 of them.
-BLOCKS_PER_LOG_UNIT = 32
+# A task sorts either a group's blocks or one block's values, so both should be few. Blocks are 0.1%
+# wide: values up to a million need 14,000 of them, and the whole range of a double 1.5 million.
+BLOCKS_PER_LOG_UNIT = 1024
 
 
 def sorted_runs(

@@ -63,7 +63,7 @@ def test_only_a_sliver_of_a_hot_group_is_sorted(spark):
     runs = ranks.sorted_runs(values, ["key"], "id", [median])
     ((found, sorted_values),) = tuples(runs.agg(ranks.value_at(median), F.count("*")))
     assert found == 500_000
-    assert sorted_values < 20_000
+    assert sorted_values < 600
 
 
 @pytest.mark.usefixtures("no_broadcasts")
