@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farefolio.llm.arrays import find, offsets_of, owners, ranges, runs
 from farefolio.llm.automaton import SuffixAutomaton
 from farefolio.llm.documents import keyed, with_text
-from farefolio.llm.spans import SPANS, cut, flat_spans, merge, spans_column
+from farefolio.llm.spans import SPANS, FlatSpans, cut, flat_spans, merge, spans_column
 from farefolio.llm.tasks import Columns, Kernel, per_row
 from farefolio.llm.words import ALPHANUMERIC, split_words
 from farefolio.workspace import checkpoint
@@ -48,7 +48,7 @@ def find_contamination(
     Null and empty texts have no words, on either side. Items that repeat an id are listed once, and
     an item without an id hits words but is not listed. Each document row is judged by itself.
     """
-    found = _with_findings(documents, benchmark, window, block_bytes)
+    found = _with_findings(documents, benchmark, window, block_bytes, across_cuts=False)
     return found.select("doc_id", _hit_words().alias("n_hit"), "found.*")
 
 
@@ -61,10 +61,13 @@ def decontaminate(
 ) -> DataFrame:
     """The documents without the spans that ``find_contamination`` reports.
 
-    A document in which more than ``max_coverage`` of the words are hit goes altogether. Rows that
+    Where the words on both sides of a cut would join into a window, they are cut too. So no window
+    is left, unless the benchmark has several blocks and a later one's cut joins an earlier one's.
+
+    A document that would lose more than ``max_coverage`` of its words goes altogether. Rows that
     are not hit, such as those with null or empty texts, are returned unchanged.
     """
-    found = _with_findings(documents, benchmark, window, block_bytes)
+    found = _with_findings(documents, benchmark, window, block_bytes, across_cuts=True)
     staying = found.filter(_hit_words() <= max_coverage * F.col("found.n_words"))
     remainder = cut(F.col("text"), F.col("found.byte_spans"), whole_characters=True)
     return with_text(staying, remainder["kept"].cast("string"))
@@ -76,14 +79,14 @@ def _hit_words() -> Column:
 
 
 def _with_findings(
-    documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
+    documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, across_cuts: bool
 ) -> DataFrame:
     if window < 1:
         raise ValueError("A window must have at least one word")
     rows = keyed(documents).withColumn("found", F.lit(None).cast(f"struct<{_FINDINGS}>"))
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         found = per_row(
-            _scanner(items, window),
+            _scanner(items, window, across_cuts),
             _FINDINGS,
             text=F.col("text"),
             word_spans=F.col("found.word_spans"),
@@ -104,20 +107,21 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
 
 
-def _scanner(items: pa.Table, window: int) -> Kernel:
+def _scanner(items: pa.Table, window: int, across_cuts: bool) -> Kernel:
     """A kernel that adds the occurrences of ``items`` to what earlier blocks have found."""
     item_words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
-    vocabulary, codes = np.unique(item_words.hashes(), return_inverse=True)
-    sequences = (part.tolist() for part in np.split(codes, np.cumsum(item_words.counts)))
+    vocabulary, item_codes = np.unique(item_words.hashes(), return_inverse=True)
+    sequences = (part.tolist() for part in np.split(item_codes, np.cumsum(item_words.counts)))
     automaton = SuffixAutomaton(list(zip(items["item_id"].to_pylist(), sequences)), window)
 
     def kernel(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"], ALPHANUMERIC)
-        rows, ends, lengths, marks, matched = _windows(
-            automaton, find(vocabulary, words.hashes()), words.counts
-        )
+        codes = find(vocabulary, words.hashes())
+        rows, ends, lengths, marks, matched = _windows(automaton, codes, words.counts)
         earlier = flat_spans(batch["word_spans"])
         spans = merge(*map(np.concatenate, zip(earlier, (rows, ends - lengths, ends))))
+        if across_cuts:
+            spans = _widened(spans, automaton, codes, words.counts)
         span_rows, first, end = spans
         word_base, byte_base = offsets_of(words.counts)[span_rows], words.text_offsets[span_rows]
         byte_starts = words.starts[word_base + first] - byte_base
@@ -142,6 +146,27 @@ def _scanner(items: pa.Table, window: int) -> Kernel:
     return kernel
 
 
+def _widened(
+    spans: FlatSpans, automaton: SuffixAutomaton, codes: np.ndarray, counts: np.ndarray
+) -> FlatSpans:
+    """The word spans, grown until the words outside them hold no window when read in a row.
+
+    Each pass streams only the texts whose spans grew in the pass before.
+    """
+    bases, row_of, rows = offsets_of(counts), owners(counts), spans[0]
+    while len(rows):
+        span_rows, first, end = spans
+        remaining = np.isin(row_of, rows)
+        remaining[ranges(bases[span_rows] + first, end - first)] = False
+        places = np.flatnonzero(remaining)
+        sizes = np.bincount(row_of[places], minlength=len(counts))
+        rows, ends, lengths, *_ = _windows(automaton, codes[places], sizes)
+        ends = ends + offsets_of(sizes)[rows]
+        joined = rows, places[ends - lengths] - bases[rows], places[ends - 1] + 1 - bases[rows]
+        spans = merge(*map(np.concatenate, zip(spans, joined)))
+    return spans
+
+
 def _windows(
     automaton: SuffixAutomaton, codes: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, ...]:

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -88,6 +90,23 @@ def test_spans_are_cut_and_documents_that_are_mostly_hit_go(spark):
     assert_same_rows(kept, [(*row, *["mine"] * len(CLASHING)) for row in expected])
 
 
+def test_a_cut_does_not_join_its_neighbours_into_a_window(spark):
+    def without_windows(words):
+        while starts := [at for at, run in enumerate(runs_of(words, 3)) if run in windows]:
+            hit = {at + step for at in starts for step in range(3)}
+            words = [word for at, word in enumerate(words) if at not in hit]
+        return words
+
+    chance, windows = random.Random(1), runs_of("abcb", 3)
+    texts = ["x a b a b a b c c c y", "a b c", None]
+    texts += [" ".join(chance.choices("abc", k=length)) for length in range(200)]
+    table, items = documents(spark, enumerate(texts)), benchmark(spark, [(1, "a b c b")])
+    kept = dict(tuples(decontaminate(table, items, 3, max_coverage=1).select("doc_id", "text")))
+    assert kept[0] == "x  y"
+    for doc_id, text in enumerate(texts):
+        assert alphanumeric_words(kept.get(doc_id)) == without_windows(alphanumeric_words(text))
+
+
 def test_either_table_may_be_empty(spark, no_documents):
     assert find_contamination(no_documents, benchmark(spark)).isEmpty()
     found = find_contamination(documents(spark, [(1, QUESTION)]), benchmark(spark, []))

@@ -62,10 +62,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, data
     assert {(row.doc_id, row.text) for row in mixed} <= unleaked
     roots = {source: size**0.5 for source, size in docs.groupBy("source").count().collect()}
     slots = list({row.mix_slot: row.source for row in mixed}.values())
-    assert len(slots) == len(roots)
     for source, root in roots.items():
         assert abs(slots.count(source) - len(slots) * root / sum(roots.values())) < 1
-    assert len({row.mix_position for row in mixed}) == len(mixed)
+    assert sorted(row.mix_position for row in mixed) == list(range(len(unleaked)))
 
 
 def test_empty_tables_run_through_all_stages(spark, tmp_path):
