@@ -10,18 +10,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farefolio.llm.arrays import GOLDEN, mix, offsets_of
+from farefolio.llm.arrays import GOLDEN, mix, offsets_of, owners
 from farefolio.llm.collisions import shard_count, shared_signatures
 from farefolio.llm.documents import KEY, keyed, with_text
 from farefolio.llm.groups import look_up, with_group_totals
 from farefolio.llm.linking import Similarity, linked_classes, with_texts
 from farefolio.llm.paragraphs import borrowed_stretches, long_lines
-from farefolio.llm.spans import cut
+from farefolio.llm.spans import SPANS, cut, flat_spans, spans_column
+from farefolio.llm.tasks import Columns, map_slices
 from farefolio.llm.words import NOT_SPACE, SHINGLE_WORDS, Sets, shingles, split_words
-from farefolio.operators.joins import sparse_join
+from farefolio.operators.joins import sparse_join, split_by_keys
 from farefolio.workspace import release_shuffles, scratch_table
 
 MAX_HASHES = 96
@@ -101,9 +102,10 @@ def remove_repeated_paragraphs(
 
 def _with_removals(documents: DataFrame, rules: ParagraphRules) -> DataFrame:
     rows, similarity = keyed(documents), Similarity.of(rules.threshold, rules.shingle_words)
-    paragraphs = long_lines(rows, rules.line_words)
+    paragraphs = long_lines(rows, rules.line_words).withColumn("is_stretch", F.lit(False))
     if rules.passage_words is not None:
-        paragraphs = paragraphs.union(borrowed_stretches(rows, rules.passage_words))
+        stretches = borrowed_stretches(rows, rules.passage_words)
+        paragraphs = paragraphs.union(stretches.withColumn("is_stretch", F.lit(True)))
     paragraphs = paragraphs.withColumn("node", F.xxhash64("text"))
     places = scratch_table(paragraphs.drop("text"))
     release_shuffles(documents.sparkSession)
@@ -111,7 +113,8 @@ def _with_removals(documents: DataFrame, rules: ParagraphRules) -> DataFrame:
     clusters = _clusters(texts, places.count(), similarity, rules.recall)
 
     removals = scratch_table(_later_places(look_up(places, clusters, "node", [*KEY, "start"])))
-    spans = F.transform("removed", lambda each: each.dropFields("kept_doc_id", "kept_start"))
+    removals = scratch_table(_sparing_originals(removals, rows, similarity))
+    spans = F.transform("removed", _span)
     remainder = cut(F.col("text"), spans, whole_characters=True)["kept"].cast("string")
     return sparse_join(rows, removals, KEY, "left").withColumns(
         {"removed": F.coalesce("removed", F.array()), "remainder": remainder}
@@ -119,19 +122,59 @@ def _with_removals(documents: DataFrame, rules: ParagraphRules) -> DataFrame:
 
 
 def _later_places(places: DataFrame) -> DataFrame:
-    """Per document, as ``removed``, the places that lie after the first of their cluster."""
+    """Per document, as ``removed``, the places that lie after the first of their cluster.
+
+    In a cluster with a stretch, those in the same document as the first are also ``doubtful``.
+    """
     clustered = with_group_totals(
-        places.select(F.coalesce("component", "node").alias("cluster"), *_PLACE),
+        places.select(F.coalesce("component", "node").alias("cluster"), *_PLACE, "is_stretch"),
         "cluster",
         [*KEY, "start"],
         having=F.col("places") > 1,
         places=F.count("*"),
         first=F.min(F.struct(*_PLACE)),
+        has_stretch=F.bool_or("is_stretch"),
     )
     start, first_end = F.array(*KEY, "start"), F.array(*(f"first.{name}" for name in (*KEY, "end")))
     kept = (F.col(f"first.{name}").alias(f"kept_{name}") for name in ("doc_id", "start"))
     removed = F.sort_array(F.collect_set(F.struct("start", "end", *kept))).alias("removed")
-    return clustered.filter(start >= first_end).groupBy(*KEY).agg(removed)
+    beside_first = F.array(*KEY) == F.array(*(f"first.{name}" for name in KEY))
+    doubtful = F.collect_set(F.when(beside_first & F.col("has_stretch"), F.struct("start", "end")))
+    later = clustered.filter(start >= first_end)
+    return later.groupBy(*KEY).agg(removed, doubtful.alias("doubtful"))
+
+
+def _sparing_originals(removals: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``removed`` places, but for ``doubtful`` ones that do not repeat the text before them.
+
+    Overlapping quotes can link different parts of their source, which are no copies of each other.
+    """
+
+    def kernel(batch: pa.RecordBatch) -> Columns:
+        words = split_words(batch["text"], NOT_SPACE)
+        spans = np.stack(flat_spans(batch["doubtful"]))
+        values, sizes = shingles(words, similarity.shingle_words)
+        in_text = values ^ mix(owners(sizes))
+        _, origins, kinds = np.unique(in_text, return_index=True, return_inverse=True)
+        first, end = np.searchsorted(words.starts, words.text_offsets[spans[0]] + spans[1:])
+        lows = first + (offsets_of(sizes) - offsets_of(words.counts))[spans[0]]
+        highs = lows + np.maximum(end - first - similarity.shingle_words + 1, 1)
+        seen = (origins[np.unique(kinds[low:high])] < low for low, high in zip(lows, highs))
+        repeats = np.array([similarity.reached(each.sum(), len(each)) for each in seen], bool)
+        originals = spans_column(tuple(spans[:, ~repeats]), len(batch))
+        return {**{name: batch[name] for name in KEY}, "originals": originals}
+
+    doubtful = removals.filter(F.size("doubtful") > 0).select(*KEY, "doubtful")
+    texts, _ = split_by_keys(rows.select(*KEY, "text"), doubtful, KEY)
+    schema = f"sort_id bigint, text_id bigint, originals {SPANS}"
+    spared = map_slices(texts.join(doubtful, list(KEY)), kernel, schema)
+    originals = F.coalesce("originals", F.array())
+    removed = F.filter("removed", lambda each: ~F.array_contains(originals, _span(each)))
+    return removals.join(spared, list(KEY), "left").select(*KEY, removed.alias("removed"))
+
+
+def _span(removal: Column) -> Column:
+    return removal.dropFields("kept_doc_id", "kept_start")
 
 
 def _clusters(texts: DataFrame, count: int, similarity: Similarity, recall: float) -> DataFrame:

@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farefolio.llm.arrays import find, flat_bytes, offsets_of, owners, ranges, sliding, substrings
-from farefolio.llm.collisions import shard_count, shared_signatures, shortened
+from farefolio.llm.collisions import CROWD, shard_count, shared_signatures, shortened
 from farefolio.llm.documents import KEY
+from farefolio.llm.groups import with_group_totals
 from farefolio.llm.linking import with_texts
-from farefolio.llm.spans import merge
 from farefolio.llm.tasks import Columns, map_slices
 from farefolio.llm.words import NOT_SPACE, Sets, Words, shingles, split_words
 from farefolio.workspace import scratch_table
 
 # A probe is a run of this many words whose lowest word hash is its first or its last. That is a
-# quarter of all runs, the same in every copy of a passage, and leaves no word between two probes.
+# quarter of all runs, the same in every copy of a passage, and each probe overlaps the next.
 PROBE_WORDS = 8
 # The most words at either end of a passage that lie outside its probes.
 EDGE_WORDS = PROBE_WORDS - 2
@@ -63,19 +63,16 @@ def borrowed_stretches(rows: DataFrame, passage_words: int) -> DataFrame:
 
     def kernel(batch: pa.RecordBatch) -> Columns:
         (data, offsets), words = flat_bytes(batch["text"]), split_words(batch["text"], NOT_SPACE)
-        row, word, probes = _probes(words)
+        _, word, probes = _probes(words)
         known, firsts = np.unique(batch["signature"].flatten(), return_index=True)
         places = find(known, shortened(probes, shards))
         holders = np.append(batch["holders"].flatten().take(firsts), 1)[places]
-        covered = np.stack([row, word, word + PROBE_WORDS])
-        levels = [merge(*covered[:, holders > fewer]) for fewer in np.union1d(holders, 1)]
-        stretches = np.hstack(levels)[1:]
-        first, end = np.unique(stretches[:, stretches[1] - stretches[0] >= min_words], axis=1)
+        first, end = _stretches(word[holders > 1], holders[holders > 1], min_words)
         starts, ends = words.starts[first], words.ends[end - 1]
         return _paragraphs(batch, offsets, starts, ends, substrings(data, starts, ends - starts))
 
     borrowers = scratch_table(
-        shared_signatures(texts, sign, shards)
+        _with_all_holders(shared_signatures(texts, sign, shards))
         .repartition("node")
         .groupBy("node")
         .agg(*(F.collect_list(name).alias(name) for name in ("signature", "holders")))
@@ -84,6 +81,35 @@ def borrowed_stretches(rows: DataFrame, passage_words: int) -> DataFrame:
     return scratch_table(map_slices(with_texts(borrowers, texts), kernel, _FIELDS))
 
 
+def _with_all_holders(shared: DataFrame) -> DataFrame:
+    """The rows of ``shared_signatures``, with ``holders`` counted beyond ``CROWD`` too."""
+    shared = scratch_table(shared.select("node", "signature", "holders"))
+    is_crowded = F.col("holders") >= CROWD
+    # A repeated row can report a crowded signature once from each task that reads it.
+    crowded = shared.filter(is_crowded).select("node", "signature").distinct()
+    counted = with_group_totals(crowded, "signature", ["node"], holders=F.count("*"))
+    return shared.filter(~is_crowded).unionByName(counted)
+
+
+def _stretches(word: np.ndarray, holders: np.ndarray, min_words: int) -> np.ndarray:
+    """The first and end words of each long chain of overlapping probes, given in order of ``word``.
+
+    A chain then loses its probes of fewest holders, and what is left of it forms further chains.
+    Probes that merely touch belong to different passages, or to different texts.
+    """
+    found = [np.empty((2, 0), np.int64)]
+    while len(word):
+        starts = np.flatnonzero(np.diff(word, prepend=-PROBE_WORDS) >= PROBE_WORDS)
+        sizes = np.diff(starts, append=len(word))
+        spans = np.stack([word[starts], word[starts + sizes - 1] + PROBE_WORDS])
+        is_long = spans[1] - spans[0] >= min_words
+        found.append(spans[:, is_long])
+        fewest = np.minimum.reduceat(holders, starts)
+        stays = np.repeat(is_long, sizes) & (holders > np.repeat(fewest, sizes))
+        word, holders = word[stays], holders[stays]
+    return np.unique(np.hstack(found), axis=1)
+
+
 def _probes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first word and hash of each probe. The runs at a text's two ends are probes too."""
     values, sizes = shingles(words, PROBE_WORDS)

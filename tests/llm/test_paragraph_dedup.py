@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import permutations
 
 import pyarrow as pa
 import pytest
@@ -89,6 +90,59 @@ def test_passages_are_found_inside_paragraphs_and_across_short_lines(spark):
         assert [before, after] == whole[::2] and len(rest.split()) <= 2 * EDGE_WORDS
 
 
+def pasted(seed, passage):
+    return f"{prose(('a', seed), 80)} {seed}< {passage} >{seed} {prose(('z', seed), 80)}"
+
+
+def assert_only_edges_stay(left, whole, passages=1):
+    before, rest, after = re.split("[<>]", left)
+    assert [before, after] == re.split("[<>]", whole)[::2]
+    assert len(rest.split()) <= 2 * EDGE_WORDS * passages
+
+
+def test_a_passage_is_found_however_many_copies_its_source_has(spark):
+    texts, firsts, borrowers = [], [], []
+    for copies in (31, 40, 200):
+        lines = [prose((copies, line), 100) for line in range(5)]
+        firsts.append(len(texts))
+        texts += ["\n".join(lines)] * copies
+        borrowers.append(len(texts))
+        texts.append(pasted(copies, " ".join(lines[2].split()[20:80])))
+    rows = list(enumerate(texts))
+    report = repeated_paragraphs(documents(spark, rows + rows[::3]))
+    left = dict(tuples(report.select("doc_id", "text")))
+
+    assert {number for number, text in left.items() if text} == {*firsts, *borrowers}
+    assert all(left[number] == texts[number] for number in firsts)
+    for number in borrowers:
+        assert_only_edges_stay(left[number], texts[number])
+
+
+def test_overlapping_quotes_do_not_cut_their_source_but_its_own_repeats_go(spark):
+    source, line = prose("quoted", 300), prose("echoed", 60)
+    starts = [*range(0, 200, 4), *[0, 200] * 30]
+    quotes = [pasted(n, " ".join(source.split()[at : at + 100])) for n, at in enumerate(starts)]
+    echo = f"{line}\n{edited(line, 0, 1)}"
+    rows = list(enumerate([echo, echo, *[source] * 40, *quotes]))
+    left = dict(tuples(repeated_paragraphs(documents(spark, rows)).select("doc_id", "text")))
+
+    assert [left[number] for number in range(42)] == [f"{line}\n", "", source, *[""] * 39]
+    for number, text in rows[42:]:
+        assert_only_edges_stay(left[number], text)
+
+
+def test_common_passages_side_by_side_are_both_found(spark):
+    passages = [prose(("common", number), 60) for number in range(12)]
+    sources = [pasted(number, each) for number, each in enumerate(passages * 40 + passages[:6])]
+    pairs = map(" ".join, permutations(passages, 2))
+    rows = list(enumerate(sources + [pasted(f"p{at}", pair) for at, pair in enumerate(pairs)]))
+    left = dict(tuples(repeated_paragraphs(documents(spark, rows)).select("doc_id", "text")))
+
+    assert all(left[number] == text for number, text in rows[: len(passages)])
+    for number, text in rows[len(sources) :]:
+        assert_only_edges_stay(left[number], text, passages=2)
+
+
 def test_documents_keep_their_columns_and_go_if_nothing_is_left(spark):
     passage = prose("passage", 60)
     texts = [passage, f"Intro\n{edited(passage, 0, 1)}\nEnd", f"{passage}\n", None]
