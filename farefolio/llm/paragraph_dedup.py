@@ -71,12 +71,12 @@ def repeated_paragraphs(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` of UTF-8, the ``removed`` paragraphs, and the ``text`` left.
 
-    A paragraph is a line of at least ``line_words``. Unless ``passage_words`` is None, so is each
-    whole stretch of that length that other documents share, wherever it begins and ends; a few
-    words at its edges may be left. Two paragraphs link if the Jaccard similarity of their shingles
-    is at least ``threshold``, and no others do, so a short quote does not link with its long source
-    if that is shared too. A pair just at the threshold is found with chance ``recall``, and an
-    equal pair always.
+    A paragraph is a line of at least ``line_words``, or a whole text that has no such line. Unless
+    ``passage_words`` is None, so is each whole stretch of that length that other documents share,
+    wherever it begins and ends; a few words at its edges may be left. Two paragraphs link if the
+    Jaccard similarity of their shingles is at least ``threshold``, and no others do, so a short
+    quote does not link with its long source if that is shared too. A pair just at the threshold is
+    found with chance ``recall``, and an equal pair always.
 
     Each removal has its byte ``start`` and ``end``, and the ``kept_doc_id`` and ``kept_start`` of
     the occurrence that stays, which may be in the same document. Removals may overlap.

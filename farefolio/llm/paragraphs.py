@@ -32,17 +32,20 @@ _FIELDS = "doc_id bigint, sort_id bigint, text_id bigint, start bigint, end bigi
 def long_lines(rows: DataFrame, min_words: int) -> DataFrame:
     """Of ``keyed`` rows, the ``text`` of each line of ``min_words`` or more, and its byte span.
 
-    The span ``[start, end)`` includes the line's break.
+    The span ``[start, end)`` includes the line's break. A text that has words but no such line
+    counts as one line, however short it is.
     """
 
     def kernel(batch: pa.RecordBatch) -> Columns:
         (data, offsets), words = flat_bytes(batch["text"]), split_words(batch["text"], NOT_SPACE)
         bounds = np.union1d(offsets, np.flatnonzero(data == ord("\n")) + 1)
-        first_words = np.searchsorted(words.starts, bounds)
-        lines = np.flatnonzero(np.diff(first_words) >= max(min_words, 1))
-        starts, ends = words.starts[first_words[lines]], words.ends[first_words[lines + 1] - 1]
-        texts = substrings(data, starts, ends - starts)
-        return _paragraphs(batch, offsets, bounds[lines], bounds[lines + 1], texts)
+        lines = np.flatnonzero(np.diff(np.searchsorted(words.starts, bounds)) >= max(min_words, 1))
+        line_counts = np.diff(np.searchsorted(bounds[lines], offsets))
+        whole = np.flatnonzero((line_counts == 0) & (words.counts > 0))
+        spans = np.hstack([bounds[[lines, lines + 1]], offsets[[whole, whole + 1]]])
+        first, end = np.searchsorted(words.starts, spans)
+        starts, ends = words.starts[first], words.ends[end - 1]
+        return _paragraphs(batch, offsets, *spans, substrings(data, starts, ends - starts))
 
     return map_slices(rows.select("doc_id", *KEY, "text"), kernel, _FIELDS)
 

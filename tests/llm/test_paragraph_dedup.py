@@ -49,14 +49,18 @@ def test_removals_match_comparing_all_paragraphs(spark):
     rows = [(number, "\n".join(chance.choices(pool, k=number % 7))) for number in range(90)]
     rows += odd_rows()
 
+    def is_long(line):
+        return len(line.split()) >= 20
+
+    by_line = {row: any(map(is_long, (row[1] or "").encode().split(b"\n"))) for row in rows}
     lines = [
         (row, line)
         for row in in_corpus_order(rows)
-        for line in re.finditer(b".*\n?", (row[1] or "").encode())
+        for line in re.finditer(b".*\n?" if by_line[row] else b"(?s).+", (row[1] or "").encode())
     ]
     sets = {
-        number: shingle_set(line[0].decode()) if len(line[0].split()) >= 20 else set()
-        for number, (_, line) in enumerate(lines)
+        number: shingle_set(line[0].decode()) if is_long(line[0]) or not by_line[row] else set()
+        for number, (row, line) in enumerate(lines)
     }
     removed, left = {row: [] for row in rows}, dict.fromkeys(rows, "")
     for number, members in sorted(classes(sets, similar(sets)).items()):
@@ -143,6 +147,15 @@ def test_common_passages_side_by_side_are_both_found(spark):
         assert_only_edges_stay(left[number], text, passages=2)
 
 
+def test_short_copied_texts_go_and_short_lines_of_other_texts_stay(spark):
+    note, verse = prose("note", 6), "\n".join(prose(("verse", line), 8) for line in range(4))
+    firsts = [note, verse, "Hello", " \n", " \n", f"{note}\n{prose('brief', 12)}"]
+    firsts += [f"{note}\n{prose(number, 30)}" for number in range(2)]
+    copies = [note, f"\n{note}\n", verse, f"{verse} too", "Hello"]
+    report = repeated_paragraphs(documents(spark, list(enumerate(firsts + copies))))
+    assert_same_rows(report.select("doc_id", "text"), list(enumerate(firsts + [""] * len(copies))))
+
+
 def test_documents_keep_their_columns_and_go_if_nothing_is_left(spark):
     passage = prose("passage", 60)
     texts = [passage, f"Intro\n{edited(passage, 0, 1)}\nEnd", f"{passage}\n", None]
