@@ -74,12 +74,12 @@ def borrowed_stretches(rows: DataFrame, passage_words: int) -> DataFrame:
         starts, ends = words.starts[first], words.ends[end - 1]
         return _paragraphs(batch, offsets, starts, ends, substrings(data, starts, ends - starts))
 
+    # Even one shared probe can cover a long stretch, since it may recur within a text.
     borrowers = scratch_table(
         _with_all_holders(shared_signatures(texts, sign, shards))
         .repartition("node")
         .groupBy("node")
         .agg(*(F.collect_list(name).alias(name) for name in ("signature", "holders")))
-        .filter(F.size("signature") * PROBE_WORDS >= min_words)
     )
     return scratch_table(map_slices(with_texts(borrowers, texts), kernel, _FIELDS))
 

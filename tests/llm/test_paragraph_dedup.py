@@ -156,6 +156,16 @@ def test_short_copied_texts_go_and_short_lines_of_other_texts_stay(spark):
     assert_same_rows(report.select("doc_id", "text"), list(enumerate(firsts + [""] * len(copies))))
 
 
+def test_a_shared_passage_that_repeats_a_few_words_is_found(spark):
+    passages = [" ".join([prose(period, period)] * (60 // period)) for period in (1, 2, 3)]
+    rows = [(number, pasted(number, each)) for number, each in enumerate(passages * 2)]
+    left = dict(tuples(repeated_paragraphs(documents(spark, rows)).select("doc_id", "text")))
+
+    assert all(left[number] == text for number, text in rows[:3])
+    for number, text in rows[3:]:
+        assert_only_edges_stay(left[number], text)
+
+
 def test_documents_keep_their_columns_and_go_if_nothing_is_left(spark):
     passage = prose("passage", 60)
     texts = [passage, f"Intro\n{edited(passage, 0, 1)}\nEnd", f"{passage}\n", None]
