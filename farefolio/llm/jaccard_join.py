@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from farefolio.llm.arrays import find, list_column, runs
 from farefolio.llm.collisions import CROWD, shard_count, shared_signatures, shortened
-from farefolio.llm.components import connected_components
 from farefolio.llm.documents import KEY, keyed
 from farefolio.llm.groups import look_up, with_group_totals
-from farefolio.llm.linking import Similarity, all_links, linked_classes, with_texts
+from farefolio.llm.linking import Similarity, all_links, linked_classes, linked_copies, with_texts
 from farefolio.llm.partenum import Signings
 from farefolio.llm.tasks import Columns, map_slices
 from farefolio.llm.words import SHINGLE_WORDS, Sets, shingle_sets
@@ -69,29 +68,38 @@ def link_counts(
     the same text, which stands for the row in ``similar_pairs``. Every other row that links counts,
     copies and repeated rows included, and a text without words has no links and stands for itself.
 
-    Copies are counted and never paired. Near copies cost as much as in ``similar_pairs``.
+    Copies are counted and never paired. The different texts of a class are all compared, which
+    takes time quadratic in their number.
     """
+    classes = classes_with_links(documents, threshold, shingle_words)
+    return classes.select("doc_id", "representative_id", "component_id", "n_links")
+
+
+def classes_with_links(
+    documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Per row: the columns of both ``similarity_classes`` and ``link_counts``, from one join."""
     similarity = Similarity.of(threshold, shingle_words)
     profile, candidates = _candidates(keyed(documents), similarity)
-    links = scratch_table(all_links(candidates, similarity))
+    components = linked_classes(candidates, similarity)
     texts = (
         profile.filter("n_shingles > 0")
         .groupBy("node")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    directed = links.union(links.select("right", "left")).toDF("node", "partner")
-    copies = texts.select(F.col("node").alias("partner"), "copies")
-    degrees = (
-        look_up(directed, copies, "partner", ["node"])
+    members = components.join(texts.select("node", "copies"), "node")
+    degrees = scratch_table(
+        linked_copies(members, candidates, similarity)
         .unionByName(texts, allowMissingColumns=True)
         .groupBy("node")
         .agg(F.min("first_id").alias("first_id"), (F.sum("copies") - 1).alias("n_links"))
     )
-    classes = _with_classes(profile, connected_components(links))
-    return look_up(classes, degrees, "node", ["sort_id"]).select(
+    return look_up(_with_classes(profile, components), degrees, "node", ["sort_id"]).select(
         "doc_id",
+        "n_shingles",
         F.coalesce("first_id", "doc_id").alias("representative_id"),
         "component_id",
+        "n_members",
         F.zeroifnull("n_links").alias("n_links"),
     )
 

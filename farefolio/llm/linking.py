@@ -81,6 +81,28 @@ def all_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return _links(_block_tiles(apart), candidates, similarity, spanning=False).distinct()
 
 
+def linked_copies(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(node, copies)`` rows that add up, per node, to the copies of all nodes it links with.
+
+    ``members`` are the rows of ``linked_classes``, each with its own ``copies``. No link leaves a
+    class, so each pair of a class is compared once. Links are summed in the task, and never rows.
+    """
+
+    def kernel(batch: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(batch["text"], similarity.shingle_words)
+        tile, camp, copies = (batch[name].to_numpy() for name in ("tile", "camp", "copies"))
+        totals = np.zeros(len(batch), np.int64)
+        for left, right in _similar_rows(sets, tile, camp, similarity):
+            np.add.at(totals, left, copies[right])
+            np.add.at(totals, right, copies[left])
+        return {"node": batch["node"], "copies": totals}
+
+    release_shuffles(members.sparkSession)
+    sized = members.join(candidates.select("node", F.octet_length("text").alias("size")), "node")
+    filled = _class_tiles(scratch_table(sized)).join(candidates.select("node", "text"), "node")
+    return map_groups(filled, ["tile"], kernel, "node bigint, copies bigint")
+
+
 def _neighbourhoods(candidates: DataFrame) -> DataFrame:
     """Each ``node`` once with each ``pivot`` of its buckets, which is the bucket's lowest node.
 
@@ -138,6 +160,16 @@ def _block_tiles(neighbours: DataFrame) -> DataFrame:
     )
 
 
+def _class_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which each two nodes of a ``component`` are in different camps exactly once."""
+    blocked = with_group_totals(members, "component", ["node"], blocks=_blocks(F.lit(True)))
+    paired = blocked.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    block = F.pmod("node", "blocks")
+    tile = F.xxhash64("component", F.least(block, "partner"), F.greatest(block, "partner"))
+    camp = F.when(block == F.col("partner"), F.col("node")).otherwise(block)
+    return paired.select(tile.alias("tile"), camp.alias("camp"), "node", "copies")
+
+
 def _links(
     tiles: DataFrame, candidates: DataFrame, similarity: Similarity, spanning: bool = True
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farefolio.llm.decontamination import find_contamination
 from farefolio.llm.fingerprints import fingerprint_documents
-from farefolio.llm.jaccard_join import similarity_classes
+from farefolio.llm.jaccard_join import classes_with_links
 from farefolio.llm.language_id import identify_languages, train_language_model
 from farefolio.llm.licenses import scan_licenses
 from farefolio.llm.mixing import mix_sources, temperature_weights
@@ -47,8 +47,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class of each document under a Jaccard similarity of 0.75 on five-word shingles."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    """Each document's class and number of links, at a Jaccard similarity of 0.75 on five words."""
+    return classes_with_links(read_table(spark, data_dir, "documents")).drop("representative_id")
 
 
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
@@ -76,12 +76,14 @@ WITH RECURSIVE
         JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
         WHERE 100 * shared >= 75 * (a.n + b.n - shared)
     ),
+    degrees AS (SELECT one AS doc_id, count(*) - 1 AS degree FROM links GROUP BY ALL),
     reach AS (
         SELECT doc_id, doc_id AS reached FROM sizes
         UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
     )
-SELECT doc_id, n AS n_shingles, min(reached) AS component_id, count(*) AS n_members
-FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id, count(*) AS n_members,
+    coalesce(degree, 0) AS n_links
+FROM sizes JOIN reach USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 

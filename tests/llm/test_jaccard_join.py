@@ -99,7 +99,11 @@ def test_no_link_between_different_texts_is_lost(spark, monkeypatch):
     assert_same_rows(found, [tuple(sorted(pair)) for pair in similar(sets, 80)])
 
 
-def test_link_counts_match_comparing_all_rows(spark):
+@pytest.mark.parametrize("tiny_blocks", [False, True])
+def test_link_counts_match_comparing_all_rows(spark, request, monkeypatch, tiny_blocks):
+    if tiny_blocks:
+        monkeypatch.setattr(linking, "BLOCK_BYTES", 10_000)
+        request.getfixturevalue("no_broadcasts")
     rows = families() + odd_rows()
     sets, members = brute_force(rows)
     links = similar({number: sets[row] for number, row in enumerate(rows)})

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from farefolio.llm import queries
 from farefolio.llm.__main__ import main
-from tests.llm.corpus import spans_by_brute_force
+from tests.llm.corpus import documents, prose, spans_by_brute_force
 from tests.support import assert_same_rows, tuples
 
 
@@ -40,6 +40,15 @@ def test_query_matches_its_sql(spark, medium_dir, query, sql):
     assert_same_rows(query(spark, medium_dir).select(columns), expected.fetchall())
 
 
+def test_near_duplicates_report_their_own_links_beside_their_class(spark, tmp_path):
+    chain = [prose("chain", words) for words in (44, 34, 27, 27)]
+    rows = list(enumerate([*chain, prose("alone", 14), ""]))
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.near_duplicate_classes(spark, str(tmp_path))
+    expected = [(0, 4, 1), (1, 4, 3), (2, 4, 2), (3, 4, 2), (4, 1, 0), (5, 1, 0)]
+    assert_same_rows(result.select("doc_id", "n_members", "n_links"), expected)
+
+
 def test_repeated_substrings_match_a_table_of_all_windows(spark, small_dir, texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
