@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farefolio.functions.money import cents, cents_or_zero, percent
 from farefolio.functions.trips import has_route, pickup_month
+from farefolio.operators.duplicates import repeated_groups
 from farefolio.operators.joins import lookup_join, split_by_keys
 from farefolio.operators.profile import measure_statistics
 from farefolio.operators.ranks import nearest_rank, order_statistics
@@ -37,14 +38,11 @@ def quality_by_vendor(trips: DataFrame) -> DataFrame:
 
 def duplicate_trips(trips: DataFrame) -> DataFrame:
     """The records published more than once, with how often and in which span of files."""
-    return (
-        trips.groupBy(*TRIP_COLUMNS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("file_month").alias("first_file_month"),
-            F.max("file_month").alias("last_file_month"),
-        )
-        .filter(F.col("copies") > 1)
+    return repeated_groups(
+        trips,
+        TRIP_COLUMNS,
+        F.min("file_month").alias("first_file_month"),
+        F.max("file_month").alias("last_file_month"),
     )
 
 
