@@ -3,6 +3,8 @@
 A window is the ``length`` bytes from some position on. Its anchor is the lowest hash among the
 ``choices`` shorter strings that it holds. Neighbouring windows mostly have the same anchor, so a
 text falls into runs of about ``choices / 2`` windows.
+
+The 64-bit hashes of words can take the place of bytes. Places and sizes then count words.
 """
 
 from typing import NamedTuple
@@ -28,7 +30,7 @@ class Runs(NamedTuple):
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, choices: int) -> Runs:
     """The runs that hold each window of the texts at ``offsets`` exactly once."""
     # With padding every byte starts a window. Those that leave their text are dropped at the end.
-    padded = np.concatenate([data, np.zeros(length, np.uint8)])
+    padded = np.concatenate([data, np.zeros(length, data.dtype)])
     hashes = _string_hashes(padded, length - choices + 1)
     anchors = sliding(np.minimum, hashes, choices)
     chosen = hashes[sliding(np.maximum, np.pad(anchors, choices - 1), choices) == hashes]
@@ -53,9 +55,11 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, choices: i
 
 
 def _string_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` bytes at every position that has as many."""
-    covered = min(width, 8)
-    hashes = eight_bytes_at(data)[: len(data) - covered + 1] & BYTE_MASKS[covered]
+    """A hash of the ``width`` bytes or words at every position that has as many."""
+    hashes, covered = data, 1
+    if data.dtype == np.uint8:
+        covered = min(width, 8)
+        hashes = eight_bytes_at(data)[: len(data) - covered + 1] & BYTE_MASKS[covered]
     while covered < width:
         step = min(covered, width - covered)
         left = hashes[:-step] * GOLDEN

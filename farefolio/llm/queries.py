@@ -26,6 +26,7 @@ from farefolio.sources.parquet import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+PASSAGE_WORDS = 51
 
 
 def paragraph_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +137,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every copy of a repeated 400-byte string is removed."""
-    report = repeated_spans(read_table(spark, data_dir, "documents"), keep_first=False)
+    """What each document loses when every copy of a repeated 400-byte string is removed.
+
+    A repeated passage of over 50 words can be shorter than that, and then stays. ``n_passages`` and
+    ``passage_bytes`` count all repeats of over 50 words, whether they stay or not.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    report = repeated_spans(documents, keep_first=False, min_words=PASSAGE_WORDS)
+    passage_bytes = F.aggregate(
+        "passages", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
     return report.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_passages"),
+        passage_bytes.alias("passage_bytes"),
     )
 
 

@@ -37,6 +37,15 @@ def spans_column(spans: FlatSpans, row_count: int) -> pa.Array:
     return list_column(pairs, np.bincount(rows, minlength=row_count))
 
 
+def merged(spans: Column) -> Column:
+    """The maximal spans of a ``SPANS`` column, in order. A null list has none."""
+
+    def kernel(batch: pa.RecordBatch) -> Columns:
+        return {"spans": spans_column(merge(*flat_spans(batch["spans"])), len(batch))}
+
+    return per_row(kernel, f"spans {SPANS}", spans=spans)["spans"]
+
+
 def cut(text: Column, spans: Column, whole_characters: bool) -> Column:
     """A struct of the ``kept`` bytes of a text, and the maximal byte ``spans`` that were cut out.
 

@@ -1,4 +1,7 @@
-"""Suffix arrays, and the longest previous factors that follow from them, for a block of bytes."""
+"""Suffix arrays, and the longest previous factors that follow from them, for a block of bytes.
+
+Unsigned 32-bit codes, such as those of words, can take the place of bytes.
+"""
 
 import numpy as np
 
@@ -36,7 +39,7 @@ def longest_previous_factors(
 
 def _rank_levels(data: np.ndarray, depth: int) -> Levels:
     """Prefix doubling, with as many shorter ranks per sort key as fit beside an index."""
-    levels, distinct = [(1, data)], 256
+    levels, distinct = [(1, data)], int(data.max(initial=255)) + 1
     while (width := levels[-1][0]) < depth:
         bits = max(1, (distinct - 1).bit_length())
         wider = min(depth, width * max(2, (64 - len(data).bit_length()) // bits))

@@ -124,3 +124,22 @@ def spans_by_brute_force(rows: list[tuple], length: int, keep_first: bool) -> li
         )
         for row in rows
     ]
+
+
+def passages_by_brute_force(rows: list[tuple], length: int, keep_first: bool) -> list[list[dict]]:
+    """The ``passages`` of each row, from a table of all runs of ``length`` words."""
+    places = []
+    for row in in_corpus_order(rows):
+        words = list(re.finditer(rb"\S+", lowered(row[1]).encode()))
+        for first, last in zip(words, words[length - 1 :]):
+            window = b" ".join(first.string[first.start() : last.end()].split())
+            places.append((row, first.start(), last.end(), window))
+    totals, seen = Counter(window for *_, window in places), set()
+    passages = {row: [] for row in rows}
+    for row, start, end, window in places:
+        if window in seen or not keep_first and totals[window] > 1:
+            if passages[row] and start < passages[row][-1]["end"]:
+                start = passages[row].pop()["start"]
+            passages[row].append({"start": start, "end": end})
+        seen.add(window)
+    return [passages[row] for row in rows]

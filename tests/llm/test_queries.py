@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from farefolio.llm import queries
 from farefolio.llm.__main__ import main
-from tests.llm.corpus import documents, prose, spans_by_brute_force
+from tests.llm.corpus import documents, passages_by_brute_force, prose, spans_by_brute_force
 from tests.support import assert_same_rows, tuples
 
 
@@ -54,9 +54,23 @@ def test_repeated_substrings_match_a_table_of_all_windows(spark, small_dir, text
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, size, spans, kept in spans_by_brute_force(texts, 400, keep_first=False)
     ]
+    expected = [
+        (*row, len(passages), sum(span["end"] - span["start"] for span in passages))
+        for row, passages in zip(expected, passages_by_brute_force(texts, 51, keep_first=False))
+    ]
     assert_same_rows(queries.repeated_substrings(spark, small_dir), expected)
 
 
+def test_a_repeat_of_over_fifty_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    shared = [passage, passage, passage.removesuffix(" w50"), ""]
+    rows = [(n, f"{prose(n, 40)} {part} {prose(n + 10, 40)}") for n, part in enumerate(shared)]
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_substrings(spark, str(tmp_path))
+    expected = [(0, 0, 1, len(passage)), (1, 0, 1, len(passage)), (2, 0, 0, 0), (3, 0, 0, 0)]
+    assert_same_rows(result.select("doc_id", "n_removed", "n_passages", "passage_bytes"), expected)
+
+
 def test_no_long_paragraph_is_left_twice(spark, small_dir, texts):
     result = queries.paragraph_duplicates(spark, small_dir).collect()
     lines = [line for row in result for line in row.text.split("\n") if len(line.split()) >= 20]

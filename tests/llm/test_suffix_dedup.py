@@ -11,7 +11,15 @@ from farefolio.llm.anchors import MAX_RUN_WINDOWS, anchored_runs
 from farefolio.llm.arrays import flat_bytes
 from farefolio.llm.suffix_arrays import longest_previous_factors
 from farefolio.llm.suffix_dedup import remove_repeated_spans, repeated_spans
-from tests.llm.corpus import CLASHING, documents, edited, odd_rows, prose, spans_by_brute_force
+from tests.llm.corpus import (
+    CLASHING,
+    documents,
+    edited,
+    odd_rows,
+    passages_by_brute_force,
+    prose,
+    spans_by_brute_force,
+)
 from tests.support import assert_same_rows, tuples
 
 
@@ -72,6 +80,37 @@ def test_spans_match_a_table_of_all_windows(spark, monkeypatch, keep_first, spli
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def repeated_words() -> list[tuple]:
+    """Runs just at the limit, other case and spacing, a template, loops and very long words."""
+    words = [f"w{number}" for number in range(51)]
+    texts = [" ".join(words), "\r\n\t".join(words).upper(), " ".join(words[:50]), words[50]]
+    texts += [f"x{' '.join(words)}", "a " * 51, "b " * 52, "c " * 9000, "d e " * 900]
+    texts += [f"{prose('template', 50)} {number % 250}" for number in range(300)]
+    texts += [" ".join(word * 2500 for word in words)] * 3
+    return list(enumerate(texts, 1000))
+
+
+@pytest.mark.parametrize(
+    ("keep_first", "split_groups"), [(False, False), (True, True), (False, True)]
+)
+def test_passages_match_a_table_of_all_runs_of_words(spark, monkeypatch, keep_first, split_groups):
+    if split_groups:
+        monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 1)
+    rows = repeats() + repeated_words()
+    found = tuples(repeated_spans(documents(spark, rows), keep_first=keep_first, min_words=51))
+    removals = spans_by_brute_force(rows, 400, keep_first)
+    passages = passages_by_brute_force(rows, 51, keep_first)
+    expected = [(*row, spans) for row, spans in zip(removals, passages)]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_texts_without_words_have_no_passages(spark, no_documents):
+    report = repeated_spans(documents(spark, [(0, None), (1, ""), (2, " \n")]), min_words=1)
+    assert tuples(report.select("passages")) == [([],)] * 3
+    with pytest.raises(ValueError, match="at least one word"):
+        repeated_spans(no_documents, min_words=0)
+
+
 def test_documents_keep_whole_characters_and_their_columns(spark):
     # The repeat begins in the middle of one character and ends in the middle of another.
     texts = ["é shared words è", "© shared words ê", " shared words ", None, ""]
