op9_license_scan: find words with a cheaper character class

Symptom: The licence scan spent nearly all its CPU cutting texts into words, in both passes.
Evidence: On 0.10 GB the two scan stages took 48 and 41 JVM CPU seconds, the final stage 1. The dearest expression was the word pattern, whose four ranges Java tries in turn on every character.
Fix: List the same separator characters one by one, so that each character costs one lookup. Words and matches are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 757 -> 386 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5632 -> 1535 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 67 -> 23 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 363 -> 261 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -8,6 +8,7 @@ of its key phrases are there. Only one short row per document is shuffled.
 """
 
 import json
+import re
 import string
 from collections.abc import Sequence
 
@@ -24,6 +25,10 @@ INDEXED_WORDS = 3
 MENTION_SCORE = 0.5
 # The index is broadcast. It is a few dozen times the size of the templates.
 MAX_TEMPLATE_BYTES = 1024 * 1024
+# Listed one by one: Java finds listed characters with a single lookup, but tries ranges in turn.
+_SEPARATORS = "".join(
+    rf"\x{code:02X}" for code in range(128) if not re.match(ALPHANUMERIC, chr(code))
+)
 
 
 def scan_licenses(
@@ -66,7 +71,7 @@ def scan_licenses(
 
 def _words(text: Column) -> Column:
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"{ALPHANUMERIC}+"), 0)
+    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
 def _spaced(words: Column) -> Column:

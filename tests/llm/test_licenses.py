@@ -1,5 +1,7 @@
 """The notices here are made up for the tests; they license nothing."""
 
+import re
+
 import pytest
 
 from farefolio.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
@@ -48,6 +50,22 @@ def test_base_matches_are_all_places_where_a_phrase_stands(spark):
     assert not any(name in physical_plan(scan) for name in ("Python", "InArrow", "NestedLoop"))
 
 
+def test_words_end_at_every_ascii_separator_by_a_pattern_without_ranges(spark):
+    between = [*map(chr, range(256)), "\u2003", "\u2028", "😀"]
+    rows = [*enumerate(f"{mark}MIT{mark}License{mark}" for mark in between), *odd_rows()]
+    expected = [
+        (doc_id, len(words), int(words == ["mit", "license"]))
+        for doc_id, text in rows
+        for words in [alphanumeric_words(text)]
+    ]
+
+    scan = scan_licenses(documents(spark, rows))
+    patterns = re.findall(r"\[\^\\x[^\]]*\]", physical_plan(scan))
+    assert patterns and not any("-" in pattern for pattern in patterns)
+    found = [(row.doc_id, row.n_words, len(row.matches)) for row in scan.collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 def test_every_template_is_found_in_running_text_and_taken_for_no_other(spark):
     texts = [
         f"{prose(number, number % 5)}\n{template.text}. {prose(-number, number % 3)}"
