op9_license_scan: lower texts without a lookup per character

Symptom: Lowering A-Z was the next largest cost of both passes over the texts.
Evidence: translate makes a string and a map lookup for every character. Reading and lowering 44 MB of text took 2.8 task CPU seconds with it and 1.4 with lower.
Fix: Use lower, independent of the JVM's locale, when all templates are ASCII, with the Kelvin sign masked so that it cannot become k. Other templates keep translate. Matches are unchanged for texts in any script.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 757 -> 386 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5632 -> 1535 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 67 -> 23 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 363 -> 261 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -48,11 +48,12 @@ def scan_licenses(
     A null or empty text has no words and no matches. Repeated rows, and rows that share an id or
     have none, each get the matches of their own text.
     """
+    for_ascii = all(text.isascii() for text in [*BASE_PHRASES, *(t.text for t in templates)])
     # The empty word in front gives every row one entry that is no match, by which rows are counted.
     # It also makes ``place`` the one-based position of a word in ``words``.
     tokens = (
         keyed(documents)
-        .select("doc_id", "text_id", _words(F.col("text")).alias("words"))
+        .select("doc_id", "text_id", _words(F.col("text"), for_ascii).alias("words"))
         .select("*", F.posexplode(F.array_prepend("words", "")).alias("place", "word"))
     )
     index = _index(_template_table(documents.sparkSession, templates), tokens)
@@ -69,8 +70,21 @@ def scan_licenses(
     return once_per_copy(found.drop("text_id"))
 
 
-def _words(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def _lowered(text: Column, for_ascii: bool) -> Column:
+    """The text with A-Z lowered. ``for_ascii`` says that only ASCII words will be looked for.
+
+    Other letters may then be lowered too, which is several times cheaper, as long as they stay
+    outside ASCII. Only the Kelvin sign would not.
+    """
+    if not for_ascii:
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    text = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    # Without a collation the JVM's locale would apply, and a Turkish one lowers I to a dotless i.
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def _words(text: Column, for_ascii: bool = False) -> Column:
+    lowered = _lowered(text, for_ascii)
     return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 

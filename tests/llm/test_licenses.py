@@ -1,6 +1,7 @@
 """The notices here are made up for the tests; they license nothing."""
 
 import re
+from string import ascii_lowercase
 
 import pytest
 
@@ -66,6 +67,27 @@ def test_words_end_at_every_ascii_separator_by_a_pattern_without_ranges(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_ascii_templates_need_no_translation_and_match_no_letter_outside_ascii(spark):
+    letters = [Template(letter, letter, (letter,)) for letter in ascii_lowercase]
+    others = [chr(code) for code in (*range(0x80, 0xD800), *range(0xE000, 0x20000))]
+    # The broken UTF-8 is made up for the test.
+    texts = [" ".join(others).encode(), "É I K".encode(), b"\xe2\x84 K \xc3K \xff", b"", None]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text binary")
+    scan = scan_licenses(table, letters)
+
+    assert "translate(coalesce(" not in physical_plan(scan)
+    assert [
+        (row.n_words, [(match.word, match.label) for match in row.matches])
+        for row in sorted(scan.collect())
+    ] == [(len(others), []), (3, [(1, "i"), (2, "k")]), (4, [(1, "k")]), (0, []), (0, [])]
+
+
+def test_letters_outside_ascii_keep_their_case_in_a_template(spark):
+    templates = [Template("free", "Édition libérée", ("Édition libérée",))]
+    texts = ["ÉDITION LIBéRéE", "édition libérée", "ÉDITION LIBÉRÉE"]
+    assert notices(spark, texts, templates=templates) == [[(0, "free", 1)], [], []]
+
+
 def test_every_template_is_found_in_running_text_and_taken_for_no_other(spark):
     texts = [
         f"{prose(number, number % 5)}\n{template.text}. {prose(-number, number % 3)}"
